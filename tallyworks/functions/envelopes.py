@@ -28,4 +28,5 @@ def parse_envelope(value: Column) -> Column:
     checksum = F.xxhash64(value).cast("string")
     wrapped = F.concat(F.lit("["), value, F.lit(',{"payload":"'), checksum, F.lit('"}]'))
     parsed = F.from_json(wrapped, "array<struct<payload:string>>", _STANDARD_JSON)
-    return F.when(F.get(parsed, 1)["payload"] == checksum, F.get(parsed, 0))
+    intact = F.filter(F.array(parsed), lambda pair: F.get(pair, 1)["payload"] == checksum)
+    return F.get(F.flatten(intact), 0)

@@ -56,21 +56,30 @@ def add_seconds(time: Column, seconds: Column | int) -> Column:
     return F.timestamp_add("SECOND", F.lit(seconds), time)
 
 
-def seconds_between(earlier: Column | str, later: Column | str) -> Column:
+def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from one time to another; negative if `later` comes first."""
-    return F.timestamp_diff("SECOND", earlier, later)
+    # Not `timestamp_diff`, which reads its arguments in the session's time zone.
+    return (later - earlier).cast("bigint")
 
 
-def epoch_seconds(time: Column | str) -> Column:
+def epoch_seconds(time: Column) -> Column:
     """A time as a number, for window frames that span a stretch of the clock."""
-    return seconds_between(midnight(F.lit(date(1970, 1, 1))), time)
+    return seconds_between(_epoch(), time)
 
 
 def floor_time(time: Column, seconds: int) -> Column:
-    """The start of the interval of `seconds`, counted from midnight, that holds `time`."""
-    start = midnight(time)
-    elapsed = seconds_between(start, time)
-    return add_seconds(start, elapsed - elapsed % seconds)
+    """The start of the interval of `seconds`, counted from midnight, that holds `time`.
+
+    This is a tumbling window, of which Spark allows one per `select` or `groupBy`.
+    """
+    if DAY % seconds:
+        raise ValueError(f"intervals of {seconds} seconds do not divide a day")
+    # A window silently drops the rows whose time is null, so it is given a stand-in for those.
+    return F.when(time.isNotNull(), F.window(F.coalesce(time, _epoch()), f"{seconds} seconds")["start"])
+
+
+def _epoch() -> Column:
+    return F.expr("timestamp_ntz '1970-01-01 00:00:00'")
 
 
 def slot_of_day(time: Column) -> Column:

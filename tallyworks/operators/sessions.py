@@ -30,7 +30,7 @@ def join_spans(spans: DataFrame, key: str, pause: int, *aggregates: Column) -> D
     in_time = Window.partitionBy(key).orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("_opens", seconds_between(reached, "started_at") > pause)
+        spans.withColumn("_opens", seconds_between(reached, F.col("started_at")) > pause)
         .withColumn("_session", F.count_if("_opens").over(in_time))
         .groupBy(key, "_session")
         .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *aggregates)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import MINUTE, floor_time
+from tallyworks.functions.times import MINUTE, floor_time, seconds_between
 from tallyworks.operators.deliveries import count_lines_and_messages, count_messages
 from tallyworks.operators.validation import accepted
 from tallyworks.sources.messages import (
@@ -74,7 +74,7 @@ def partition_profile(messages: DataFrame) -> DataFrame:
 def arrival_delays(messages: DataFrame) -> DataFrame:
     """Per topic, how many records arrived how many minutes after their own time, and the share up to that."""
     own_time = F.coalesce(f"{ACCESS_TOPIC}.visited_at", f"{WEBLOG_TOPIC}.requested_at", f"{ACTIONS_TOPIC}.acted_at")
-    delay = F.timestamp_diff("MINUTE", own_time, floor_time(F.col("appended_at"), MINUTE))
+    delay = (seconds_between(own_time, floor_time(F.col("appended_at"), MINUTE)) / MINUTE).cast("bigint")
     records = parse_all_topics(messages).where(own_time.isNotNull()).withColumn("delay_minutes", delay)
     topic = Window.partitionBy("topic")
     share = F.sum("records").over(topic.orderBy("delay_minutes")) / F.sum("records").over(topic)

@@ -66,7 +66,8 @@ def slot_series(visits: DataFrame) -> DataFrame:
 
 def spikes(visits: DataFrame, min_visits: int = 5) -> DataFrame:
     """The slots in which a place has at least `min_visits`, and more than in the whole hour before."""
-    hour_before = Window.partitionBy(*PLACE).orderBy(times.epoch_seconds("slot_start")).rangeBetween(-times.HOUR, -1)
+    on_the_clock = Window.partitionBy(*PLACE).orderBy(times.epoch_seconds(F.col("slot_start")))
+    hour_before = on_the_clock.rangeBetween(-times.HOUR, -1)
     return (
         visits_per_slot(visits, *PLACE)
         .withColumn("previous_hour", F.zeroifnull(F.sum("visits").over(hour_before)))

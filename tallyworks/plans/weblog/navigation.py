@@ -47,7 +47,7 @@ class SiteGraph:
             in_order(clicks, ["client"], ["requested_at", "line_no"])
             .add(source=previous(F.col("url")), left_at=previous(F.col("requested_at")))
             .rows()
-            .where(seconds_between("left_at", "requested_at") <= pause)
+            .where(seconds_between(F.col("left_at"), F.col("requested_at")) <= pause)
             .groupBy("source", F.col("url").alias("target"))
             .agg(F.count("*").alias("transitions"))
         )
