@@ -3,30 +3,44 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An envelope as connectors write it, with or without its schema, around a payload free of escapes.
-_PLAIN_ENVELOPE = (
-    r'\A\{(?:"schema":\{"type":"string","optional":false\},)?"payload":"([^"\\\x00-\x1f]++)"\}\z'
-)
+# What a file connector writes before and after each line that it forwards.
+_USUAL_START = '{"schema":{"type":"string","optional":false},"payload":"'
+_USUAL_END = '"}'
+
+_WHITE_SPACE = " \t\r\n"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def plain_payload(value: Column) -> Column:
-    """The payload of an envelope in the usual spelling, else null.
+    """The payload of an envelope in the usual spelling and without escapes, else null.
 
-    Nearly all messages are spelled so, and matching them is several times cheaper than parsing them.
+    Nearly all messages are spelled so, and cutting them is several times cheaper than parsing them.
     """
-    return F.nullif(F.regexp_extract(value, _PLAIN_ENVELOPE, 1), F.lit(""))
+    length = F.octet_length(value) - len(_USUAL_START + _USUAL_END)
+    inner = F.substring(value.cast("binary"), len(_USUAL_START) + 1, length).cast("string")
+    usual = value.startswith(_USUAL_START) & value.endswith(_USUAL_END)
+    return F.when(usual & inner.rlike(r'\A[^"\\\x00-\x1f]++\z'), inner)
+
 
+def parse_with_seal(value: Column) -> Column:
+    """Parse `value` as the first of two array elements, for `sealed_envelope`.
+
+    Spark's parser ignores whatever follows the first JSON value. The second element, the seal, comes through
+    only if there is no such tail. It is a checksum, so that no text can imitate it.
+    """
+    sealed = F.concat(F.lit("["), value, F.lit(',{"payload":"'), _seal(value), F.lit('"}]'))
+    # The parser pays for each failure with an exception, so it is spared the texts that cannot be objects.
+    closed = F.rtrim(value, F.lit(_WHITE_SPACE)).endswith("}")
+    return F.when(closed, F.from_json(sealed, "array<struct<payload:string>>", _STANDARD_JSON))
 
-def parse_envelope(value: Column) -> Column:
-    """`struct<payload>` for any well-formed JSON object, else null.
+
+def sealed_envelope(parsed: Column, value: Column) -> Column:
+    """`struct<payload>` if `value` is a well-formed JSON object, else null.
 
     A payload that is not a string stands as its JSON text.
     """
-    # Spark's parser ignores whatever follows the first JSON value. Parsing the text as the first of two
-    # array elements exposes such a tail; the second is a checksum, so that no text can imitate it.
-    checksum = F.xxhash64(value).cast("string")
-    wrapped = F.concat(F.lit("["), value, F.lit(',{"payload":"'), checksum, F.lit('"}]'))
-    parsed = F.from_json(wrapped, "array<struct<payload:string>>", _STANDARD_JSON)
-    intact = F.filter(F.array(parsed), lambda pair: F.get(pair, 1)["payload"] == checksum)
-    return F.get(F.flatten(intact), 0)
+    return F.when(F.get(parsed, 1)["payload"] == _seal(value), F.get(parsed, 0))
+
+
+def _seal(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")

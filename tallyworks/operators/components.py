@@ -37,11 +37,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     for move in reversed(moves):
         onward = roots.select(F.col("member").alias("root"), F.col("root").alias("final_root"))
         moved = join_lookup(move, onward, ["root"], spread="member", how="left")
-        roots = materialize(moved.select("member", F.coalesce("final_root", "root").alias("root")), "roots")
+        roots = moved.select("member", F.coalesce("final_root", "root").alias("root"))
 
-    groups = with_group_totals(
-        roots.withColumn("one", F.lit(1)), ["root"], "member", group_id=(F.min, "member"), group_size=(F.sum, "one")
-    )
+    roots = materialize(roots, "roots").withColumn("one", F.lit(1))
+    groups = with_group_totals(roots, ["root"], "member", group_id=(F.min, "member"), group_size=(F.sum, "one"))
     return members.join(groups, "member", "left").select(
         "member",
         F.coalesce("group_id", "member").alias("group_id"),

@@ -1,76 +1,98 @@
 """Importance and distance in a directed graph of `node` rows and `source`, `target` edges.
 
-Every iteration ends in the shared folder, so a lost executor costs one iteration at most.
+A step of either is one join to the edges and one aggregation. Every few steps end in the shared folder, which
+keeps plans short and limits what a lost executor costs.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.skew import SaltedRows, fits_broadcast
-from tallyworks.workspace import materialize, new_folder
+from tallyworks.operators.skew import SaltedRows, fits_broadcast, join_lookup
+from tallyworks.workspace import materialize
+
+STEPS_PER_WRITE = 5
+
+# In the ranking, real nodes carry a prefix, which leaves the empty name free for the pool.
+_POOL, _PREFIX = "", "+"
 
 
 @contextmanager
-def _following(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function that joins nodes to the stored edges that leave them, without shuffling the edges anew."""
-    if fits_broadcast(edges):
-        yield lambda nodes: nodes.withColumnRenamed("node", "source").join(F.broadcast(edges), "source")
-        return
-    salted = SaltedRows(edges, ["source"], spread="target")
-    salted.persist()
+def _following(edges: DataFrame) -> Iterator[Callable[[DataFrame, Column], DataFrame]]:
+    """Give the step that joins nodes to the edges that leave them and aggregates by the node reached.
+
+    The edges are stored, and shuffled once at most however many steps are taken.
+    """
+    edges = materialize(edges, "edges")
+    salted = None if fits_broadcast(edges) else SaltedRows(edges, ["source"], spread="target")
+
+    def step(nodes: DataFrame, aggregate: Column) -> DataFrame:
+        sources = nodes.withColumnRenamed("node", "source")
+        leaving = salted.join(sources) if salted else sources.join(F.broadcast(edges), "source")
+        return leaving.groupBy("target").agg(aggregate).withColumnRenamed("target", "node")
+
+    if salted:
+        salted.persist()
     try:
-        yield lambda nodes: salted.join(nodes.withColumnRenamed("node", "source"))
+        yield step
     finally:
-        salted.unpersist()
+        if salted:
+            salted.unpersist()
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The `score` of each node after a fixed number of iterations from an even start.
 
-    A node hands out its score by the `share` of its edges, or evenly to all nodes if it has none.
+    A node hands out its score by the `share` of its stored edges, or evenly to all nodes if it has none.
     """
-    edges = materialize(edges.select("source", "target", "share"), "edges")
     roles = nodes.select("node", F.lit(True).alias("dead_end")).union(edges.select("source", F.lit(False)))
     nodes = materialize(roles.groupBy("node").agg(F.bool_and("dead_end").alias("dead_end")), "nodes")
-    size = max(nodes.count(), 1)
-
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    with _following(edges) as follow:
-        for _ in range(iterations):
-            stranded = scores.where("dead_end").agg(F.zeroifnull(F.sum("score"))).scalar()
-            flows = follow(scores).select("target", F.lit(False), F.col("score") * F.col("share"))
-            received = F.sum("flow") + stranded / size
-            scores = (
-                nodes.withColumn("flow", F.lit(0.0))
-                .union(flows)
-                .groupBy("node")
-                .agg(
-                    F.bool_or("dead_end").alias("dead_end"),
-                    ((1 - damping) / size + damping * received).alias("score"),
-                )
-                .checkpoint()
-            )
-    return scores.drop("dead_end")
+    size, dead_ends = nodes.agg(F.count("*"), F.count_if("dead_end")).first()
+    if not size:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    pool = nodes.sparkSession.range(1, numPartitions=1).select(F.lit(_POOL), F.lit(dead_ends / size))
+    scores = nodes.select(_prefixed("node"), F.lit(1 / size).alias("score")).union(pool)
+    jump = F.when(F.col("source") == _POOL, 1 - damping).otherwise(0.0)
+    received = F.sum(F.col("share") * (damping * F.col("score") + jump)).alias("score")
+    with _following(_with_pool(edges, nodes.where("dead_end"), scores)) as step:
+        for iteration in range(1, iterations + 1):
+            scores = step(scores, received)
+            if iteration % STEPS_PER_WRITE == 0 or iteration == iterations:
+                scores = materialize(scores, "scores")
+    return scores.where(F.col("node") != _POOL).withColumn("node", F.substr("node", F.lit(len(_PREFIX) + 1)))
+
+
+def _prefixed(name: str) -> Column:
+    return F.concat(F.lit(_PREFIX), name).alias(name)
+
+
+def _with_pool(edges: DataFrame, dead_ends: DataFrame, even_scores: DataFrame) -> DataFrame:
+    """Add a pool node whose score is always that of all dead ends together, so that no step has to sum them apart.
+
+    The pool receives a copy of whatever reaches a dead end, and hands its score out evenly.
+    """
+    to_dead_ends = join_lookup(edges, dead_ends.select(F.col("node").alias("target")), ["target"], spread="source")
+    return (
+        edges.select(_prefixed("source"), _prefixed("target"), "share")
+        .union(to_dead_ends.groupBy(_prefixed("source"), F.lit(_POOL)).sum("share"))
+        .union(even_scores.select(F.lit(_POOL), "node", "score"))
+    )
 
 
 def distances_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node that can be reached from the origins, with the fewest edges it takes as `depth`."""
-    spark = edges.sparkSession
-    edges = materialize(edges.select("source", "target"), "edges")
-    folder = new_folder(spark, "distances")
-    frontier = origins.select("node", F.lit(0).alias("depth"))
-    stored = spark.read.schema(frontier.schema)
-    levels = []
-    with _following(edges) as follow:
-        for depth in count():
-            levels.append(f"{folder}/{depth}")
-            frontier.write.parquet(levels[-1])
-            frontier, reached = stored.parquet(levels[-1]), stored.parquet(*levels)
-            if frontier.isEmpty():
-                return reached
-            onward = follow(frontier).select(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth"))
-            frontier = onward.distinct().join(reached, "node", "left_anti")
+    reached = materialize(origins.select("node", F.lit(0).alias("depth")), "origins")
+    # A free loop at each origin lets a path start at any step, so after `n` steps all depths up to `n` are there.
+    moves = edges.select("source", "target", F.lit(1).alias("length")).union(reached.select("node", "node", "depth"))
+    nearest = F.min(F.col("depth") + F.col("length")).alias("depth")
+    with _following(moves) as step:
+        for steps in count(1):
+            reached = step(reached, nearest)
+            if steps % STEPS_PER_WRITE == 0:
+                reached = materialize(reached, "distances")
+                if reached.where(F.col("depth") == steps).isEmpty():
+                    return reached

@@ -1,8 +1,8 @@
 """Looking back and ahead along the ordered rows of a key, however many rows the key has.
 
-A plain window sorts all rows of a key in one task. Here the rows are first cut, at points drawn from a
-sample, into pieces of about equal size. Windows run per piece, and only the keys that a cut runs through
-pass a one-row summary from piece to piece. The sample decides the balance, never the result.
+A plain window sorts all rows of a key in one task. Here the rows of each hot key are first cut into pieces of
+about equal size. Windows run per piece, and each piece passes a one-row summary on to the others. Hot keys and
+their cuts are estimated from a sample, which decides the balance but never the result.
 """
 
 from collections.abc import Sequence
@@ -11,68 +11,73 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tallyworks.operators.validation import compute_once
+from tallyworks.operators.skew import SAMPLED_ROWS_PER_PORTION, hot_key_rows
 from tallyworks.session import shuffle_tasks
+from tallyworks.workspace import materialize
 
 PIECES_PER_TASK = 4
-SAMPLED_ROWS_PER_PIECE = 30
-# Bounds the sample, the list of cuts and the broadcast summaries, whatever the size of the data.
+# Bounds the sample, the broadcast cuts and the broadcast summaries, whatever the size of the data.
 MAX_PIECES = 2**15
 
-_PLACE, _PIECE, _CUT_KEY = "_place", "_piece", "_cut_key"
+_CUTS, _PIECE, _HOT = "_cuts", "_piece", "_hot"
 
 
 @dataclass(frozen=True)
 class Scan:
-    """The sum or the nearest non-null `value` of the rows on one side of a row, the row itself left out."""
+    """The sum or the nearest non-null value of a column on one side of a row, the row itself left out."""
 
-    value: Column
+    column: str
     summed: bool = False
     ahead: bool = False
+    rising: bool = False
 
     def over(self, group: Sequence[str], order: Sequence[str]) -> Column:
-        direction = F.desc if self.ahead else F.asc
-        window = Window.partitionBy(*group).orderBy(*map(direction, order))
-        aggregate = F.sum(self.value) if self.summed else F.last(self.value, ignorenulls=True)
-        return aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
+        """The scan as a window expression."""
+        window = Window.partitionBy(*group)
+        if not self.summed:
+            nearest = F.expr(f"{'lead' if self.ahead else 'lag'}(`{self.column}`) IGNORE NULLS")
+            return nearest.over(window.orderBy(*order))
+        towards_row = window.orderBy(*map(F.desc if self.ahead else F.asc, order))
+        return F.coalesce(F.sum(self.column).over(towards_row.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     def summary(self, order: Sequence[str]) -> Column:
+        """The aggregate that stands for a whole piece."""
         if self.summed:
-            return F.sum(self.value)
+            return F.sum(self.column)
+        if self.rising:
+            return F.min(self.column) if self.ahead else F.max(self.column)
         outermost = F.min_by if self.ahead else F.max_by
-        return outermost(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
+        return outermost(self.column, F.when(F.col(self.column).isNotNull(), F.struct(*order)))
 
     def combine(self, in_piece: Column, carried: Column) -> Column:
-        if self.summed:
-            return F.zeroifnull(in_piece) + F.zeroifnull(carried)
-        return F.coalesce(in_piece, carried)
+        """The scan over the whole key, from that within the piece and that over the other pieces."""
+        return in_piece + F.zeroifnull(carried) if self.summed else F.coalesce(in_piece, carried)
 
 
-def previous(value: Column) -> Scan:
-    """The last non-null value among the earlier rows."""
-    return Scan(value)
+def previous(column: str, *, rising: bool = False) -> Scan:
+    """The last non-null value among the earlier rows. It is cheaper to find if the values are known to be `rising`."""
+    return Scan(column, rising=rising)
 
 
-def following(value: Column) -> Scan:
+def following(column: str, *, rising: bool = False) -> Scan:
     """The first non-null value among the later rows."""
-    return Scan(value, ahead=True)
+    return Scan(column, ahead=True, rising=rising)
 
 
-def sum_before(value: Column) -> Scan:
+def sum_before(column: str) -> Scan:
     """The sum over the earlier rows, 0 without any."""
-    return Scan(value, summed=True)
+    return Scan(column, summed=True)
 
 
-def sum_after(value: Column) -> Scan:
+def sum_after(column: str) -> Scan:
     """The sum over the later rows, 0 without any."""
-    return Scan(value, summed=True, ahead=True)
+    return Scan(column, summed=True, ahead=True)
 
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows that `in_order` has cut into pieces."""
+    """Rows that `in_order` has prepared. They have a piece number only if some key is hot."""
 
     pieces: DataFrame
     keys: Sequence[str]
@@ -80,32 +85,35 @@ class OrderedRows:
 
     def add(self, **scans: Scan) -> Self:
         """Add one column per scan."""
+        if _PIECE not in self.pieces.columns:
+            return replace(self, pieces=self._scan_within(self.keys, scans))
         piece = [_PIECE, *self.keys]
         summaries = (
-            self.pieces.where(_CUT_KEY)
+            self.pieces.where(_HOT)
             .groupBy(*piece)
             .agg(*(scan.summary(self.order).alias(name) for name, scan in scans.items()))
         )
         carried = {
-            f"_carried_{name}": replace(scan, value=F.col(name)).over(self.keys, [_PIECE])
-            for name, scan in scans.items()
+            f"_carried_{name}": replace(scan, column=name).over(self.keys, [_PIECE]) for name, scan in scans.items()
         }
         results = {name: scan.combine(F.col(name), F.col(f"_carried_{name}")) for name, scan in scans.items()}
         rows = (
-            self.pieces.withColumns({name: scan.over(piece, self.order) for name, scan in scans.items()})
-            # Only the first and the last key of a piece have a summary.
+            self._scan_within(piece, scans)
             .join(F.broadcast(summaries.withColumns(carried).drop(*scans)), piece, "left")
             .withColumns(results)
         )
         return replace(self, pieces=rows.drop(*carried))
 
+    def _scan_within(self, group: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+        return self.pieces.withColumns({name: scan.over(group, self.order) for name, scan in scans.items()})
+
     def where(self, condition: Column) -> Self:
         """Filter the rows between two scans, keeping the cuts."""
         return replace(self, pieces=self.pieces.where(condition))
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.pieces.drop(_PIECE, _CUT_KEY)
+        return self.pieces.drop(_PIECE, _HOT)
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
@@ -113,26 +121,27 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
 
     `rows` is read several times, so it should be a stored table rather than the outcome of costly work.
     """
-    placed = rows.withColumn(_PLACE, F.struct(F.xxhash64(*keys).alias("key_hash"), *order))
-    wanted = min(PIECES_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_PIECES)
-    cuts = _draw_cuts(placed.select(_PLACE), wanted)
-
-    # A binary search, unrolled so that it is compiled: the piece is the number of cuts up to the row.
-    place, piece = F.col(_PLACE), F.col(_PIECE)
-    placed = placed.withColumn(_PIECE, F.lit(0))
-    for bit in reversed(range((wanted - 1).bit_length())):
-        further = piece + 2**bit
-        placed = placed.withColumn(_PIECE, F.when(F.get(cuts, further - 1) <= place, further).otherwise(piece))
-
-    cut_key = place["key_hash"].isin(F.get(cuts, piece - 1)["key_hash"], F.get(cuts, piece)["key_hash"])
-    return OrderedRows(compute_once(placed, **{_PIECE: piece, _CUT_KEY: cut_key}).drop(_PLACE), keys, order)
-
-
-def _draw_cuts(places: DataFrame, pieces: int) -> Column:
-    """A constant, ascending array of up to `pieces - 1` places that divide the rows evenly."""
-    share = min(1.0, pieces * SAMPLED_ROWS_PER_PIECE / max(places.count(), 1))
-    sample = places.sample(share, seed=0).agg(F.sort_array(F.collect_list(_PLACE)).alias("places"))
-    stride = F.ceil(F.size("places") / pieces)
-    cuts = F.filter("places", lambda _, index: (index > 0) & (index % stride == 0))
-    as_json = sample.select(F.to_json(cuts)).first()[0]
-    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(places.schema[_PLACE].dataType)))
+    spark, size = rows.sparkSession, rows.count()
+    piece_rows = max(size / min(PIECES_PER_TASK * shuffle_tasks(spark), MAX_PIECES), hot_key_rows(spark))
+    if size > piece_rows:
+        cuts = materialize(_draw_cuts(rows, keys, order, piece_rows), "cuts")
+        if most_cuts := cuts.agg(F.max(F.size(_CUTS))).first()[0]:
+            rows = _number_pieces(rows.join(F.broadcast(cuts), list(keys), "left"), order, most_cuts)
+    return OrderedRows(rows, keys, order)
+
+
+def _draw_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: float) -> DataFrame:
+    """The keys with more than about `piece_rows` rows, each with the ascending places that divide them evenly."""
+    stride = min(SAMPLED_ROWS_PER_PORTION, int(piece_rows))
+    places = F.sort_array(F.collect_list(F.struct(*order)))
+    cuts = F.filter(places, lambda _, index: (index > 0) & (index % stride == 0))
+    return rows.sample(stride / piece_rows, seed=0).groupBy(*keys).agg(cuts.alias(_CUTS)).where(F.size(_CUTS) > 0)
+
+
+def _number_pieces(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """A row's piece is the number of its key's cuts up to it, found by a binary search of one step per bit."""
+    place, piece = F.struct(*order), F.col(_PIECE)
+    rows = rows.withColumns({_PIECE: F.lit(0), _HOT: F.col(_CUTS).isNotNull()})
+    for bit in reversed(range(most_cuts.bit_length())):
+        rows = rows.withColumn(_PIECE, piece + F.when(F.get(_CUTS, piece + (2**bit - 1)) <= place, 2**bit).otherwise(0))
+    return rows.drop(_CUTS)

@@ -2,44 +2,55 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.session import shuffle_tasks
 from tallyworks.workspace import materialize
 
-# A key with more rows than this is hot, and gets one lane for each such portion.
-ROWS_PER_LANE = 250_000
+# The setting for how many rows of one key a task takes before the key is split, and its default.
+HOT_KEY_SETTING = "spark.tallyworks.hotKeyRows"
+HOT_KEY_ROWS = 100_000
+# Hot keys are found in a sample that holds this many rows of each portion they are split into.
+SAMPLED_ROWS_PER_PORTION = 30
 
 _LANE, _LANES = "_lane", "_lanes"
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is worth splitting."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for `rows` is within the session's broadcast limit."""
+    """Whether the planner's size for `rows` is within the session's broadcast limit, so that any task can hold them."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 class SaltedRows:
-    """The large side of a join, with the rows of its hot keys dealt out to lanes by the hash of `spread`."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread: str, rows_per_lane: int = ROWS_PER_LANE):
-        tasks = shuffle_tasks(rows.sparkSession)
-        # Keys beyond the `tasks` most frequent hold less than one task's share and need no lanes.
-        hot = rows.groupBy(*keys).count().where(F.col("count") > rows_per_lane).orderBy(F.desc("count")).limit(tasks)
-        lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(tasks))
-        self._hot = materialize(hot.select(*keys, lanes.alias(_LANES)), "hot-keys")
+    """The large side of a join, with the rows of its hot keys dealt out to lanes by the hash of `spread`.
+
+    The sample in which hot keys are found decides the balance, never the result.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], spread: str):
         self._keys = list(keys)
-        self._rows = self._with_lanes(rows).withColumn(_LANE, F.pmod(F.xxhash64(spread), _LANES)).drop(_LANES)
+        self._hot = materialize(_hot_keys(rows, keys), "hot-keys")
+        self._salted = not self._hot.isEmpty()
+        self._join_keys = [*keys, _LANE] if self._salted else self._keys
+        self._rows = self._in_lanes(rows, F.pmod(F.xxhash64(spread), _LANES))
 
-    def _with_lanes(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._hot), self._keys, "left").fillna({_LANES: 1})
+    def _in_lanes(self, rows: DataFrame, lane: Column) -> DataFrame:
+        if not self._salted:
+            return rows
+        with_lanes = rows.join(F.broadcast(self._hot), self._keys, "left").fillna({_LANES: 1})
+        return with_lanes.withColumn(_LANE, lane).drop(_LANES)
 
     def persist(self) -> None:
         """Shuffle and sort the rows once, for many joins."""
-        lane = (*self._keys, _LANE)
         tasks = shuffle_tasks(self._rows.sparkSession)
-        self._rows = self._rows.repartition(tasks, *lane).sortWithinPartitions(*lane).persist()
+        self._rows = self._rows.repartition(tasks, *self._join_keys).sortWithinPartitions(*self._join_keys).persist()
 
     def unpersist(self) -> None:
         """Release what `persist` holds."""
@@ -47,15 +58,26 @@ class SaltedRows:
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join, for which the rows of `other` are repeated in every lane of their key."""
-        every_lane = F.explode(F.sequence(F.lit(0), F.col(_LANES) - 1))
-        repeated = self._with_lanes(other).withColumn(_LANE, every_lane).drop(_LANES)
-        return self._rows.join(repeated, [*self._keys, _LANE], how).drop(_LANE)
+        repeated = self._in_lanes(other, F.explode(F.sequence(F.lit(0), F.col(_LANES) - 1)))
+        return self._rows.join(repeated, self._join_keys, how).drop(_LANE)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hot keys with their number of lanes: at most one key per shuffle task, which bounds their broadcast."""
+    tasks, lane_rows = shuffle_tasks(rows.sparkSession), hot_key_rows(rows.sparkSession)
+    sampled = min(SAMPLED_ROWS_PER_PORTION, lane_rows)
+    counts = rows.select(*keys).sample(sampled / lane_rows, seed=0).groupBy(*keys).count()
+    # Keys beyond the `tasks` most frequent hold less than one task's share, and are joined without lanes.
+    hot = counts.where(F.col("count") > sampled).orderBy(F.desc("count")).limit(tasks)
+    return hot.select(*keys, F.least(F.ceil(F.col("count") / sampled), F.lit(tasks)).alias(_LANES))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
     """Join rows that may have hot keys to a table: by broadcast if it is small, else through lanes."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if fits_broadcast(rows):
+        return rows.join(lookup, list(keys), how)
     return SaltedRows(rows, keys, spread).join(lookup, how)
 
 
@@ -64,10 +86,13 @@ def with_group_totals(
 ) -> DataFrame:
     """Add totals of each row's group, given as `name=(F.sum, column)`, or with `F.min` or `F.max`.
 
-    The rows are totalled in lanes first, so a window sees one row per lane instead of the whole group.
+    Unless they are few, the rows are totalled in lanes first, so that a window sees one row per lane instead
+    of the whole group. The keys must not be null.
     """
-    laned = rows.withColumn(_LANE, F.pmod(F.xxhash64(spread), F.lit(shuffle_tasks(rows.sparkSession))))
     group = Window.partitionBy(*keys)
+    if fits_broadcast(rows):
+        return rows.withColumns({name: total(column).over(group) for name, (total, column) in totals.items()})
+    laned = rows.withColumn(_LANE, F.pmod(F.xxhash64(spread), F.lit(shuffle_tasks(rows.sparkSession))))
     per_lane = (
         laned.groupBy(*keys, _LANE)
         .agg(*(total(column).alias(name) for name, (total, column) in totals.items()))

@@ -18,11 +18,15 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
+def first_fault(**faults: Column) -> Column:
+    """The name of the first fault that a row has, or null."""
+    return F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
+
+
 def reject(rows: DataFrame, **faults: Column) -> DataFrame:
     """Set `reason` to the name of the first fault that a row has. An earlier reason stands."""
-    earlier = [F.col("reason")] if "reason" in rows.columns else []
-    found = [F.when(fault, reason) for reason, fault in faults.items()]
-    return rows.withColumn("reason", F.coalesce(*earlier, *found))
+    found = first_fault(**faults)
+    return rows.withColumn("reason", F.coalesce("reason", found) if "reason" in rows.columns else found)
 
 
 def accepted(rows: DataFrame) -> DataFrame:

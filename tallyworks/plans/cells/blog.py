@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cells import CELL, CellColumn, as_versions, check_mutations, latest_per_key
@@ -55,12 +55,15 @@ def wide_rows(cells: DataFrame) -> DataFrame:
     )
 
 
-def _timeline(cells: DataFrame, mutations: DataFrame) -> OrderedRows:
-    """Per cell, its initial value and then each accepted mutation once. A delete has a null value."""
+def _timeline(cells: DataFrame, mutations: DataFrame, **columns: Column) -> OrderedRows:
+    """Per cell, its initial value and then each accepted mutation once, with further `columns` to scan.
+
+    A delete has a null value.
+    """
     initial = cells.select(*CELL, "cell_value", F.lit(0).alias("revision"), F.lit(False).alias("mutated"))
     changes = as_versions(accepted(check_mutations(mutations, FAMILIES))).distinct()
     events = initial.unionByName(changes.withColumn("mutated", F.lit(True)))
-    return in_order(materialize(events, "cell-events"), CELL, ["mutated", "revision"])
+    return in_order(materialize(events, "cell-events").withColumns(columns), CELL, ["mutated", "revision"])
 
 
 def change_feed(cells: DataFrame, mutations: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def change_feed(cells: DataFrame, mutations: DataFrame) -> DataFrame:
         F.when(old.eqNullSafe(new), "none").when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     )
     # The struct keeps the null that a delete leaves from being passed over.
-    events = _timeline(cells, mutations).add(before=previous(F.struct("cell_value"))).rows()
+    events = _timeline(cells, mutations, state=F.struct("cell_value")).add(before=previous("state")).rows()
     return events.where("mutated").select(
         F.col("revision").alias("mutation_id"),
         *CELL,
@@ -88,8 +91,8 @@ def replay_keeping_versions(cells: DataFrame, mutations: DataFrame) -> DataFrame
     """
     step = F.when(F.col("cell_value").isNull(), -1).otherwise(1)
     standing = (
-        _timeline(cells, mutations)
-        .add(later=sum_after(step))
+        _timeline(cells, mutations, step=step)
+        .add(later=sum_after("step"))
         .rows()
         .select(*CELL, "mutated", "revision", "cell_value", (step + F.col("later")).alias("surplus"))
         .where(F.col("surplus") > 0)

@@ -50,9 +50,9 @@ def city_periods(versions: DataFrame) -> DataFrame:
     )
     return (
         in_order(cities, ["user_id"], ["valid_from"])
-        .add(previous_city=previous(F.col("city")))
+        .add(previous_city=previous("city"))
         .where(~F.col("city").eqNullSafe(F.col("previous_city")))
-        .add(valid_to=following(F.col("valid_from")))
+        .add(valid_to=following("valid_from", rising=True))
         .rows()
         .select("user_id", "valid_from", "valid_to", "city")
     )

@@ -63,7 +63,7 @@ def lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
 def audit_commits(commits: DataFrame) -> DataFrame:
     """The commits that repeat the one before, leave a gap after it or overlap it."""
     ranges = commits.select(*CONSUMER, "commit_id", "from_offset", "until_offset")
-    before = {f"previous_{name}": previous(F.col(name)) for name in ("commit_id", "from_offset", "until_offset")}
+    before = {f"previous_{name}": previous(name) for name in ("commit_id", "from_offset", "until_offset")}
     start, end = F.col("from_offset"), F.col("until_offset")
     distance = start - F.col("previous_until_offset")
     finding = (
@@ -96,12 +96,12 @@ def replay_ranges(commits: DataFrame, messages: DataFrame) -> DataFrame:
     marks = materialize(log.unionByName(ends, allowMissingColumns=True), "range-ends")
 
     is_message = F.col("is_message")
-    message_offset = F.when(is_message, F.col("msg_offset"))
+    marks = marks.withColumns({"one": is_message.cast("int"), "message": F.when(is_message, F.col("msg_offset"))})
     totals = in_order(marks, PARTITION, ["msg_offset", "is_message", "commit_id"]).add(
-        messages=sum_before(is_message.cast("int")),
-        value_bytes=sum_before(F.col("bytes")),
-        last_offset=previous(message_offset),
-        first_offset=following(message_offset),
+        messages=sum_before("one"),
+        value_bytes=sum_before("bytes"),
+        last_offset=previous("message", rising=True),
+        first_offset=following("message", rising=True),
     )
 
     def at(end: str, name: str) -> Column:

@@ -45,7 +45,7 @@ class SiteGraph:
         self._nodes = clicks.select(F.col("url").alias("node")).distinct()
         self._edges = (
             in_order(clicks, ["client"], ["requested_at", "line_no"])
-            .add(source=previous(F.col("url")), left_at=previous(F.col("requested_at")))
+            .add(source=previous("url"), left_at=previous("requested_at", rising=True))
             .rows()
             .where(seconds_between(F.col("left_at"), F.col("requested_at")) <= pause)
             .groupBy("source", F.col("url").alias("target"))
@@ -53,8 +53,9 @@ class SiteGraph:
         )
 
     def _shares(self) -> DataFrame:
-        edges = with_group_totals(self._edges, ["source"], "target", leaving=(F.sum, "transitions"))
-        return edges.select("source", "target", "transitions", (F.col("transitions") / F.col("leaving")).alias("share"))
+        edges = materialize(self._edges, "links")
+        totalled = with_group_totals(edges, ["source"], "target", leaving=(F.sum, "transitions"))
+        return totalled.select(*edges.columns, (F.col("transitions") / F.col("leaving")).alias("share"))
 
     def transitions(self) -> DataFrame:
         """How often each link was taken, and its share of all that leave the same URL."""
@@ -62,7 +63,8 @@ class SiteGraph:
 
     def importance(self, iterations: int = 20) -> DataFrame:
         """The PageRank `score` of each URL, with links weighted by use. Scores add up to 1."""
-        return page_rank(self._nodes, self._shares(), iterations).withColumnRenamed("node", "url")
+        scores = page_rank(self._nodes, materialize(self._shares(), "link-shares"), iterations)
+        return scores.withColumnRenamed("node", "url")
 
     def click_depth(self, start: str = HOME_PAGE) -> DataFrame:
         """The fewest links from `start` to each URL, null where none lead there."""

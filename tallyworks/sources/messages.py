@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.envelopes import parse_envelope, plain_payload
-from tallyworks.operators.validation import compute_once, reject
+from tallyworks.functions.envelopes import parse_with_seal, plain_payload, sealed_envelope
+from tallyworks.operators.validation import compute_once, first_fault
 from tallyworks.sources import layouts
 
 ACCESS_TOPIC = "access"
@@ -36,17 +36,18 @@ def in_topic(messages: DataFrame, topic: str) -> DataFrame:
 
 def unwrap(messages: DataFrame) -> DataFrame:
     """Add each message's payload as `line_text`, ready for a layout parser, or the `reason` why it has none."""
-    value = F.col("msg_value")
-    plain = F.col("_plain")
-    envelope = F.when(plain.isNotNull(), F.struct(plain.alias("payload"))).otherwise(parse_envelope(value))
-    rows = compute_once(messages.withColumn("_plain", plain_payload(value)), _envelope=envelope)
-    return reject(
-        rows.withColumn("line_text", F.col("_envelope.payload")),
+    value, plain = F.col("msg_value"), F.col("_plain")
+    rows = messages.withColumn("_plain", plain_payload(value))
+    rows = rows.withColumn("_parsed", F.when(plain.isNull(), parse_with_seal(value)))
+    envelope = sealed_envelope(F.col("_parsed"), value)
+    fault = first_fault(
         no_value=value.isNull(),
         short=F.length(value) < MIN_ENVELOPE_LENGTH,
-        bad_json=F.col("_envelope").isNull(),
-        no_payload=F.col("line_text").isNull(),
-    ).drop("_plain", "_envelope")
+        bad_json=envelope.isNull(),
+        no_payload=envelope["payload"].isNull(),
+    )
+    rows = compute_once(rows, line_text=F.coalesce(plain, envelope["payload"]), reason=F.when(plain.isNull(), fault))
+    return rows.drop("_plain", "_parsed")
 
 
 def parse_all_topics(messages: DataFrame) -> DataFrame:
