@@ -1,4 +1,6 @@
-"""Folder look-ups on any file system that Spark can write to. Nothing here deletes."""
+"""Folder look-ups on any file system that Spark can write to."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +33,11 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
     filesystem, location = _resolve(spark, path)
     filesystem.createNewFile(location)
+
+
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a random name in `parent`. It is removed, and nothing else, when the application ends."""
+    filesystem, location = _resolve(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return location.toString()

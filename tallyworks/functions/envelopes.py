@@ -39,7 +39,10 @@ def sealed_envelope(parsed: Column, value: Column) -> Column:
 
     A payload that is not a string stands as its JSON text.
     """
-    return F.when(F.get(parsed, 1)["payload"] == _seal(value), F.get(parsed, 0))
+    envelope = F.get(parsed, 0)
+    # The parser turns a broken payload string into null and may read on, so a null needs a second opinion.
+    whole = envelope["payload"].isNotNull() | F.json_object_keys(value).isNotNull()
+    return F.when((F.get(parsed, 1)["payload"] == _seal(value)) & whole, envelope)
 
 
 def _seal(value: Column) -> Column:

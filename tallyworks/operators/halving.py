@@ -7,7 +7,7 @@ starting points have met in at most two neighbouring results. The run is therefo
 by where the lowest and the highest starting point end up. Runs are merged level by level, like a tree.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ def _summarize(values: Column, fold: Callable[[Column, Column], Column]) -> Colu
 
 
 def halving_average(
-    rows: DataFrame, key: str, position: str, value: str, result: str, level_bits: int = 16
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, result: str, level_bits: int = 16
 ) -> DataFrame:
     """Per key, the halving average of the 32-bit `value` in order of the unique whole number `position`.
 
@@ -57,13 +57,13 @@ def halving_average(
     in_order = F.sort_array(F.collect_list(F.struct("position", "part")))["part"].alias("parts")
     parts = F.col("parts")
 
-    level = rows.select(key, F.col(position).cast("bigint").alias("position"), F.col(value).alias("part"))
+    level = rows.select(*keys, F.col(position).cast("bigint").alias("position"), F.col(value).alias("part"))
     run = _summarize(parts, _fold_values)
     for _ in range(level_bits, POSITION_BITS, level_bits):
-        blocks = level.groupBy(key, block).agg(in_order)
-        level = blocks.select(key, F.col("block").alias("position"), run.alias("part"))
+        blocks = level.groupBy(*keys, block).agg(in_order)
+        level = blocks.select(*keys, F.col("block").alias("position"), run.alias("part"))
         run = _summarize(F.flatten(parts["head"]), _fold_runs)
 
     # Halving the first value with itself leaves it unchanged, so it can serve as the starting point.
     average = _fold_runs(parts[0]["head"][0], parts)
-    return level.groupBy(key).agg(in_order).select(key, average.cast("int").alias(result))
+    return level.groupBy(*keys).agg(in_order).select(*keys, average.cast("int").alias(result))

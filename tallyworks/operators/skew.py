@@ -36,8 +36,8 @@ class SaltedRows:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread: str):
         self._keys = list(keys)
-        self._hot = materialize(_hot_keys(rows, keys), "hot-keys")
-        self._salted = not self._hot.isEmpty()
+        self._hot = None if fits_broadcast(rows) else materialize(_hot_keys(rows, keys), "hot-keys")
+        self._salted = self._hot is not None and not self._hot.isEmpty()
         self._join_keys = [*keys, _LANE] if self._salted else self._keys
         self._rows = self._in_lanes(rows, F.pmod(F.xxhash64(spread), _LANES))
 
@@ -76,8 +76,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread:
     """Join rows that may have hot keys to a table: by broadcast if it is small, else through lanes."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if fits_broadcast(rows):
-        return rows.join(lookup, list(keys), how)
     return SaltedRows(rows, keys, spread).join(lookup, how)
 
 

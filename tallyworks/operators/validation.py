@@ -7,6 +7,8 @@ caller chooses whether the others are skipped, quarantined or fatal.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.workspace import materialize
+
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters use their values instead of repeating their expressions.
@@ -43,3 +45,18 @@ def strictly_accepted(rows: DataFrame) -> DataFrame:
     """All parsed lines, in a query that fails on meeting an unusable one."""
     complaint = F.concat_ws(": ", "reason", "line_text")
     return rows.where(F.assert_true(F.col("reason").isNull(), complaint).isNull()).drop("reason")
+
+
+def with_evidence(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add `evidence`: null for a usable row, else its reason and the given columns.
+
+    As a further grouping key it carries the unusable rows through an aggregation, so that one scan of the
+    input serves both the result and the quarantine.
+    """
+    return rows.withColumn("evidence", F.when(F.col("reason").isNotNull(), F.struct(*columns, "reason")))
+
+
+def split_evidence(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store an aggregation by `evidence`, and return the groups of usable rows and the unusable rows."""
+    stored, usable = materialize(groups, "groups"), F.col("evidence").isNull()
+    return stored.where(usable).drop("evidence"), stored.where(~usable).select("evidence.*")

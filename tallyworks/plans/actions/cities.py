@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import MINUTE, SLOT, add_seconds, floor_time
-from tallyworks.operators.cells import latest_per_key, newest_values
+from tallyworks.operators.cells import latest_per_key
 from tallyworks.operators.deliveries import count_messages
 from tallyworks.operators.ranking import top_per_group
-from tallyworks.plans.cells.users import CITY
+from tallyworks.plans.cells.users import CITY, current_cities
 from tallyworks.workspace import materialize
 
 # The city of a user who has none is this text.
@@ -21,8 +21,7 @@ READ, WRITE = "r", "w"
 
 def with_city(rows: DataFrame, user_cells: DataFrame) -> DataFrame:
     """Add the newest `city` of each row's `user_id`."""
-    cities = newest_values(user_cells, CITY).select(F.col("row_key").alias("user_id"), F.col("cell_value").alias("city"))
-    return rows.join(cities, "user_id", "left").fillna({"city": UNKNOWN_CITY})
+    return rows.join(current_cities(user_cells).drop("written_at"), "user_id", "left").fillna({"city": UNKNOWN_CITY})
 
 
 def deliveries_per_user(actions: DataFrame, *keys: Column | str) -> DataFrame:
@@ -30,12 +29,6 @@ def deliveries_per_user(actions: DataFrame, *keys: Column | str) -> DataFrame:
     return actions.groupBy("user_id", *keys).agg(F.count("*").alias("actions"))
 
 
-def actions_per_slot_and_city(actions: DataFrame, user_cells: DataFrame) -> DataFrame:
-    """The number of different action messages per slot and city."""
-    per_user = count_messages(actions, ["user_id", "slot_start"], "actions")
-    return with_city(per_user, user_cells).groupBy("slot_start", "city").agg(F.sum("actions").alias("actions"))
-
-
 def users_per_slot_and_city(actions: DataFrame, user_cells: DataFrame) -> DataFrame:
     """The exact number of different users per slot and city, next to the number of deliveries."""
     return (

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.times import HYPHEN, time_label
 from tallyworks.operators.cells import CELL, CellColumn
-from tallyworks.operators.validation import accepted, rejected
-from tallyworks.plans.actions.cities import actions_per_slot_and_city
+from tallyworks.operators.deliveries import count_messages
+from tallyworks.operators.validation import split_evidence, with_evidence
+from tallyworks.plans.actions.cities import with_city
 from tallyworks.sinks.batch_tables import BatchTable
 from tallyworks.sinks.cell_table import CellTable
 from tallyworks.sources.layouts import parse_actions
@@ -30,10 +31,10 @@ def recreate_and_backfill(table: CellTable, messages: DataFrame, user_cells: Dat
 
     Messages that are not actions go to the table at `quarantine`, unless an earlier run put them there.
     """
-    parsed = parse_actions(unwrap(in_topic(messages, ACTIONS_TOPIC)))
-    unusable = rejected(parsed).select(*POSITION, "msg_value", "reason").distinct()
+    parsed = with_evidence(parse_actions(unwrap(in_topic(messages, ACTIONS_TOPIC))), *POSITION, "msg_value")
+    per_user, unusable = split_evidence(count_messages(parsed, ["user_id", "slot_start", "evidence"], "actions"))
     BatchTable(table.spark, quarantine, REJECTED_MESSAGE_SCHEMA).append_new(unusable, POSITION)
 
-    counts = actions_per_slot_and_city(accepted(parsed), user_cells)
+    counts = with_city(per_user, user_cells).groupBy("slot_start", "city").agg(F.sum("actions").alias("actions"))
     cells = counts.select(*COUNT_COLUMN.cell(slot_city_key(), F.col("actions")), F.lit(0).alias("revision"))
     table.drop_if_exists().create_if_absent([COUNT_COLUMN.family]).put("backfill", cells)

@@ -29,7 +29,7 @@ REJECTED_MUTATION_SCHEMA = f"{SCHEMAS['blog_mutations']}, reason string"
 def open_blog(spark: SparkSession, path: str, initial_cells: DataFrame) -> CellTable:
     """The blog table at `path`. If it is absent, it is created and loaded with the initial cells."""
     table = CellTable(spark, path).create_if_absent(FAMILIES)
-    table.put("initial", initial_cells)
+    table.load("initial", initial_cells)
     return table
 
 
@@ -70,7 +70,10 @@ def change_feed(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     """What each accepted mutation did to its cell, with the values before and after."""
     old, new = F.col("before.cell_value"), F.col("cell_value")
     effect = (
-        F.when(old.eqNullSafe(new), "none").when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+        F.when(old.eqNullSafe(new), "none")
+        .when(old.isNull(), "insert")
+        .when(new.isNull(), "delete")
+        .otherwise("update")
     )
     # The struct keeps the null that a delete leaves from being passed over.
     events = _timeline(cells, mutations, state=F.struct("cell_value")).add(before=previous("state")).rows()

@@ -10,6 +10,7 @@ from tallyworks.operators.ordered import following, in_order, previous
 from tallyworks.sinks.cell_table import CellTable
 from tallyworks.workspace import materialize
 
+FAMILIES = ("info", "billing")
 CITY = CellColumn("info", "city")
 
 
@@ -25,13 +26,17 @@ def scan_cities(versions: DataFrame) -> DataFrame:
     )
 
 
+def current_cities(versions: DataFrame) -> DataFrame:
+    """`user_id`, `city` and `written_at` of every user who has a city."""
+    return newest_values(versions, CITY).withColumnsRenamed({"row_key": "user_id", "cell_value": "city"})
+
+
 def get_cities(user_ids: DataFrame, versions: DataFrame) -> DataFrame:
     """For each different `user_id`, whether it has a city, which one and since when."""
-    cities = newest_values(versions, CITY).withColumnsRenamed({"row_key": "user_id", "cell_value": "city"})
     return (
         user_ids.select("user_id")
         .distinct()
-        .join(cities, "user_id", "left")
+        .join(current_cities(versions), "user_id", "left")
         .select("user_id", F.col("city").isNotNull().alias("found"), "city", "written_at")
     )
 
@@ -59,9 +64,8 @@ def city_periods(versions: DataFrame) -> DataFrame:
 
 
 def copy_into(table: CellTable, versions: DataFrame) -> CellTable:
-    """Create a table with the families of `versions` and of the city, and load the versions once."""
-    families = versions.agg(F.collect_set("col_family")).first()[0]
-    table.create_if_absent(sorted({CITY.family, *families})).put("initial", versions)
+    """Create the user table if it is absent, and load the versions into it once."""
+    table.create_if_absent(FAMILIES).load("initial", versions)
     return table
 
 

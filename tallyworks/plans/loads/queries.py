@@ -22,13 +22,13 @@ _LAYOUTS = {
 def weblog_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed request table after loading the web log."""
     load = TypedLoad.of_requests(spark, new_folder(spark, "requests"))
-    return load.load(read_table(spark, data_dir, "weblog_lines")).records.read()
+    return load.load(read_table(spark, data_dir, "weblog_lines")).records()
 
 
 def access_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed visit table after loading the access feed."""
     load = TypedLoad.of_visits(spark, new_folder(spark, "visits"))
-    return load.load(read_table(spark, data_dir, "access_lines")).records.read()
+    return load.load(read_table(spark, data_dir, "access_lines")).records()
 
 
 def bad_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,14 @@ from tallyworks.workspace import materialize
 
 
 class TypedLoad:
-    """The tables `records` and `quarantine` in a folder, which together hold each line of a feed once."""
+    """Typed `records` and a `quarantine`, which together hold each line of a feed once.
+
+    A load scans its lines once and commits both parts, in subfolders of their own, at the same moment.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, parse: Callable[[DataFrame], DataFrame], schema: str):
         self._parse = parse
-        self.records = BatchTable(spark, f"{folder}/records", f"line_no bigint, {schema}")
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", "line_no bigint, reason string, line_text string")
+        self._lines = BatchTable(spark, folder, f"line_no bigint, {schema}, reason string, line_text string")
 
     @classmethod
     def of_requests(cls, spark: SparkSession, folder: str) -> Self:
@@ -34,11 +36,22 @@ class TypedLoad:
 
     def load(self, lines: DataFrame) -> Self:
         """Take in lines of `line_no` and `line_text`. A load that stopped midway is finished by repeating it."""
-        parsed = self._parse(lines)
-        self.records.append_new(accepted(parsed), ["line_no"])
-        self.quarantine.append_new(rejected(parsed), ["line_no"])
+        usable = F.col("reason").isNull()
+        routing = {
+            "part": F.when(usable, "records").otherwise("quarantine"),
+            "line_text": F.when(~usable, F.col("line_text")),
+        }
+        self._lines.append_new(self._parse(lines).withColumns(routing), ["line_no"], split_by=["part"])
         return self
 
+    def records(self) -> DataFrame:
+        """The typed table."""
+        return accepted(self._lines.read()).drop("line_text")
+
+    def quarantine(self) -> DataFrame:
+        """All other lines, each with its reason."""
+        return rejected(self._lines.read()).select("line_no", "reason", "line_text")
+
 
 def batch_verdicts(parsed: DataFrame, interval_seconds: int) -> DataFrame:
     """For each arrival interval, how many lines it has, how many are unusable and which of those comes first."""

@@ -12,7 +12,7 @@ from tallyworks.sources.messages import (
     PARTITION,
     POSITION,
     WEBLOG_TOPIC,
-    parse_all_topics,
+    parse_topics,
     unwrap,
 )
 
@@ -43,9 +43,8 @@ def first_messages(messages: DataFrame, interval_seconds: int = 5, top: int = 10
         .groupBy(*batch)
         .agg(F.sort_array(F.collect_set(F.struct("partition_id", "msg_offset", "msg_value"))).alias("leading"))
     )
-    shown = leading.select(
-        *batch, (F.size("leading") > top).alias("has_more"), F.posexplode(F.slice("leading", 1, top)).alias("index", "message")
-    )
+    has_more = (F.size("leading") > top).alias("has_more")
+    shown = leading.select(*batch, has_more, F.posexplode(F.slice("leading", 1, top)).alias("index", "message"))
     return shown.select(*batch, (F.col("index") + 1).alias("place"), "message.*", "has_more")
 
 
@@ -75,7 +74,7 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
     """Per topic, how many records arrived how many minutes after their own time, and the share up to that."""
     own_time = F.coalesce(f"{ACCESS_TOPIC}.visited_at", f"{WEBLOG_TOPIC}.requested_at", f"{ACTIONS_TOPIC}.acted_at")
     delay = (seconds_between(own_time, floor_time(F.col("appended_at"), MINUTE)) / MINUTE).cast("bigint")
-    records = parse_all_topics(messages).where(own_time.isNotNull()).withColumn("delay_minutes", delay)
+    records = parse_topics(messages).where(own_time.isNotNull()).withColumn("delay_minutes", delay)
     topic = Window.partitionBy("topic")
     share = F.sum("records").over(topic.orderBy("delay_minutes")) / F.sum("records").over(topic)
     return count_messages(records, ["topic", "delay_minutes"], "records").withColumn("share_within", share)

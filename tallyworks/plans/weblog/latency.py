@@ -22,10 +22,10 @@ def mean_ms() -> Column:
     return integer_mean("total_ms", "hits").alias("mean_ms")
 
 
-def mean_per_url(requests: DataFrame) -> DataFrame:
-    """The number of `records` of each URL and its mean latency, both as an integer and exactly."""
+def means(requests: DataFrame, *keys: str) -> DataFrame:
+    """The number of `records` of each key and its mean latency, both as an integer and exactly."""
     exact = (F.col("total_ms") / F.col("hits")).alias("exact_mean_ms")
-    return latency_totals(requests, "url").select("url", F.col("hits").alias("records"), mean_ms(), exact)
+    return latency_totals(requests, *keys).select(*keys, F.col("hits").alias("records"), mean_ms(), exact)
 
 
 def percentiles_per_url(requests: DataFrame) -> DataFrame:

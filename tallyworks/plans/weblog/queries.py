@@ -9,19 +9,19 @@ from tallyworks.operators.deliveries import count_lines_and_messages
 from tallyworks.operators.validation import accepted
 from tallyworks.plans.weblog import latency, navigation, prediction, reports, unusual_clients
 from tallyworks.plans.weblog.daily_stats import DailyUrlStats, successive_loads
-from tallyworks.sinks.folders import write_quarantine
-from tallyworks.sources.layouts import parse_guarded_latencies, parse_urls
+from tallyworks.sources.layouts import parse_urls
 from tallyworks.sources.messages import WEBLOG_TOPIC, in_topic, unwrap
 from tallyworks.sources.records import read_requests
 from tallyworks.sources.tables import read_table, table_path
-from tallyworks.sources.text_files import read_lines, restore_text_files
+from tallyworks.sources.text_files import restore_text_files
 from tallyworks.workspace import new_folder
 
 
 def url_mean_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of each URL's integer mean response time."""
     files = restore_text_files(read_table(spark, data_dir, "weblog_lines"))
-    return reports.report_mean_latency(spark, files, new_folder(spark, "mean-latency"))
+    report = reports.report_mean_latency(spark, files, new_folder(spark, "mean-latency"))
+    return report.select("url", "mean_ms", "report_line")
 
 
 def url_halving_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,8 @@ def url_halving_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_guarded_mean_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each URL's true mean response time, with malformed lines counted under `NAN`."""
-    parsed = parse_guarded_latencies(read_lines(spark, table_path(data_dir, "weblog_lines"), "parquet"))
-    write_quarantine(new_folder(spark, "quarantine"), parsed)
-    return latency.mean_per_url(accepted(parsed))
+    log, output = table_path(data_dir, "weblog_lines"), new_folder(spark, "guarded-latency")
+    return reports.report_mean_latency(spark, log, output, guarded=True, file_format="parquet").drop("report_line")
 
 
 def url_hits_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,22 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.text import pair_text
 from tallyworks.operators.halving import halving_average
-from tallyworks.operators.validation import accepted
-from tallyworks.plans.weblog.latency import mean_per_url
+from tallyworks.operators.validation import split_evidence, with_evidence
+from tallyworks.plans.weblog.latency import means
 from tallyworks.sinks.folders import output_folder, write_quarantine
 from tallyworks.sources.layouts import parse_guarded_latencies, parse_latencies
-from tallyworks.sources.text_files import read_lines
-from tallyworks.workspace import materialize
+from tallyworks.sources.text_files import LINE_COLUMNS, read_lines
 
 
 def report_mean_latency(
-    spark: SparkSession, log_path: str, output: str, *, file_format: str = "text", replace: bool = False
+    spark: SparkSession,
+    log_path: str,
+    output: str,
+    *,
+    guarded: bool = False,
+    file_format: str = "text",
+    replace: bool = False,
 ) -> DataFrame:
-    """Report the integer mean response time of each URL."""
+    """Report the integer mean response time of each URL. If `guarded`, malformed lines count under `NAN`."""
+    parse = parse_guarded_latencies if guarded else parse_latencies
     with output_folder(spark, output, replace) as folder:
-        parsed = parse_latencies(read_lines(spark, log_path, file_format))
-        write_quarantine(f"{folder}/quarantine", parsed)
-        return _write_report(mean_per_url(accepted(parsed)), "mean_ms", folder)
+        parsed = with_evidence(parse(read_lines(spark, log_path, file_format)), *LINE_COLUMNS)
+        return _write_report(means(parsed, "url", "evidence"), "mean_ms", folder)
 
 
 def report_halved_latency(
@@ -31,13 +36,15 @@ def report_halved_latency(
 ) -> DataFrame:
     """Report a response time in which each line weighs as much as all earlier lines of its URL together."""
     with output_folder(spark, output, replace) as folder:
-        parsed = parse_guarded_latencies(read_lines(spark, log_path, file_format, in_order=True))
-        write_quarantine(f"{folder}/quarantine", parsed)
-        halved = halving_average(accepted(parsed), "url", "line_no", "latency_ms", "halved_ms")
+        lines = read_lines(spark, log_path, file_format, in_order=True)
+        parsed = with_evidence(parse_guarded_latencies(lines), *LINE_COLUMNS)
+        halved = halving_average(parsed, ["url", "evidence"], "line_no", "latency_ms", "halved_ms")
         return _write_report(halved, "halved_ms", folder)
 
 
-def _write_report(latencies: DataFrame, column: str, folder: str) -> DataFrame:
-    report = materialize(latencies.select("url", column), "report").withColumn("report_line", pair_text("url", column))
+def _write_report(groups: DataFrame, column: str, folder: str) -> DataFrame:
+    latencies, unusable = split_evidence(groups)
+    write_quarantine(f"{folder}/quarantine", unusable)
+    report = latencies.withColumn("report_line", pair_text("url", column))
     report.select("report_line").write.text(f"{folder}/report")
     return report

@@ -1,6 +1,6 @@
 """Finding crawlers and other clients that do not browse like the rest.
 
-Each client is described by three traits. What is normal is learnt from the log itself, as the median and
+Each client is described by four traits. What is normal is learnt from the log itself, as the median and
 spread of each trait over all clients, which a few extreme clients cannot shift.
 """
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallyworks.operators.skew import with_group_totals
 from tallyworks.workspace import materialize
 
-# A client's page rarity is judged as if it had also requested this many ordinary pages, so that a short
+# A client's averages are judged as if it had also made this many ordinary requests, so that a short, hurried
 # visit to an obscure corner does not stand out.
-PRIOR_PAGES = 10
+PRIOR_REQUESTS = 10
 # Traits are logarithms. Differences below this are never telling, even if nearly all clients agree.
 MIN_SPREAD = 0.25
 # The quantiles one standard deviation below the middle of a normal distribution, at it, and one above.
@@ -20,7 +20,7 @@ _QUANTILES = [0.16, 0.5, 0.84]
 
 
 def client_profiles(requests: DataFrame) -> DataFrame:
-    """Per client: `requests`, different `pages`, `peak_per_minute`, and `page_reach`.
+    """Per client: `requests`, `active_minutes`, `peak_per_minute`, different `pages`, and `page_reach`.
 
     `page_reach` is the mean logarithm of the number of clients who requested each of its pages.
     """
@@ -29,7 +29,11 @@ def client_profiles(requests: DataFrame) -> DataFrame:
         clicks.groupBy("client", "requested_at")
         .count()
         .groupBy("client")
-        .agg(F.sum("count").alias("requests"), F.max("count").alias("peak_per_minute"))
+        .agg(
+            F.sum("count").alias("requests"),
+            F.count("*").alias("active_minutes"),
+            F.max("count").alias("peak_per_minute"),
+        )
     )
     pages = clicks.select("client", "url", F.lit(1).alias("one")).distinct()
     taste = (
@@ -44,16 +48,22 @@ def score_clients(requests: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Every client with its profile, a `score`, the `main_trait` behind it, and whether it is `unusual`.
 
     The score is the distance from the typical client, in spreads, counting only what lies on the suspect side:
-    more `volume`, a higher `pace`, or more `rare_pages`.
+    more `volume`, a higher peak `pace`, a higher `sustained_pace`, or more `rare_pages`.
     """
     profiles = materialize(client_profiles(requests), "client-profiles")
-    traits = {"volume": F.log("requests"), "pace": F.log("peak_per_minute"), "rare_pages": -F.col("page_reach")}
+    traits = {
+        "volume": F.log("requests"),
+        "pace": F.log("peak_per_minute"),
+        "sustained_pace": F.log(F.col("requests") / F.col("active_minutes")),
+        "rare_pages": -F.col("page_reach"),
+    }
     norms = profiles.agg(*(F.percentile_approx(trait, _QUANTILES) for trait in traits.values())).first()
 
     excess = {name: _spreads_above(trait, norm) for (name, trait), norm in zip(traits.items(), norms)}
-    excess["rare_pages"] *= F.col("pages") / (F.col("pages") + PRIOR_PAGES)
+    for name, evidence in {"sustained_pace": F.col("requests"), "rare_pages": F.col("pages")}.items():
+        excess[name] *= evidence / (evidence + PRIOR_REQUESTS)
     score = F.sqrt(sum(value * value for value in excess.values()))
-    strongest = F.greatest(*(F.struct(value.alias("excess"), F.lit(name).alias("trait")) for name, value in excess.items()))
+    strongest = F.greatest(*(F.struct(excess[name].alias("excess"), F.lit(name).alias("trait")) for name in traits))
     return profiles.select(
         "client",
         "requests",

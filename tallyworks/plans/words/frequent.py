@@ -33,12 +33,12 @@ def frequent_words(words: DataFrame, min_share: float = 0.005, tolerance: float
     sketches = words.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
         F.call_function("approx_top_k_accumulate", "word", counters).alias("sketch"), F.count("*").alias("words")
     )
-    merged = sketches.agg(
+    # Without a grouping key, a task that has no sketch would still have to hand one on, which Spark cannot do.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("words").alias("words")
     )
     return (
-        merged.where(F.col("words") > 0)
-        .select("words", F.inline(F.call_function("approx_top_k_estimate", "sketch", candidates)))
+        merged.select("words", F.inline(F.call_function("approx_top_k_estimate", "sketch", candidates)))
         .where(F.col("count") >= F.col("words") * (min_share - tolerance / 2))
         .select(F.col("item").alias("word"), F.col("count").alias("occurrences"))
     )

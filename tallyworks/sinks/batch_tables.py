@@ -30,9 +30,16 @@ def _finished_batches(spark: SparkSession, path: str, batch: BatchName = "*") ->
 
 
 def _read_folders(spark: SparkSession, schema: str, folders: Iterable[str]) -> DataFrame:
-    """The rows in the folders of some attempts, each with the name of its `batch`."""
-    batch = F.regexp_extract("_metadata.file_path", r"/batch=([^/]+)/attempt=[^/]+/[^/]+$", 1)
-    return spark.read.schema(schema).parquet(*folders).withColumn("batch", batch)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+
+def _with_batch(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch", F.regexp_extract("_metadata.file_path", r".*/batch=([^/]+)/attempt=", 1))
+
+
+def batch_numbers(index: DataFrame) -> list[int]:
+    """The different values of `batch_no`, by which an index tells which batches of a table are worth reading."""
+    return index.agg(F.collect_set("batch_no")).first()[0]
 
 
 class BatchTable:
@@ -49,30 +56,34 @@ class BatchTable:
         """Whether the batch has been written in full."""
         return bool(_finished_batches(self.spark, self.path, batch))
 
-    def append(self, batch: BatchName, rows: DataFrame) -> bool:
-        """Write the table's columns of `rows`, unless the batch is there already. Returns whether it wrote."""
+    def append(self, batch: BatchName, rows: DataFrame, split_by: Sequence[str] = ()) -> bool:
+        """Write the table's columns of `rows`, unless the batch is there already. Returns whether it wrote.
+
+        The further columns `split_by` sort the rows into subfolders.
+        """
         if not re.fullmatch(r"[\w.-]+", str(batch), re.ASCII):
             raise ValueError(f"a batch is named with letters, digits, '_', '.' and '-', not {batch!r}")
         if self.holds(batch):
             return False
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        writer = rows.select(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}")
+        writer = rows.select(*columns, *split_by).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}", partitionBy=list(split_by))
         return True
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def append_new(self, rows: DataFrame, keys: Sequence[str], split_by: Sequence[str] = ()) -> None:
         """Add the rows whose keys the table lacks, for inputs that may repeat or overlap earlier ones."""
         if self.batches():
             rows = rows.join(self.read(), list(keys), "left_anti")
-        self.append(uuid.uuid4().hex, rows)
+        self.append(uuid.uuid4().hex, rows, split_by)
 
     def history(self, batch: BatchName = "*") -> DataFrame:
         """The rows of one batch or of all, each with the name of its `batch`."""
-        return _read_folders(self.spark, self.schema, _finished_batches(self.spark, self.path, batch).values())
+        return _with_batch(self.read([batch]))
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.history().drop("batch")
+    def read(self, batches: Iterable[BatchName] = ("*",)) -> DataFrame:
+        """All rows, or those of some batches."""
+        folders = [folder for batch in batches for folder in _finished_batches(self.spark, self.path, batch).values()]
+        return _read_folders(self.spark, self.schema, folders)
 
 
 class SummaryTable:
@@ -80,10 +91,10 @@ class SummaryTable:
 
     Taking a batch therefore costs no more than the batch itself. `merge` must accept its own output:
     compaction stores the merged rows as the base of a new `generation=<n>` folder, after which readers
-    no longer need the earlier generations.
+    no longer need the earlier generations. Without a `merge`, compaction only gathers small files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge = lambda rows: rows):
         self.spark, self.path, self.schema, self.merge = spark, path, schema, merge
 
     def _generation(self, ahead: int = 0) -> BatchTable:
@@ -91,6 +102,10 @@ class SummaryTable:
         newest = int(base.split("/")[-3].removeprefix("generation=")) if base else 0
         return BatchTable(self.spark, f"{self.path}/generation={newest + ahead:09d}", self.schema)
 
+    def is_empty(self) -> bool:
+        """Whether no batch has been written yet."""
+        return not self._generation().batches()
+
     def holds(self, batch: BatchName) -> bool:
         """Whether the batch has been written in full, in any generation."""
         return bool(_finished_batches(self.spark, f"{self.path}/generation=*", batch))
@@ -112,7 +127,7 @@ class SummaryTable:
     def history(self, batch: BatchName = "*") -> DataFrame:
         """The own rows of one batch or of all, each with the name of its `batch`."""
         folders = _finished_batches(self.spark, f"{self.path}/generation=*", batch)
-        return _read_folders(self.spark, self.schema, (folders[name] for name in folders if name != _BASE))
+        return _with_batch(_read_folders(self.spark, self.schema, (folders[name] for name in folders if name != _BASE)))
 
     def partials(self) -> DataFrame:
         """The rows before merging, for readers that first narrow them down by key."""

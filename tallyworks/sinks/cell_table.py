@@ -48,7 +48,7 @@ class CellTable:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return folder, families.split(".")
 
-    def _versions(self) -> SummaryTable:
+    def _stored(self) -> SummaryTable:
         return SummaryTable(self.spark, self._open_edition()[0], f"{CELLS}, revision bigint", _newest)
 
     def exists(self) -> bool:
@@ -79,37 +79,45 @@ class CellTable:
             filesystem.touch(self.spark, f"{self._open_edition()[0]}/{_DROPPED}")
         return self
 
-    def put(self, batch: BatchName, cells: DataFrame) -> bool:
-        """Merge cell versions into the table, unless the batch is there already. Returns whether it wrote.
+    def load(self, batch: BatchName, cells: DataFrame) -> bool:
+        """Take over existing cell versions as they are, unless the batch is there already. Returns whether it wrote.
 
-        `cells` needs a `revision` or a `written_at`. A cell of another family fails the whole batch.
+        `cells` needs a `revision` or a `written_at`.
         """
         missing = [name for name in _VERSION_ORDER if name not in cells.columns]
         if len(missing) == len(_VERSION_ORDER):
             raise ValueError("cells need a revision or a written_at")
+        return self._stored().append(batch, cells.withColumns(dict.fromkeys(missing, F.lit(None))))
+
+    def put(self, batch: BatchName, cells: DataFrame) -> bool:
+        """Like `load`, for new versions: a cell outside the table's families fails the whole batch."""
         family = F.col("col_family")
         unknown = F.raise_error(F.concat_ws(" ", F.lit("unknown column family"), family))
-        checked = cells.withColumn("col_family", F.when(family.isin(self.families()), family).otherwise(unknown))
-        return self._versions().append(batch, checked.withColumns(dict.fromkeys(missing, F.lit(None))))
+        checked = F.when(family.isin(self.families()), family).otherwise(unknown)
+        return self.load(batch, cells.withColumn("col_family", checked))
 
     def delete(self, batch: BatchName, cells: DataFrame) -> bool:
         """Remove cells with all their versions before the given `revision` or `written_at`."""
         return self.put(batch, cells.withColumn("cell_value", F.lit(None)))
 
+    def versions(self, row_keys: DataFrame, column: CellColumn) -> DataFrame:
+        """The versions still stored, deletes included, of one column of the rows named in `row_key`."""
+        versions = self._stored().partials().where(column.matches())
+        return versions.join(row_keys.select("row_key").distinct(), "row_key", "left_semi")
+
     def get(self, row_keys: DataFrame, column: CellColumn) -> DataFrame:
-        """The cells that the rows named in the column `row_key` have in one column."""
-        versions = self._versions().partials().where(column.matches())
-        return _present(versions.join(row_keys.select("row_key").distinct(), "row_key", "left_semi"))
+        """The cells that the rows named in `row_key` have in one column."""
+        return _present(self.versions(row_keys, column))
 
     def scan(self, column: CellColumn | None = None) -> DataFrame:
         """All cells, or those of one column."""
-        versions = self._versions().partials()
+        versions = self._stored().partials()
         return _present(versions.where(column.matches()) if column else versions)
 
     def history(self, batch: BatchName = "*") -> DataFrame:
         """The versions written by one batch or by all, each with the name of its `batch`."""
-        return self._versions().history(batch)
+        return self._stored().history(batch)
 
     def compact(self) -> None:
         """Keep only the deciding version of each cell."""
-        self._versions().compact()
+        self._stored().compact()

@@ -1,5 +1,7 @@
 """Topic messages and the records in their envelopes."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,14 +52,15 @@ def unwrap(messages: DataFrame) -> DataFrame:
     return rows.drop("_plain", "_parsed")
 
 
-def parse_all_topics(messages: DataFrame) -> DataFrame:
+def parse_topics(messages: DataFrame, topics: Iterable[str] = TOPIC_LAYOUTS) -> DataFrame:
     """Parse each message by the layout of its topic, in one pass.
 
     Adds a struct column per topic, named after it, that is null unless the message is a valid record of that
     topic, and `envelope_fault`, which says why a message has no payload.
     """
     rows = unwrap(messages).withColumnsRenamed({"line_text": "payload", "reason": "envelope_fault"})
-    for topic, (parse, schema) in TOPIC_LAYOUTS.items():
+    for topic in topics:
+        parse, schema = TOPIC_LAYOUTS[topic]
         own_lines = rows.withColumn("line_text", F.when(F.col("topic") == topic, F.col("payload")))
         valid = F.col("line_text").isNotNull() & F.col("reason").isNull()
         record = F.when(valid, F.struct(*StructType.fromDDL(schema).names))

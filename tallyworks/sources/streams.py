@@ -7,9 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.session import shuffle_tasks
 from tallyworks.sources.tables import BYTES_PER_BATCH, read_table, stream_table, table_path
-from tallyworks.workspace import new_folder
+from tallyworks.workspace import scratch_folder
 
 # What the Kafka connector takes as the start offset of a partition that is read from its beginning.
 EARLIEST_OFFSET = -2
@@ -68,14 +67,21 @@ def kafka_messages(
     return from_kafka_records(reader.load())
 
 
-def stream_table_in_batches(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about `batches` batches.
+def kafka_log(spark: SparkSession, servers: str, topics: Sequence[str]) -> DataFrame:
+    """What Kafka topics hold now, as a table for the batch jobs. Needs Spark's Kafka connector."""
+    return from_kafka_records(spark.read.format("kafka").options(**kafka_options(servers, topics)).load())
 
-    A batch is made of whole files, so a table with too few of them is first copied into more.
+
+def stream_table_in_batches(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int
+) -> DataFrame:
+    """Some columns of a stored table as a stream of about `batches` batches.
+
+    A batch is made of whole files, so the columns of a table with too few files are first copied into more.
     """
-    table = read_table(spark, data_dir, name)
+    table = read_table(spark, data_dir, name).select(*columns)
     if len(table.inputFiles()) < batches:
-        data_dir = new_folder(spark, "replay")
-        table.repartition(max(batches, shuffle_tasks(spark))).write.parquet(table_path(data_dir, name))
+        data_dir = scratch_folder(spark, "replay")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(table_path(data_dir, name))
         table = read_table(spark, data_dir, name)
-    return stream_table(spark, data_dir, name, math.ceil(len(table.inputFiles()) / batches))
+    return stream_table(spark, data_dir, name, math.ceil(len(table.inputFiles()) / batches)).select(*columns)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.sources.tables import LINES
-from tallyworks.workspace import materialize, new_folder
+from tallyworks.workspace import materialize, scratch_folder
+
+LINE_COLUMNS = ("source", "line_no", "line_text")
 
 # The low bits of a monotonically increasing id count the rows of one task.
 _ROW_BITS = 33
@@ -27,7 +29,7 @@ def read_lines(spark: SparkSession, path: str, file_format: str = "text", *, in_
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line_text"),
     )
-    return (_number_in_order(lines) if in_order else lines).select("source", "line_no", "line_text")
+    return (_number_in_order(lines) if in_order else lines).select(*LINE_COLUMNS)
 
 
 def _number_in_order(lines: DataFrame) -> DataFrame:
@@ -41,6 +43,6 @@ def _number_in_order(lines: DataFrame) -> DataFrame:
 
 def restore_text_files(lines: DataFrame) -> str:
     """Turn an archived table of lines back into text files in the shared folder, and return their path."""
-    path = new_folder(lines.sparkSession, "text-files")
-    lines.select("line_text").write.text(path)
+    path = scratch_folder(lines.sparkSession, "text-files")
+    lines.select("line_text").write.text(path, compression="lz4")
     return path

@@ -7,7 +7,8 @@ from tallyworks.operators.validation import rejected
 from tallyworks.plans.cells.blog import REJECTED_MUTATION_SCHEMA, deciding_versions
 from tallyworks.sinks.batch_tables import BatchName, BatchTable
 from tallyworks.sinks.cell_table import CellTable
-from tallyworks.streaming.job import StreamJob, cached
+from tallyworks.streaming.job import StreamJob
+from tallyworks.workspace import cached
 
 
 class CellUpserts(StreamJob):

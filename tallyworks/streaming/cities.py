@@ -21,8 +21,9 @@ from tallyworks.sinks.batch_tables import BatchName, BatchTable
 from tallyworks.sinks.cell_table import CellTable
 from tallyworks.sources.layouts import parse_actions
 from tallyworks.sources.messages import REJECTED_MESSAGE_SCHEMA, unwrap
-from tallyworks.streaming.job import StreamJob, cached
+from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.summaries import TallyJob, message_evidence
+from tallyworks.workspace import cached
 
 UserCells = Callable[[], DataFrame]
 

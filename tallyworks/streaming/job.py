@@ -98,13 +98,3 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.unset(_STATE_STORE_SETTING)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep a batch for as long as several writes read it, so that it is fetched and parsed once."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()

@@ -12,7 +12,7 @@ from tallyworks.plans.cells.blog import open_blog
 from tallyworks.plans.words.frequent import FILE_DELIMITER, SOCKET_DELIMITER
 from tallyworks.sinks.cell_table import CellTable
 from tallyworks.sinks.console import first_results
-from tallyworks.sources.messages import ACCESS_TOPIC, ACTIONS_TOPIC, WEBLOG_TOPIC, in_topic
+from tallyworks.sources.messages import ACCESS_TOPIC, ACTIONS_TOPIC, POSITION, WEBLOG_TOPIC, in_topic
 from tallyworks.sources.streams import folder_lines, stream_table_in_batches
 from tallyworks.sources.tables import read_table, stream_table
 from tallyworks.sources.text_files import restore_text_files
@@ -152,7 +152,7 @@ def stream_resume_from_commits(
 
 def stream_offset_ledger(spark: SparkSession, data_dir: str, group: str = "ledger") -> DataFrame:
     """The ledger of a new group that reads all topics, stops after its first batch and is started again."""
-    source = stream_table_in_batches(spark, data_dir, "broker_messages", batches=3)
+    source = stream_table_in_batches(spark, data_dir, "broker_messages", POSITION, batches=3)
     return _new_job(spark, topics.OffsetLedger, group).catch_up(source, max_batches=1).catch_up(source).result()
 
 

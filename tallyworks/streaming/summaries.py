@@ -10,7 +10,8 @@ from tallyworks.operators.cells import latest_per_key
 from tallyworks.operators.validation import accepted, rejected
 from tallyworks.sinks.batch_tables import BatchName, BatchTable, SummaryTable
 from tallyworks.sources.messages import POSITION
-from tallyworks.streaming.job import StreamJob, cached
+from tallyworks.streaming.job import StreamJob
+from tallyworks.workspace import cached
 
 REJECTED_LINE_SCHEMA = "received_at timestamp_ntz, line_text string, reason string"
 
@@ -99,9 +100,5 @@ class RunningJob(SummaryJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         if not self.summary.append(batch_id, rows):
-            advance_state(rows)
-
-
-def advance_state(rows: DataFrame) -> None:
-    """Run a batch whose output is already stored: Spark commits its state only when all rows have been read."""
-    rows.write.format("noop").mode("append").save()
+            # Spark commits the state of a replayed batch only when all its rows have been read.
+            rows.write.format("noop").mode("append").save()

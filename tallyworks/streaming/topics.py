@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans.topics.offsets import latest_commits
 from tallyworks.sinks.batch_tables import BatchName, BatchTable
-from tallyworks.sources.messages import PARTITION, POSITION, POSITION_SCHEMA, TOPIC_LAYOUTS, in_topic, parse_all_topics
-from tallyworks.streaming.job import StreamJob, cached
-from tallyworks.streaming.summaries import advance_state
+from tallyworks.sinks.ledger import Ledger, MessageTable
+from tallyworks.sources.messages import PARTITION, POSITION, POSITION_SCHEMA, TOPIC_LAYOUTS, in_topic, parse_topics
+from tallyworks.streaming.job import StreamJob
+from tallyworks.workspace import cached
 
 
 class OffsetLedger(StreamJob):
@@ -19,28 +20,13 @@ class OffsetLedger(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, group: str):
         super().__init__(spark, folder)
-        self.group = group
-        self.ledger = BatchTable(
-            spark,
-            f"{self.folder}/ledger",
-            "group_name string, batch_no bigint, topic string, partition_id bigint, from_offset bigint, "
-            "until_offset bigint, deliveries bigint",
-        )
+        self.ledger = Ledger(spark, f"{self.folder}/ledger", group)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.select(*POSITION)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        ranges = rows.groupBy(*PARTITION).agg(
-            F.min("msg_offset").alias("from_offset"),
-            (F.max("msg_offset") + 1).alias("until_offset"),
-            F.count("*").alias("deliveries"),
-        )
-        self.ledger.append(batch_id, ranges.withColumns({"group_name": F.lit(self.group), "batch_no": F.lit(batch_id)}))
-
-    def commits(self) -> DataFrame:
-        """The ledger as commits, for the offset reports and for resuming elsewhere."""
-        return self.ledger.read().withColumn("commit_id", F.col("batch_no"))
+        self.ledger.record(batch_id, rows)
 
     def report(self, batch_id: BatchName = "*") -> DataFrame:
         return self.ledger.history(batch_id)
@@ -77,12 +63,13 @@ class ResumedConsumer(OffsetLedger):
     ):
         super().__init__(spark, folder, group)
         self.topic = topic
-        self.messages = BatchTable(spark, f"{self.folder}/messages", f"{POSITION_SCHEMA}, msg_value string")
+        self.messages = MessageTable(spark, f"{self.folder}/messages", "msg_value string", self.ledger)
         self.starts = BatchTable(spark, f"{self.folder}/starts", "partition_id bigint, start_offset bigint")
 
         latest = latest_commits(in_topic(commits, topic).where(F.col("group_name") == group))
         known = in_topic(partitions, topic).select("partition_id").distinct()
-        self.starts.append("initial", known.join(latest, "partition_id", "full").withColumn("start_offset", F.col(resume_at)))
+        starts = known.join(latest, "partition_id", "full").withColumn("start_offset", F.col(resume_at))
+        self.starts.append("initial", starts)
 
     def start_offsets(self) -> dict[str, dict[int, int | None]]:
         """The starts, one per partition, for a source that can seek to them."""
@@ -95,13 +82,10 @@ class ResumedConsumer(OffsetLedger):
             .join(self.starts.read(), "partition_id", "left")
             .where(start.isNull() | (F.col("msg_offset") >= start))
             .select(*POSITION, "msg_value")
-            .dropDuplicates(["partition_id", "msg_offset"])
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.messages.append(batch_id, rows):
-            advance_state(rows)
-        super().write_batch(self.messages.history(batch_id), batch_id)
+        self.messages.take(batch_id, rows)
 
     def report(self, batch_id: BatchName = "*") -> DataFrame:
         return self.messages.history(batch_id)
@@ -134,7 +118,7 @@ class TopicRouter(StreamJob):
             .otherwise("ok")
         )
         dead_value = F.when(F.col("outcome") != "ok", F.col("msg_value"))
-        routed = parse_all_topics(source).withColumn("outcome", outcome)
+        routed = parse_topics(source).withColumn("outcome", outcome)
         return routed.select(*POSITION, *self.records, "outcome", dead_value.alias("msg_value"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:

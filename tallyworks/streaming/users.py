@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import MINUTE, add_seconds
+from tallyworks.functions.times import HOUR, MINUTE, epoch_seconds
+from tallyworks.operators.followers import count_followers
 from tallyworks.operators.sessions import SESSION_PAUSE, join_spans, to_spans
 from tallyworks.operators.validation import accepted
 from tallyworks.plans.actions.cities import WRITE
-from tallyworks.sinks.batch_tables import BatchTable
-from tallyworks.sources.layouts import parse_actions, parse_visits
-from tallyworks.sources.messages import ACCESS_TOPIC, ACTIONS_TOPIC, in_topic, unwrap
-from tallyworks.streaming.job import cached
-from tallyworks.streaming.summaries import RunningJob, TallyJob
+from tallyworks.sinks.batch_tables import SummaryTable, batch_numbers
+from tallyworks.sinks.ledger import Ledger, MessageTable
+from tallyworks.sources.layouts import parse_actions
+from tallyworks.sources.messages import ACCESS_TOPIC, ACTIONS_TOPIC, POSITION, in_topic, parse_topics, unwrap
+from tallyworks.streaming.summaries import RunningJob, SummaryJob, TallyJob
 
 
 class UserTotals(RunningJob):
@@ -59,59 +60,67 @@ class UserSessions(TallyJob):
         return join_spans(rows, "user_id", SESSION_PAUSE, F.sum("actions").alias("actions"))
 
 
-class VisitFollowUps(RunningJob):
+class VisitFollowUps(SummaryJob):
     """Matches each visit with the actions of the same user in the next minutes. Each message counts once.
 
-    Joining the two streams row by row would pair all visits of a busy user with all their actions. Instead
-    an action is credited to each minute in which a visit could precede it, and all visits of a user in one
-    minute share that minute's running count. Minutes are stored once they have both a visit and an action.
+    A batch matches its new visits with all actions so far, and the earlier visits with its new actions. Every
+    match is so found exactly once, in the batch that brings the later of its two messages.
+
+    Spark's own join of two streams would pair all visits of a busy user with all their actions in one task,
+    and could not keep unmatched visits without a watermark that discards late ones.
     """
 
-    schema = "user_id string, visited_at timestamp_ntz, actions bigint, first_action_at timestamp_ntz"
-    keys = ("user_id", "visited_at")
-    version = "actions"
+    schema = (
+        "partition_id bigint, msg_offset bigint, user_id string, visited_at timestamp_ntz, actions bigint, "
+        "first_action_at timestamp_ntz"
+    )
+    keys = ("partition_id", "msg_offset", "user_id", "visited_at")
 
     def __init__(self, spark: SparkSession, folder: str, within_minutes: int = 5):
         super().__init__(spark, folder)
         self.within_minutes = within_minutes
-        self.visits = BatchTable(
-            spark,
-            f"{self.folder}/visits",
-            "partition_id bigint, msg_offset bigint, user_id string, visited_at timestamp_ntz",
-        )
+        ledger = Ledger(spark, f"{self.folder}/ledger", self.name)
+        self.events = MessageTable(spark, f"{self.folder}/events", "user_id string, time timestamp_ntz", ledger)
+        self.event_hours = SummaryTable(spark, f"{self.folder}/event_hours", "batch_no bigint, hour bigint")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        """New visits, which have a `msg_offset`, and changed minutes, which have `actions`."""
-        position = ["partition_id", "msg_offset"]
-        of_user = F.col("user_id") != ""
-        visits = accepted(parse_visits(unwrap(in_topic(source, ACCESS_TOPIC)))).where(of_user)
-        actions = accepted(parse_actions(unwrap(in_topic(source, ACTIONS_TOPIC)))).where(of_user)
-
-        minutes = [add_seconds(F.col("acted_at"), -back * MINUTE) for back in range(self.within_minutes + 1)]
-        credits = (
-            actions.select(*position, "user_id", "acted_at")
-            .dropDuplicates(position)
-            .select("user_id", F.explode(F.array(*minutes)).alias("visited_at"), "acted_at")
-        )
-        matches = (
-            credits.unionByName(visits.select(*self.keys), allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(
-                F.count("acted_at").alias("actions"),
-                F.min("acted_at").alias("first_action_at"),
-                F.bool_or(F.col("acted_at").isNull()).alias("visited"),
-            )
-            .where(F.col("visited") & (F.col("actions") > 0))
+        topics = (ACCESS_TOPIC, ACTIONS_TOPIC)
+        events = parse_topics(source.where(F.col("topic").isin(*topics)), topics).select(
+            *POSITION,
+            F.coalesce(f"{ACCESS_TOPIC}.user_id", f"{ACTIONS_TOPIC}.user_id").alias("user_id"),
+            F.coalesce(f"{ACCESS_TOPIC}.visited_at", f"{ACTIONS_TOPIC}.acted_at").alias("time"),
         )
-        new_visits = visits.select(*position, *self.keys).dropDuplicates(position)
-        return new_visits.unionByName(matches, allowMissingColumns=True)
+        return events.where(F.col("user_id") != "")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            self.visits.append(batch_id, rows.where(F.col("msg_offset").isNotNull()))
-            super().write_batch(rows.where(F.col("actions").isNotNull()), batch_id)
-
-    def result(self) -> DataFrame:
-        visits = self.visits.read()
-        matched = visits.join(super().result(), list(self.keys), "left")
-        return matched.select(*visits.columns, F.zeroifnull("actions").alias("actions"), "first_action_at")
+        new = self.events.take(batch_id, rows)
+        if nearby := self._earlier_batches_near(new, batch_id):
+            earlier = self.events.read(nearby)
+            matches = self._match(new, new.union(earlier)).union(self._match(earlier, new).where(F.col("actions") > 0))
+        else:
+            matches = self._match(new, new)
+        self.summary.append(batch_id, matches)
+        self.event_hours.append(batch_id, _hours_within(new, 0).withColumn("batch_no", F.lit(batch_id)))
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(
+            F.sum("actions").alias("actions"), F.min("first_action_at").alias("first_action_at")
+        )
+
+    def _earlier_batches_near(self, events: DataFrame, batch_id: int) -> list[int]:
+        """The batches that may hold partners of `events`, so that the rest of the history stays unread."""
+        if self.event_hours.is_empty():
+            return []
+        earlier = self.event_hours.read().where(F.col("batch_no") < batch_id)
+        return batch_numbers(earlier.join(_hours_within(events, self.within_minutes), "hour", "left_semi"))
+
+    def _match(self, with_visits: DataFrame, with_actions: DataFrame) -> DataFrame:
+        visits, actions = in_topic(with_visits, ACCESS_TOPIC), in_topic(with_actions, ACTIONS_TOPIC)
+        matches = count_followers(visits, actions, "user_id", "time", self.within_minutes, spread="msg_offset")
+        return matches.withColumnsRenamed({"time": "visited_at", "followers": "actions", "first_at": "first_action_at"})
+
+
+def _hours_within(events: DataFrame, minutes: int) -> DataFrame:
+    """The numbers of the clock hours that come within `minutes` of an event."""
+    first, last = (F.floor((epoch_seconds(F.col("time")) + side * minutes * MINUTE) / HOUR) for side in (-1, 1))
+    return events.select("time").distinct().select(F.explode(F.sequence(first, last)).alias("hour")).distinct()

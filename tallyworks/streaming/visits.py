@@ -11,8 +11,9 @@ from tallyworks.sinks.batch_tables import BatchName, BatchTable
 from tallyworks.sinks.topics import FolderTopic
 from tallyworks.sources.layouts import MALFORMED_KEY, parse_visit_times, parse_visits
 from tallyworks.sources.messages import REJECTED_MESSAGE_SCHEMA, unwrap
-from tallyworks.streaming.job import StreamJob, cached
+from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.summaries import REJECTED_LINE_SCHEMA, TallyJob, line_evidence, message_evidence
+from tallyworks.workspace import cached
 
 # What the consumers of published slot counts expect: the topic, the message key, and the key for heartbeats.
 COUNTS_TOPIC = "cunchu"

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,25 +18,40 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may go without one; it is given a temporary folder.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyworks-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyworks-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for the output of a job that was given no path."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for files that are needed only until the application ends."""
+    return f"{filesystem.temporary_folder(spark, shared_folder(spark))}/{purpose}"
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the true size
     of the rows, so that it broadcasts them only if they are small.
     """
-    path = new_folder(rows.sparkSession, purpose)
+    path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep a stream's batch for as long as several writes read it, so that it is fetched and parsed once."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
