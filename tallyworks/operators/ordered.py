@@ -34,12 +34,15 @@ class Scan:
 
     def over(self, group: Sequence[str], order: Sequence[str]) -> Column:
         """The scan as a window expression."""
-        window = Window.partitionBy(*group)
+        window = Window.partitionBy(*group).orderBy(*order)
         if not self.summed:
-            nearest = F.expr(f"{'lead' if self.ahead else 'lag'}(`{self.column}`) IGNORE NULLS")
-            return nearest.over(window.orderBy(*order))
-        towards_row = window.orderBy(*map(F.desc if self.ahead else F.asc, order))
-        return F.coalesce(F.sum(self.column).over(towards_row.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+            return F.expr(f"{'lead' if self.ahead else 'lag'}(`{self.column}`) IGNORE NULLS").over(window)
+
+        def up_to(last: int) -> Column:
+            return F.coalesce(F.sum(self.column).over(window.rowsBetween(Window.unboundedPreceding, last)), F.lit(0))
+
+        # A frame that shrinks from the front would be summed anew for every row.
+        return up_to(Window.unboundedFollowing) - up_to(Window.currentRow) if self.ahead else up_to(-1)
 
     def summary(self, order: Sequence[str]) -> Column:
         """The aggregate that stands for a whole piece."""

@@ -2,27 +2,26 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.ordered import in_order, sum_after, sum_before
+from tallyworks.workspace import materialize
+
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], count: str
 ) -> DataFrame:
     """Per key, the number of rows `n` and for each percent `p` the value at position `ceil(p * n / 100)`.
 
-    Percent 0 gives the minimum. Rows are counted per value before the shuffle, so a task sees a key's
-    histogram rather than its rows.
+    Percent 0 gives the minimum. Rows are counted per value before the shuffle, so only a key's histogram is
+    ever sorted, and in pieces if it is long.
     """
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    whole_key = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    histogram = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumns({"_up_to": F.sum("_rows").over(ascending), "_total": F.sum("_rows").over(whole_key)})
-    )
+    histogram = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")), "histogram")
+    placed = in_order(histogram, keys, [value]).add(_below=sum_before("_rows"), _above=sum_after("_rows")).rows()
+    up_to = F.col("_below") + F.col("_rows")
+    total = up_to + F.col("_above")
     picks = [
-        F.min(F.when(F.col("_up_to") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
-        for name, percent in percents.items()
+        F.min(F.when(up_to * 100 >= total * percent, F.col(value))).alias(name) for name, percent in percents.items()
     ]
-    return histogram.groupBy(*keys).agg(F.sum("_rows").alias(count), *picks)
+    return placed.groupBy(*keys).agg(F.sum("_rows").alias(count), *picks)

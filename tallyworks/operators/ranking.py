@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.workspace import materialize
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], top: int) -> DataFrame:
     """The first `top` rows of each group, with their `place` from 1.
@@ -16,29 +18,31 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def rank_sorted_files(files: DataFrame, key: str, rank: str) -> DataFrame:
-    """Rank the rows of a folder that was written in order of `key`: 1 plus the number of smaller rows.
+    """Rank the rows of a Parquet folder that was written in order of `key`: 1 plus the number of smaller rows.
 
     Each file is ranked on its own. One summary row per file then gives the number of rows before it, and
     the rank of a key that runs on from one file into the next. A sort writes one file per shuffle task,
     which bounds the summaries.
     """
-    rows = files.withColumn("_file", F.col("_metadata.file_name"))
-    rows = rows.withColumn("_rank", F.rank().over(Window.partitionBy("_file").orderBy(key)))
+    rows = files.withColumns({"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")})
+    last_key = F.max(F.struct(key, (-F.col("_index")).alias("_back")))
     earlier_files = Window.orderBy("_first", key, "_file").rowsBetween(Window.unboundedPreceding, -1)
     summaries = (
         rows.groupBy("_file")
         .agg(
             F.count("*").alias("_rows"),
             F.min(key).alias("_first"),
-            F.max(key).alias(key),
-            F.max("_rank").alias("_rank"),
+            last_key[key].alias(key),
+            (1 - last_key["_back"]).alias("_rank"),
         )
         .withColumn("_before", F.zeroifnull(F.sum("_rows").over(earlier_files)))
     )
+    summaries = materialize(summaries, "file-summaries")
     overall = F.col("_before") + F.col("_rank")
     last_keys = summaries.groupBy(key).agg(F.min(overall).alias("_shared_rank"))
     return (
         rows.join(F.broadcast(summaries.select("_file", "_before")), "_file")
+        .withColumn("_rank", F.rank().over(Window.partitionBy("_before").orderBy(key)))
         .join(F.broadcast(last_keys), key, "left")
         .select(*files.columns, F.coalesce("_shared_rank", overall).alias(rank))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.times import MINUTE, floor_time, seconds_between
 from tallyworks.operators.deliveries import count_lines_and_messages, count_messages
 from tallyworks.operators.validation import accepted
+from tallyworks.session import shuffle_tasks
 from tallyworks.sources.messages import (
     ACCESS_TOPIC,
     ACTIONS_TOPIC,
@@ -16,9 +17,6 @@ from tallyworks.sources.messages import (
     unwrap,
 )
 
-# The copies of a message are spread over this many tasks while the first messages of a batch are sought.
-_PREVIEW_LANES = 64
-
 
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """Each message's `payload`, and a `status` that is `ok` or says why it has none."""
@@ -31,11 +29,12 @@ def first_messages(messages: DataFrame, interval_seconds: int = 5, top: int = 10
     batch = ["topic", "interval_start"]
     in_lane = Window.partitionBy(*batch, "lane").orderBy("partition_id", "msg_offset")
     # Spark applies the rank limit before the shuffle, so at most `top + 1` messages per lane are gathered.
+    # The copies of a message share a rank, and the lanes keep them from meeting in one task.
     leading = (
         messages.withColumns(
             {
                 "interval_start": floor_time(F.col("appended_at"), interval_seconds),
-                "lane": F.spark_partition_id() % _PREVIEW_LANES,
+                "lane": F.spark_partition_id() % shuffle_tasks(messages.sparkSession),
             }
         )
         .withColumn("rank", F.dense_rank().over(in_lane))

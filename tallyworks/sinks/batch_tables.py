@@ -18,8 +18,8 @@ from tallyworks import filesystem
 BatchName = int | str
 Merge = Callable[[DataFrame], DataFrame]
 
-# A summary table is compacted when it has this many batches, which bounds the work of reading it.
-BATCHES_PER_GENERATION = 64
+# After this many batches, a summary table looks whether it is worth compacting.
+BATCHES_PER_CHECK = 64
 _BASE = "base"
 
 
@@ -116,9 +116,18 @@ class SummaryTable:
             raise ValueError(f"the batch name {_BASE!r} is reserved")
         if self.holds(batch):
             return False
-        if len(self._generation().batches()) >= BATCHES_PER_GENERATION:
+        current = self._generation()
+        if self._has_doubled(current.path):
             self.compact()
-        return self._generation().append(batch, rows)
+            current = self._generation()
+        return current.append(batch, rows)
+
+    def _has_doubled(self, generation: str) -> bool:
+        """Compacting only when the batches outweigh the base keeps all rewriting in proportion to the input."""
+        batches = len(filesystem.glob(self.spark, f"{generation}/batch=*"))
+        if not batches or batches % BATCHES_PER_CHECK:
+            return False
+        return filesystem.size(self.spark, generation) >= 2 * filesystem.size(self.spark, f"{generation}/batch={_BASE}")
 
     def compact(self) -> None:
         """Store the merged rows as a new generation. The table stays readable if this stops midway."""

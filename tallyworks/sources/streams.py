@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.sources.tables import BYTES_PER_BATCH, read_table, stream_table, table_path
+from tallyworks.sources.tables import MESSAGES_PER_BATCH, file_stream_options, read_table, stream_table, table_path
 from tallyworks.workspace import scratch_folder
 
 # What the Kafka connector takes as the start offset of a partition that is read from its beginning.
@@ -26,7 +26,7 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files in a folder: those present at the start and those added later."""
-    files = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH).text(folder)
+    files = spark.readStream.options(**file_stream_options()).text(folder)
     return files.select(
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -64,7 +64,7 @@ def kafka_messages(
 ) -> DataFrame:
     """The messages of Kafka topics. Needs Spark's Kafka connector on the class path."""
     reader = spark.readStream.format("kafka").options(**kafka_options(servers, topics, start_offsets))
-    return from_kafka_records(reader.load())
+    return from_kafka_records(reader.option("maxOffsetsPerTrigger", MESSAGES_PER_BATCH).load())
 
 
 def kafka_log(spark: SparkSession, servers: str, topics: Sequence[str]) -> DataFrame:

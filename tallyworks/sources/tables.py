@@ -31,6 +31,7 @@ SCHEMAS = {
 
 # A stream works off a backlog in batches of about this size, so that a failure repeats little work.
 BYTES_PER_BATCH = 64 * 2**30
+MESSAGES_PER_BATCH = 10**9
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,9 +44,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream_options(files_per_batch: int | None = None) -> dict[str, int | str]:
+    """Options for a file stream that bound its batches and make it take every new file, whatever its date."""
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return {**pace, "maxFileAge": "36500d"}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A raw table as a stream, read in place: first the files it has, then those added to it."""
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
     # A file stream takes a folder or a pattern, so a table of one file has to be named by a pattern.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).options(**pace).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(files_per_batch)).parquet(pattern)

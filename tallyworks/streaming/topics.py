@@ -5,6 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.skew import join_lookup
 from tallyworks.plans.topics.offsets import latest_commits
 from tallyworks.sinks.batch_tables import BatchName, BatchTable
 from tallyworks.sinks.ledger import Ledger, MessageTable
@@ -76,16 +77,12 @@ class ResumedConsumer(OffsetLedger):
         return {self.topic: dict(self.starts.read().collect())}
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        start = F.col("start_offset")
-        return (
-            in_topic(source, self.topic)
-            .join(self.starts.read(), "partition_id", "left")
-            .where(start.isNull() | (F.col("msg_offset") >= start))
-            .select(*POSITION, "msg_value")
-        )
+        return in_topic(source, self.topic).select(*POSITION, "msg_value")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.messages.take(batch_id, rows)
+        start = F.col("start_offset")
+        placed = join_lookup(rows, self.starts.read(), ["partition_id"], spread="msg_offset", how="left")
+        self.messages.take(batch_id, placed.where(start.isNull() | (F.col("msg_offset") >= start)).drop("start_offset"))
 
     def report(self, batch_id: BatchName = "*") -> DataFrame:
         return self.messages.history(batch_id)

@@ -46,7 +46,7 @@ def test_batch_names_cannot_be_paths_or_patterns(spark, tmp_path, name):
 
 
 def test_compaction_keeps_the_totals_and_remembers_the_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "BATCHES_PER_GENERATION", 3)
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_CHECK", 3)
     table = SummaryTable(spark, str(tmp_path), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
     for batch in [*range(7), 0, 4]:
         table.append(batch, frame(spark, [("a", 2**batch)], COUNTS))
@@ -55,6 +55,15 @@ def test_compaction_keeps_the_totals_and_remembers_the_batches(spark, tmp_path,
     assert rows_of(table.history()) == [("a", 2**batch, str(batch)) for batch in range(7)]
 
 
+def test_small_batches_do_not_have_a_large_table_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_CHECK", 2)
+    table = SummaryTable(spark, str(tmp_path), "id bigint")
+    for batch, rows in enumerate([50_000, 1, 1, 1, 1, 1]):
+        table.append(batch, spark.range(rows))
+    assert table.read().count() == 50_005
+    assert len(list(tmp_path.glob("generation=*"))) == 2
+
+
 class TestCellTable:
     @pytest.fixture
     def table(self, spark, tmp_path) -> CellTable:

@@ -1,5 +1,6 @@
 """Stream jobs across batches, restarts and replays."""
 
+import os
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -124,7 +125,7 @@ def test_a_watched_folder_counts_old_and_new_files_once_and_reports_each_batch(s
     write_text(tmp_path / "inbox" / "a.txt", ["to be  or", "   ", ""])
     source = folder_lines(spark, str(tmp_path / "inbox"))
     words.WordCounts(spark, folder, " ").catch_up(source)
-    write_text(tmp_path / "inbox" / "b.txt", ["to be "])
+    os.utime(write_text(tmp_path / "inbox" / "written-long-ago.txt", ["to be "]), (10**9, 10**9))
     job = words.WordCounts(spark, folder, " ").catch_up(source)
     assert dict(rows_of(job.result())) == {"": 2, "be": 2, "or": 1, "to": 2}
     assert rows_of(job.report(1)) == [("be", 1, "1"), ("to", 1, "1")]
