@@ -61,6 +61,10 @@ def _publication(spark: SparkSession, options: Options) -> Sequence:
     return [target, options.to_topic]
 
 
+def _alert_limits(_: SparkSession, options: Options) -> Sequence:
+    return [options.threshold_ms, options.min_hits, options.max_delay]
+
+
 def _takeover(spark: SparkSession, options: Options) -> Sequence:
     (topic,) = options.topics
     commits = spark.read.schema(SCHEMAS["offset_commits"]).parquet(options.commits)
@@ -138,7 +142,10 @@ def _add_record_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
     of_requests = partial(add, subscribed=[WEBLOG_TOPIC])
     of_requests("url-latency", weblog.UrlLatency)
     of_requests("url-latency-per-interval", weblog.UrlLatencyPerInterval)
-    of_requests("slow-url-alerts", weblog.SlowUrlAlerts)
+    alerts = of_requests("slow-url-alerts", weblog.SlowUrlAlerts, arguments=_alert_limits)
+    alerts.add_argument("--threshold-ms", type=int, default=500, help="default: %(default)s")
+    alerts.add_argument("--min-hits", type=int, default=3, help="default: %(default)s")
+    alerts.add_argument("--max-delay", type=int, metavar="SECONDS", help="bound the state by ignoring later requests")
 
     of_actions = partial(add, subscribed=[ACTIONS_TOPIC])
     of_actions("city-totals", cities.CitySlotTotals, "users", "time_city", arguments=_city_tables)

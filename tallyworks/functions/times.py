@@ -67,6 +67,16 @@ def epoch_seconds(time: Column) -> Column:
     return seconds_between(_epoch(), time)
 
 
+def as_instant(time: Column) -> Column:
+    """A time read as UTC, for watermarks, which take no time without a zone."""
+    return F.timestamp_seconds(epoch_seconds(time))
+
+
+def from_instant(instant: Column) -> Column:
+    """The reverse of `as_instant`."""
+    return add_seconds(_epoch(), F.unix_seconds(instant))
+
+
 def floor_time(time: Column, seconds: int) -> Column:
     """The start of the interval of `seconds`, counted from midnight, that holds `time`.
 

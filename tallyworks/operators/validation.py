@@ -7,8 +7,6 @@ caller chooses whether the others are skipped, quarantined or fatal.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.workspace import materialize
-
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters use their values instead of repeating their expressions.
@@ -56,7 +54,7 @@ def with_evidence(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumn("evidence", F.when(F.col("reason").isNotNull(), F.struct(*columns, "reason")))
 
 
-def split_evidence(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store an aggregation by `evidence`, and return the groups of usable rows and the unusable rows."""
-    stored, usable = materialize(groups, "groups"), F.col("evidence").isNull()
-    return stored.where(usable).drop("evidence"), stored.where(~usable).select("evidence.*")
+def split_evidence(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable rows, and the evidence of the others."""
+    usable = F.col("evidence").isNull()
+    return rows.where(usable).drop("evidence"), rows.where(~usable).select("evidence.*")

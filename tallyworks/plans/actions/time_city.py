@@ -10,8 +10,10 @@ from tallyworks.operators.validation import split_evidence, with_evidence
 from tallyworks.plans.actions.cities import with_city
 from tallyworks.sinks.batch_tables import BatchTable
 from tallyworks.sinks.cell_table import CellTable
+from tallyworks.sinks.quarantine import REJECTED_MESSAGES
 from tallyworks.sources.layouts import parse_actions
-from tallyworks.sources.messages import ACTIONS_TOPIC, POSITION, REJECTED_MESSAGE_SCHEMA, in_topic, unwrap
+from tallyworks.sources.messages import ACTIONS_TOPIC, POSITION, in_topic, unwrap
+from tallyworks.workspace import materialize
 
 COUNT_COLUMN = CellColumn("info", "city")
 
@@ -32,8 +34,9 @@ def recreate_and_backfill(table: CellTable, messages: DataFrame, user_cells: Dat
     Messages that are not actions go to the table at `quarantine`, unless an earlier run put them there.
     """
     parsed = with_evidence(parse_actions(unwrap(in_topic(messages, ACTIONS_TOPIC))), *POSITION, "msg_value")
-    per_user, unusable = split_evidence(count_messages(parsed, ["user_id", "slot_start", "evidence"], "actions"))
-    BatchTable(table.spark, quarantine, REJECTED_MESSAGE_SCHEMA).append_new(unusable, POSITION)
+    counted = count_messages(parsed, ["user_id", "slot_start", "evidence"], "actions")
+    per_user, unusable = split_evidence(materialize(counted, "user-actions"))
+    BatchTable(table.spark, quarantine, REJECTED_MESSAGES).append_new(unusable, POSITION)
 
     counts = with_city(per_user, user_cells).groupBy("slot_start", "city").agg(F.sum("actions").alias("actions"))
     cells = counts.select(*COUNT_COLUMN.cell(slot_city_key(), F.col("actions")), F.lit(0).alias("revision"))

@@ -10,7 +10,7 @@ from tallyworks.operators.ordered import OrderedRows, in_order, previous, sum_af
 from tallyworks.operators.validation import accepted, rejected
 from tallyworks.sinks.batch_tables import BatchTable
 from tallyworks.sinks.cell_table import CellTable
-from tallyworks.sources.tables import SCHEMAS
+from tallyworks.sinks.quarantine import REJECTED_MUTATIONS
 from tallyworks.workspace import materialize
 
 # The table's families and its well-known columns, spelled as they are stored.
@@ -23,8 +23,6 @@ COLUMNS = {
     "author_name": CellColumn("author", "name"),
 }
 
-REJECTED_MUTATION_SCHEMA = f"{SCHEMAS['blog_mutations']}, reason string"
-
 
 def open_blog(spark: SparkSession, path: str, initial_cells: DataFrame) -> CellTable:
     """The blog table at `path`. If it is absent, it is created and loaded with the initial cells."""
@@ -33,17 +31,17 @@ def open_blog(spark: SparkSession, path: str, initial_cells: DataFrame) -> CellT
     return table
 
 
-def deciding_versions(checked: DataFrame) -> DataFrame:
-    """Of checked mutations, the accepted one with the highest id for each cell, ready to be put."""
-    return latest_per_key(as_versions(accepted(checked)), CELL, ["revision"])
+def deciding_versions(mutations: DataFrame) -> DataFrame:
+    """Of accepted mutations, the one with the highest id for each cell, ready to be put."""
+    return latest_per_key(as_versions(mutations), CELL, ["revision"])
 
 
 def merge_mutations(table: CellTable, mutations: DataFrame, quarantine: str) -> None:
     """Apply mutations that may be out of order or already applied. Refused ones go to the table at `quarantine`."""
     checked = check_mutations(mutations, table.families())
-    refused = BatchTable(table.spark, quarantine, REJECTED_MUTATION_SCHEMA)
+    refused = BatchTable(table.spark, quarantine, REJECTED_MUTATIONS)
     refused.append_new(rejected(checked).distinct(), ["mutation_id"])
-    table.put(uuid.uuid4().hex, deciding_versions(checked))
+    table.put(uuid.uuid4().hex, deciding_versions(accepted(checked)))
 
 
 def wide_rows(cells: DataFrame) -> DataFrame:

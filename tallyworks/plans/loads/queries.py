@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.plans.loads.typed import TypedLoad, load_visits_strictly
 from tallyworks.sinks.batch_tables import BatchTable
-from tallyworks.sinks.folders import write_quarantine
+from tallyworks.sinks.quarantine import write_quarantine
 from tallyworks.sources import layouts
 from tallyworks.sources.tables import SCHEMAS, read_table
 from tallyworks.workspace import new_folder

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.validation import accepted
 from tallyworks.plans.staff.departments import headcount_by_sex, headcount_containing, join_departments
-from tallyworks.sinks.folders import avro_or_parquet, output_folder, write_quarantine, write_tab_separated
+from tallyworks.sinks.folders import avro_or_parquet, output_folder, write_tab_separated
+from tallyworks.sinks.quarantine import write_quarantine
 from tallyworks.sources.layouts import parse_departments, parse_employees, parse_people
 from tallyworks.sources.text_files import read_lines
 
@@ -22,9 +23,8 @@ def export_staff(
     """Join employees to their departments and store five columns as Avro in `staff`."""
     file_format = avro_or_parquet(spark)
     with output_folder(spark, output, replace) as folder:
-        join_departments(*_load_staff(spark, employee_path, department_path, folder)).createOrReplaceTempView(
-            STAFF_VIEW
-        )
+        employees, departments = _load_staff(spark, employee_path, department_path, folder)
+        join_departments(employees, departments).createOrReplaceTempView(STAFF_VIEW)
         staff = spark.sql(f"SELECT eno, ename, esex, dname, daddr FROM {STAFF_VIEW}")
         staff.write.format(file_format).save(f"{folder}/staff")
     return spark.read.format(file_format).schema(staff.schema).load(f"{output}/staff")

@@ -121,6 +121,35 @@ def replay_ranges(commits: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def skipped_messages(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """The stretches between a group's ranges that hold messages although none of its commits covers them.
+
+    Unlike a gap in `audit_commits`, such a stretch was not made up for by a later replay. `next_commit_id` is
+    the first commit that starts where it ends.
+    """
+    opens = F.col("end") == "from_offset"
+    steps = (
+        commits.where(F.col("from_offset") < F.col("until_offset"))
+        .unpivot([*CONSUMER, "commit_id"], ["from_offset", "until_offset"], "end", "offset")
+        .groupBy(*CONSUMER, "offset")
+        .agg(
+            F.sum(F.when(opens, 1).otherwise(-1)).alias("step"),
+            F.min(F.when(opens, F.col("commit_id"))).alias("opener"),
+        )
+    )
+    gaps = (
+        in_order(materialize(steps, "coverage"), CONSUMER, ["offset"])
+        .add(covering=sum_before("step"), until_offset=following("offset", rising=True), commit_id=following("opener"))
+        .rows()
+        .where((F.col("covering") + F.col("step") == 0) & F.col("until_offset").isNotNull())
+        .select(*CONSUMER, F.col("offset").alias("from_offset"), "until_offset", "commit_id")
+    )
+    gaps = materialize(gaps, "gaps")
+    held = replay_ranges(gaps, messages).where(F.col("messages") > 0)
+    skipped = gaps.join(held, "commit_id").select(*gaps.columns, "messages")
+    return skipped.withColumnRenamed("commit_id", "next_commit_id")
+
+
 def rewind_offsets(messages: DataFrame) -> DataFrame:
     """For every hour with traffic, where each partition must start so as to miss nothing appended since."""
     hourly = messages.groupBy(*PARTITION, floor_time(F.col("appended_at"), HOUR).alias("hour_start")).agg(

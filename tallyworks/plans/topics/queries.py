@@ -61,6 +61,11 @@ def committed_range_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.replay_ranges(_commits(spark, data_dir), _messages(spark, data_dir))
 
 
+def consumer_skipped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset ranges whose messages a group passed over and never came back to."""
+    return offsets.skipped_messages(_commits(spark, data_dir), _messages(spark, data_dir))
+
+
 def rewind_offsets_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start offsets for reprocessing the topics from any hour."""
     return offsets.rewind_offsets(_messages(spark, data_dir))

@@ -10,9 +10,11 @@ from tallyworks.functions.text import pair_text
 from tallyworks.operators.halving import halving_average
 from tallyworks.operators.validation import split_evidence, with_evidence
 from tallyworks.plans.weblog.latency import means
-from tallyworks.sinks.folders import output_folder, write_quarantine
+from tallyworks.sinks.folders import output_folder
+from tallyworks.sinks.quarantine import write_quarantine
 from tallyworks.sources.layouts import parse_guarded_latencies, parse_latencies
 from tallyworks.sources.text_files import LINE_COLUMNS, read_lines
+from tallyworks.workspace import materialize
 
 
 def report_mean_latency(
@@ -43,7 +45,7 @@ def report_halved_latency(
 
 
 def _write_report(groups: DataFrame, column: str, folder: str) -> DataFrame:
-    latencies, unusable = split_evidence(groups)
+    latencies, unusable = split_evidence(materialize(groups, "latencies"))
     write_quarantine(f"{folder}/quarantine", unusable)
     report = latencies.withColumn("report_line", pair_text("url", column))
     report.select("report_line").write.text(f"{folder}/report")

@@ -4,14 +4,12 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks import filesystem
-from tallyworks.operators.validation import rejected
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +53,3 @@ def avro_or_parquet(spark: SparkSession) -> str:
 def write_tab_separated(rows: DataFrame, path: str) -> None:
     """Write rows as tab-separated text, keeping the white space around values."""
     rows.write.csv(path, sep="\t", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-
-def write_quarantine(path: str, *parsed: DataFrame) -> DataFrame:
-    """Store the rejected lines of parsed inputs with their source and reason, and read them back."""
-    lines = [rejected(rows).select("source", "line_no", "reason", "line_text") for rows in parsed]
-    reduce(DataFrame.unionByName, lines).write.parquet(path)
-    return lines[0].sparkSession.read.schema(lines[0].schema).parquet(path)

@@ -25,7 +25,6 @@ TOPIC_LAYOUTS = {
 PARTITION = ("topic", "partition_id")
 POSITION = (*PARTITION, "msg_offset")
 POSITION_SCHEMA = "topic string, partition_id bigint, msg_offset bigint"
-REJECTED_MESSAGE_SCHEMA = f"{POSITION_SCHEMA}, msg_value string, reason string"
 
 # Shorter values are heartbeats.
 MIN_ENVELOPE_LENGTH = 10

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators.cells import check_mutations
-from tallyworks.operators.validation import rejected
-from tallyworks.plans.cells.blog import REJECTED_MUTATION_SCHEMA, deciding_versions
-from tallyworks.sinks.batch_tables import BatchName, BatchTable
+from tallyworks.operators.cells import CELL, check_mutations
+from tallyworks.plans.cells.blog import deciding_versions
+from tallyworks.sinks.batch_tables import BatchName
 from tallyworks.sinks.cell_table import CellTable
+from tallyworks.sinks.quarantine import REJECTED_MUTATIONS, Quarantine
 from tallyworks.streaming.job import StreamJob
-from tallyworks.workspace import cached
 
 
 class CellUpserts(StreamJob):
@@ -17,15 +16,15 @@ class CellUpserts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, table: CellTable):
         super().__init__(spark, folder)
         self.table = table
-        self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", REJECTED_MUTATION_SCHEMA)
+        self.quarantine = Quarantine(spark, f"{self.folder}/quarantine", REJECTED_MUTATIONS)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return check_mutations(source, self.table.families())
+        checked = check_mutations(source, self.table.families())
+        return self.quarantine.mark(checked, "mutation_id", "op", *CELL, "cell_value")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            self.quarantine.append(batch_id, rejected(rows))
-            self.table.put(f"{self.name}-{batch_id}", deciding_versions(rows))
+        with self.quarantine.screen(batch_id, rows) as mutations:
+            self.table.put(f"{self.name}-{batch_id}", deciding_versions(mutations))
 
     def report(self, batch_id: BatchName = "*") -> DataFrame:
         return _with_mutation_id(self.table.history(f"{self.name}-{batch_id}"))

@@ -14,15 +14,15 @@ from tallyworks.functions.sketches import distinct_sketch
 from tallyworks.functions.times import floor_time
 from tallyworks.operators.cells import latest_per_key
 from tallyworks.operators.skew import fits_broadcast
-from tallyworks.operators.validation import accepted, rejected
 from tallyworks.plans.actions.cities import deliveries_per_user, with_city
 from tallyworks.plans.actions.time_city import COUNT_COLUMN, slot_city_key, stored_counts
-from tallyworks.sinks.batch_tables import BatchName, BatchTable
+from tallyworks.sinks.batch_tables import BatchName
 from tallyworks.sinks.cell_table import CellTable
+from tallyworks.sinks.quarantine import REJECTED_MESSAGES, Quarantine
 from tallyworks.sources.layouts import parse_actions
-from tallyworks.sources.messages import REJECTED_MESSAGE_SCHEMA, unwrap
+from tallyworks.sources.messages import unwrap
 from tallyworks.streaming.job import StreamJob
-from tallyworks.streaming.summaries import TallyJob, message_evidence
+from tallyworks.streaming.summaries import ScreenedTallyJob
 from tallyworks.workspace import cached
 
 UserCells = Callable[[], DataFrame]
@@ -47,7 +47,7 @@ class _TimeCityJob(StreamJob):
         super().__init__(spark, folder)
         self.user_cells = user_cells
         self.time_city = time_city.create_if_absent([COUNT_COLUMN.family])
-        self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", REJECTED_MESSAGE_SCHEMA)
+        self.quarantine = Quarantine(spark, f"{self.folder}/quarantine", REJECTED_MESSAGES)
 
     @abstractmethod
     def count(self, actions: DataFrame) -> DataFrame:
@@ -58,12 +58,10 @@ class _TimeCityJob(StreamJob):
         """The counts to write, given each next to the stored `cell_value` and `written_at`, if any."""
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return parse_actions(unwrap(source)).select("user_id", "slot_start", "appended_at", *message_evidence())
+        return self.quarantine.mark(parse_actions(unwrap(source)), "user_id", "slot_start", "appended_at")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        counts = self.count(accepted(rows))
-        with cached(rows), cached(counts):
-            self.quarantine.append(batch_id, rejected(rows))
+        with self.quarantine.screen(batch_id, rows) as actions, cached(self.count(actions)) as counts:
             stored = self.time_city.get(counts, COUNT_COLUMN)
             cells = self.combine(counts.join(stored, "row_key", "left")).select(
                 *COUNT_COLUMN.cell(F.col("row_key"), F.col("actions")),
@@ -120,19 +118,19 @@ class CitySlotLatest(_TimeCityJob):
         return self.time_city.scan().select("row_key", F.col("written_at").alias("interval_start"), "cell_value")
 
 
-class CitySlotUsers(TallyJob):
+class CitySlotUsers(ScreenedTallyJob):
     """Estimates the different users per slot and city from a sketch of bounded size."""
 
     schema = "slot_start timestamp_ntz, city string, actions bigint, users binary"
     keys = ("slot_start", "city")
-    quarantine_schema = REJECTED_MESSAGE_SCHEMA
+    quarantine_schema = REJECTED_MESSAGES
 
     def __init__(self, spark: SparkSession, folder: str, user_cells: UserCells):
         super().__init__(spark, folder)
         self.user_cells = user_cells
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return parse_actions(unwrap(source)).select("user_id", "slot_start", *message_evidence())
+        return self.quarantine.mark(parse_actions(unwrap(source)), "user_id", "slot_start")
 
     def tally(self, rows: DataFrame) -> DataFrame:
         return (

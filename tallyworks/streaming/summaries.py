@@ -1,33 +1,15 @@
-"""The two ways in which a stream job keeps a summary table, and the quarantine next to it."""
+"""The ways in which a stream job keeps a summary table."""
 
 from abc import abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cells import latest_per_key
-from tallyworks.operators.validation import accepted, rejected
-from tallyworks.sinks.batch_tables import BatchName, BatchTable, SummaryTable
-from tallyworks.sources.messages import POSITION
+from tallyworks.sinks.batch_tables import BatchName, SummaryTable
+from tallyworks.sinks.quarantine import Quarantine
 from tallyworks.streaming.job import StreamJob
-from tallyworks.workspace import cached
-
-REJECTED_LINE_SCHEMA = "received_at timestamp_ntz, line_text string, reason string"
-
-
-def _if_rejected(name: str) -> Column:
-    return F.when(F.col("reason").isNotNull(), F.col(name)).alias(name)
-
-
-def line_evidence() -> list[Column | str]:
-    """What the quarantine needs of a parsed line. Usable lines shed their text, which keeps a batch small."""
-    return ["received_at", _if_rejected("line_text"), "reason"]
-
-
-def message_evidence() -> list[Column | str]:
-    """What the quarantine needs of a parsed message. Usable messages shed their value."""
-    return [*POSITION, _if_rejected("msg_value"), "reason"]
 
 
 class SummaryJob(StreamJob):
@@ -56,18 +38,7 @@ class SummaryJob(StreamJob):
 
 
 class TallyJob(SummaryJob):
-    """Tallies every batch from zero and stores that tally. The result is their sum, so Spark holds no state.
-
-    With a `quarantine_schema`, the prepared rows carry a `reason` and the rejected ones go to `quarantine`.
-    """
-
-    quarantine_schema: ClassVar[str | None] = None
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.quarantine = self.quarantine_schema and BatchTable(
-            spark, f"{self.folder}/quarantine", self.quarantine_schema
-        )
+    """Tallies every batch from zero and stores that tally. The result is their sum, so Spark holds no state."""
 
     @abstractmethod
     def tally(self, rows: DataFrame) -> DataFrame:
@@ -79,12 +50,21 @@ class TallyJob(SummaryJob):
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.quarantine:
-            self.summary.append(batch_id, self.tally(rows))
-            return
-        with cached(rows):
-            self.quarantine.append(batch_id, rejected(rows))
-            self.summary.append(batch_id, self.tally(accepted(rows)))
+        self.summary.append(batch_id, self.tally(rows))
+
+
+class ScreenedTallyJob(TallyJob):
+    """A tally of rows that `quarantine` has marked. The rejected ones are kept there instead of being tallied."""
+
+    quarantine_schema: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.quarantine = Quarantine(spark, f"{self.folder}/quarantine", self.quarantine_schema)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with self.quarantine.screen(batch_id, rows) as usable:
+            super().write_batch(usable, batch_id)
 
 
 class RunningJob(SummaryJob):

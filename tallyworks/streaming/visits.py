@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tallyworks.functions import times
 from tallyworks.functions.text import pair_text
 from tallyworks.operators.deliveries import messages_in_masks, offset_masks
-from tallyworks.operators.validation import accepted, rejected
+from tallyworks.operators.validation import accepted
 from tallyworks.sinks.batch_tables import BatchName, BatchTable
+from tallyworks.sinks.quarantine import REJECTED_LINES, REJECTED_MESSAGES, Quarantine
 from tallyworks.sinks.topics import FolderTopic
 from tallyworks.sources.layouts import MALFORMED_KEY, parse_visit_times, parse_visits
-from tallyworks.sources.messages import REJECTED_MESSAGE_SCHEMA, unwrap
+from tallyworks.sources.messages import unwrap
 from tallyworks.streaming.job import StreamJob
-from tallyworks.streaming.summaries import REJECTED_LINE_SCHEMA, TallyJob, line_evidence, message_evidence
+from tallyworks.streaming.summaries import ScreenedTallyJob, TallyJob
 from tallyworks.workspace import cached
 
 # What the consumers of published slot counts expect: the topic, the message key, and the key for heartbeats.
@@ -25,15 +26,15 @@ def _slot_label() -> Column:
     return times.time_label(F.col("slot_start"), times.SLASH)
 
 
-class SlotCounts(TallyJob):
+class SlotCounts(ScreenedTallyJob):
     """Counts the lines whose third field is a valid time by the slot of that time."""
 
     schema = "slot_label string, records bigint"
     keys = ("slot_label",)
-    quarantine_schema = REJECTED_LINE_SCHEMA
+    quarantine_schema = REJECTED_LINES
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return parse_visit_times(source).select("slot_start", *line_evidence())
+        return self.quarantine.mark(parse_visit_times(source), "slot_start")
 
     def tally(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("slot_start").agg(F.count("*").alias("records")).withColumn("slot_label", _slot_label())
@@ -130,28 +131,23 @@ class PublishedSlotCounts(StreamJob):
         super().__init__(spark, folder)
         self.target = target or FolderTopic(spark, f"{self.folder}/published")
         self.topic = topic
-        self.quarantine = BatchTable(spark, f"{self.folder}/quarantine", REJECTED_MESSAGE_SCHEMA)
+        self.quarantine = Quarantine(spark, f"{self.folder}/quarantine", REJECTED_MESSAGES)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         reason = F.col("reason")
-        slot_key = (
-            F.when(reason.isNull(), _slot_label())
-            .when(reason == "short", HEARTBEAT_KEY)
-            .when(F.col("line_text").isNotNull(), MALFORMED_KEY)
-        )
-        keyed = parse_visits(unwrap(source)).withColumn("slot_key", slot_key)
-        return keyed.withColumn("reason", F.when(F.col("slot_key").isNull(), reason)).select(
-            "slot_key", *message_evidence()
-        )
+        guard_key = F.when(reason == "short", HEARTBEAT_KEY).when(F.col("line_text").isNotNull(), MALFORMED_KEY)
+        keyed = parse_visits(unwrap(source)).withColumn("guard_key", F.when(reason.isNotNull(), guard_key))
+        counted = keyed.withColumn("reason", F.when(F.col("guard_key").isNull(), reason))
+        return self.quarantine.mark(counted, "guard_key", "slot_start")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            self.quarantine.append(batch_id, rejected(rows))
-            counts = accepted(rows).groupBy("slot_key").count()
+        slot = F.when(F.col("guard_key").isNull(), F.col("slot_start")).alias("slot_start")
+        with self.quarantine.screen(batch_id, rows) as usable:
+            counts = usable.groupBy("guard_key", slot).count()
             messages = counts.select(
                 F.lit(self.topic).alias("topic"),
                 F.lit(COUNTS_KEY).alias("key"),
-                pair_text("slot_key", "count").alias("value"),
+                pair_text(F.coalesce("guard_key", _slot_label()), "count").alias("value"),
             )
             self.target.publish(batch_id, messages)
 

@@ -3,28 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import floor_time
+from tallyworks.functions.times import as_instant, floor_time, from_instant, seconds_between
 from tallyworks.operators.validation import accepted
 from tallyworks.plans.weblog.latency import latency_totals, mean_ms
+from tallyworks.sinks.quarantine import REJECTED_MESSAGES
 from tallyworks.sources.layouts import parse_latencies, parse_requests
-from tallyworks.sources.messages import REJECTED_MESSAGE_SCHEMA, unwrap
-from tallyworks.streaming.summaries import RunningJob, TallyJob, message_evidence
+from tallyworks.sources.messages import unwrap
+from tallyworks.streaming.summaries import RunningJob, ScreenedTallyJob, TallyJob
 
 
 def _with_mean(totals: DataFrame) -> DataFrame:
     return totals.select("*", mean_ms()).drop("total_ms")
 
 
-class UrlLatency(TallyJob):
-    """Keeps the hits and the integer mean response time of each URL."""
+class _LatencyTally(TallyJob):
+    """Stores hits and latency totals, which add up across batches, and reports their integer mean."""
 
     interval_seconds = 5
-    schema = "url string, hits bigint, total_ms bigint"
-    keys = ("url",)
-    quarantine_schema = REJECTED_MESSAGE_SCHEMA
-
-    def prepare(self, source: DataFrame) -> DataFrame:
-        return parse_latencies(unwrap(source)).select("url", "latency_ms", *message_evidence())
 
     def tally(self, rows: DataFrame) -> DataFrame:
         return latency_totals(rows, *self.keys)
@@ -33,12 +28,22 @@ class UrlLatency(TallyJob):
         return _with_mean(rows)
 
 
-class UrlLatencyPerInterval(UrlLatency):
-    """Keeps the same for each arrival interval on its own. Intervals follow `appended_at`, not the batches."""
+class UrlLatency(_LatencyTally, ScreenedTallyJob):
+    """Keeps the hits and the integer mean response time of each URL."""
+
+    schema = "url string, hits bigint, total_ms bigint"
+    keys = ("url",)
+    quarantine_schema = REJECTED_MESSAGES
+
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return self.quarantine.mark(parse_latencies(unwrap(source)), "url", "latency_ms")
+
+
+class UrlLatencyPerInterval(_LatencyTally):
+    """Keeps each URL's hits and mean within each arrival interval. Intervals follow `appended_at`, not the batches."""
 
     schema = f"interval_start timestamp_ntz, {UrlLatency.schema}"
     keys = ("interval_start", "url")
-    quarantine_schema = None
 
     def prepare(self, source: DataFrame) -> DataFrame:
         interval = floor_time(F.col("appended_at"), self.interval_seconds)
@@ -49,25 +54,40 @@ class SlowUrlAlerts(RunningJob):
     """Keeps an alert for each URL and sliding quarter hour whose mean response time reaches a threshold.
 
     When late requests bring a mean back down, the batch stores that too, which withdraws the alert.
+
+    Every window stays open for ever unless `max_delay_seconds` is given. A watermark then bounds the state, at
+    the price of ignoring requests that are timed further than that behind the others or ahead of their arrival.
     """
 
     schema = "window_start timestamp_ntz, url string, hits bigint, total_ms bigint"
     keys = ("window_start", "url")
     version = "hits"
 
-    def __init__(self, spark: SparkSession, folder: str, threshold_ms: int = 500, min_hits: int = 3):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold_ms: int = 500,
+        min_hits: int = 3,
+        max_delay_seconds: int | None = None,
+    ):
         super().__init__(spark, folder)
-        self.threshold_ms, self.min_hits = threshold_ms, min_hits
+        self.threshold_ms, self.min_hits, self.max_delay_seconds = threshold_ms, min_hits, max_delay_seconds
 
     def prepare(self, source: DataFrame) -> DataFrame:
+        requests = accepted(parse_requests(unwrap(source))).withColumn("instant", as_instant(F.col("requested_at")))
+        if (delay := self.max_delay_seconds) is not None:
+            # One clock that runs far ahead would otherwise close every window.
+            credible = seconds_between(F.col("appended_at"), F.col("requested_at")) <= delay
+            requests = requests.where(credible).withWatermark("instant", f"{delay} seconds")
         windows = (
-            accepted(parse_requests(unwrap(source)))
-            .groupBy(F.window("requested_at", "15 minutes", "5 minutes")["start"].alias("window_start"), "url")
+            requests.groupBy(F.window("instant", "15 minutes", "5 minutes"), "url")
             .agg(
                 F.count("*").alias("hits"),
                 F.sum("latency_ms").alias("total_ms"),
                 F.max("latency_ms").alias("max_ms"),
             )
+            .withColumn("window_start", from_instant(F.col("window.start")))
         )
         # The other windows have never raised an alert, so there is nothing to raise or withdraw.
         return windows.where((F.col("hits") >= self.min_hits) & (F.col("max_ms") >= self.threshold_ms))

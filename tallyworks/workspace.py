@@ -48,10 +48,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a stream's batch for as long as several writes read it, so that it is fetched and parsed once."""
     rows.persist()
     try:
-        yield
+        yield rows
     finally:
         rows.unpersist()

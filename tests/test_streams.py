@@ -179,6 +179,16 @@ def test_fast_requests_that_come_late_withdraw_an_alert(spark, deliver, folder):
     assert rows_of(deliver(job, requests(499, [3])).result()) == []
 
 
+def test_alerts_with_a_delay_limit_ignore_stragglers_and_survive_a_clock_far_ahead(spark, deliver, folder):
+    def request(url, time):
+        return message("weblog", 0, f"{time} - c {url} 900ms")
+
+    job = weblog.SlowUrlAlerts(spark, folder, min_hits=1, max_delay_seconds=600)
+    deliver(job, [request("/first", "2025-10-01 12:00"), request("/ahead", "2037-01-01 12:00")])
+    deliver(job, [request("/second", "2025-10-01 11:55"), request("/straggler", "2025-10-01 11:00")])
+    assert {row.url for row in job.result().collect()} == {"/first", "/second"}
+
+
 def test_a_late_action_joins_two_sessions(spark, deliver, folder):
     def action(offset, time):
         return message("actions", offset, f"u,r,2025-10-1 {time}")
