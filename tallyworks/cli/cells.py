@@ -29,7 +29,7 @@ def put(spark: SparkSession, table: str, row_key: str, family: str, qualifier: s
     """Set one cell."""
     cells, column = CellTable(spark, table), CellColumn(family, qualifier)
     revision = (F.zeroifnull(F.max("revision")) + 1).alias("revision")
-    version = cells.versions(_one_row(spark, row_key), column).agg(revision, F.localtimestamp().alias("written_at"))
+    version = cells.latest(_one_row(spark, row_key), column).agg(revision, F.localtimestamp().alias("written_at"))
     cells.put(uuid.uuid4().hex, version.select("*", *column.cell(F.lit(row_key), F.lit(value))))
 
 

@@ -15,6 +15,7 @@ from tallyworks.sources.messages import ACCESS_TOPIC, ACTIONS_TOPIC, TOPIC_LAYOU
 from tallyworks.sources.tables import CELLS, SCHEMAS, read_table, stream_table
 from tallyworks.streaming import blog, cities, topics, users, visits, weblog, words
 from tallyworks.streaming.job import StreamJob
+from tallyworks.streaming.live import run_until_stopped
 
 Options = argparse.Namespace
 # What a job's constructor takes after the session and the folder.
@@ -30,7 +31,7 @@ def _run(spark: SparkSession, job_type: type[StreamJob], job_arguments: JobArgum
     if options.once:
         job.catch_up(source, console=True)
     else:
-        job.start(source, options.interval, console=True).awaitTermination()
+        run_until_stopped({job: source}, options.interval)
 
 
 def _open_source(spark: SparkSession, job: StreamJob, options: Options) -> DataFrame:

@@ -117,6 +117,9 @@ def _moments_per_url_and_hour(requests: DataFrame) -> DataFrame:
 
 def backtest(requests: DataFrame, first_day: date) -> DataFrame:
     """Learn from the days before `first_day` and score the rest. With nothing to learn from, predict 0."""
+    # Fitting and scoring each read the requests, which is cheaper from typed columns than from raw lines.
+    columns = ("line_no", "log_date", "requested_at", "url", "size_bytes", "latency_ms")
+    requests = materialize(requests.select(*columns), "requests")
     later = F.col("log_date") >= first_day
     model = fit_latency_model(requests.where(~later))
     held_out = requests.where(later)

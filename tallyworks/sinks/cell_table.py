@@ -20,8 +20,8 @@ def _newest(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, CELL, _VERSION_ORDER)
 
 
-def _present(versions: DataFrame) -> DataFrame:
-    return _newest(versions).where(F.col("cell_value").isNotNull())
+def _present(newest: DataFrame) -> DataFrame:
+    return newest.where(F.col("cell_value").isNotNull())
 
 
 class CellTable:
@@ -100,19 +100,19 @@ class CellTable:
         """Remove cells with all their versions before the given `revision` or `written_at`."""
         return self.put(batch, cells.withColumn("cell_value", F.lit(None)))
 
-    def versions(self, row_keys: DataFrame, column: CellColumn) -> DataFrame:
-        """The versions still stored, deletes included, of one column of the rows named in `row_key`."""
+    def latest(self, row_keys: DataFrame, column: CellColumn) -> DataFrame:
+        """The deciding version, be it a delete, of one column of the rows named in `row_key`."""
         versions = self._stored().partials().where(column.matches())
-        return versions.join(row_keys.select("row_key").distinct(), "row_key", "left_semi")
+        return _newest(versions.join(row_keys.select("row_key").distinct(), "row_key", "left_semi"))
 
     def get(self, row_keys: DataFrame, column: CellColumn) -> DataFrame:
         """The cells that the rows named in `row_key` have in one column."""
-        return _present(self.versions(row_keys, column))
+        return _present(self.latest(row_keys, column))
 
     def scan(self, column: CellColumn | None = None) -> DataFrame:
         """All cells, or those of one column."""
         versions = self._stored().partials()
-        return _present(versions.where(column.matches()) if column else versions)
+        return _present(_newest(versions.where(column.matches()) if column else versions))
 
     def history(self, batch: BatchName = "*") -> DataFrame:
         """The versions written by one batch or by all, each with the name of its `batch`."""

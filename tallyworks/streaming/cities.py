@@ -62,7 +62,7 @@ class _TimeCityJob(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         with self.quarantine.screen(batch_id, rows) as actions, cached(self.count(actions)) as counts:
-            stored = self.time_city.get(counts, COUNT_COLUMN)
+            stored = self.time_city.latest(counts, COUNT_COLUMN)
             cells = self.combine(counts.join(stored, "row_key", "left")).select(
                 *COUNT_COLUMN.cell(F.col("row_key"), F.col("actions")),
                 F.col("counted_at").alias("written_at"),
@@ -110,7 +110,7 @@ class CitySlotLatest(_TimeCityJob):
 
     def combine(self, counts: DataFrame) -> DataFrame:
         stored_interval, interval = F.col("written_at"), F.col("counted_at")
-        so_far = F.when(stored_interval == interval, F.col("cell_value").cast("bigint")).otherwise(0)
+        so_far = F.zeroifnull(F.when(stored_interval == interval, F.col("cell_value").cast("bigint")))
         current = counts.where(stored_interval.isNull() | (stored_interval <= interval))
         return current.withColumn("actions", F.col("actions") + so_far)
 

@@ -6,17 +6,30 @@ import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks import filesystem
 from tallyworks.sinks.batch_tables import BatchName
 from tallyworks.sinks.console import print_batch
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_NAME_MARKER = "_NAME."
+
+# Unless the session has chosen otherwise, state lies in RocksDB rather than on the heap and only its changes
+# are uploaded per batch, and a small cached batch is written as few files.
+_STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -30,7 +43,16 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
-        self.name = f"{type(self).__name__}_{uuid.uuid5(uuid.NAMESPACE_URL, self.folder).hex[:12]}"
+
+    @cached_property
+    def name(self) -> str:
+        """A name that lasts as long as the folder does, and tells this job's batches from others' in a shared table."""
+        markers = filesystem.glob(self.spark, f"{self.folder}/{_NAME_MARKER}*")
+        if markers:
+            return markers[0].rpartition(_NAME_MARKER)[2]
+        name = f"{type(self).__name__}_{uuid.uuid4().hex[:12]}"
+        filesystem.touch(self.spark, f"{self.folder}/{_NAME_MARKER}{name}")
+        return name
 
     @abstractmethod
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -76,7 +98,7 @@ class StreamJob(ABC):
             after_batch()
 
         writer = self.prepare(source).writeStream.queryName(self.name).outputMode("update").foreachBatch(handle)
-        with _state_on_disk(source.sparkSession):
+        with _stream_defaults(source.sparkSession):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def _stop_from_batch(self) -> None:
@@ -88,13 +110,11 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started in this block keep state in RocksDB, not on the heap, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the defaults need to hold only for this block."""
+    with _STARTING, ExitStack() as restore:
+        for setting, value in _STREAM_DEFAULTS.items():
+            if spark.conf.get(setting, None) is None:
+                spark.conf.set(setting, value)
+                restore.callback(spark.conf.unset, setting)
         yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

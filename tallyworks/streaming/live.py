@@ -1,5 +1,7 @@
 """Running several stream jobs side by side on the console."""
 
+import signal
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
@@ -20,3 +22,14 @@ def live_console(
             queries.append(job.start(source, interval_seconds, console=True))
             running.callback(queries[-1].stop)
         yield queries
+
+
+def run_until_stopped(sources: Mapping[StreamJob, DataFrame], interval_seconds: int | None = None) -> None:
+    """Keep a live console running until the process is interrupted or terminated, or a job fails."""
+    stopping = threading.Event()
+    with ExitStack() as stack:
+        for number in (signal.SIGINT, signal.SIGTERM):
+            stack.callback(signal.signal, number, signal.signal(number, lambda *_: stopping.set()))
+        queries = stack.enter_context(live_console(sources, interval_seconds))
+        while not stopping.is_set() and not any(query.awaitTermination(1) for query in queries):
+            pass

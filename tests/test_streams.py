@@ -1,6 +1,7 @@
 """Stream jobs across batches, restarts and replays."""
 
 import os
+import signal
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -17,6 +18,7 @@ from tallyworks.sinks.cell_table import CellTable
 from tallyworks.sources.streams import folder_lines
 from tallyworks.sources.tables import SCHEMAS, read_table, stream_table
 from tallyworks.streaming import blog, cities, topics, users, visits, weblog, words
+from tallyworks.streaming.live import run_until_stopped
 from tests import awkward_tables
 from tests.support import NOON, add_file, assert_same_rows, frame, message, rows_of, run_sql, side_by_side, write_text
 
@@ -146,6 +148,18 @@ def test_the_live_console_returns_what_it_printed_and_stops_its_jobs(spark, smal
     assert spark.streams.active == []
 
 
+def test_a_live_run_ends_quietly_on_a_signal_and_loudly_on_a_failure(spark, tmp_path, folder):
+    write_text(tmp_path / "inbox" / "a.txt", ["word"])
+    source = folder_lines(spark, str(tmp_path / "inbox"))
+    with pytest.raises(StreamingQueryException, match="staged crash"):
+        run_until_stopped({crashing_after_writing(words.WordCounts(spark, folder, " ")): source})
+
+    interrupted = words.WordCounts(spark, folder, " ")
+    interrupted.write_batch = lambda rows, batch_id: signal.raise_signal(signal.SIGINT)
+    run_until_stopped({interrupted: source})
+    assert spark.streams.active == []
+
+
 def test_late_visits_go_to_the_side_table(spark, deliver, folder):
     arrivals = enumerate(NOON + timedelta(seconds=seconds) for seconds in (-60, 899, 900))
     feed = [(number, at, f"d,u{number},2025/10/1 12:04,p,c,ip,1") for number, at in arrivals]
@@ -214,6 +228,17 @@ def test_a_user_who_moves_counts_in_the_new_city_from_the_next_batch_on(spark, d
     assert counts == {"2025-10-01 9:05 Oslo": "1", "2025-10-01 9:05 Bergen": "1"}
 
 
+def test_jobs_that_share_a_table_keep_their_batches_apart_however_their_folders_are_spelled(spark, deliver, tmp_path):
+    def job(name):
+        no_users = partial(frame, spark, [], SCHEMAS["user_city_cells"])
+        return cities.CitySlotTotals(spark, f"{tmp_path}/{name}", no_users, CellTable(spark, f"{tmp_path}/time_city"))
+
+    with pytest.raises(StreamingQueryException, match="staged crash"):
+        deliver(crashing_after_writing(job("first")), [message("actions", 0, "u,r,2025-10-1 9:07")])
+    assert rows_of(deliver(job("./first"), []).result().select("cell_value")) == [("1",)]
+    assert rows_of(deliver(job("second"), []).result().select("cell_value")) == [("2",)]
+
+
 def test_visits_and_actions_meet_across_batches_and_hours_in_either_order(spark, deliver, folder):
     job = users.VisitFollowUps(spark, folder)
     deliver(job, [message("actions", 0, "u,r,2025-10-1 12:03")])
