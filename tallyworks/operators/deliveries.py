@@ -9,17 +9,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PARTITION = ("topic", "partition_id")
+
 _BLOCK_BITS = 6
+BLOCK_LENGTH = 2**_BLOCK_BITS
+
+
+def offset_block() -> Column:
+    """The number of the block that holds `msg_offset`."""
+    return F.shiftright("msg_offset", _BLOCK_BITS)
+
+
+def offset_bit() -> Column:
+    """The place of `msg_offset` within its block."""
+    return F.pmod("msg_offset", F.lit(BLOCK_LENGTH)).cast("int")
 
 
 def offset_masks(deliveries: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Per key, topic partition and `offset_block`, the `offset_mask` of the offsets that occur."""
-    bit = F.call_function(
-        "shiftleft", F.lit(1).cast("bigint"), F.pmod("msg_offset", F.lit(2**_BLOCK_BITS)).cast("int")
-    )
-    block = F.shiftright("msg_offset", _BLOCK_BITS).alias("offset_block")
-    group = dict.fromkeys([*keys, "topic", "partition_id"])
-    return deliveries.groupBy(*group, block).agg(F.bit_or(bit).alias("offset_mask"), *aggregates)
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), offset_bit()))
+    group = dict.fromkeys([*keys, *PARTITION])
+    return deliveries.groupBy(*group, offset_block().alias("offset_block")).agg(mask.alias("offset_mask"), *aggregates)
 
 
 def messages_in_masks() -> Column:

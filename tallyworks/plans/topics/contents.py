@@ -4,18 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import MINUTE, floor_time, seconds_between
-from tallyworks.operators.deliveries import count_lines_and_messages, count_messages
+from tallyworks.operators.deliveries import PARTITION, count_lines_and_messages, count_messages
 from tallyworks.operators.validation import accepted
 from tallyworks.session import shuffle_tasks
-from tallyworks.sources.messages import (
-    ACCESS_TOPIC,
-    ACTIONS_TOPIC,
-    PARTITION,
-    POSITION,
-    WEBLOG_TOPIC,
-    parse_topics,
-    unwrap,
-)
+from tallyworks.sources.messages import ACCESS_TOPIC, ACTIONS_TOPIC, POSITION, WEBLOG_TOPIC, parse_topics, unwrap
 
 
 def decode_envelopes(messages: DataFrame) -> DataFrame:

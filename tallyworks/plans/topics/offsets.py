@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import HOUR, floor_time
-from tallyworks.operators.deliveries import count_messages
+from tallyworks.operators.deliveries import PARTITION, count_messages
+from tallyworks.operators.log_totals import totals_before
 from tallyworks.operators.ordered import following, in_order, previous, sum_before
 from tallyworks.operators.skew import join_lookup
-from tallyworks.sources.messages import PARTITION, POSITION
 from tallyworks.workspace import materialize
 
 CONSUMER = ("group_name", *PARTITION)
@@ -83,34 +83,18 @@ def audit_commits(commits: DataFrame) -> DataFrame:
 def replay_ranges(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """What reading each committed range again would deliver.
 
-    Ranges are never joined to their messages, because they may overlap without limit. Their two ends are
-    sorted in among the messages instead, and a range's totals are the difference of the running totals there.
+    Ranges are never joined to their messages, because they may overlap without limit. A range's totals are the
+    difference of the running totals at its two ends instead.
     """
-    log = messages.select(*POSITION, F.octet_length("msg_value").alias("bytes")).distinct()
-    log = log.withColumns({"is_message": F.lit(True), "commit_id": F.lit(0)})
-    ends = (
-        commits.withColumn("until_offset", F.greatest("from_offset", "until_offset"))
-        .unpivot([*PARTITION, "commit_id"], ["from_offset", "until_offset"], "end", "msg_offset")
-        .withColumn("is_message", F.lit(False))
-    )
-    marks = materialize(log.unionByName(ends, allowMissingColumns=True), "range-ends")
-
-    is_message = F.col("is_message")
-    marks = marks.withColumns({"one": is_message.cast("int"), "message": F.when(is_message, F.col("msg_offset"))})
-    totals = in_order(marks, PARTITION, ["msg_offset", "is_message", "commit_id"]).add(
-        messages=sum_before("one"),
-        value_bytes=sum_before("bytes"),
-        last_offset=previous("message", rising=True),
-        first_offset=following("message", rising=True),
-    )
+    ranges = commits.withColumn("until_offset", F.greatest("from_offset", "until_offset"))
+    ends = ranges.unpivot([*PARTITION, "commit_id"], ["from_offset", "until_offset"], "end", "msg_offset")
 
     def at(end: str, name: str) -> Column:
         return F.max(F.when(F.col("end") == end, F.col(name)))
 
     held = at("until_offset", "messages") - at("from_offset", "messages")
     return (
-        totals.rows()
-        .where(~is_message)
+        totals_before(ends, messages, spread="commit_id")
         .groupBy("commit_id")
         .agg(
             held.alias("messages"),

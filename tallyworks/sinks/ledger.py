@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.deliveries import PARTITION
 from tallyworks.sinks.batch_tables import BatchTable, SummaryTable, batch_numbers
-from tallyworks.sources.messages import PARTITION, POSITION, POSITION_SCHEMA
+from tallyworks.sources.messages import POSITION, POSITION_SCHEMA
 from tallyworks.workspace import cached
 
 LEDGER_SCHEMA = (

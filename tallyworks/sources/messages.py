@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.envelopes import parse_with_seal, plain_payload, sealed_envelope
+from tallyworks.operators.deliveries import PARTITION
 from tallyworks.operators.validation import compute_once, first_fault
 from tallyworks.sources import layouts
 
@@ -22,7 +23,6 @@ TOPIC_LAYOUTS = {
 }
 
 # A row is one delivery. Rows with the same position are copies of one message.
-PARTITION = ("topic", "partition_id")
 POSITION = (*PARTITION, "msg_offset")
 POSITION_SCHEMA = "topic string, partition_id bigint, msg_offset bigint"
 

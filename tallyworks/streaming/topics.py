@@ -5,11 +5,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.deliveries import PARTITION
 from tallyworks.operators.skew import join_lookup
 from tallyworks.plans.topics.offsets import latest_commits
 from tallyworks.sinks.batch_tables import BatchName, BatchTable
 from tallyworks.sinks.ledger import Ledger, MessageTable
-from tallyworks.sources.messages import PARTITION, POSITION, POSITION_SCHEMA, TOPIC_LAYOUTS, in_topic, parse_topics
+from tallyworks.sources.messages import POSITION, POSITION_SCHEMA, TOPIC_LAYOUTS, in_topic, parse_topics
 from tallyworks.streaming.job import StreamJob
 from tallyworks.workspace import cached
 

@@ -13,10 +13,12 @@ from tallyworks.operators import ordered
 from tallyworks.operators.deliveries import count_messages
 from tallyworks.operators.followers import count_followers
 from tallyworks.operators.halving import HIGHEST, LOWEST, halving_average
+from tallyworks.operators.log_totals import totals_before
 from tallyworks.operators.quantiles import exact_percentiles
 from tallyworks.operators.ranking import rank_sorted_files
 from tallyworks.operators.sessions import join_spans, to_spans
 from tallyworks.operators.skew import join_lookup, with_group_totals
+from tallyworks.sources.messages import POSITION_SCHEMA
 from tests.support import NOON, frame, rows_of
 
 
@@ -139,10 +141,29 @@ def test_a_session_survives_a_pause_of_exactly_the_limit(spark):
 def test_a_redelivered_message_counts_once(spark):
     offsets = [-65, -1, 0, 1, 63, 64, 127, 2**32, 2**63 - 1]
     messages = [(topic, partition, offset, offset % 2) for topic in "ab" for partition in (0, 1) for offset in offsets]
-    deliveries = frame(spark, messages * 3, "topic string, partition_id bigint, msg_offset bigint, key int")
+    deliveries = frame(spark, messages * 3, f"{POSITION_SCHEMA}, key int")
     assert dict(rows_of(count_messages(deliveries, ["key"], "n"))) == Counter(key for *_, key in messages)
 
 
+def test_totals_before_an_offset_reach_across_holes_and_block_edges(either_session):
+    log = {-64: "a", -1: "", 0: None, 62: "上海", 63: "bc", 64: "d", 700: "e" * 70_000, 2**63 - 1: "g"}
+    asked = [-200, -64, -1, 0, 1, 63, 63, 64, 65, 300, 700, 701, 2**63 - 1]
+
+    def expected(number, offset):
+        earlier = [at for at in log if at < offset]
+        size = sum(len((log[at] or "").encode()) for at in earlier)
+        return "t", 0, offset, number, len(earlier), size, max(earlier, default=None), min(set(log) - set(earlier))
+
+    deliveries = [("t", 0, *entry) for entry in log.items()] * 2
+    points = [("t", 0, offset, number) for number, offset in enumerate(asked)] + [("t", 1, 5, 0)]
+    totals = totals_before(
+        frame(either_session, points, f"{POSITION_SCHEMA}, number int"),
+        frame(either_session, deliveries, f"{POSITION_SCHEMA}, msg_value string"),
+        spread="number",
+    )
+    assert rows_of(totals) == [*(expected(*point) for point in enumerate(asked)), ("t", 1, 5, 0, 0, 0, None, None)]
+
+
 @pytest.mark.parametrize("minutes", [0, 5])
 def test_followers_are_counted_with_both_ends_of_the_range_included(either_session, minutes):
     random = Random(5)
