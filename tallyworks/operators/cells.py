@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.ranking import latest_per_key
 from tallyworks.operators.validation import reject
 
 CELL = ("row_key", "col_family", "qualifier")
@@ -32,13 +33,6 @@ class CellColumn(NamedTuple):
         ]
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The row of each key that comes last in `order`, and any further aggregates. Reduces before it shuffles."""
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"), *aggregates)
-    return latest.select("*", "_latest.*").select(*rows.columns, *latest.columns[len(keys) + 1 :])
-
-
 def newest_values(versions: DataFrame, column: CellColumn) -> DataFrame:
     """`row_key`, `cell_value` and `written_at` of the newest version of one column in each row."""
     in_column = versions.where(column.matches()).select("row_key", "cell_value", "written_at")

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import MINUTE, SLOT, add_seconds, floor_time
-from tallyworks.operators.cells import latest_per_key
 from tallyworks.operators.deliveries import count_messages
-from tallyworks.operators.ranking import top_per_group
+from tallyworks.operators.ranking import latest_per_key, top_per_group
 from tallyworks.plans.cells.users import CITY, current_cities
 from tallyworks.workspace import materialize
 

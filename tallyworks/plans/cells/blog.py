@@ -5,8 +5,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.cells import CELL, CellColumn, as_versions, check_mutations, latest_per_key
+from tallyworks.operators.cells import CELL, CellColumn, as_versions, check_mutations
 from tallyworks.operators.ordered import OrderedRows, in_order, previous, sum_after
+from tallyworks.operators.ranking import latest_per_key
 from tallyworks.operators.validation import accepted, rejected
 from tallyworks.sinks.batch_tables import BatchTable
 from tallyworks.sinks.cell_table import CellTable

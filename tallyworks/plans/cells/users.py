@@ -5,8 +5,9 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.cells import CELL, CellColumn, latest_per_key, newest_values
+from tallyworks.operators.cells import CELL, CellColumn, newest_values
 from tallyworks.operators.ordered import following, in_order, previous
+from tallyworks.operators.ranking import latest_per_key
 from tallyworks.sinks.cell_table import CellTable
 from tallyworks.workspace import materialize
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.cells import latest_per_key
+from tallyworks.operators.ranking import latest_per_key
 from tallyworks.operators.skew import join_lookup
 from tallyworks.sources.layouts import DEPARTMENT_COLUMNS, EMPLOYEE_COLUMNS
 

@@ -65,7 +65,9 @@ class MessageTable(BatchTable):
         elif not self.holds(batch_id):
             with cached(messages):
                 earlier = self.read(self.ledger.overlapping(messages))
-                self.append(batch_id, messages.join(earlier, list(POSITION), "left_anti"))
+                # Looking for the repeats first lets a small batch be matched without shuffling the earlier ones.
+                repeats = earlier.join(messages, list(POSITION), "left_semi")
+                self.append(batch_id, messages.join(repeats, list(POSITION), "left_anti"))
         new = self.read([batch_id])
         self.ledger.record(batch_id, new)
         return new

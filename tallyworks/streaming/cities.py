@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.sketches import distinct_sketch
 from tallyworks.functions.times import floor_time
-from tallyworks.operators.cells import latest_per_key
+from tallyworks.operators.ranking import latest_per_key
 from tallyworks.operators.skew import fits_broadcast
 from tallyworks.plans.actions.cities import deliveries_per_user, with_city
 from tallyworks.plans.actions.time_city import COUNT_COLUMN, slot_city_key, stored_counts

@@ -6,7 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.cells import latest_per_key
+from tallyworks.operators.ranking import latest_per_key
 from tallyworks.sinks.batch_tables import BatchName, SummaryTable
 from tallyworks.sinks.quarantine import Quarantine
 from tallyworks.streaming.job import StreamJob

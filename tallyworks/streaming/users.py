@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.times import HOUR, MINUTE, epoch_seconds
 from tallyworks.operators.followers import count_followers
 from tallyworks.operators.sessions import SESSION_PAUSE, join_spans, to_spans
+from tallyworks.operators.skew import fits_broadcast
 from tallyworks.operators.validation import accepted
 from tallyworks.plans.actions.cities import WRITE
 from tallyworks.sinks.batch_tables import SummaryTable, batch_numbers
@@ -95,7 +96,7 @@ class VisitFollowUps(SummaryJob):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         new = self.events.take(batch_id, rows)
         if nearby := self._earlier_batches_near(new, batch_id):
-            earlier = self.events.read(nearby)
+            earlier = _of_same_users(self.events.read(nearby), new)
             matches = self._match(new, new.union(earlier)).union(self._match(earlier, new).where(F.col("actions") > 0))
         else:
             matches = self._match(new, new)
@@ -120,6 +121,12 @@ class VisitFollowUps(SummaryJob):
         return matches.withColumnsRenamed({"time": "visited_at", "followers": "actions", "first_at": "first_action_at"})
 
 
+def _of_same_users(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """For a small batch, keep the events of all other users from being shuffled."""
+    users = new.select("user_id").distinct()
+    return earlier.join(F.broadcast(users), "user_id").select(new.columns) if fits_broadcast(users) else earlier
+
+
 def _hours_within(events: DataFrame, minutes: int) -> DataFrame:
     """The numbers of the clock hours that come within `minutes` of an event."""
     first, last = (F.floor((epoch_seconds(F.col("time")) + side * minutes * MINUTE) / HOUR) for side in (-1, 1))
