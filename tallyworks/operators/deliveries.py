@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.skew import fits_broadcast, join_lookup
+
 PARTITION = ("topic", "partition_id")
 
 _BLOCK_BITS = 6
@@ -61,3 +63,12 @@ def count_lines_and_messages(
         .groupBy(key)
         .agg(F.sum(line_count).alias(line_count), messages_in_masks().alias(message_count))
     )
+
+
+def join_by_partition(deliveries: DataFrame, per_partition: DataFrame, how: str = "inner") -> DataFrame:
+    """Join deliveries to rows about their partition, for a caller that counts each message once.
+
+    If that takes a shuffle, the copies of a message are dropped first, because no salt can spread them.
+    """
+    rows = deliveries if fits_broadcast(per_partition) else deliveries.distinct()
+    return join_lookup(rows, per_partition, PARTITION, spread="msg_offset", how=how)

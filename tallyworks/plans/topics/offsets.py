@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.times import HOUR, floor_time
-from tallyworks.operators.deliveries import PARTITION, count_messages
+from tallyworks.operators.deliveries import PARTITION, count_messages, join_by_partition
 from tallyworks.operators.log_totals import totals_before
 from tallyworks.operators.ordered import following, in_order, previous, sum_before
-from tallyworks.operators.skew import join_lookup
 from tallyworks.workspace import materialize
 
 CONSUMER = ("group_name", *PARTITION)
@@ -53,7 +52,7 @@ def lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
         .select(*CONSUMER, F.col("until_offset").alias("next_offset"), "end_offset"),
         "positions",
     )
-    unread = join_lookup(messages, positions, PARTITION, spread="msg_offset").where(
+    unread = join_by_partition(messages.select(*PARTITION, "msg_offset", "appended_at"), positions).where(
         F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
     )
     backlog = count_messages(unread, CONSUMER, "unread", oldest_unread_at=(F.min, "appended_at"))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyworks.sources.tables import MESSAGES_PER_BATCH, file_stream_options, read_table, stream_table, table_path
 from tallyworks.workspace import scratch_folder
 
-# What the Kafka connector takes as the start offset of a partition that is read from its beginning.
-EARLIEST_OFFSET = -2
+# What the Kafka connector takes as the offsets of a partition's beginning and of its end.
+EARLIEST_OFFSET, LATEST_OFFSET = -2, -1
 
-StartOffsets = Mapping[str, Mapping[int, int | None]]
+# An offset, or none for an open end, by topic and partition.
+Offsets = Mapping[str, Mapping[int, int | None]]
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -34,17 +35,25 @@ def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def kafka_options(servers: str, topics: Sequence[str], start_offsets: StartOffsets | None = None) -> dict[str, str]:
-    """Connector options for reading from the earliest offsets, or from given ones per topic and partition."""
-    start = "earliest"
-    if start_offsets:
-        start = json.dumps(
-            {
-                topic: {partition: EARLIEST_OFFSET if at is None else at for partition, at in offsets.items()}
-                for topic, offsets in start_offsets.items()
-            }
-        )
-    return {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": start}
+def kafka_options(
+    servers: str, topics: Sequence[str], start: Offsets | None = None, until: Offsets | None = None
+) -> dict[str, str]:
+    """Connector options for reading from the earliest or from given offsets, and possibly only `until` others."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
+    if start:
+        options["startingOffsets"] = _as_json(start, EARLIEST_OFFSET)
+    if until:
+        options["endingOffsets"] = _as_json(until, LATEST_OFFSET)
+    return options
+
+
+def _as_json(offsets: Offsets, open_end: int) -> str:
+    return json.dumps(
+        {
+            topic: {partition: open_end if offset is None else offset for partition, offset in partitions.items()}
+            for topic, partitions in offsets.items()
+        }
+    )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -59,17 +68,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def kafka_messages(
-    spark: SparkSession, servers: str, topics: Sequence[str], start_offsets: StartOffsets | None = None
-) -> DataFrame:
-    """The messages of Kafka topics. Needs Spark's Kafka connector on the class path."""
-    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topics, start_offsets))
+def kafka_messages(spark: SparkSession, servers: str, topics: Sequence[str], start: Offsets | None = None) -> DataFrame:
+    """The messages of Kafka topics as a stream. Needs Spark's Kafka connector on the class path."""
+    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topics, start))
     return from_kafka_records(reader.option("maxOffsetsPerTrigger", MESSAGES_PER_BATCH).load())
 
 
-def kafka_log(spark: SparkSession, servers: str, topics: Sequence[str]) -> DataFrame:
-    """What Kafka topics hold now, as a table for the batch jobs. Needs Spark's Kafka connector."""
-    return from_kafka_records(spark.read.format("kafka").options(**kafka_options(servers, topics)).load())
+def kafka_log(
+    spark: SparkSession, servers: str, topics: Sequence[str], start: Offsets | None = None, until: Offsets | None = None
+) -> DataFrame:
+    """What Kafka topics hold now, or a range of it, as a table for the batch jobs."""
+    reader = spark.read.format("kafka").options(**kafka_options(servers, topics, start, until))
+    return from_kafka_records(reader.load())
 
 
 def stream_table_in_batches(

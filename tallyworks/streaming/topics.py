@@ -5,8 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.deliveries import PARTITION
-from tallyworks.operators.skew import join_lookup
+from tallyworks.operators.deliveries import PARTITION, join_by_partition
 from tallyworks.plans.topics.offsets import latest_commits
 from tallyworks.sinks.batch_tables import BatchName, BatchTable
 from tallyworks.sinks.ledger import Ledger, MessageTable
@@ -66,23 +65,25 @@ class ResumedConsumer(OffsetLedger):
         super().__init__(spark, folder, group)
         self.topic = topic
         self.messages = MessageTable(spark, f"{self.folder}/messages", "msg_value string", self.ledger)
-        self.starts = BatchTable(spark, f"{self.folder}/starts", "partition_id bigint, start_offset bigint")
+        self.starts = BatchTable(
+            spark, f"{self.folder}/starts", "topic string, partition_id bigint, start_offset bigint"
+        )
 
         latest = latest_commits(in_topic(commits, topic).where(F.col("group_name") == group))
-        known = in_topic(partitions, topic).select("partition_id").distinct()
-        starts = known.join(latest, "partition_id", "full").withColumn("start_offset", F.col(resume_at))
+        known = in_topic(partitions, topic).select(*PARTITION).distinct()
+        starts = known.join(latest, list(PARTITION), "full").withColumn("start_offset", F.col(resume_at))
         self.starts.append("initial", starts)
 
     def start_offsets(self) -> dict[str, dict[int, int | None]]:
         """The starts, one per partition, for a source that can seek to them."""
-        return {self.topic: dict(self.starts.read().collect())}
+        return {self.topic: dict(self.starts.read().drop("topic").collect())}
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return in_topic(source, self.topic).select(*POSITION, "msg_value")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         start = F.col("start_offset")
-        placed = join_lookup(rows, self.starts.read(), ["partition_id"], spread="msg_offset", how="left")
+        placed = join_by_partition(rows, self.starts.read(), "left")
         self.messages.take(batch_id, placed.where(start.isNull() | (F.col("msg_offset") >= start)).drop("start_offset"))
 
     def report(self, batch_id: BatchName = "*") -> DataFrame:

@@ -9,14 +9,15 @@ from tallyworks.catalog import QUERIES
 from tallyworks.operators.components import connected_groups
 from tallyworks.operators.graphs import distances_from, page_rank
 from tallyworks.plain_sql import statement
-from tests.support import frame, rows_of, run_sql
+from tests.support import frame, rows_of, run_sql, side_by_side
 
 
 def brute_rank(nodes, edges, iterations) -> dict:
     scores = {node: 1 / len(nodes) for node in nodes}
     dead_ends = set(nodes) - {source for source, _, _ in edges}
     for _ in range(iterations):
-        received = {node: sum(scores[end] for end in dead_ends) / len(nodes) for node in nodes}
+        stranded = sum(scores[node] for node in dead_ends)
+        received = {node: stranded / len(nodes) for node in nodes}
         for source, target, share in edges:
             received[target] += scores[source] * share
         scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
@@ -74,28 +75,42 @@ def test_groups_span_long_chains_and_busy_links(either_session):
     assert rows_of(connected_groups(frame(either_session, links, "member string, link string"))) == brute_groups(links)
 
 
-@pytest.fixture(params=["small_tables", "awkward", "empty"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def site(data_dir: str) -> tuple[set, list]:
     urls = set(run_sql(data_dir, statement("weblog_typed_load"))["url"].to_pylist())
     return urls, rows_of(run_sql(data_dir, statement("url_transitions")).select(["from_url", "to_url", "share"]))
 
 
-def test_url_importance_rank(spark, data_dir):
-    expected = brute_rank(*site(data_dir), iterations=20)
-    assert dict(rows_of(QUERIES["url_importance_rank"](spark, data_dir))) == pytest.approx(expected, rel=1e-10)
+def expected_importance(data_dir: str) -> list[tuple]:
+    scores = brute_rank(*site(data_dir), iterations=20)
+    return [(url, pytest.approx(scores[url], rel=1e-10)) for url in sorted(scores)]
 
 
-def test_url_click_depth(spark, data_dir):
+def expected_depths(data_dir: str) -> list[tuple]:
     urls, edges = site(data_dir)
-    expected = dict.fromkeys(urls) | brute_distances(urls & {"/index.html"}, edges)
-    assert dict(rows_of(QUERIES["url_click_depth"](spark, data_dir))) == expected
+    depths = brute_distances(urls & {"/index.html"}, edges)
+    return [(url, depths.get(url)) for url in sorted(urls)]
 
 
-def test_visitor_identity_groups(spark, data_dir):
+def expected_groups(data_dir: str) -> list[tuple]:
     visits = rows_of(run_sql(data_dir, statement("access_typed_load")).select(["user_id", "open_id"]))
-    expected = brute_groups([(user, device) for user, device in visits if user])
-    assert rows_of(QUERIES["visitor_identity_groups"](spark, data_dir)) == expected
+    return brute_groups([(user, device) for user, device in visits if user])
+
+
+EXPECTED = {
+    "url_importance_rank": expected_importance,
+    "url_click_depth": expected_depths,
+    "visitor_identity_groups": expected_groups,
+}
+
+
+@pytest.fixture(scope="module", params=["small_tables", "awkward", "empty"])
+def results(request, spark):
+    data_dir = request.getfixturevalue(request.param)
+    with side_by_side(request, lambda name: rows_of(QUERIES[name](spark, data_dir))) as running:
+        yield data_dir, running
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_query_matches_brute_force(results, name):
+    data_dir, running = results
+    assert running[name].result() == EXPECTED[name](data_dir)

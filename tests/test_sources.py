@@ -66,8 +66,9 @@ def test_archived_lines_come_back_from_text_files_unchanged(spark):
 
 def test_a_broker_is_read_from_the_earliest_or_from_given_offsets():
     assert kafka_options("broker:9092", ["a", "b"])["startingOffsets"] == "earliest"
-    resumed = kafka_options("broker:9092", ["a"], {"a": {0: 0, 1: 2**33, 2: None}})
-    assert json.loads(resumed["startingOffsets"]) == {"a": {"0": 0, "1": 2**33, "2": -2}}
+    resumed = kafka_options("broker:9092", ["a"], {"a": {0: 0, 1: None}}, until={"a": {0: None, 1: 2**33}})
+    assert json.loads(resumed["startingOffsets"]) == {"a": {"0": 0, "1": -2}}
+    assert json.loads(resumed["endingOffsets"]) == {"a": {"0": -1, "1": 2**33}}
 
 
 def test_broker_records_take_the_shape_of_the_stored_messages(spark):
