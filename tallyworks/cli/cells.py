@@ -1,12 +1,11 @@
 """Commands for looking after a keyed table by hand."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.cli.commands import add_command
 from tallyworks.operators.cells import CELL, CellColumn
+from tallyworks.sinks.batch_tables import unique_batch
 from tallyworks.sinks.cell_table import CellTable
 
 
@@ -30,7 +29,7 @@ def put(spark: SparkSession, table: str, row_key: str, family: str, qualifier: s
     cells, column = CellTable(spark, table), CellColumn(family, qualifier)
     revision = (F.zeroifnull(F.max("revision")) + 1).alias("revision")
     version = cells.latest(_one_row(spark, row_key), column).agg(revision, F.localtimestamp().alias("written_at"))
-    cells.put(uuid.uuid4().hex, version.select("*", *column.cell(F.lit(row_key), F.lit(value))))
+    cells.put(unique_batch(), version.select("*", *column.cell(F.lit(row_key), F.lit(value))))
 
 
 def delete(spark: SparkSession, table: str, row_key: str, family: str, qualifier: str) -> None:

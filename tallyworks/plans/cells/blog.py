@@ -1,7 +1,5 @@
 """The blog table and the puts and deletes made to it, which apply in order of `mutation_id`."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tallyworks.operators.cells import CELL, CellColumn, as_versions, check_muta
 from tallyworks.operators.ordered import OrderedRows, in_order, previous, sum_after
 from tallyworks.operators.ranking import latest_per_key
 from tallyworks.operators.validation import accepted, rejected
-from tallyworks.sinks.batch_tables import BatchTable
+from tallyworks.sinks.batch_tables import BatchTable, unique_batch
 from tallyworks.sinks.cell_table import CellTable
 from tallyworks.sinks.quarantine import REJECTED_MUTATIONS
 from tallyworks.workspace import materialize
@@ -42,7 +40,7 @@ def merge_mutations(table: CellTable, mutations: DataFrame, quarantine: str) ->
     checked = check_mutations(mutations, table.families())
     refused = BatchTable(table.spark, quarantine, REJECTED_MUTATIONS)
     refused.append_new(rejected(checked).distinct(), ["mutation_id"])
-    table.put(uuid.uuid4().hex, deciding_versions(accepted(checked)))
+    table.put(unique_batch(), deciding_versions(accepted(checked)))
 
 
 def wide_rows(cells: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """The user table, in which the version of a cell with the latest `written_at` is its current value."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cells import CELL, CellColumn, newest_values
 from tallyworks.operators.ordered import following, in_order, previous
 from tallyworks.operators.ranking import latest_per_key
+from tallyworks.sinks.batch_tables import unique_batch
 from tallyworks.sinks.cell_table import CellTable
 from tallyworks.workspace import materialize
 
@@ -93,5 +92,5 @@ def merge_visited_cities(table: CellTable, visits: DataFrame) -> DataFrame:
         )
     )
     entries = materialize(entries, "city-entries")
-    table.put(uuid.uuid4().hex, entries.where(~kept).select(*CITY.cell(F.col("row_key"), F.col("city")), "written_at"))
+    table.put(unique_batch(), entries.where(~kept).select(*CITY.cell(F.col("row_key"), F.col("city")), "written_at"))
     return entries

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.times import floor_time
 from tallyworks.operators.skew import join_lookup
 from tallyworks.operators.validation import accepted, rejected
-from tallyworks.sinks.batch_tables import BatchTable
+from tallyworks.sinks.batch_tables import BatchTable, unique_batch
 from tallyworks.sources.layouts import REQUEST_SCHEMA, VISIT_SCHEMA, parse_requests, parse_visits
 from tallyworks.workspace import materialize
 
@@ -41,7 +41,8 @@ class TypedLoad:
             "part": F.when(usable, "records").otherwise("quarantine"),
             "line_text": F.when(~usable, F.col("line_text")),
         }
-        self._lines.append_new(self._parse(lines).withColumns(routing), ["line_no"], split_by=["part"])
+        new = self._parse(self._lines.lacking(lines, ["line_no"]))
+        self._lines.append(unique_batch(), new.withColumns(routing), split_by=["part"])
         return self
 
     def records(self) -> DataFrame:

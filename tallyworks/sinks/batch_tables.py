@@ -37,6 +37,11 @@ def _with_batch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("batch", F.regexp_extract("_metadata.file_path", r".*/batch=([^/]+)/attempt=", 1))
 
 
+def unique_batch() -> str:
+    """A name for a batch that no earlier one can have."""
+    return uuid.uuid4().hex
+
+
 def batch_numbers(index: DataFrame) -> list[int]:
     """The different values of `batch_no`, by which an index tells which batches of a table are worth reading."""
     return index.agg(F.collect_set("batch_no")).first()[0]
@@ -70,11 +75,17 @@ class BatchTable:
         writer.parquet(f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}", partitionBy=list(split_by))
         return True
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], split_by: Sequence[str] = ()) -> None:
+    def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys the table lacks. Only stored rows within their range of the last key are consulted."""
+        if not self.batches():
+            return rows
+        lowest, highest = rows.agg(F.min(keys[-1]), F.max(keys[-1])).first()
+        stored = self.read().where(F.col(keys[-1]).between(lowest, highest))
+        return rows if stored.isEmpty() else rows.join(stored, list(keys), "left_anti")
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose keys the table lacks, for inputs that may repeat or overlap earlier ones."""
-        if self.batches():
-            rows = rows.join(self.read(), list(keys), "left_anti")
-        self.append(uuid.uuid4().hex, rows, split_by)
+        self.append(unique_batch(), self.lacking(rows, keys))
 
     def history(self, batch: BatchName = "*") -> DataFrame:
         """The rows of one batch or of all, each with the name of its `batch`."""

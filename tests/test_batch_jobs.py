@@ -99,7 +99,9 @@ def test_the_halving_report_follows_the_order_of_the_files(spark, tmp_path, outp
 )
 def test_overlapping_loads_store_every_line_once(spark, awkward, tmp_path, table, open_load):
     feed = read_table(spark, awkward, table)
-    load = open_load(spark, str(tmp_path)).load(feed.where(F.col("line_no") < 200)).load(feed).load(feed)
+    load = open_load(spark, str(tmp_path))
+    for portion in ("line_no < 200", "line_no > 300", "false", "true", "true"):
+        load.load(feed.where(portion))
     stored = load.records().select("line_no").union(load.quarantine().select("line_no"))
     assert rows_of(stored) == rows_of(feed.select("line_no"))
     assert load.quarantine().join(feed, ["line_no", "line_text"]).count() == load.quarantine().count() > 0
