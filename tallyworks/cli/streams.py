@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.cli.commands import summary
 from tallyworks.sinks.cell_table import CellTable
@@ -27,17 +28,29 @@ _MESSAGES = "broker_messages"
 def _run(spark: SparkSession, job_type: type[StreamJob], job_arguments: JobArguments, **given) -> None:
     options = Options(**given)
     job = job_type(spark, options.folder, *job_arguments(spark, options))
-    source = _open_source(spark, job, options)
+    if options.socket:
+        _run_on_socket(spark, job, options)
+    else:
+        _run_on(job, _open_source(spark, job, options), options)
+
+
+def _run_on(job: StreamJob, source: DataFrame, options: Options, *feeders: StreamingQuery) -> None:
     if options.once:
         job.catch_up(source, console=True)
     else:
-        run_until_stopped({job: source}, options.interval)
+        run_until_stopped({job: source}, options.interval, feeders)
+
+
+def _run_on_socket(spark: SparkSession, job: StreamJob, options: Options) -> None:
+    host, port = options.socket
+    recorder, recorded = streams.record(streams.socket_lines(spark, host, int(port)), f"{job.folder}/heard")
+    try:
+        _run_on(job, recorded, options, recorder)
+    finally:
+        recorder.stop()
 
 
 def _open_source(spark: SparkSession, job: StreamJob, options: Options) -> DataFrame:
-    if options.socket:
-        host, port = options.socket
-        return streams.socket_lines(spark, host, int(port))
     if options.watch:
         return streams.folder_lines(spark, options.watch)
     if options.kafka:

@@ -6,7 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks import filesystem
 from tallyworks.sources.tables import MESSAGES_PER_BATCH, file_stream_options, read_table, stream_table, table_path
 from tallyworks.workspace import scratch_folder
 
@@ -18,13 +20,27 @@ Offsets = Mapping[str, Mapping[int, int | None]]
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines heard on a socket. A socket cannot be replayed, so lines sent while the job is down are lost."""
-    heard = spark.readStream.format("socket").options(host=host, port=port, includeTimestamp=True).load()
+    """Lines heard on a socket. Spark cannot resume such a stream, so a job should read it through `record`."""
+    heard = spark.readStream.load(format="socket", host=host, port=port, includeTimestamp=True, numPartitions=1)
     return heard.select(
-        F.col("timestamp").cast("timestamp_ntz").alias("received_at"), F.col("value").alias("line_text")
+        F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
+        F.lit(None).cast("string").alias("file_name"),
+        F.col("value").alias("line_text"),
     )
 
 
+def record(feed: DataFrame, folder: str) -> tuple[StreamingQuery, DataFrame]:
+    """Start copying a feed that cannot be replayed into `folder`. Returns that query and a stream of the copy.
+
+    A job on the copy can be restarted, and misses only what was sent while nothing was recording.
+    """
+    spark = feed.sparkSession
+    filesystem.touch(spark, f"{folder}/_RECORDING")
+    writer = feed.writeStream.foreachBatch(lambda rows, _: rows.write.mode("append").parquet(folder))
+    recorder = writer.trigger(processingTime="1 second").start(checkpointLocation=scratch_folder(spark, "recorder"))
+    return recorder, spark.readStream.schema(feed.schema).options(**file_stream_options()).parquet(folder)
+
+
 def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the text files in a folder: those present at the start and those added later."""
     files = spark.readStream.options(**file_stream_options()).text(folder)

@@ -2,7 +2,7 @@
 
 import signal
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
@@ -24,12 +24,14 @@ def live_console(
         yield queries
 
 
-def run_until_stopped(sources: Mapping[StreamJob, DataFrame], interval_seconds: int | None = None) -> None:
-    """Keep a live console running until the process is interrupted or terminated, or a job fails."""
+def run_until_stopped(
+    sources: Mapping[StreamJob, DataFrame], interval_seconds: int | None = None, feeders: Sequence[StreamingQuery] = ()
+) -> None:
+    """Keep a live console running until the process is interrupted or terminated, or a job or a feeder fails."""
     stopping = threading.Event()
     with ExitStack() as stack:
         for number in (signal.SIGINT, signal.SIGTERM):
             stack.callback(signal.signal, number, signal.signal(number, lambda *_: stopping.set()))
-        queries = stack.enter_context(live_console(sources, interval_seconds))
+        queries = [*feeders, *stack.enter_context(live_console(sources, interval_seconds))]
         while not stopping.is_set() and not any(query.awaitTermination(1) for query in queries):
             pass

@@ -4,10 +4,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyworks import cli
 from tallyworks.catalog import QUERIES
 from tallyworks.plain_sql import statement
+from tallyworks.sources import streams
 from tests.support import assert_same_rows, read_text, run_sql, write_text
 
 
@@ -61,6 +64,15 @@ def test_a_stream_job_on_a_watched_folder(run, tmp_path):
     assert run(*command) == ""
 
 
+def test_a_job_ends_when_its_socket_fails(spark, run, tmp_path, monkeypatch):
+    # A stream that fails on its first row stands in for the connection.
+    refused = F.raise_error(F.concat(F.lit("connection refused at "), "value")).cast("string").alias("line_text")
+    monkeypatch.setattr(streams, "socket_lines", lambda *_: spark.readStream.format("rate").load().select(refused))
+    with pytest.raises(StreamingQueryException, match="connection refused"):
+        run("stream", "word-counts", tmp_path / "job", "--socket", "feed.example.org", 9999)
+    assert spark.streams.active == []
+
+
 def test_stream_jobs_on_stored_topics(run, small_tables, tmp_path):
     source = ("--tables", small_tables, "--once")
     users, commits = (f"{small_tables}/{name}.parquet" for name in ("user_city_cells", "offset_commits"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.validation import strictly_accepted
 from tallyworks.sources import layouts
-from tallyworks.sources.streams import from_kafka_records, kafka_options
+from tallyworks.sources.streams import folder_lines, from_kafka_records, kafka_options, socket_lines
 from tallyworks.sources.tables import MESSAGES
 from tallyworks.sources.text_files import read_lines, restore_text_files
 from tests.support import frame, lines, rows_of, write_text
@@ -64,6 +64,10 @@ def test_archived_lines_come_back_from_text_files_unchanged(spark):
     assert sorted(row.line_text for row in restored.collect()) == sorted(texts)
 
 
+def test_a_socket_and_a_folder_give_lines_of_the_same_shape(spark, tmp_path):
+    assert socket_lines(spark, "feed.example.org", 9999).dtypes == folder_lines(spark, str(tmp_path)).dtypes
+
+
 def test_a_broker_is_read_from_the_earliest_or_from_given_offsets():
     assert kafka_options("broker:9092", ["a", "b"])["startingOffsets"] == "earliest"
     resumed = kafka_options("broker:9092", ["a"], {"a": {0: 0, 1: None}}, until={"a": {0: None, 1: 2**33}})

@@ -15,7 +15,7 @@ from tallyworks.plain_sql import statement
 from tallyworks.plans.cells.blog import open_blog
 from tallyworks.plans.cells.users import CITY
 from tallyworks.sinks.cell_table import CellTable
-from tallyworks.sources.streams import folder_lines
+from tallyworks.sources.streams import folder_lines, record
 from tallyworks.sources.tables import SCHEMAS, read_table, stream_table
 from tallyworks.streaming import blog, cities, topics, users, visits, weblog, words
 from tallyworks.streaming.live import run_until_stopped
@@ -133,6 +133,16 @@ def test_a_watched_folder_counts_old_and_new_files_once_and_reports_each_batch(s
     assert rows_of(job.report(1)) == [("be", 1, "1"), ("to", 1, "1")]
 
 
+def test_a_recorded_feed_can_be_resumed_although_each_connection_starts_afresh(spark, tmp_path, folder):
+    for connection, text in enumerate(["a,b", "b"]):
+        write_text(tmp_path / str(connection) / "lines.txt", [text])
+        recorder, recorded = record(folder_lines(spark, f"{tmp_path}/{connection}"), f"{folder}/heard")
+        recorder.processAllAvailable()
+        recorder.stop()
+        job = words.WordCounts(spark, folder, ",").catch_up(recorded)
+    assert rows_of(job.report()) == [("a", 1, "0"), ("b", 1, "0"), ("b", 1, "1")]
+
+
 def test_the_console_shows_ten_results_and_whether_there_are_more(spark, deliver, folder, capsys):
     line = (1, NOON, None, ",".join("abcdefghijk"))
     deliver(words.WordCounts(spark, folder, ","), [line], "word_lines", console=True)
