@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What a file connector writes before and after each line that it forwards.
-_USUAL_START = '{"schema":{"type":"string","optional":false},"payload":"'
+# What producers write before and after each line that they forward, with and without its schema.
+_USUAL_STARTS = ('{"schema":{"type":"string","optional":false},"payload":"', '{"payload":"')
 _USUAL_END = '"}'
 
-_WHITE_SPACE = " \t\r\n"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A text whose strings are all in double quotes and free of raw control characters and unknown escapes.
+_STANDARD_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+")*+\z"""
 
 
 def plain_payload(value: Column) -> Column:
@@ -16,34 +16,24 @@ def plain_payload(value: Column) -> Column:
 
     Nearly all messages are spelled so, and cutting them is several times cheaper than parsing them.
     """
-    length = F.octet_length(value) - len(_USUAL_START + _USUAL_END)
-    inner = F.substring(value.cast("binary"), len(_USUAL_START) + 1, length).cast("string")
-    usual = value.startswith(_USUAL_START) & value.endswith(_USUAL_END)
-    return F.when(usual & inner.rlike(r'\A[^"\\\x00-\x1f]++\z'), inner)
+    skipped = F.coalesce(*(F.when(value.startswith(start), len(start)) for start in _USUAL_STARTS))
+    length = F.octet_length(value) - skipped - len(_USUAL_END)
+    inner = F.substring(value.cast("binary"), skipped + 1, length).cast("string")
+    return F.when(value.endswith(_USUAL_END) & inner.rlike(r'\A[^"\\\x00-\x1f]++\z'), inner)
 
 
-def parse_with_seal(value: Column) -> Column:
-    """Parse `value` as the first of two array elements, for `sealed_envelope`.
+def is_json_object(value: Column) -> Column:
+    """Whether `value` is one well-formed JSON object. Never null.
 
-    Spark's parser ignores whatever follows the first JSON value. The second element, the seal, comes through
-    only if there is no such tail. It is a checksum, so that no text can imitate it.
+    Spark's parser alone is too lenient: it takes single quotes and raw control characters, and ignores whatever
+    follows the first value. So the strings are checked apart, and the text is parsed as the first of two array
+    elements, of which the second, a checksum that no text can imitate, has to come through.
     """
-    sealed = F.concat(F.lit("["), value, F.lit(',{"payload":"'), _seal(value), F.lit('"}]'))
-    # The parser pays for each failure with an exception, so it is spared the texts that cannot be objects.
-    closed = F.rtrim(value, F.lit(_WHITE_SPACE)).endswith("}")
-    return F.when(closed, F.from_json(sealed, "array<struct<payload:string>>", _STANDARD_JSON))
+    checksum = F.xxhash64(value).cast("string")
+    second = F.get_json_object(F.concat(F.lit("["), value, F.lit(","), checksum, F.lit("]")), "$[1]")
+    return F.coalesce(value.rlike(r"\A\s*\{") & value.rlike(_STANDARD_STRINGS) & (second == checksum), F.lit(False))
 
 
-def sealed_envelope(parsed: Column, value: Column) -> Column:
-    """`struct<payload>` if `value` is a well-formed JSON object, else null.
-
-    A payload that is not a string stands as its JSON text.
-    """
-    envelope = F.get(parsed, 0)
-    # The parser turns a broken payload string into null and may read on, so a null needs a second opinion.
-    whole = envelope["payload"].isNotNull() | F.json_object_keys(value).isNotNull()
-    return F.when((F.get(parsed, 1)["payload"] == _seal(value)) & whole, envelope)
-
-
-def _seal(value: Column) -> Column:
-    return F.xxhash64(value).cast("string")
+def parsed_payload(value: Column) -> Column:
+    """The payload of a well-formed JSON object. One that is not a string stands as its JSON text."""
+    return F.get_json_object(value, "$.payload")

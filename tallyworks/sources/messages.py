@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.envelopes import parse_with_seal, plain_payload, sealed_envelope
+from tallyworks.functions.envelopes import is_json_object, parsed_payload, plain_payload
 from tallyworks.operators.deliveries import PARTITION
 from tallyworks.operators.validation import compute_once, first_fault
 from tallyworks.sources import layouts
@@ -37,18 +37,17 @@ def in_topic(messages: DataFrame, topic: str) -> DataFrame:
 
 def unwrap(messages: DataFrame) -> DataFrame:
     """Add each message's payload as `line_text`, ready for a layout parser, or the `reason` why it has none."""
-    value, plain = F.col("msg_value"), F.col("_plain")
-    rows = messages.withColumn("_plain", plain_payload(value))
-    rows = rows.withColumn("_parsed", F.when(plain.isNull(), parse_with_seal(value)))
-    envelope = sealed_envelope(F.col("_parsed"), value)
+    value = F.col("msg_value")
+    well_formed = is_json_object(value)
+    payload = F.coalesce(plain_payload(value), F.when(well_formed, parsed_payload(value)))
     fault = first_fault(
         no_value=value.isNull(),
         short=F.length(value) < MIN_ENVELOPE_LENGTH,
-        bad_json=envelope.isNull(),
-        no_payload=envelope["payload"].isNull(),
+        bad_json=~well_formed,
+        no_payload=F.lit(True),
     )
-    rows = compute_once(rows, line_text=F.coalesce(plain, envelope["payload"]), reason=F.when(plain.isNull(), fault))
-    return rows.drop("_plain", "_parsed")
+    rows = compute_once(messages, line_text=payload)
+    return rows.withColumn("reason", F.when(F.col("line_text").isNull(), fault))
 
 
 def parse_topics(messages: DataFrame, topics: Iterable[str] = TOPIC_LAYOUTS) -> DataFrame:

@@ -122,6 +122,8 @@ def test_envelopes_decode_as_a_strict_json_parser_reads_them(spark):
     sound.append(' { "x" : [1, {"payload": 2}] , "payload" : "\\u00e9" }\n')
     odd = [None, "1234567890", '{"payload":[1,{"a":null}]}', '{"p\\u0061yload":"a"}']
     odd += ['{"payload":NaN}', '{"payload":"a"},{"payload":"b"}', '{"payload":"a"}]{}', "null      "]
+    odd += [envelope('"' * 50_000), '{"payload":"\\ud840\\udc00"}', '{"payload":"a","payload":"a"}']
+    odd += ['{"payload": "null"}', '{"payload": ""}', '{"payload": "it\'s"}', "{'payload':'a'}", '{"a":1,}  ']
     random = Random(3)
     damaged = [
         text[:cut] + insert + text[cut + skip :]

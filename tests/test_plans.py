@@ -33,7 +33,7 @@ def test_the_topic_and_the_columns_reach_the_scan(spark, small_tables, plan):
 
 def test_a_message_is_parsed_once_and_in_the_jvm(spark, small_tables, plan):
     text = plan(read_actions(spark, small_tables).where("user_id <> '' AND acted_at > '2025-10-01'"))
-    assert text.count("from_json(") == text.count("regexp_extract(") == 1
+    assert text.count("$.payload") == text.count("regexp_extract(") == 1
     assert "Python" not in text and "Exchange" not in text
 
 
