@@ -14,6 +14,7 @@ from tallyworks.catalog import QUERIES
 from tallyworks.plain_sql import statement
 from tallyworks.plans.cells.blog import open_blog
 from tallyworks.plans.cells.users import CITY
+from tallyworks.sinks import batch_tables
 from tallyworks.sinks.cell_table import CellTable
 from tallyworks.sources.streams import folder_lines, record
 from tallyworks.sources.tables import SCHEMAS, read_table, stream_table
@@ -95,12 +96,14 @@ def run_with_restarts(spark, data_dir: str, folder: Path, name: str):
 @pytest.fixture(scope="module")
 def restarted(request, spark, awkward, tmp_path_factory):
     folder = tmp_path_factory.mktemp("restarts")
-    with side_by_side(request, lambda name: run_with_restarts(spark, awkward, folder / name, name)) as running:
-        yield running
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(batch_tables, "BATCHES_PER_CHECK", 2)
+        with side_by_side(request, lambda name: run_with_restarts(spark, awkward, folder / name, name)) as running:
+            yield running
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batch_cuts_restarts_and_a_replay_do_not_change_the_result(restarted, awkward, name):
+def test_batch_cuts_restarts_a_replay_and_compaction_do_not_change_the_result(restarted, awkward, name):
     result, batches_reported = restarted[name].result()
     expected = run_sql(awkward, statement(name))
     assert_same_rows(result.select(expected.column_names), expected)
