@@ -3,18 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.decontamination import contamination_report, find_benchmark_matches
+from tallyworks.llm.extraction.pages import extract_main_text
 from tallyworks.llm.line_dedup import remove_repeated_lines
+from tallyworks.llm.near_dedup.groups import near_duplicate_groups
 from tallyworks.llm.quality import judge_quality, language_references
 from tallyworks.llm.sharding import shard_manifest
 from tallyworks.llm.support.rows import text_or_empty
 from tallyworks.llm.tables import read_table, tokenizer_file
+from tallyworks.llm.tokens.packing import pack_documents
 from tallyworks.llm.tokens.store import read_tokens, write_tokens
+from tallyworks.llm.toxicity import score_toxicity, train_toxicity
 from tallyworks.llm.warc.archive import archive_pages, restore_records
 from tallyworks.llm.warc.records import describe_records
 from tallyworks.workspace import scratch_folder
 
+FOLDS = 5
 SHARDS = 40
 STORE_TOKENIZER, STORE_END_ID = "byte_bpe_50k.json", 2
+PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the fold marked `held_out`."""
+    documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+    scored = score_toxicity(documents.select("doc_id", "text"), train_toxicity(documents, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without what its site puts around it."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
 def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +45,11 @@ def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses as boilerplate, and a digest of the text that stays."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -50,3 +75,14 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_folder(spark, "tokens")
     write_tokens(read_table(spark, data_dir, "documents"), store, tokenizer_file(STORE_TOKENIZER), STORE_END_ID)
     return read_tokens(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, verbatim or edited."""
+    documents = read_table(spark, data_dir, "documents")
+    return contamination_report(documents, find_benchmark_matches(documents, read_table(spark, data_dir, "benchmark")))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sequence, and the place in it, of each piece of each document."""
+    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID)

@@ -6,10 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# What a row counts for in a block besides its text, which bounds the rows of a block of tiny texts.
+ROW_BYTES = 256
+# The multiplier of Fibonacci hashing: 2^64 divided by the golden ratio.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def blocks(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut `texts` into runs of whole texts with about `size` bytes each. A longer text is a run of its own."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, dtype=np.int64)
     start = 0
     while start < len(texts):
         limit = size + (ends[start - 1] if start else 0)
@@ -18,6 +23,11 @@ def blocks(texts: pa.Array, size: int) -> Iterator[slice]:
         start = stop
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches`, cut into `blocks` by their `text`."""
+    return (batch[block] for batch in batches for block in blocks(batch["text"], size))
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the bounds between the texts from 0. Nulls are empty."""
     texts = texts.fill_null("").cast(pa.large_string())
@@ -55,6 +65,13 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and how often each occurs."""
+    ordered = np.sort(values)
+    starts = run_starts(ordered)
+    return ordered[starts], np.diff(starts, append=len(ordered))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit numbers: the finaliser of SplitMix64."""
     mixed = values ^ (values >> np.uint64(30))
@@ -63,3 +80,42 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed *= np.uint64(0x94D049BB133111EB)
     mixed ^= mixed >> np.uint64(31)
     return mixed
+
+
+class KeyTable:
+    """A set of well-mixed unsigned 64-bit keys that finds many probes at once.
+
+    The keys are sorted, and their top bits index a directory of where each range of keys begins.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = sorted_distinct(keys)
+        bits = max(18, (4 * len(self.keys)).bit_length())
+        self._shift = np.uint64(64 - bits)
+        self._directory = bounds_of(np.bincount(self._slots(self.keys), minlength=1 << bits)).astype(np.int32)
+        self._occupied = np.diff(self._directory) > 0
+
+    def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the probes that are keys, and which of `keys` each of them is."""
+        slots = self._slots(probes)
+        places = np.flatnonzero(self._occupied[slots])
+        probes, ranks = probes[places], self._directory[slots[places]].astype(np.int64)
+        behind = np.flatnonzero(self.keys[ranks] < probes)
+        while len(behind := behind[ranks[behind] < len(self.keys) - 1]):
+            ranks[behind] += 1
+            behind = behind[self.keys[ranks[behind]] < probes[behind]]
+        found = self.keys[ranks] == probes
+        return places[found], ranks[found]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> self._shift).view(np.int64)
+
+
+def gram_hashes(characters: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each size from 1 to `longest`, a 64-bit hash of the gram of that size at every place where one fits."""
+    wide = characters.astype(np.uint64)
+    hashes = np.zeros(len(wide) + 1, np.uint64)
+    for size in range(1, longest + 1):
+        hashes = hashes[:-1] + wide[size - 1 :]
+        hashes *= GOLDEN_RATIO
+        yield size, hashes

@@ -57,7 +57,7 @@ def map_batches(
 
 def map_rows(rows: DataFrame, convert: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each task's rows, as tuples, through `convert`, which yields tuples of `schema`."""
-    return map_batches(rows, lambda batches: _columns(convert(_tuples(batches))), schema)
+    return map_batches(rows, lambda batches: to_columns(convert(_tuples(batches))), schema)
 
 
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -66,7 +66,15 @@ def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, ROWS_AT_ONCE).columns))
 
 
-def _columns(rows: Iterable[tuple]) -> Iterator[list]:
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small table from tuples, which needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def to_columns(rows: Iterable[tuple]) -> Iterator[list]:
+    """Tuples as output for `map_batches`."""
     held, size = [], 0
     for row in rows:
         held.append(row)

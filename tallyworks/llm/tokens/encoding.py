@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyworks.llm.support.arrays import blocks, bounds_of, utf8_bytes
+from tallyworks.llm.support.arrays import bounds_of, text_blocks, utf8_bytes
 
 BLOCK_BYTES = 2**23
 FRAGMENTS_PER_CALL = 256
@@ -43,12 +43,13 @@ class SharedTokenizer:
         self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
         self._definition = spark.sparkContext.broadcast(definition)
 
-    def encode(self, batch: pa.RecordBatch, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Blocks of `batch`, each with the ids of its `text`s in a row and their bounds. `end_id` ends each text."""
-        encoder = _encoder(self._definition.value)
-        for block in blocks(batch["text"], BLOCK_BYTES):
-            ids, bounds = encoder.encode(batch["text"][block])
-            yield batch[block], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    def encode(
+        self, batches: Iterator[pa.RecordBatch], end_id: int
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Blocks of rows, each with the ids of its `text`s in a row and their bounds. `end_id` ends each text."""
+        for block in text_blocks(batches, BLOCK_BYTES):
+            ids, bounds = _encoder(self._definition.value).encode(block["text"])
+            yield block, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 class Encoder:

@@ -40,9 +40,8 @@ def write_tokens(
     folder = files.create_folder(spark, path)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for block, ids, bounds in tokenizer.encode(batch, end_id):
-                yield from zip(block["doc_id"].to_pylist(), (ids[start:end] for start, end in pairwise(bounds)))
+        for block, ids, bounds in tokenizer.encode(batches, end_id):
+            yield from zip(block["doc_id"].to_pylist(), (ids[start:end] for start, end in pairwise(bounds)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         waiting = encoded(batches)
