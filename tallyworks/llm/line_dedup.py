@@ -20,6 +20,7 @@ from tallyworks import filesystem
 from tallyworks.llm.support import files
 from tallyworks.llm.support.rows import DOCUMENT_KEY, document_key, text_or_empty, unpack, with_facts
 from tallyworks.operators.skew import join_lookup
+from tallyworks.operators.validation import compute_once
 from tallyworks.session import shuffle_tasks
 from tallyworks.workspace import materialize, scratch_folder
 
@@ -123,9 +124,12 @@ class LineIndex:
             self._write(tallies, level, merged[0].first, merged[-1].last)
 
     def _merge(self, runs: list[Run]) -> DataFrame:
-        tables = [self._read(run) for run in runs] or [self._spark.createDataFrame([], _RUN_SCHEMA)]
-        by_hash = reduce(DataFrame.union, tables).groupBy("line_hash")
-        return by_hash.agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
+        """Merge the newer runs into the older, so that the largest is never shuffled.
+
+        Grouping a union would not do: Spark 4.1 takes a union of bucketed scans to be bucketed although it is not.
+        """
+        tables = [self._read(run) for run in reversed(runs)]
+        return reduce(_merge_two, tables) if tables else self._spark.read.schema(_RUN_SCHEMA).parquet()
 
     def _read(self, run: Run) -> DataFrame:
         return files.read_bucketed(self._spark, run.path, _RUN_SCHEMA, "line_hash", self._buckets)
@@ -164,6 +168,12 @@ def hashed_lines(documents: DataFrame, min_chars: int) -> DataFrame:
     return lines.select(*DOCUMENT_KEY, "line_no", F.unhex(F.substring(F.sha2(key, 256), 1, 32)).alias("line_hash"))
 
 
+def _merge_two(newer: DataFrame, older: DataFrame) -> DataFrame:
+    both = newer.join(older.toDF("line_hash", "old_documents", "old_keeper").hint("merge"), "line_hash", "full")
+    documents = F.zeroifnull("documents") + F.zeroifnull("old_documents")
+    return both.select("line_hash", documents.alias("documents"), F.greatest("keeper", "old_keeper").alias("keeper"))
+
+
 def _rank() -> Column:
     return F.coalesce("doc_id", F.lit(_SMALLEST_ID))
 
@@ -171,7 +181,7 @@ def _rank() -> Column:
 def _drop_lines(documents: DataFrame, lines: DataFrame, repeated: DataFrame) -> DataFrame:
     judged = join_lookup(lines, materialize(repeated, "repeated-lines"), ["line_hash"], spread="doc_id")
     losses = judged.where(_rank() != F.col("keeper")).groupBy(*DOCUMENT_KEY).agg(F.collect_set("line_no").alias("lost"))
-    rows = with_facts(documents, losses).withColumn("lines", F.split(text_or_empty("row.text"), "\n"))
+    rows = compute_once(with_facts(documents, losses), lines=F.split(text_or_empty("row.text"), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "lost")
     cleaned = F.array_join(F.transform(staying, lambda line_no: F.get("lines", line_no)), "\n")
     return unpack(
