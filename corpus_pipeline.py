@@ -26,9 +26,10 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many documents share. Every document stays, and `n_chars` follows a changed text."""
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("row")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", other_columns))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unpack(cleaned, text=F.col("text"), n_chars=n_chars).select(*docs.columns)
+    return unpack(cleaned, text=F.col("text"), n_chars=n_chars)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

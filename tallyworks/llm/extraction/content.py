@@ -24,7 +24,7 @@ QUALIFIERS = frozenset("category has no tag with without".split())
 CONTENT_TAGS = frozenset("article main".split())
 
 # The region around the headline is the article once it holds this share of the site's varying text.
-HEADLINE_REGION_SHARE = 0.3
+HEADLINE_REGION_SHARE = 0.15
 # Without a headline, the search narrows to a child that holds this share of its parent's varying text.
 DOMINANT_SHARE = 0.6
 MAX_LINK_SHARE = 0.5
