@@ -9,6 +9,7 @@ Words are runs of anything but ASCII white space, which is what `\\S` means in S
 
 import math
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,20 @@ from pyspark.sql import functions as F
 from tallyworks.llm.support.rows import text_or_empty, unpack, whole_row
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.operators.skew import join_lookup
+from tallyworks.operators.validation import compute_once
 from tallyworks.workspace import materialize
 
-# Small and caseless letters with their marks make one class of characters, and white space another.
-PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-# The further classes: capitals, digits and the punctuation of prose. All that is left makes the last class.
-MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:?'\"()\p{Pd}\p{Pi}\p{Pf}¿、。，")
-CHARACTER_CLASSES = len(MARKED_CLASSES) + 3
+# The classes of characters besides plain letters and spaces: other white space, capitals, digits, the punctuation of
+# prose, and all further signs.
+PROSE_PUNCTUATION = r".,;:?'\"()\p{Pd}\p{Pi}\p{Pf}¿、。，"
+MARKED_CLASSES = (
+    r"[\s]",
+    r"[\p{Lu}\p{Lt}]",
+    r"[\p{N}]",
+    f"[{PROSE_PUNCTUATION}]",
+    rf"[^\s\p{{L}}\p{{M}}\p{{N}}{PROSE_PUNCTUATION}]",
+)
+CHARACTER_CLASSES = len(MARKED_CLASSES) + 2
 SYMBOLS = r"#*$%&|<>"
 REPEAT_WINDOW = 3
 
@@ -48,22 +56,20 @@ def language_references(documents: DataFrame, common_words: int = 16, min_docume
     """
     texts = documents.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
     # Rounding leaves about a thousand distinct shares, which bounds the state of the exact median.
-    shares = [F.round(F.col("char_counts")[kind] / F.length("text"), 3) for kind in range(CHARACTER_CLASSES)]
+    shares = [F.round(F.col("char_counts")[kind] / F.col("chars"), 3) for kind in range(CHARACTER_CLASSES)]
     characters = (
         _with_char_counts(texts)
         .groupBy("lang")
-        .agg(
-            F.array(*map(F.median, shares)).alias("char_shares"),
-            F.count("*").alias("documents"),
-            F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("all_words"),
-        )
+        .agg(F.array(*map(F.median, shares)).alias("char_shares"), F.count("*").alias("documents"))
         .where(F.col("documents") >= min_documents)
     )
-    counts = texts.select("lang", F.explode(_words(F.lower("text"))).alias("word")).groupBy("lang", "word").count()
+    words = texts.select("lang", F.explode(_words()).alias("word"))
+    counts = materialize(words.groupBy("lang", F.lower("word").alias("word")).count(), "word-counts")
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("all_words"))
     frequent = top_per_group(counts, ["lang"], [F.desc("count"), "word"], common_words)
     top = frequent.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
     word_counts = _with_rest(F.col("top.count"), F.col("all_words"))
-    return characters.join(top, "lang").select(
+    return characters.join(top, "lang").join(totals, "lang").select(
         "lang",
         "char_shares",
         F.col("top.word").alias("common_words"),
@@ -81,7 +87,7 @@ def judge_quality(documents: DataFrame, references: DataFrame, rules: QualityRul
     Without words, or without a reference for the language, the distances are null and the base rules alone decide.
     """
     quoted = F.transform("common_words", lambda word: F.regexp_replace(word, r"(\p{Punct})", r"\\$1"))
-    pattern = F.concat(F.lit(r"\s("), F.array_join(quoted, "|"), F.lit(r")(?!\S)"))
+    pattern = F.concat(F.lit(r"(?iu)\s("), F.array_join(quoted, "|"), F.lit(r")(?!\S)"))
     references = materialize(references.withColumn("common_pattern", pattern), "language-references")
     rows = documents.select(whole_row(), "lang", text_or_empty().alias("text"))
     rows = join_lookup(rows, references, ["lang"], spread="text", how="left")
@@ -127,40 +133,38 @@ def _with_rest(counts: Column, whole: Column) -> Column:
     return F.concat(counts.cast("array<double>"), F.array(whole - _total(counts)))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
-
-
-def _count_of(characters: str, text: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+def _words() -> Column:
+    return F.array_remove(F.split("text", r"\s+"), "")
 
 
 def _with_char_counts(rows: DataFrame) -> DataFrame:
-    """Add `char_counts`. Little is left of prose without its plain letters, so the rarer classes cost little."""
-    rows = rows.withColumn("marks", F.regexp_replace("text", f"[a-z{PLAIN_LETTERS}]+", ""))
-    counts = [F.length("text") - F.length("marks"), *(_count_of(kind, "marks") for kind in (r"\s", *MARKED_CLASSES))]
-    rows = rows.withColumn("char_counts", F.array(*counts))
-    return rows.withColumn("char_counts", _with_rest(F.col("char_counts"), F.length("text")))
+    """Add `char_counts`. Few `marks` are left of prose without a-z and spaces, so the rarer classes cost little."""
+    rows = compute_once(rows, chars=F.length("text"), marks=F.regexp_replace("text", f"[{ascii_lowercase} ]+", ""))
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    counts = F.array(spaces, *(F.regexp_count("marks", F.lit(kind)) for kind in MARKED_CLASSES))
+    rows = compute_once(rows, char_counts=counts)
+    return rows.withColumn("char_counts", _with_rest(F.col("char_counts"), F.col("chars")))
 
 
 def _with_word_counts(rows: DataFrame) -> DataFrame:
     """Add `word_counts`: how often each common word occurs, and how many other words there are."""
-    rows = rows.withColumn("found", F.regexp_extract_all(F.concat(F.lit(" "), F.lower("text")), "common_pattern", 1))
+    found = F.array_join(F.regexp_extract_all(F.concat(F.lit(" "), "text"), "common_pattern", 1), " ")
+    rows = compute_once(rows, found=F.split(F.lower(found), " "))
     counts = F.transform("common_words", lambda word: F.size("found") - F.size(F.array_remove("found", word)))
-    rows = rows.withColumn("word_counts", counts)
+    rows = compute_once(rows, word_counts=counts)
     return rows.withColumn("word_counts", _with_rest(F.col("word_counts"), F.col("n_words")))
 
 
 def _with_base_counts(rows: DataFrame) -> DataFrame:
     """Add `_BASE_COUNTS`. Sorting a text's windows brings equal ones together in n log n steps, with no shuffle."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    rows = rows.withColumns({"words": _words(F.col("text")), "lines": lines})
+    rows = compute_once(rows, words=_words(), lines=lines)
 
     n_windows = F.size("words") - (REPEAT_WINDOW - 1)
     names = [f"word_{place}" for place in range(REPEAT_WINDOW)]
     shifted = [F.slice("words", place + 1, n_windows).alias(name) for place, name in enumerate(names)]
     windows = F.arrays_zip(*shifted, F.sequence(F.lit(1), n_windows).alias("start"))
-    rows = rows.withColumn("windows", F.when(n_windows > 1, F.sort_array(windows)))
+    rows = compute_once(rows, windows=F.when(n_windows > 1, F.sort_array(windows)))
 
     def equals_previous(rank: Column) -> Column:
         window, previous = F.get("windows", rank), F.get("windows", rank - 1)
@@ -178,8 +182,8 @@ def _with_base_counts(rows: DataFrame) -> DataFrame:
     counts = (
         F.size("words"),
         F.length(F.array_join("words", "")),
-        _count_of(SYMBOLS, "text"),
+        F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")),
         F.size("lines") - F.size(F.array_distinct("lines")),
         F.zeroifnull(F.array_size(repeated_places)),
     )
-    return rows.withColumns({name: count.cast("bigint") for name, count in zip(_BASE_COUNTS, counts, strict=True)})
+    return compute_once(rows, **{name: count.cast("bigint") for name, count in zip(_BASE_COUNTS, counts, strict=True)})
