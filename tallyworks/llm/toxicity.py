@@ -30,7 +30,7 @@ DESCENT_STEPS = 300
 
 BLOCK_BYTES = 2**18
 # A task passes on its n-gram counts whenever it has gathered this many occurrences.
-GRAMS_PER_FLUSH = 2**23
+GRAMS_PER_FLUSH = 2**21
 
 # The low bits of an n-gram's hash are cleared, so that they can hold the number of a row of a block.
 _ROW_BITS = np.uint64(BLOCK_BYTES // arrays.ROW_BYTES - 1)
