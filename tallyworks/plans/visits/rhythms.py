@@ -1,6 +1,6 @@
 """The daily rhythm of traffic: which places share one, and what it predicts."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from tallyworks.workspace import materialize
 
 # A slot's past is averaged with this many slots on either side, because single slots are noisy.
 SMOOTHING_SLOTS = 5
+# A day this long ago weighs a quarter as much as the latest would.
+RECENT_DAYS = 14
 
 
 def rhythm_clusters(visits: DataFrame, clusters: int = 3, min_visits: int = 20) -> DataFrame:
@@ -33,24 +35,25 @@ def rhythm_clusters(visits: DataFrame, clusters: int = 3, min_visits: int = 20)
     return k_means(materialize(profiles, "rhythms"), "profile", clusters).drop("profile")
 
 
-def forecast_day(visits: DataFrame, day: date, history_days: int = 14) -> DataFrame:
+def forecast_day(visits: DataFrame, day: date) -> DataFrame:
     """Each slot of `day` with its actual `visits` and a `forecast` made from the days before alone.
 
-    The forecast is the mean of the same time on the earlier days that had traffic. Given four such days, the
-    highest and the lowest are left out, so that neither a burst nor an outage is expected to recur.
+    The forecast is a weighted mean of the same time on all earlier days. A day weighs less the older it is, and in
+    proportion to its visits, so that dates which only a few wrong clocks have named count for next to nothing.
     """
     slot, slot_date = F.col("slot_start"), F.col("slot_start").cast("date")
-    nearby = Window.partitionBy(slot_date).orderBy(slot).rowsBetween(-SMOOTHING_SLOTS, SMOOTHING_SLOTS)
-    observed = slot_series(visits.where(slot_date.between(day - timedelta(history_days), day))).select(
+    whole_day = Window.partitionBy(slot_date)
+    nearby = whole_day.orderBy(slot).rowsBetween(-SMOOTHING_SLOTS, SMOOTHING_SLOTS)
+    weight = F.sum("visits").over(whole_day) / (RECENT_DAYS + F.datediff(F.lit(day), slot_date)) ** 2
+    observed = slot_series(visits.where(slot_date <= day)).select(
         times.slot_of_day(slot).alias("number"),
         F.when(slot_date == day, F.col("visits")).alias("actual"),
-        F.when(slot_date < day, F.avg("visits").over(nearby)).alias("past"),
+        F.avg("visits").over(nearby).alias("past"),
+        F.when(slot_date < day, weight).alias("weight"),
     )
     every_slot = visits.sparkSession.range(times.SLOTS_PER_DAY, numPartitions=1).toDF("number")
 
-    days = F.count("past")
-    trimmed = (F.sum("past") - F.max("past") - F.min("past")) / (days - 2)
-    forecast = F.greatest(F.when(days >= 4, trimmed).otherwise(F.avg("past")), F.lit(0.0))
+    forecast = F.zeroifnull(F.sum(F.col("past") * F.col("weight")) / F.sum("weight"))
     slot_start = times.add_seconds(times.midnight(F.lit(day)), F.col("number") * times.SLOT)
     return (
         observed.unionByName(every_slot, allowMissingColumns=True)

@@ -5,7 +5,7 @@ how far a response is from its URL's usual size. It is fitted from one aggregati
 levels stay a distributed table however many URLs there are.
 """
 
-import math
+import sys
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,16 +15,12 @@ from pyspark.sql import functions as F
 from tallyworks.operators.skew import join_lookup
 from tallyworks.workspace import materialize
 
-# Latencies outside this range are recording faults or time-outs, and are pulled back to its ends.
-MIN_LATENCY_MS, MAX_LATENCY_MS = 1, 60_000
-# A URL's level starts from this many imaginary requests at the typical level, which steadies rare URLs.
+# Lower latencies are recording faults and have no logarithm, so they count as this one.
+MIN_LATENCY_MS = 1
+# A URL with one request gets this many imaginary ones at the typical level, and fewer the more real ones it has.
 PRIOR_REQUESTS = 0.5
 
 
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def _log_size() -> Column:
     return F.when(F.col("size_bytes") >= 0, F.log1p("size_bytes"))
 
@@ -45,7 +41,7 @@ class LatencyModel:
             + F.lit(self.hour_effects)[F.hour("requested_at")]
             + self.size_slope * F.zeroifnull(_log_size() - F.col("usual_size"))
         )
-        predicted = F.exp(_clip(log_latency, math.log(MIN_LATENCY_MS), math.log(MAX_LATENCY_MS)))
+        predicted = F.least(F.exp(log_latency), F.lit(sys.float_info.max))
         known = join_lookup(requests, self.urls, ["url"], spread="line_no", how="left")
         return known.select(*requests.columns, predicted.alias("predicted_ms"))
 
@@ -77,9 +73,10 @@ def fit_latency_model(requests: DataFrame) -> LatencyModel | None:
     for hour in hours:
         effects[hour.hour] = (hour.level_excess - slope * hour.size_excess) / hour.hits
 
-    evidence = F.sum(hits * (level - F.lit(effects)[F.col("hour")])) + PRIOR_REQUESTS * typical
+    prior = PRIOR_REQUESTS / F.sum(hits)
+    evidence = F.sum(hits * (level - F.lit(effects)[F.col("hour")])) + prior * typical
     urls = cells.groupBy("url").agg(
-        (evidence / (F.sum(hits) + PRIOR_REQUESTS)).alias("level"), F.max("usual_size").alias("usual_size")
+        (evidence / (F.sum(hits) + prior)).alias("level"), F.max("usual_size").alias("usual_size")
     )
     return LatencyModel(materialize(urls, "latency-model"), typical, slope, effects)
 
@@ -89,7 +86,7 @@ def _moments_per_url_and_hour(requests: DataFrame) -> DataFrame:
     logs = requests.select(
         "url",
         F.hour("requested_at").alias("hour"),
-        F.log(_clip(F.col("latency_ms"), MIN_LATENCY_MS, MAX_LATENCY_MS)).alias("log_latency"),
+        F.log(F.greatest("latency_ms", F.lit(MIN_LATENCY_MS))).alias("log_latency"),
         _log_size().alias("log_size"),
     )
     sized = F.count("log_size")

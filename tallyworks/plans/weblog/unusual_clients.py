@@ -1,28 +1,56 @@
 """Finding crawlers and other clients that do not browse like the rest.
 
-Each client is described by four traits. What is normal is learnt from the log itself, as the median and
-spread of each trait over all clients, which a few extreme clients cannot shift.
+Each client is described by three traits: its `volume`, its `sustained_pace`, and its taste for `rare_pages`. The last
+two are averages, so they do not depend on how much a client requests. What is normal, and how high ordinary clients
+score, is learnt from the log itself by quantiles, which a few extreme clients cannot shift.
 """
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.skew import with_group_totals
 from tallyworks.workspace import materialize
 
-# A client's averages are judged as if it had also made this many ordinary requests, so that a short, hurried
-# visit to an obscure corner does not stand out.
-PRIOR_REQUESTS = 10
-# Traits are logarithms. Differences below this are never telling, even if nearly all clients agree.
-MIN_SPREAD = 0.25
+# Differences below these, in a logarithm and in a share, are never telling, even if nearly all clients agree.
+MIN_LOG_SPREAD, MIN_SHARE_SPREAD = 0.25, 0.05
+# Nor is a score below this, which is two spreads in each of two traits.
+MIN_THRESHOLD = 4.0
+# In a small log, this many of the highest scores are kept from raising the threshold.
+MIN_TAIL_CLIENTS = 3
 # The quantiles one standard deviation below the middle of a normal distribution, at it, and one above.
 _QUANTILES = [0.16, 0.5, 0.84]
 
 
+class _Trait(NamedTuple):
+    """A value per client, averaged over some observations, and the aggregate for the variance of one of those."""
+
+    value: Column
+    observations: Column
+    noise: Column
+    min_spread: float
+
+    def norm(self) -> Column:
+        quantiles = F.percentile_approx(self.value, _QUANTILES).alias("quantiles")
+        usual = F.percentile_approx(self.observations, 0.5).alias("observations")
+        return F.struct(quantiles, usual, F.zeroifnull(self.noise).alias("noise"))
+
+    def excess(self, quantiles: list[float] | None, observations: int | None, noise: float) -> Column:
+        """How many spreads a client lies above the median. Few observations count for less, and one for nothing."""
+        low, median, high = quantiles or (0.0, 0.0, 0.0)
+        between_clients = max(((high - low) / 2) ** 2 - noise / (observations or 1), self.min_spread**2)
+        spread = F.sqrt(between_clients + F.try_divide(F.lit(noise), self.observations))
+        credit = F.try_divide(self.observations - 1, self.observations)
+        return F.greatest(credit * (self.value - median) / spread, F.lit(0.0))
+
+
 def client_profiles(requests: DataFrame) -> DataFrame:
     """Per client: `requests`, `active_minutes`, `peak_per_minute`, different `pages`, and `page_reach`.
 
-    `page_reach` is the mean logarithm of the number of clients who requested each of its pages.
+    The reach of a page is the logarithm of the number of clients who requested it. `page_reach` is its mean over the
+    client's requests, and `reach_variance` its variance over the client's pages.
     """
     clicks = materialize(requests.select("client", "requested_at", "url"), "clicks")
     pace = (
@@ -35,46 +63,56 @@ def client_profiles(requests: DataFrame) -> DataFrame:
             F.max("count").alias("peak_per_minute"),
         )
     )
-    pages = clicks.select("client", "url", F.lit(1).alias("one")).distinct()
+    pages = clicks.groupBy("client", "url").count().withColumn("one", F.lit(1))
+    reach = F.log("clients")
+    mean_reach = F.sum(F.col("count") * reach) / F.sum("count")
     taste = (
         with_group_totals(pages, ["url"], "client", clients=(F.sum, "one"))
         .groupBy("client")
-        .agg(F.count("*").alias("pages"), F.avg(F.log("clients")).alias("page_reach"))
+        .agg(F.count("*").alias("pages"), mean_reach.alias("page_reach"), F.variance(reach).alias("reach_variance"))
     )
     return pace.join(taste, "client")
 
 
-def score_clients(requests: DataFrame, threshold: float = 6.0) -> DataFrame:
+def score_clients(requests: DataFrame, false_alarms: float = 0.02) -> DataFrame:
     """Every client with its profile, a `score`, the `main_trait` behind it, and whether it is `unusual`.
 
-    The score is the distance from the typical client, in spreads, counting only what lies on the suspect side:
-    more `volume`, a higher peak `pace`, a higher `sustained_pace`, or more `rare_pages`.
+    The score is the excess in the client's strongest trait, multiplied by that in the next if it is above one spread:
+    a reader may be quick or have an odd taste, but is seldom both. The threshold is where the tail of all scores would
+    leave only `false_alarms` ordinary clients in the whole log.
     """
     profiles = materialize(client_profiles(requests), "client-profiles")
+    follow_ups = F.col("requests") - 1
+    hurried = F.try_divide(F.col("requests") - F.col("active_minutes"), follow_ups)
     traits = {
-        "volume": F.log("requests"),
-        "pace": F.log("peak_per_minute"),
-        "sustained_pace": F.log(F.col("requests") / F.col("active_minutes")),
-        "rare_pages": -F.col("page_reach"),
+        "volume": _Trait(F.log("requests"), F.col("requests"), F.lit(0.0), MIN_LOG_SPREAD),
+        "sustained_pace": _Trait(hurried, follow_ups, F.avg(hurried) * (1 - F.avg(hurried)), MIN_SHARE_SPREAD),
+        "rare_pages": _Trait(-F.col("page_reach"), F.col("pages"), F.avg("reach_variance"), MIN_LOG_SPREAD),
     }
-    norms = profiles.agg(*(F.percentile_approx(trait, _QUANTILES) for trait in traits.values())).first()
-
-    excess = {name: _spreads_above(trait, norm) for (name, trait), norm in zip(traits.items(), norms)}
-    for name, evidence in {"sustained_pace": F.col("requests"), "rare_pages": F.col("pages")}.items():
-        excess[name] *= evidence / (evidence + PRIOR_REQUESTS)
-    score = F.sqrt(sum(value * value for value in excess.values()))
-    strongest = F.greatest(*(F.struct(excess[name].alias("excess"), F.lit(name).alias("trait")) for name in traits))
-    return profiles.select(
+    norms = profiles.agg(*(trait.norm().alias(name) for name, trait in traits.items())).first()
+    excesses = [
+        F.struct(trait.excess(*norms[name]).alias("excess"), F.lit(name).alias("trait"))
+        for name, trait in traits.items()
+    ]
+    strongest, second = F.col("ranked")[0], F.col("ranked")[1]
+    scored = profiles.withColumn("ranked", F.sort_array(F.array(*excesses), asc=False))
+    scored = scored.withColumn("score", strongest["excess"] * F.greatest(second["excess"], F.lit(1.0)))
+    return scored.select(
         "client",
         "requests",
         "pages",
         "peak_per_minute",
-        score.alias("score"),
-        F.when(score > 0, strongest["trait"]).alias("main_trait"),
-        (score >= threshold).alias("unusual"),
+        "score",
+        F.when(F.col("score") > 0, strongest["trait"]).alias("main_trait"),
+        (F.col("score") >= _threshold(scored, false_alarms)).alias("unusual"),
     )
 
 
-def _spreads_above(trait: Column, quantiles: list[float] | None) -> Column:
-    low, median, high = quantiles or (0.0, 0.0, 0.0)
-    return F.greatest((trait - median) / max((high - low) / 2, MIN_SPREAD), F.lit(0.0))
+def _threshold(scored: DataFrame, false_alarms: float) -> float:
+    """Extend the fall from the upper half of the scores to the upper tenth as an exponential tail."""
+    clients = scored.count()
+    if clients <= 2 * MIN_TAIL_CLIENTS:
+        return MIN_THRESHOLD
+    tail = max(0.1, MIN_TAIL_CLIENTS / clients)
+    median, upper = scored.agg(F.percentile_approx("score", [0.5, 1 - tail])).first()[0]
+    return max(MIN_THRESHOLD, upper + (upper - median) * math.log(clients * tail / false_alarms, 0.5 / tail))

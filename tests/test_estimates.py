@@ -4,6 +4,7 @@ import math
 import statistics
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import accumulate
 from random import Random
 
 import pytest
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 
 from tallyworks.catalog import QUERIES
 from tallyworks.operators.clustering import k_means
+from tallyworks.operators.validation import accepted
 from tallyworks.plain_sql import statement
 from tallyworks.plans.visits.audience import DailyDevices
 from tallyworks.plans.visits.rhythms import forecast_day
 from tallyworks.plans.weblog.prediction import backtest
 from tallyworks.plans.weblog.unusual_clients import score_clients
 from tallyworks.plans.words.frequent import frequent_words
+from tallyworks.sources.layouts import parse_requests, parse_visits
 from tallyworks.sources.records import read_requests, read_visits
-from tests.support import NOON, frame, rows_of, run_sql
+from tests.support import NOON, frame, lines, rows_of, run_sql
 
 HELD_OUT = date(2025, 10, 3)
 
@@ -140,6 +143,13 @@ def test_predictions_are_finite_and_blind_to_the_scored_latencies(either_session
     assert blind == pytest.approx(seeing)
 
 
+def test_a_url_that_always_takes_minutes_is_predicted_to(spark):
+    latencies = [("/export", 120_000), ("/a", 100), ("/b", 200)] * 10
+    log = lines(spark, [f"2025-10-0{day} 9:00 - c {url} {ms}ms - 1" for day in (2, 3) for url, ms in latencies])
+    for _, latency, predicted in rows_of(backtest(accepted(parse_requests(log)), HELD_OUT)):
+        assert predicted == pytest.approx(latency, rel=0.05)
+
+
 def test_with_nothing_to_learn_from_the_prediction_is_zero(spark, awkward):
     assert {row.predicted_ms for row in backtest(read_requests(spark, awkward), date(1900, 1, 1)).collect()} == {0}
 
@@ -156,6 +166,12 @@ def test_the_forecast_beats_a_flat_one(spark, request, tables, allowed):
     assert error < allowed * sum((visits - flat) ** 2 for _, visits, _ in slots)
 
 
+def test_the_forecast_learns_from_old_days_and_hardly_from_wrong_clocks(spark):
+    times = [f"2025/9/{day} {hour}:{minute}" for day in (1, 2) for hour in range(24) for minute in range(0, 60, 5)]
+    visits = accepted(parse_visits(lines(spark, [f"d,u,{time},p,c,ip,1" for time in [*times * 2, "1970/1/1 0:00"]])))
+    assert [forecast for *_, forecast in rows_of(forecast_day(visits, HELD_OUT))] == pytest.approx([2] * 288, rel=1e-3)
+
+
 def test_the_forecast_is_blind_to_its_own_day(spark, data_dir):
     visits = read_visits(spark, data_dir)
     seeing, blind = (
@@ -185,18 +201,28 @@ def test_a_crawler_and_a_flood_stand_out_from_ordinary_browsing(either_session):
     }
 
 
-@pytest.mark.parametrize(("tables", "flagged"), [("small_tables", []), ("awkward", ["guest"]), ("empty", [])])
-def test_every_client_is_scored_and_ordinary_ones_are_not_flagged(spark, request, tables, flagged):
+def test_small_scrapers_among_readers_of_another_kind_of_site(spark):
+    # The traffic is made up for the test: slow readers of a long-tailed catalogue, and scrapers of 12 to 30 requests.
+    random, pages = Random(7), [f"/item/{number}" for number in range(3000)]
+    popularity = list(accumulate(1 / rank**1.2 for rank in range(1, len(pages) + 1)))
+    rows = []
+    for client in range(1000):
+        is_scraper = client < 10
+        count = 12 + 2 * client if is_scraper else 1 + int(random.expovariate(1 / 15))
+        seconds = accumulate(random.expovariate(1 / (8 if is_scraper else 120)) for _ in range(count))
+        urls = random.choices(pages, cum_weights=None if is_scraper else popularity, k=count)
+        rows += [(str(client), NOON + timedelta(minutes=at // 60), url) for at, url in zip(seconds, urls)]
+    scored = score_clients(frame(spark, rows, "client string, requested_at timestamp_ntz, url string"))
+    flagged = Counter(int(row.client) < 10 for row in scored.where("unusual").collect())
+    assert flagged[True] == 10 and flagged[False] <= 2
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "medium_tables", "large_tables", "awkward", "empty"])
+def test_every_client_is_scored_and_all_crawlers_but_nobody_else_flagged(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     requests = Counter(client for (client,) in exact(data_dir, "weblog_typed_load", "client"))
     clients = QUERIES["unusual_client_detection"](spark, data_dir).collect()
     assert {row.client: row.requests for row in clients} == requests
-    assert [row.client for row in clients if row.unusual] == flagged
-
-
-@pytest.mark.parametrize("tables", ["medium_tables", "large_tables"])
-def test_the_crawlers_of_the_web_log_are_flagged_and_nobody_else(spark, request, tables):
-    clients = QUERIES["unusual_client_detection"](spark, request.getfixturevalue(tables)).collect()
-    # The sample log gives its crawlers addresses in these networks. A few requests are too little to judge by.
-    crawlers = {row.client for row in clients if row.client.startswith(("192.0.2.", "198.51.")) and row.requests >= 50}
-    assert {row.client for row in clients if row.unusual} == crawlers != set()
+    # The sample logs give their crawlers addresses in these networks, and in the awkward one a guest floods the site.
+    crawlers = {client for client in requests if client.startswith(("192.0.2.", "198.51.", "guest"))}
+    assert {row.client for row in clients if row.unusual} == crawlers
