@@ -15,6 +15,7 @@ from tallyworks.operators.skew import SaltedRows, fits_broadcast, join_lookup
 from tallyworks.workspace import materialize
 
 STEPS_PER_WRITE = 5
+LEVELS_PER_WRITE = 16
 
 # In the ranking, real nodes carry a prefix, which leaves the empty name free for the pool.
 _POOL, _PREFIX = "", "+"
@@ -84,15 +85,23 @@ def _with_pool(edges: DataFrame, dead_ends: DataFrame, even_scores: DataFrame) -
 
 
 def distances_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node that can be reached from the origins, with the fewest edges it takes as `depth`."""
-    reached = materialize(origins.select("node", F.lit(0).alias("depth")), "origins")
-    # A free loop at each origin lets a path start at any step, so after `n` steps all depths up to `n` are there.
-    moves = edges.select("source", "target", F.lit(1).alias("length")).union(reached.select("node", "node", "depth"))
-    nearest = F.min(F.col("depth") + F.col("length")).alias("depth")
-    with _following(moves) as step:
-        for steps in count(1):
-            reached = step(reached, nearest)
-            if steps % STEPS_PER_WRITE == 0:
+    """Each node that can be reached from the origins, with the fewest edges it takes as `depth`.
+
+    Only the nodes found by the last step are expanded, so each node and edge is followed once, however deep the graph.
+    """
+    frontier = materialize(origins.select("node", F.lit(0).alias("depth")), "frontier")
+    reached = frontier
+    with _following(edges.select("source", "target")) as step:
+        for depth in count(1):
+            onward = step(frontier, (F.min("depth") + 1).alias("depth"))
+            known = reached
+            if not fits_broadcast(reached):
+                # Finding the known nodes first lets a small frontier be matched without shuffling all of them.
+                onward = materialize(onward, "onward")
+                known = reached.join(onward, "node", "left_semi")
+            frontier = materialize(onward.join(known, "node", "left_anti"), "frontier")
+            if frontier.isEmpty():
+                return reached
+            reached = reached.union(frontier)
+            if depth % LEVELS_PER_WRITE == 0:
                 reached = materialize(reached, "distances")
-                if reached.where(F.col("depth") == steps).isEmpty():
-                    return reached

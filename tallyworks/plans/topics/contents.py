@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.times import MINUTE, floor_time, seconds_between
 from tallyworks.operators.deliveries import PARTITION, count_lines_and_messages, count_messages
+from tallyworks.operators.skew import fits_broadcast
 from tallyworks.operators.validation import accepted
 from tallyworks.session import shuffle_tasks
 from tallyworks.sources.messages import ACCESS_TOPIC, ACTIONS_TOPIC, POSITION, WEBLOG_TOPIC, parse_topics, unwrap
+from tallyworks.workspace import materialize
 
 
 def decode_envelopes(messages: DataFrame) -> DataFrame:
@@ -72,6 +74,15 @@ def arrival_delays(messages: DataFrame) -> DataFrame:
 
 
 def reconcile(lines: DataFrame, messages: DataFrame) -> DataFrame:
-    """The texts that a socket feed and a topic delivered a different number of times."""
-    counts = count_lines_and_messages(lines, accepted(unwrap(messages)), "line_text", "socket_count", "topic_count")
-    return counts.where(F.col("socket_count") != F.col("topic_count")).withColumnRenamed("line_text", "record_text")
+    """The texts that a socket feed and a topic delivered a different number of times.
+
+    The feeds are compared by digest, and only the texts on which they disagree are fetched.
+    """
+    digest = F.unhex(F.substring(F.sha2("line_text", 256), 1, 32))
+    feeds = [feed.withColumn("digest", digest) for feed in (lines, accepted(unwrap(messages)))]
+    counts = count_lines_and_messages(*feeds, "digest", "socket_count", "topic_count")
+    differing = materialize(counts.where(F.col("socket_count") != F.col("topic_count")), "differences")
+    texts = DataFrame.union(*(feed.select("digest", F.col("line_text").alias("record_text")) for feed in feeds))
+    if fits_broadcast(differing):
+        texts = texts.join(F.broadcast(differing), "digest", "left_semi")
+    return texts.dropDuplicates(["digest"]).join(differing, "digest").drop("digest")

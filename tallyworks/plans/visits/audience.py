@@ -19,19 +19,20 @@ def _visit_date() -> Column:
 
 def region_rollup(visits: DataFrame) -> DataFrame:
     """Visits and exactly different users and devices per city, per province and overall."""
-    # Reducing to one row per user and device first keeps the rollup from multiplying single visits.
-    visitors = visits.groupBy(*PLACE, _known("user_id").alias("user_id"), _known("open_id").alias("open_id")).count()
+    # Users and devices are reduced and rolled up apart, so each is expanded once per level and no further.
+    visitor = F.posexplode(F.array(_known("user_id"), _known("open_id"))).alias("kind", "visitor")
+    visitors = visits.select(*PLACE, visitor).groupBy(*PLACE, "kind", "visitor").count()
     level = F.when(F.grouping("province") == 1, "all").when(F.grouping("city") == 1, "province").otherwise("city")
+    of_users = F.col("kind") == 0
     return (
-        visitors.rollup(*PLACE)
+        visitors.groupingSets([["kind", *PLACE[:depth]] for depth in range(len(PLACE) + 1)], "kind", *PLACE)
+        .agg(level.alias("level"), F.sum("count").alias("visits"), F.count_distinct("visitor").alias("visitors"))
+        .groupBy("level", *PLACE)
         .agg(
-            level.alias("level"),
-            F.sum("count").alias("visits"),
-            F.count_distinct("user_id").alias("users"),
-            F.count_distinct("open_id").alias("devices"),
+            F.max("visits").alias("visits"),
+            F.max(F.when(of_users, F.col("visitors"))).alias("users"),
+            F.max(F.when(~of_users, F.col("visitors"))).alias("devices"),
         )
-        .where(F.col("visits") > 0)
-        .select("level", *PLACE, "visits", "users", "devices")
     )
 
 

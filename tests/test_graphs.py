@@ -57,10 +57,11 @@ def test_page_rank_handles_dead_ends_loops_and_lone_nodes(either_session):
     assert dict(rows_of(scores)) == pytest.approx(brute_rank(nodes, edges, 7), rel=1e-12)
 
 
-@pytest.mark.parametrize("length", [0, 5, 16])
+@pytest.mark.parametrize("length", [0, 5, 20])
 def test_distances_follow_chains_of_any_length_and_take_short_cuts(either_session, length):
     chain = [(str(node), str(node + 1)) for node in range(length)]
     edges = [*chain, ("3", "0"), ("6", "9"), ("island", "2"), ("2", "2")]
+    edges += [(source, target) for source in ["1", *"abcdefgh"] for target in "abcdefgh0"]
     depths = distances_from(
         frame(either_session, [("0",)], "node string"), frame(either_session, edges, "source string, target string")
     )
