@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Sequence
 
 from tallyworks.cli import batch, cells, streams
+from tallyworks.operators.validation import BadLineError
 from tallyworks.session import build_session
 
 
@@ -17,11 +18,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. An output that exists or a table that does not ends it with a short message."""
+    """Run one command. An output that exists, a table that does not, or a bad line ends it with a short message."""
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     command, run = options.pop("command"), options.pop("run")
     try:
         run(build_session(f"tallyworks {command}"), **options)
-    except (FileExistsError, FileNotFoundError) as error:
+    except (FileExistsError, FileNotFoundError, BadLineError) as error:
         parser.exit(1, f"tallyworks: {error}\n")

@@ -1,12 +1,16 @@
 """Commands for the jobs on text files and on stored tables."""
 
+import argparse
+
 from pyspark.sql import SparkSession
 
 from tallyworks.catalog import QUERIES
-from tallyworks.cli.commands import add_command, summary
+from tallyworks.cli.commands import add_command, add_rows_option, summary
 from tallyworks.plans.staff import jobs as staff
+from tallyworks.plans.topics import republish
 from tallyworks.plans.weblog import reports
 from tallyworks.sinks.folders import output_folder
+from tallyworks.sources.text_files import FILE_FORMATS, TEXT, read_lines
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None, replace: bool) -> None:
@@ -18,15 +22,37 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None,
         QUERIES[name](spark, data_dir).write.parquet(folder)
 
 
+def publish_lines(spark: SparkSession, path: str, topic: str, target: str, file_format: str, kafka: str | None) -> None:
+    """Publish archived lines as the messages of a topic, to a folder or through it to a broker."""
+    lines = read_lines(spark, path, file_format, "overall")
+    republish.publish_lines(lines, topic, republish.open_target(spark, target, kafka))
+
+
+def _with_replace(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--replace", action="store_true", help="set an existing output aside instead of failing")
+    return parser
+
+
+def _with_format(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--format", dest="file_format", choices=FILE_FORMATS, default=TEXT, help="of the input")
+    return parser
+
+
 def add_commands(commands) -> None:
-    """Add `query` and one command per file job."""
+    """Add `query`, `publish-lines` and one command per file job."""
 
     def add(name, run, *positionals):
-        parser = add_command(commands, name, run, *positionals)
-        parser.add_argument("--replace", action="store_true", help="set an existing output aside instead of failing")
+        parser = _with_format(_with_replace(add_command(commands, name, run, *positionals)))
+        parser.add_argument("--strict", action="store_true", help="fail on an unusable line, and write nothing")
+        add_rows_option(parser, "--show", "the result", default=argparse.SUPPRESS)
         return parser
 
-    query = add("query", run_query)
+    publish = _with_format(add_command(commands, "publish-lines", publish_lines, "path"))
+    publish.add_argument("topic", choices=republish.KEY_FIELDS)
+    publish.add_argument("target")
+    publish.add_argument("--kafka", metavar="SERVERS", help="also send the messages to these brokers")
+
+    query = _with_replace(add_command(commands, "query", run_query))
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="the folder to write the result to")

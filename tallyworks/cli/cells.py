@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.cli.commands import add_command
-from tallyworks.operators.cells import CELL, CellColumn
+from tallyworks.operators.cells import CELL, CellColumn, CellFamily
 from tallyworks.sinks.batch_tables import unique_batch
 from tallyworks.sinks.cell_table import CellTable
 
@@ -42,9 +42,10 @@ def get(spark: SparkSession, table: str, row_key: str, family: str, qualifier: s
     _show(CellTable(spark, table).get(_one_row(spark, row_key), CellColumn(family, qualifier)), 1)
 
 
-def scan(spark: SparkSession, table: str, column: list[str] | None, rows: int) -> None:
-    """Show the first cells of a table, or of one of its columns, in key order."""
-    _show(CellTable(spark, table).scan(CellColumn(*column) if column else None), rows)
+def scan(spark: SparkSession, table: str, column: list[str] | None, family: str | None, rows: int) -> None:
+    """Show the first cells of a table, or of one of its families or columns, in key order."""
+    part = CellColumn(*column) if column else CellFamily(family) if family else None
+    _show(CellTable(spark, table).scan(part), rows)
 
 
 def _one_row(spark: SparkSession, row_key: str) -> DataFrame:
@@ -67,5 +68,7 @@ def add_commands(commands) -> None:
     add_command(actions, "delete", delete, *cell)
     add_command(actions, "get", get, *cell)
     scanning = add_command(actions, "scan", scan, "table")
-    scanning.add_argument("--column", nargs=2, metavar=("FAMILY", "QUALIFIER"))
+    part = scanning.add_mutually_exclusive_group()
+    part.add_argument("--family")
+    part.add_argument("--column", nargs=2, metavar=("FAMILY", "QUALIFIER"))
     scanning.add_argument("--rows", type=int, default=20, help="how many cells to show (default: 20)")

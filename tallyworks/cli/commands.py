@@ -4,6 +4,8 @@ import argparse
 import inspect
 from collections.abc import Callable
 
+from tallyworks.sinks.console import ROWS_SHOWN, RowLimit
+
 
 def summary(documented: object) -> str:
     """The first line of a docstring."""
@@ -19,3 +21,14 @@ def add_command(commands, name: str, run: Callable, *positionals: str) -> argpar
     for positional in positionals:
         parser.add_argument(positional)
     return parser
+
+
+def row_limit(text: str) -> RowLimit:
+    """A number of rows, or all."""
+    return text if text == "all" else int(text)
+
+
+def add_rows_option(parser, flag: str, what: str, **settings) -> None:
+    """Add an option that prints `what`, and may say how much of it."""
+    explanation = f"print {what}: {ROWS_SHOWN} rows, or the given number, or 'all'"
+    parser.add_argument(flag, nargs="?", const=ROWS_SHOWN, type=row_limit, metavar="ROWS", help=explanation, **settings)

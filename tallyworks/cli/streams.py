@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.cli.commands import summary
+from tallyworks import filesystem
+from tallyworks.cli.commands import add_rows_option, summary
 from tallyworks.sinks.cell_table import CellTable
+from tallyworks.sinks.commit_log import CommitLog, read_commits
+from tallyworks.sinks.console import show_rows
 from tallyworks.sinks.topics import KafkaTopic
 from tallyworks.sources import streams
 from tallyworks.sources.messages import ACCESS_TOPIC, ACTIONS_TOPIC, TOPIC_LAYOUTS, WEBLOG_TOPIC
-from tallyworks.sources.tables import CELLS, SCHEMAS, read_table, stream_table
+from tallyworks.sources.tables import CELLS, SCHEMAS, stream_table
 from tallyworks.streaming import blog, cities, topics, users, visits, weblog, words
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.live import run_until_stopped
@@ -27,8 +30,13 @@ _MESSAGES = "broker_messages"
 
 def _run(spark: SparkSession, job_type: type[StreamJob], job_arguments: JobArguments, **given) -> None:
     options = Options(**given)
+    if options.result is not None and not filesystem.exists(spark, options.folder):
+        raise FileNotFoundError(f"no job has run in {options.folder}")
     job = job_type(spark, options.folder, *job_arguments(spark, options))
-    if options.socket:
+    if options.result is not None:
+        result = job.result()
+        show_rows(result, options.result, *result.columns)
+    elif options.socket:
         _run_on_socket(spark, job, options)
     else:
         _run_on(job, _open_source(spark, job, options), options)
@@ -76,17 +84,27 @@ def _publication(spark: SparkSession, options: Options) -> Sequence:
 
 
 def _alert_limits(_: SparkSession, options: Options) -> Sequence:
-    return [options.threshold_ms, options.min_hits, options.max_delay]
+    return [options.threshold_ms, options.min_hits]
+
+
+def _partitions(spark: SparkSession, options: Options) -> DataFrame | None:
+    """The partitions of the topics on a broker, empty ones included, which reading the topics would not reveal."""
+    if not options.kafka:
+        return None
+    if len(options.partitions) != len(options.topics):
+        raise SystemExit("tallyworks: with --kafka, --partitions must give the number of partitions of each topic")
+    listed = [(topic, number) for topic, count in zip(options.topics, options.partitions) for number in range(count)]
+    return spark.createDataFrame(listed, "topic string, partition_id bigint")
 
 
 def _takeover(spark: SparkSession, options: Options) -> Sequence:
-    (topic,) = options.topics
-    commits = spark.read.schema(SCHEMAS["offset_commits"]).parquet(options.commits)
-    if options.kafka:
-        partitions = streams.kafka_log(spark, options.kafka, [topic])
-    else:
-        partitions = read_table(spark, options.tables, _MESSAGES)
-    return [options.group, topic, commits, partitions, options.resume_at]
+    commits = read_commits(spark, options.commits)
+    return [options.group, options.topics, commits, _partitions(spark, options), options.resume_at]
+
+
+def _membership(spark: SparkSession, options: Options) -> Sequence:
+    ledger = CommitLog(spark, options.ledger)
+    return [options.group, options.topics, ledger, options.resume_at, _partitions(spark, options)]
 
 
 def _add_job(
@@ -107,6 +125,7 @@ def _add_job(
         parser.add_argument(positional)
 
     source = parser.add_mutually_exclusive_group(required=True)
+    add_rows_option(source, "--result", "the result so far instead of running")
     source.add_argument("--tables", metavar="DATA_DIR", help=f"follow the stored table {table}")
     if table == _MESSAGES:
         source.add_argument("--kafka", metavar="SERVERS", help="read from these brokers")
@@ -159,7 +178,6 @@ def _add_record_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
     alerts = of_requests("slow-url-alerts", weblog.SlowUrlAlerts, arguments=_alert_limits)
     alerts.add_argument("--threshold-ms", type=int, default=500, help="default: %(default)s")
     alerts.add_argument("--min-hits", type=int, default=3, help="default: %(default)s")
-    alerts.add_argument("--max-delay", type=int, metavar="SECONDS", help="bound the state by ignoring later requests")
 
     of_actions = partial(add, subscribed=[ACTIONS_TOPIC])
     of_actions("city-totals", cities.CitySlotTotals, "users", "time_city", arguments=_city_tables)
@@ -173,13 +191,16 @@ def _add_record_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
 def _add_consumer_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
     router = add("route-topics", topics.TopicRouter)
     ledger = add("offset-ledger", topics.OffsetLedger, "group", arguments=lambda _, options: [options.group])
-    for parser in (router, ledger):
+    consume = add("consume", topics.GroupConsumer, "group", "ledger", arguments=_membership)
+    for parser in (router, ledger, consume):
         parser.add_argument("--topics", nargs="+", default=list(TOPIC_LAYOUTS), help="default: %(default)s")
 
     resume = add("resume", topics.ResumedConsumer, "group", "commits", subscribed=[ACTIONS_TOPIC], arguments=_takeover)
-    resume.add_argument(
-        "--resume-at",
-        choices=["from_offset", "until_offset"],
-        default="from_offset",
-        help="read the last committed batch again (the default), or go on after it",
-    )
+    for parser, policy in {resume: "from_offset", consume: "until_offset"}.items():
+        parser.add_argument("--partitions", nargs="+", type=int, default=[], help="how many each Kafka topic has")
+        parser.add_argument(
+            "--resume-at",
+            choices=["from_offset", "until_offset"],
+            default=policy,
+            help="read the last committed batch again, or go on after it (default: %(default)s)",
+        )

@@ -5,45 +5,59 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme, so that it means the same place everywhere."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match `pattern`, in name order."""
-    filesystem, location = _resolve(spark, pattern)
+    filesystem, location = resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in and below `path`, 0 if there is nothing."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not yet taken."""
-    filesystem, location = _resolve(spark, source)
-    if exists(spark, target) or not filesystem.rename(location, _resolve(spark, target)[1]):
+    filesystem, location = resolve(spark, source)
+    if exists(spark, target) or not filesystem.rename(location, resolve(spark, target)[1]):
         raise OSError(f"cannot rename {source} to {target}")
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     filesystem.createNewFile(location)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a random name in `parent`. It is removed, and nothing else, when the application ends."""
-    filesystem, location = _resolve(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return location.toString()
+class TemporaryFolder:
+    """A new folder with a random name in `parent`. It alone is removed, on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._filesystem, self._location = resolve(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+        self.path: str = self._location.toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

@@ -9,6 +9,13 @@ _USUAL_END = '"}'
 
 # A text whose strings are all in double quotes and free of raw control characters and unknown escapes.
 _STANDARD_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrtu])*+")*+\z"""
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)"""
+
+
+def wrap_payload(payload: Column) -> Column:
+    """The envelope that holds a text."""
+    return F.to_json(F.struct(payload.alias("payload")))
 
 
 def plain_payload(value: Column) -> Column:
@@ -35,5 +42,12 @@ def is_json_object(value: Column) -> Column:
 
 
 def parsed_payload(value: Column) -> Column:
-    """The payload of a well-formed JSON object. One that is not a string stands as its JSON text."""
-    return F.get_json_object(value, "$.payload")
+    """The payload of a well-formed JSON object. One that is not a string stands as its JSON text.
+
+    Spark's parser would round numbers to doubles. They pass through it as strings instead, between marks that no text
+    can imitate, and so keep every character.
+    """
+    mark = F.concat(F.lit("<"), F.xxhash64(value).cast("string"), F.lit(">"))
+    opening, closing = F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"'))
+    shielded = F.regexp_replace(value, F.lit(_NEXT_NUMBER), F.concat(F.lit("$1"), opening, F.lit("$2"), closing))
+    return F.replace(F.replace(F.replace(F.get_json_object(shielded, "$.payload"), opening), closing), mark)

@@ -67,14 +67,9 @@ def epoch_seconds(time: Column) -> Column:
     return seconds_between(_epoch(), time)
 
 
-def as_instant(time: Column) -> Column:
-    """A time read as UTC, for watermarks, which take no time without a zone."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
-def from_instant(instant: Column) -> Column:
-    """The reverse of `as_instant`."""
-    return add_seconds(_epoch(), F.unix_seconds(instant))
+def from_epoch_seconds(seconds: int) -> Column:
+    """The time that `epoch_seconds` gives this number for, as a constant that Spark can push into a scan."""
+    return F.expr(f"timestampadd(SECOND, {seconds:d}L, timestamp_ntz '1970-01-01 00:00:00')")
 
 
 def floor_time(time: Column, seconds: int) -> Column:

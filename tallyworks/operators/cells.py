@@ -13,6 +13,16 @@ CELL = ("row_key", "col_family", "qualifier")
 PUT, DELETE = "put", "delete"
 
 
+class CellFamily(NamedTuple):
+    """All columns of one family of a keyed table."""
+
+    family: str
+
+    def matches(self) -> Column:
+        """Whether a cell belongs to this family."""
+        return F.col("col_family") == self.family
+
+
 class CellColumn(NamedTuple):
     """A column of a keyed table, written `family:qualifier`."""
 

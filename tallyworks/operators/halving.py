@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 HEAD_LENGTH = 32
 LOWEST, HIGHEST = -(2**31), 2**31 - 1
-POSITION_BITS = 64
+ALL_POSITIONS = (-(2**63), 2**63 - 1)
 
 
 def _fold_values(start: Column, values: Column) -> Column:
@@ -47,11 +47,18 @@ def _summarize(values: Column, fold: Callable[[Column, Column], Column]) -> Colu
 
 
 def halving_average(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, result: str, level_bits: int = 16
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    value: str,
+    result: str,
+    level_bits: int = 16,
+    span: tuple[int, int] = ALL_POSITIONS,
 ) -> DataFrame:
     """Per key, the halving average of the 32-bit `value` in order of the unique whole number `position`.
 
-    A group holds at most `2 ** level_bits` values or runs, however the positions are spread.
+    A group holds at most `2 ** level_bits` values or runs, however the positions are spread. Each level is a shuffle,
+    and the narrower the `span` from the lowest to the highest position, the fewer are needed.
     """
     block = F.shiftright("position", level_bits).alias("block")
     in_order = F.sort_array(F.collect_list(F.struct("position", "part")))["part"].alias("parts")
@@ -59,7 +66,8 @@ def halving_average(
 
     level = rows.select(*keys, F.col(position).cast("bigint").alias("position"), F.col(value).alias("part"))
     run = _summarize(parts, _fold_values)
-    for _ in range(level_bits, POSITION_BITS, level_bits):
+    span_bits = (span[1] - span[0]).bit_length()
+    for _ in range(max(1, (span_bits - 1) // level_bits)):
         blocks = level.groupBy(*keys, block).agg(in_order)
         level = blocks.select(*keys, F.col("block").alias("position"), run.alias("part"))
         run = _summarize(F.flatten(parts["head"]), _fold_runs)

@@ -22,17 +22,23 @@ def to_spans(events: DataFrame, key: str, time: str, pause: int, *aggregates: Co
     )
 
 
+def with_session_start(spans: DataFrame, key: str, pause: int) -> DataFrame:
+    """Add `session_start`, which spans share if they overlap or lie at most `pause` seconds apart."""
+    in_time = Window.partitionBy(key).orderBy("started_at", "ended_at")
+    reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(seconds_between(reached, F.col("started_at")) > pause, F.lit(True))
+    opened = spans.withColumn("session_start", F.when(opens, F.col("started_at")))
+    return opened.withColumn("session_start", F.max("session_start").over(in_time))
+
+
 def join_spans(spans: DataFrame, key: str, pause: int, *aggregates: Column) -> DataFrame:
     """Join the spans that overlap or lie at most `pause` seconds apart.
 
     The results are spans again, so stored sessions can be joined with the spans of later events.
     """
-    in_time = Window.partitionBy(key).orderBy("started_at", "ended_at")
-    reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("_opens", seconds_between(reached, F.col("started_at")) > pause)
-        .withColumn("_session", F.count_if("_opens").over(in_time))
-        .groupBy(key, "_session")
-        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *aggregates)
-        .drop("_session")
+        with_session_start(spans, key, pause)
+        .groupBy(key, "session_start")
+        .agg(F.max("ended_at").alias("ended_at"), *aggregates)
+        .withColumnRenamed("session_start", "started_at")
     )

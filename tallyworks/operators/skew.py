@@ -22,10 +22,15 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's size for `rows`."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for `rows` is within the session's broadcast limit, so that any task can hold them."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return planned_bytes(rows) <= limit
 
 
 class SaltedRows:

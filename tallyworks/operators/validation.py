@@ -4,10 +4,21 @@ Parsers never drop a row. They add typed columns and a `reason`, which is null f
 caller chooses whether the others are skipped, quarantined or fatal.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+class BadLineError(ValueError):
+    """The first unusable line that a strict job met, and how many there are."""
+
+    def __init__(self, source: str, line_no: int, reason: str, line_text: str, bad_lines: int):
+        super().__init__(f"{source}, line {line_no}: {reason}: {line_text!r} ({bad_lines} unusable in all)")
+        self.source, self.line_no, self.reason = source, line_no, reason
+        self.line_text, self.bad_lines = line_text, bad_lines
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that later filters use their values instead of repeating their expressions.
 
@@ -45,6 +56,17 @@ def strictly_accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.col("reason").isNull(), complaint).isNull()).drop("reason")
 
 
+def require_usable(*inputs: DataFrame) -> None:
+    """Raise `BadLineError` for the first unusable line of the first of some parsed inputs that has one."""
+    faults = [
+        rejected(rows).select(F.struct(F.lit(place).alias("input"), "source", "line_no", "reason", "line_text"))
+        for place, rows in enumerate(inputs)
+    ]
+    first, count = reduce(DataFrame.union, faults).toDF("fault").agg(F.min("fault"), F.count("*")).first()
+    if count:
+        raise BadLineError(first.source, first.line_no, first.reason, first.line_text, count)
+
+
 def with_evidence(rows: DataFrame, *columns: str) -> DataFrame:
     """Add `evidence`: null for a usable row, else its reason and the given columns.
 

@@ -20,7 +20,12 @@ READ, WRITE = "r", "w"
 
 def with_city(rows: DataFrame, user_cells: DataFrame) -> DataFrame:
     """Add the newest `city` of each row's `user_id`."""
-    return rows.join(current_cities(user_cells).drop("written_at"), "user_id", "left").fillna({"city": UNKNOWN_CITY})
+    return look_up_city(rows, current_cities(user_cells))
+
+
+def look_up_city(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add the `city` of each row's `user_id` from a table with one row per user."""
+    return rows.join(cities.select("user_id", "city"), "user_id", "left").fillna({"city": UNKNOWN_CITY})
 
 
 def deliveries_per_user(actions: DataFrame, *keys: Column | str) -> DataFrame:

@@ -19,13 +19,30 @@ def _user_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_city_cells")
 
 
-def blog_store_merge_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The English titles in the stored blog table after all puts and deletes."""
+def _stored_blog(spark: SparkSession, data_dir: str) -> CellTable:
     cells, mutations = _blog(spark, data_dir)
     folder = new_folder(spark, "blog")
     table = blog.open_blog(spark, f"{folder}/blog", cells)
     blog.merge_mutations(table, mutations, f"{folder}/quarantine")
-    return table.scan(blog.COLUMNS["title_english"]).select("row_key", "cell_value")
+    return table
+
+
+def _stored_users(spark: SparkSession, data_dir: str) -> CellTable:
+    return users.copy_into(CellTable(spark, new_folder(spark, "users")), _user_cells(spark, data_dir))
+
+
+def blog_store_merge_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The English titles in the stored blog table after all puts and deletes."""
+    return _stored_blog(spark, data_dir).scan(blog.COLUMNS["title_english"]).select("row_key", "cell_value")
+
+
+def stored_family_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cells of the users' `info` and of the blog's `artitle`, from the stored tables in row order."""
+    scans = {
+        "user_city": _stored_users(spark, data_dir).scan_family("info"),
+        "blog": _stored_blog(spark, data_dir).scan_family("artitle"),
+    }
+    return DataFrame.union(*(cells.select(F.lit(name).alias("table_name"), "*") for name, cells in scans.items()))
 
 
 def blog_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +83,4 @@ def user_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_city_merge_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's city after a copy of the user table has been brought up to date from the visits."""
-    table = users.copy_into(CellTable(spark, new_folder(spark, "users")), _user_cells(spark, data_dir))
-    return users.merge_visited_cities(table, read_visits(spark, data_dir))
+    return users.merge_visited_cities(_stored_users(spark, data_dir), read_visits(spark, data_dir))

@@ -82,15 +82,18 @@ def merge_visited_cities(table: CellTable, visits: DataFrame) -> DataFrame:
     kept = F.col("outcome") == "kept"
     entries = (
         latest_per_key(located, ["row_key"], ["visited_at", "line_no"])
-        .join(table.scan(CITY), "row_key", "full")
+        .join(table.deciding(CITY), "row_key", "full")
+        .where(F.coalesce("city", "cell_value").isNotNull())
         .withColumn("outcome", outcome)
         .select(
             "row_key",
             F.when(kept, F.col("cell_value")).otherwise(F.col("city")).alias("city"),
             F.when(kept, F.col("written_at")).otherwise(F.col("visited_at")).alias("written_at"),
             "outcome",
+            (F.zeroifnull("revision") + 1).alias("revision"),
         )
     )
     entries = materialize(entries, "city-entries")
-    table.put(unique_batch(), entries.where(~kept).select(*CITY.cell(F.col("row_key"), F.col("city")), "written_at"))
-    return entries
+    changed = entries.where(~kept).select(*CITY.cell(F.col("row_key"), F.col("city")), "written_at", "revision")
+    table.put(unique_batch(), changed)
+    return entries.drop("revision")

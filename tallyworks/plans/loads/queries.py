@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.plans.loads.strict_runs import rehearse_strict_runs
 from tallyworks.plans.loads.typed import TypedLoad, load_visits_strictly
 from tallyworks.sinks.batch_tables import BatchTable
 from tallyworks.sinks.quarantine import write_quarantine
@@ -22,13 +23,13 @@ _LAYOUTS = {
 def weblog_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed request table after loading the web log."""
     load = TypedLoad.of_requests(spark, new_folder(spark, "requests"))
-    return load.load(read_table(spark, data_dir, "weblog_lines")).records()
+    return load.load(read_table(spark, data_dir, "weblog_lines")).records().drop("source")
 
 
 def access_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed visit table after loading the access feed."""
     load = TypedLoad.of_visits(spark, new_folder(spark, "visits"))
-    return load.load(read_table(spark, data_dir, "access_lines")).records()
+    return load.load(read_table(spark, data_dir, "access_lines")).records().drop("source")
 
 
 def bad_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +44,9 @@ def strict_batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each ten-second arrival batch of a load that refuses batches with a malformed line."""
     table = BatchTable(spark, new_folder(spark, "strict-load"), SCHEMAS["access_lines"])
     return load_visits_strictly(read_table(spark, data_dir, "access_lines"), table)
+
+
+def strict_file_job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each file job fares in strict mode, on its raw input and on that input without its bad lines."""
+    tables = {name: read_table(spark, data_dir, name) for name in _LAYOUTS}
+    return rehearse_strict_runs(spark, tables, new_folder(spark, "strict-runs"))

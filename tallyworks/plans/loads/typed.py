@@ -11,18 +11,21 @@ from tallyworks.operators.skew import join_lookup
 from tallyworks.operators.validation import accepted, rejected
 from tallyworks.sinks.batch_tables import BatchTable, unique_batch
 from tallyworks.sources.layouts import REQUEST_SCHEMA, VISIT_SCHEMA, parse_requests, parse_visits
+from tallyworks.sources.text_files import read_lines
 from tallyworks.workspace import materialize
 
 
 class TypedLoad:
     """Typed `records` and a `quarantine`, which together hold each line of a feed once.
 
-    A load scans its lines once and commits both parts, in subfolders of their own, at the same moment.
+    A line is known by its `source`, its number and its text, so a log that starts over under its old name loses
+    nothing. A load scans its lines once and commits both parts, in subfolders of their own, at the same moment.
     """
 
     def __init__(self, spark: SparkSession, folder: str, parse: Callable[[DataFrame], DataFrame], schema: str):
         self._parse = parse
-        self._lines = BatchTable(spark, folder, f"line_no bigint, {schema}, reason string, line_text string")
+        columns = f"source string, line_no bigint, text_hash bigint, {schema}, reason string, line_text string"
+        self._lines = BatchTable(spark, folder, columns)
 
     @classmethod
     def of_requests(cls, spark: SparkSession, folder: str) -> Self:
@@ -34,24 +37,30 @@ class TypedLoad:
         """The load of access records."""
         return cls(spark, folder, parse_visits, VISIT_SCHEMA)
 
+    def load_files(self, path: str) -> Self:
+        """Take in text files, or the lines that have been appended to them since they were last loaded."""
+        return self.load(read_lines(self._lines.spark, path, numbering="per_file"))
+
     def load(self, lines: DataFrame) -> Self:
-        """Take in lines of `line_no` and `line_text`. A load that stopped midway is finished by repeating it."""
+        """Take in lines of `line_no`, `line_text` and perhaps `source`. A stopped load is finished by repeating it."""
+        source = F.col("source") if "source" in lines.columns else F.lit("")
+        lines = lines.withColumns({"source": source, "text_hash": F.xxhash64("line_text")})
         usable = F.col("reason").isNull()
         routing = {
             "part": F.when(usable, "records").otherwise("quarantine"),
             "line_text": F.when(~usable, F.col("line_text")),
         }
-        new = self._parse(self._lines.lacking(lines, ["line_no"]))
+        new = self._parse(self._lines.lacking(lines, ["source", "text_hash", "line_no"]))
         self._lines.append(unique_batch(), new.withColumns(routing), split_by=["part"])
         return self
 
     def records(self) -> DataFrame:
         """The typed table."""
-        return accepted(self._lines.read()).drop("line_text")
+        return accepted(self._lines.read()).drop("line_text", "text_hash")
 
     def quarantine(self) -> DataFrame:
         """All other lines, each with its reason."""
-        return rejected(self._lines.read()).select("line_no", "reason", "line_text")
+        return rejected(self._lines.read()).select("source", "line_no", "reason", "line_text")
 
 
 def batch_verdicts(parsed: DataFrame, interval_seconds: int) -> DataFrame:

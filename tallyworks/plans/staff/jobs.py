@@ -1,82 +1,78 @@
 """Jobs from delimited text files to an output folder.
 
-Each writes its result and a `quarantine` of unusable lines below `output`, refuses an existing output
-unless `replace` is set, and returns the result as it was stored.
+Each writes its result and a `quarantine` of unusable lines below `output`, takes the options of `FileJob`, and
+returns the result as it was stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators.validation import accepted
+from tallyworks.operators.validation import accepted, split_evidence, with_evidence
+from tallyworks.plans.file_jobs import FileJob
 from tallyworks.plans.staff.departments import headcount_by_sex, headcount_containing, join_departments
-from tallyworks.sinks.folders import avro_or_parquet, output_folder, write_tab_separated
+from tallyworks.sinks.console import ROWS_SHOWN, RowLimit, show_rows
+from tallyworks.sinks.folders import avro_or_parquet, write_tab_separated
 from tallyworks.sinks.quarantine import write_quarantine
 from tallyworks.sources.layouts import parse_departments, parse_employees, parse_people
-from tallyworks.sources.text_files import read_lines
+from tallyworks.sources.text_files import LINE_COLUMNS
+from tallyworks.workspace import materialize
 
 # The temporary view under which the joined records can be queried after a job.
 STAFF_VIEW = "emp_dept"
 
 
-def export_staff(
-    spark: SparkSession, employee_path: str, department_path: str, output: str, *, replace: bool = False
-) -> DataFrame:
+def export_staff(spark: SparkSession, employee_path: str, department_path: str, output: str, **options) -> DataFrame:
     """Join employees to their departments and store five columns as Avro in `staff`."""
-    file_format = avro_or_parquet(spark)
-    with output_folder(spark, output, replace) as folder:
-        employees, departments = _load_staff(spark, employee_path, department_path, folder)
-        join_departments(employees, departments).createOrReplaceTempView(STAFF_VIEW)
-        staff = spark.sql(f"SELECT eno, ename, esex, dname, daddr FROM {STAFF_VIEW}")
+    job, file_format = FileJob(spark, **options), avro_or_parquet(spark)
+    with job.output(output) as folder:
+        joined = join_departments(*_load_staff(job, employee_path, department_path, folder))
+        joined.createOrReplaceTempView(STAFF_VIEW)
+        staff = joined.select("eno", "ename", "esex", "dname", "daddr")
         staff.write.format(file_format).save(f"{folder}/staff")
-    return spark.read.format(file_format).schema(staff.schema).load(f"{output}/staff")
+    return show_rows(spark.read.format(file_format).schema(staff.schema).load(f"{output}/staff"), job.show)
 
 
 def report_male_headcount(
-    spark: SparkSession, employee_path: str, department_path: str, output: str, *, replace: bool = False
+    spark: SparkSession, employee_path: str, department_path: str, output: str, show: RowLimit = ROWS_SHOWN, **options
 ) -> DataFrame:
     """Count men per department name into `headcount` (Parquet) and `headcount_tsv`, and show 20 rows."""
-    with output_folder(spark, output, replace) as folder:
-        employees, departments = _load_staff(spark, employee_path, department_path, folder)
+    job = FileJob(spark, show=show, **options)
+    with job.output(output) as folder:
+        employees, departments = _load_staff(job, employee_path, department_path, folder)
         join_departments(employees, departments).createOrReplaceTempView(STAFF_VIEW)
         counts = headcount_by_sex(employees, departments)
         counts.write.parquet(f"{folder}/headcount")
         reader = spark.read.schema(counts.schema)
         write_tab_separated(reader.parquet(f"{folder}/headcount"), f"{folder}/headcount_tsv")
-    stored = reader.parquet(f"{output}/headcount")
-    stored.show(20)
-    return stored
+    return show_rows(reader.parquet(f"{output}/headcount"), job.show)
 
 
 def report_matching_headcount(
-    spark: SparkSession,
-    employee_path: str,
-    department_path: str,
-    output: str,
-    *,
-    text: str = "M",
-    replace: bool = False,
+    spark: SparkSession, employee_path: str, department_path: str, output: str, *, text: str = "M", **options
 ) -> DataFrame:
     """Count the joined records that contain `text` per department name, into `headcount` (Parquet)."""
-    with output_folder(spark, output, replace) as folder:
-        counts = headcount_containing(*_load_staff(spark, employee_path, department_path, folder), text)
+    job = FileJob(spark, **options)
+    with job.output(output) as folder:
+        counts = headcount_containing(*_load_staff(job, employee_path, department_path, folder), text)
         counts.write.parquet(f"{folder}/headcount")
-    return spark.read.schema(counts.schema).parquet(f"{output}/headcount")
+    return show_rows(spark.read.schema(counts.schema).parquet(f"{output}/headcount"), job.show)
 
 
-def sort_people(spark: SparkSession, people_path: str, output: str, *, replace: bool = False) -> DataFrame:
+def sort_people(spark: SparkSession, people_path: str, output: str, **options) -> DataFrame:
     """Store name and age in `people` (Parquet), in ascending name order within and across its files."""
-    with output_folder(spark, output, replace) as folder:
-        parsed = parse_people(read_lines(spark, people_path))
-        write_quarantine(f"{folder}/quarantine", parsed)
+    job = FileJob(spark, **options)
+    with job.output(output) as folder:
+        (parsed,) = job.read((people_path, parse_people))
+        # The quarantine, the sort's sample and the sort all read these typed columns, so lines are parsed once.
+        typed = with_evidence(parsed, *LINE_COLUMNS).select("name", "age", "line_no", "evidence")
+        usable, unusable = split_evidence(materialize(typed, "people"))
+        write_quarantine(f"{folder}/quarantine", unusable)
         # Sorting by the line as well lets Spark spread a very common name over several files.
-        people = accepted(parsed).orderBy("name", "line_no").select("name", "age")
+        people = usable.orderBy("name", "line_no").select("name", "age")
         people.write.parquet(f"{folder}/people")
-    return spark.read.schema(people.schema).parquet(f"{output}/people")
+    return show_rows(spark.read.schema(people.schema).parquet(f"{output}/people"), job.show, "name")
 
 
-def _load_staff(
-    spark: SparkSession, employee_path: str, department_path: str, folder: str
-) -> tuple[DataFrame, DataFrame]:
-    employees = parse_employees(read_lines(spark, employee_path))
-    departments = parse_departments(read_lines(spark, department_path))
+def _load_staff(job: FileJob, employee_path: str, department_path: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    employees, departments = job.read((employee_path, parse_employees), (department_path, parse_departments))
     write_quarantine(f"{folder}/quarantine", employees, departments)
     return accepted(employees), accepted(departments)

@@ -1,5 +1,7 @@
 """The staff jobs on a folder of stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.ranking import rank_sorted_files
@@ -7,12 +9,13 @@ from tallyworks.operators.validation import accepted
 from tallyworks.plans.staff import departments, jobs
 from tallyworks.sources.layouts import parse_departments, parse_employees
 from tallyworks.sources.tables import read_table
-from tallyworks.sources.text_files import restore_text_files
+from tallyworks.sources.text_files import NUMBERED, restore_text_files
 from tallyworks.workspace import new_folder
 
 
-def _staff_files(spark: SparkSession, data_dir: str) -> list[str]:
-    return [restore_text_files(read_table(spark, data_dir, name)) for name in ("emp_lines", "dept_lines")]
+def _run(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
+    files = [restore_text_files(read_table(spark, data_dir, name), name) for name in tables]
+    return job(spark, *files, new_folder(spark, job.__name__), file_format=NUMBERED)
 
 
 def _staff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -24,23 +27,22 @@ def _staff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def emp_dept_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with the name and address of their department, as exported to Avro."""
-    return jobs.export_staff(spark, *_staff_files(spark, data_dir), new_folder(spark, "staff-export"))
+    return _run(jobs.export_staff, spark, data_dir, "emp_lines", "dept_lines")
 
 
 def male_headcount_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of men per department name."""
-    return jobs.report_male_headcount(spark, *_staff_files(spark, data_dir), new_folder(spark, "headcount"))
+    return _run(jobs.report_male_headcount, spark, data_dir, "emp_lines", "dept_lines")
 
 
 def letter_m_headcount_by_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of staff records per department name with an `M` anywhere, not only as their sex."""
-    return jobs.report_matching_headcount(spark, *_staff_files(spark, data_dir), new_folder(spark, "headcount"))
+    return _run(jobs.report_matching_headcount, spark, data_dir, "emp_lines", "dept_lines")
 
 
 def people_sorted_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted people list, in which equal names share a rank."""
-    files = restore_text_files(read_table(spark, data_dir, "people_lines"))
-    return rank_sorted_files(jobs.sort_people(spark, files, new_folder(spark, "people")), "name", "name_rank")
+    return rank_sorted_files(_run(jobs.sort_people, spark, data_dir, "people_lines"), "name", "name_rank")
 
 
 def dept_staffing_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.topics import contents, offsets
-from tallyworks.sources.messages import ACCESS_TOPIC, in_topic
+from tallyworks.plans.topics import contents, offsets, republish
+from tallyworks.sources.messages import ACCESS_TOPIC, WEBLOG_TOPIC, in_topic
 from tallyworks.sources.tables import read_table
+from tallyworks.workspace import new_folder
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +70,11 @@ def consumer_skipped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def rewind_offsets_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start offsets for reprocessing the topics from any hour."""
     return offsets.rewind_offsets(_messages(spark, data_dir))
+
+
+def log_archive_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived web log and access lines, published as messages and read back."""
+    target = republish.open_target(spark, new_folder(spark, "republished"))
+    for topic, table in {WEBLOG_TOPIC: "weblog_lines", ACCESS_TOPIC: "access_lines"}.items():
+        republish.publish_lines(read_table(spark, data_dir, table), topic, target, batch=table)
+    return republish.published_lines(target)

@@ -1,5 +1,7 @@
 """A daily latency table per URL that is kept up to date load by load."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from tallyworks.sources.layouts import parse_requests
 
 def _merge(stats: DataFrame) -> DataFrame:
     return stats.groupBy("log_date", "url").agg(
-        F.sum("hits").alias("hits"), F.sum("total_ms").alias("total_ms"), F.max("max_ms").alias("max_ms")
+        F.sum("hits").alias("hits"),
+        F.sum("total_ms").alias("total_ms"),
+        F.max("max_ms").alias("max_ms"),
+        F.max("line_no").alias("line_no"),
     )
 
 
@@ -19,18 +24,28 @@ class DailyUrlStats:
     """The table at `path`, which comes into being with its first load."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "log_date date, url string, hits bigint, total_ms bigint, max_ms int"
+        schema = "log_date date, url string, hits bigint, total_ms bigint, max_ms int, line_no bigint"
         self._table = SummaryTable(spark, path, schema, _merge)
 
     def merge_load(self, name: str, lines: DataFrame) -> bool:
         """Add web log lines of any dates. A load that is already in is skipped unread, and gives False."""
+        if self._table.holds(name):
+            return False
         latency = F.col("latency_ms")
         single = {"hits": F.lit(1), "total_ms": latency, "max_ms": latency}
         return self._table.append(name, _merge(accepted(parse_requests(lines)).withColumns(single)))
 
+    def catch_up(self, archive: DataFrame, loads: int) -> Self:
+        """Merge, in about `loads` loads, the lines of a growing archive that come after the last one counted."""
+        counted = None if self._table.is_empty() else self._table.partials().agg(F.max("line_no")).first()[0]
+        rest = archive if counted is None else archive.where(F.col("line_no") > counted)
+        for name, lines in successive_loads(rest, loads).items():
+            self.merge_load(name, lines)
+        return self
+
     def read(self) -> DataFrame:
         """One row per date and URL."""
-        return self._table.read().select("*", mean_ms())
+        return self._table.read().drop("line_no").select("*", mean_ms())
 
 
 def successive_loads(lines: DataFrame, loads: int) -> dict[str, DataFrame]:

@@ -1,5 +1,6 @@
 """The web log jobs on a folder of stored tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,20 +8,22 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.deliveries import count_lines_and_messages
 from tallyworks.operators.validation import accepted
-from tallyworks.plans.weblog import latency, navigation, prediction, reports, unusual_clients
-from tallyworks.plans.weblog.daily_stats import DailyUrlStats, successive_loads
+from tallyworks.plans.weblog import funnels, latency, navigation, prediction, reports, unusual_clients
+from tallyworks.plans.weblog.daily_stats import DailyUrlStats
 from tallyworks.sources.layouts import parse_urls
 from tallyworks.sources.messages import WEBLOG_TOPIC, in_topic, unwrap
 from tallyworks.sources.records import read_requests
 from tallyworks.sources.tables import read_table, table_path
-from tallyworks.sources.text_files import restore_text_files
+from tallyworks.sources.text_files import NUMBERED, restore_text_files
 from tallyworks.workspace import new_folder
 
+SHOPPING_PATH = (navigation.HOME_PAGE, "/search", "/cart/")
+
 
 def url_mean_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of each URL's integer mean response time."""
-    files = restore_text_files(read_table(spark, data_dir, "weblog_lines"))
-    report = reports.report_mean_latency(spark, files, new_folder(spark, "mean-latency"))
+    files = restore_text_files(read_table(spark, data_dir, "weblog_lines"), "weblog_lines")
+    report = reports.report_mean_latency(spark, files, new_folder(spark, "mean-latency"), file_format=NUMBERED)
     return report.select("url", "mean_ms", "report_line")
 
 
@@ -71,12 +74,13 @@ def section_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.section_rollup(read_requests(spark, data_dir))
 
 
-def url_daily_stats_merge(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """The daily latency table after the archive has been merged into it in successive loads."""
-    stats = DailyUrlStats(spark, new_folder(spark, "daily-url-stats"))
-    for name, lines in successive_loads(read_table(spark, data_dir, "weblog_lines"), loads).items():
-        stats.merge_load(name, lines)
-    return stats.read()
+def url_daily_stats_merge(spark: SparkSession, data_dir: str, loads: int = 3, table: str | None = None) -> DataFrame:
+    """The daily latency table after the archive has been merged into it in successive loads.
+
+    Given the path of an earlier `table`, this goes on where that one stopped.
+    """
+    stats = DailyUrlStats(spark, table or new_folder(spark, "daily-url-stats"))
+    return stats.catch_up(read_table(spark, data_dir, "weblog_lines"), loads).read()
 
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +88,11 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return navigation.sessions(read_requests(spark, data_dir))
 
 
+def session_funnel(spark: SparkSession, data_dir: str, path: Sequence[str] = SHOPPING_PATH) -> DataFrame:
+    """How many of each day's sessions get through each step of a path of pages."""
+    return funnels.funnel(read_requests(spark, data_dir), path)
+
+
 def url_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often visitors go from one URL straight to another."""
     return navigation.SiteGraph(read_requests(spark, data_dir)).transitions()

@@ -1,16 +1,18 @@
 """Latency reports from web log files to a text folder.
 
 Each writes one `(url,milliseconds)` line per URL to `report` and the unusable lines to `quarantine`, both
-below `output`, and refuses an existing output unless `replace` is set.
+below `output`, and takes the options of `FileJob`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.functions.text import pair_text
 from tallyworks.operators.halving import halving_average
 from tallyworks.operators.validation import split_evidence, with_evidence
+from tallyworks.plans.file_jobs import FileJob
 from tallyworks.plans.weblog.latency import means
-from tallyworks.sinks.folders import output_folder
+from tallyworks.sinks.console import show_rows
 from tallyworks.sinks.quarantine import write_quarantine
 from tallyworks.sources.layouts import parse_guarded_latencies, parse_latencies
 from tallyworks.sources.text_files import LINE_COLUMNS, read_lines
@@ -18,30 +20,27 @@ from tallyworks.workspace import materialize
 
 
 def report_mean_latency(
-    spark: SparkSession,
-    log_path: str,
-    output: str,
-    *,
-    guarded: bool = False,
-    file_format: str = "text",
-    replace: bool = False,
+    spark: SparkSession, log_path: str, output: str, *, guarded: bool = False, **options
 ) -> DataFrame:
     """Report the integer mean response time of each URL. If `guarded`, malformed lines count under `NAN`."""
-    parse = parse_guarded_latencies if guarded else parse_latencies
-    with output_folder(spark, output, replace) as folder:
-        parsed = with_evidence(parse(read_lines(spark, log_path, file_format)), *LINE_COLUMNS)
-        return _write_report(means(parsed, "url", "evidence"), "mean_ms", folder)
+    job = FileJob(spark, **options)
+    with job.output(output) as folder:
+        (parsed,) = job.read((log_path, parse_guarded_latencies if guarded else parse_latencies))
+        report = _write_report(means(with_evidence(parsed, *LINE_COLUMNS), "url", "evidence"), "mean_ms", folder)
+    return show_rows(report, job.show, "url")
 
 
-def report_halved_latency(
-    spark: SparkSession, log_path: str, output: str, *, file_format: str = "text", replace: bool = False
-) -> DataFrame:
+def report_halved_latency(spark: SparkSession, log_path: str, output: str, **options) -> DataFrame:
     """Report a response time in which each line weighs as much as all earlier lines of its URL together."""
-    with output_folder(spark, output, replace) as folder:
-        lines = read_lines(spark, log_path, file_format, in_order=True)
+    job = FileJob(spark, **options)
+    with job.output(output) as folder:
+        job.check((log_path, parse_guarded_latencies))
+        lines = read_lines(spark, log_path, job.file_format, "overall")
+        span = lines.agg(F.zeroifnull(F.min("line_no")), F.zeroifnull(F.max("line_no"))).first()
         parsed = with_evidence(parse_guarded_latencies(lines), *LINE_COLUMNS)
-        halved = halving_average(parsed, ["url", "evidence"], "line_no", "latency_ms", "halved_ms")
-        return _write_report(halved, "halved_ms", folder)
+        halved = halving_average(parsed, ["url", "evidence"], "line_no", "latency_ms", "halved_ms", span=span)
+        report = _write_report(halved, "halved_ms", folder)
+    return show_rows(report, job.show, "url")
 
 
 def _write_report(groups: DataFrame, column: str, folder: str) -> DataFrame:

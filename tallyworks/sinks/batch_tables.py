@@ -3,11 +3,15 @@
 A batch is written to `batch=<name>/attempt=<id>` and counts once Spark has put its `_SUCCESS` marker there.
 A repeated batch is skipped, and what a failed attempt left behind is never read. This needs no renames,
 overwrites or deletes, so it also holds on object stores. A table has one writer at a time.
+
+Every few batches are rolled into a numbered segment, which also absorbs the segments before it that are no larger.
+A reader opens only the few segments that are left and the recent batches, which `_recent` lists.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,23 +22,11 @@ from tallyworks import filesystem
 BatchName = int | str
 Merge = Callable[[DataFrame], DataFrame]
 
-# After this many batches, a summary table looks whether it is worth compacting.
-BATCHES_PER_CHECK = 64
-_BASE = "base"
-
-
-def _finished_batches(spark: SparkSession, path: str, batch: BatchName = "*") -> dict[str, str]:
-    """The folder of one finished attempt for each batch that matches."""
-    markers = filesystem.glob(spark, f"{path}/batch={batch}/attempt=*/_SUCCESS")
-    return {marker.split("/")[-3].removeprefix("batch="): marker.removesuffix("/_SUCCESS") for marker in markers}
-
-
-def _read_folders(spark: SparkSession, schema: str, folders: Iterable[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-
-
-def _with_batch(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("batch", F.regexp_extract("_metadata.file_path", r".*/batch=([^/]+)/attempt=", 1))
+BATCHES_PER_SEGMENT = 16
+# A segment of this size is not rewritten just to gather files.
+LARGE_SEGMENT_BYTES = 2**30
+# A table that is searched by a column has small Parquet pages, because a reader can skip no less than a page.
+ROWS_PER_SEARCHED_PAGE = 256
 
 
 def unique_batch() -> str:
@@ -42,42 +34,41 @@ def unique_batch() -> str:
     return uuid.uuid4().hex
 
 
-def batch_numbers(index: DataFrame) -> list[int]:
-    """The different values of `batch_no`, by which an index tells which batches of a table are worth reading."""
-    return index.agg(F.collect_set("batch_no")).first()[0]
-
-
 class BatchTable:
-    """A table that grows by whole batches."""
+    """A table that grows by whole batches. Its files are sorted by the column `searched_by`, if one is named."""
+
+    _absorbs_below: float = LARGE_SEGMENT_BYTES
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, searched_by: str | None = None):
+        self.spark, self.path, self.schema, self.searched_by = spark, path, schema, searched_by
 
-    def batches(self) -> list[str]:
-        """The names of the finished batches."""
-        return list(_finished_batches(self.spark, self.path))
+    def is_empty(self) -> bool:
+        """Whether no batch has been written yet."""
+        return not self._last_segment() and not self._recent_folders(0)
 
     def holds(self, batch: BatchName) -> bool:
         """Whether the batch has been written in full."""
-        return bool(_finished_batches(self.spark, self.path, batch))
+        return bool(self._finished("batch", [batch]))
 
     def append(self, batch: BatchName, rows: DataFrame, split_by: Sequence[str] = ()) -> bool:
         """Write the table's columns of `rows`, unless the batch is there already. Returns whether it wrote.
 
         The further columns `split_by` sort the rows into subfolders.
         """
-        if not re.fullmatch(r"[\w.-]+", str(batch), re.ASCII):
+        if not re.fullmatch(r"\w[\w.-]*", str(batch), re.ASCII):
             raise ValueError(f"a batch is named with letters, digits, '_', '.' and '-', not {batch!r}")
         if self.holds(batch):
             return False
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        writer = rows.select(*columns, *split_by).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}", partitionBy=list(split_by))
+        last = self._last_segment()
+        if len(self._recent_names(last)) >= BATCHES_PER_SEGMENT:
+            last = self._roll(last)
+        filesystem.touch(self.spark, f"{self.path}/_recent/{last}/{batch}")
+        self._write(rows.select(*self._columns(), *split_by), f"batch={batch}/attempt=", split_by)
         return True
 
     def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys the table lacks. Only stored rows within their range of the last key are consulted."""
-        if not self.batches():
+        if self.is_empty():
             return rows
         lowest, highest = rows.agg(F.min(keys[-1]), F.max(keys[-1])).first()
         stored = self.read().where(F.col(keys[-1]).between(lowest, highest))
@@ -89,70 +80,116 @@ class BatchTable:
 
     def history(self, batch: BatchName = "*") -> DataFrame:
         """The rows of one batch or of all, each with the name of its `batch`."""
-        return _with_batch(self.read([batch]))
-
-    def read(self, batches: Iterable[BatchName] = ("*",)) -> DataFrame:
-        """All rows, or those of some batches."""
-        folders = [folder for batch in batches for folder in _finished_batches(self.spark, self.path, batch).values()]
-        return _read_folders(self.spark, self.schema, folders)
+        return self._stored() if batch == "*" else self._named_rows(self._finished("batch", [batch]))
 
+    def read_batches(self, batches: Iterable[BatchName]) -> DataFrame:
+        """The rows of a few batches."""
+        return self._open(self.schema, self._finished("batch", batches))
 
-class SummaryTable:
+    def read(self) -> DataFrame:
+        """All rows."""
+        last = self._last_segment()
+        return self._open(self.schema, [*(folder for folder, _ in self._segments(last)), *self._recent_folders(last)])
+
+    def _stored(self) -> DataFrame:
+        last = self._last_segment()
+        return self._named_rows(self._recent_folders(last), [folder for folder, _ in self._segments(last)])
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        """What a segment keeps of the rows, which come with their `batch`."""
+        return rows
+
+    def _roll(self, last: int, everything: bool = False) -> int:
+        """Write the next segment and return its number. Absorbing only smaller ones bounds the rewriting."""
+        recent = self._recent_folders(last)
+        absorbed, follows, total = [], last, sum(filesystem.size(self.spark, folder) for folder in recent)
+        for folder, before in self._segments(last):
+            size = filesystem.size(self.spark, folder)
+            if size > min(total, self._absorbs_below) and not everything:
+                break
+            absorbed, follows, total = [*absorbed, folder], before, total + size
+        rows = self._condense(self._named_rows(recent, absorbed)).select(*self._columns(), "batch")
+        gathered = rows.repartitionByRange(self.searched_by) if self.searched_by else rows.hint("rebalance")
+        self._write(gathered, f"segment={last + 1}/attempt={follows}-")
+        return last + 1
+
+    def _last_segment(self) -> int:
+        """Segments count from 1 without gaps, so the last is found by doubling and halving, with no listing."""
+        beyond = 1
+        while self._finished("segment", [beyond]):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._finished("segment", [n])) - 1
+
+    def _segments(self, number: int) -> Iterator[tuple[str, int]]:
+        """From the newest back, each segment in use with the number of the one it follows, which its name holds."""
+        while number:
+            (folder,) = self._finished("segment", [number])
+            number = int(folder.rpartition("attempt=")[2].partition("-")[0])
+            yield folder, number
+
+    def _recent_names(self, last: int) -> list[str]:
+        return [marker.rpartition("/")[2] for marker in filesystem.glob(self.spark, f"{self.path}/_recent/{last}/*")]
+
+    def _recent_folders(self, last: int) -> list[str]:
+        return self._finished("batch", self._recent_names(last))
+
+    def _finished(self, kind: str, names: Iterable[BatchName]) -> list[str]:
+        """The folder of one finished attempt for each of the batches or segments that has one."""
+        choices = ",".join(f"{kind}={name}/attempt=*" for name in names)
+        markers = filesystem.glob(self.spark, f"{self.path}/{{{choices}}}/_SUCCESS") if choices else []
+        return list({marker.split("/")[-3]: marker.removesuffix("/_SUCCESS") for marker in markers}.values())
+
+    def _named_rows(self, batches: list[str], segments: Sequence[str] = ()) -> DataFrame:
+        name = F.regexp_extract("_metadata.file_path", r".*/batch=([^/]+)/attempt=", 1)
+        rows = self._open(self.schema, batches).withColumn("batch", name)
+        return rows.union(self._open(f"{self.schema}, batch string", segments)) if segments else rows
+
+    def _open(self, schema: str, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _columns(self) -> list:
+        return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+
+    def _write(self, rows: DataFrame, prefix: str, split_by: Sequence[str] = ()) -> None:
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.searched_by:
+            rows = rows.sortWithinPartitions(self.searched_by)
+            options["parquet.page.row.count.limit"] = ROWS_PER_SEARCHED_PAGE
+        rows.write.options(**options).parquet(f"{self.path}/{prefix}{uuid.uuid4().hex}", partitionBy=list(split_by))
+
+
+class SummaryTable(BatchTable):
     """A table of partial results, such as counts, that `merge` reduces to one row per key when it is read.
 
-    Taking a batch therefore costs no more than the batch itself. `merge` must accept its own output:
-    compaction stores the merged rows as the base of a new `generation=<n>` folder, after which readers
-    no longer need the earlier generations. Without a `merge`, compaction only gathers small files.
+    Taking a batch therefore costs no more than the batch itself. `merge` must accept its own output, because
+    segments hold merged rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge = lambda rows: rows):
-        self.spark, self.path, self.schema, self.merge = spark, path, schema, merge
-
-    def _generation(self, ahead: int = 0) -> BatchTable:
-        base = _finished_batches(self.spark, f"{self.path}/generation=*", _BASE).get(_BASE)
-        newest = int(base.split("/")[-3].removeprefix("generation=")) if base else 0
-        return BatchTable(self.spark, f"{self.path}/generation={newest + ahead:09d}", self.schema)
-
-    def is_empty(self) -> bool:
-        """Whether no batch has been written yet."""
-        return not self._generation().batches()
-
-    def holds(self, batch: BatchName) -> bool:
-        """Whether the batch has been written in full, in any generation."""
-        return bool(_finished_batches(self.spark, f"{self.path}/generation=*", batch))
+    _absorbs_below = float("inf")
 
-    def append(self, batch: BatchName, rows: DataFrame) -> bool:
-        """Add partial results, unless the batch is there already. Returns whether it wrote."""
-        if batch == _BASE:
-            raise ValueError(f"the batch name {_BASE!r} is reserved")
-        if self.holds(batch):
-            return False
-        current = self._generation()
-        if self._has_doubled(current.path):
-            self.compact()
-            current = self._generation()
-        return current.append(batch, rows)
-
-    def _has_doubled(self, generation: str) -> bool:
-        """Compacting only when the batches outweigh the base keeps all rewriting in proportion to the input."""
-        batches = len(filesystem.glob(self.spark, f"{generation}/batch=*"))
-        if not batches or batches % BATCHES_PER_CHECK:
-            return False
-        return filesystem.size(self.spark, generation) >= 2 * filesystem.size(self.spark, f"{generation}/batch={_BASE}")
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge):
+        super().__init__(spark, path, schema)
+        self.merge = merge
 
     def compact(self) -> None:
-        """Store the merged rows as a new generation. The table stays readable if this stops midway."""
-        self._generation(ahead=1).append(_BASE, self.read())
+        """Store all merged rows as one segment. The table stays readable if this stops midway."""
+        self._roll(self._last_segment(), everything=True)
 
     def history(self, batch: BatchName = "*") -> DataFrame:
-        """The own rows of one batch or of all, each with the name of its `batch`."""
-        folders = _finished_batches(self.spark, f"{self.path}/generation=*", batch)
-        return _with_batch(_read_folders(self.spark, self.schema, (folders[name] for name in folders if name != _BASE)))
+        """The own rows of the batches that match a name or pattern. Asking for all of them lists all of them."""
+        return self._named_rows(self._finished("batch", [batch]))
+
+    def history_around(self, batch: BatchName) -> DataFrame:
+        """The history of all batches, except that those before `batch` may come merged and without a name."""
+        return self._stored() if str(batch) in self._recent_names(self._last_segment()) else self.history()
 
     def partials(self) -> DataFrame:
         """The rows before merging, for readers that first narrow them down by key."""
-        return self._generation().read()
+        return super().read()
 
     def read(self) -> DataFrame:
         """The merged rows."""
         return self.merge(self.partials())
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows.drop("batch")).withColumn("batch", F.lit(None).cast("string"))

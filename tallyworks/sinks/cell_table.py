@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks import filesystem
-from tallyworks.operators.cells import CELL, CellColumn, latest_per_key
+from tallyworks.operators.cells import CELL, CellColumn, CellFamily
+from tallyworks.operators.ranking import latest_per_key, number_rows
+from tallyworks.operators.skew import join_lookup
 from tallyworks.sinks.batch_tables import BatchName, SummaryTable
 from tallyworks.sources.tables import CELLS
+from tallyworks.workspace import materialize
 
 _VERSION_ORDER = ("revision", "written_at")
 _FAMILIES, _DROPPED = "_FAMILIES.", "_DROPPED"
@@ -109,10 +112,21 @@ class CellTable:
         """The cells that the rows named in `row_key` have in one column."""
         return _present(self.latest(row_keys, column))
 
-    def scan(self, column: CellColumn | None = None) -> DataFrame:
-        """All cells, or those of one column."""
+    def deciding(self, part: CellColumn | CellFamily | None = None) -> DataFrame:
+        """The deciding version, be it a delete, of all cells or of those of one column or family."""
         versions = self._stored().partials()
-        return _present(_newest(versions.where(column.matches()) if column else versions))
+        return _newest(versions.where(part.matches()) if part else versions)
+
+    def scan(self, part: CellColumn | CellFamily | None = None) -> DataFrame:
+        """All cells, or those of one column or family."""
+        return _present(self.deciding(part))
+
+    def scan_family(self, family: str) -> DataFrame:
+        """The cells of a family, whatever their qualifiers, with the `row_place` of their row in key order from 1."""
+        cells = materialize(self.scan(CellFamily(family)).select(*CELL, "cell_value"), "family")
+        places = number_rows(cells.select("col_family", "row_key").distinct(), "col_family", ["row_key"], "number")
+        placed = join_lookup(cells, places.drop("col_family"), ["row_key"], spread="qualifier")
+        return placed.select((F.col("number") + 1).alias("row_place"), *cells.columns)
 
     def history(self, batch: BatchName = "*") -> DataFrame:
         """The versions written by one batch or by all, each with the name of its `batch`."""

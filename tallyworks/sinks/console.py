@@ -1,4 +1,6 @@
-"""Showing the first results of each batch."""
+"""Showing results, and the first results of each batch."""
+
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,22 @@ from pyspark.sql import functions as F
 from tallyworks.operators.ranking import top_per_group
 
 RESULTS_SHOWN = 10
+ROWS_SHOWN = 20
+SHOWN_WIDTH = 200
+
+RowLimit = int | Literal["all"]
+
+
+def show_rows(rows: DataFrame, limit: RowLimit, *order: str) -> DataFrame:
+    """Print the first rows as a table, or all of them tab-separated and one partition at a time. Returns `rows`."""
+    ordered = rows.orderBy(*order) if order else rows
+    if limit == "all":
+        print(*rows.columns, sep="\t")
+        for row in ordered.toLocalIterator():
+            print(*row, sep="\t")
+    elif limit:
+        ordered.show(limit, truncate=SHOWN_WIDTH)
+    return rows
 
 
 def first_results(report: DataFrame, top: int = RESULTS_SHOWN) -> DataFrame:

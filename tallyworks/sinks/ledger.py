@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.deliveries import PARTITION
-from tallyworks.sinks.batch_tables import BatchTable, SummaryTable, batch_numbers
+from tallyworks.operators.deliveries import PARTITION, offset_block
+from tallyworks.sinks.batch_tables import BatchTable
 from tallyworks.sources.messages import POSITION, POSITION_SCHEMA
 from tallyworks.workspace import cached
 
@@ -12,6 +12,8 @@ LEDGER_SCHEMA = (
     "group_name string, batch_no bigint, topic string, partition_id bigint, from_offset bigint, "
     "until_offset bigint, deliveries bigint"
 )
+# Up to this many earlier batches are opened one by one. More are cheaper to read from the table's segments.
+FEW_BATCHES = 32
 
 
 def offset_ranges(deliveries: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def offset_ranges(deliveries: DataFrame) -> DataFrame:
     )
 
 
-class Ledger(SummaryTable):
+class Ledger(BatchTable):
     """One row for each partition from which a batch of a consumer group took messages."""
 
     def __init__(self, spark: SparkSession, path: str, group: str):
@@ -39,11 +41,19 @@ class Ledger(SummaryTable):
         """The ledger in the shape that the offset reports and resuming consumers take."""
         return self.read().withColumn("commit_id", F.col("batch_no"))
 
-    def overlapping(self, deliveries: DataFrame) -> list[int]:
-        """The batches whose range overlaps that of `deliveries` in some partition."""
-        new = offset_ranges(deliveries).withColumnsRenamed({"from_offset": "start", "until_offset": "end"})
-        overlap = (F.col("from_offset") < F.col("end")) & (F.col("start") < F.col("until_offset"))
-        return batch_numbers(self.read().join(new, list(PARTITION)).where(overlap))
+    def overlapping(self, deliveries: DataFrame) -> DataFrame:
+        """The `batch_no` of each batch whose range may hold one of `deliveries`.
+
+        Offsets are compared in blocks, so a late copy leads to the batch of its original and not to all since.
+        """
+        new = offset_ranges(deliveries).select(*PARTITION, F.col("from_offset").alias("lowest"))
+        ranges = self.read().join(new, list(PARTITION)).where(F.col("lowest") < F.col("until_offset"))
+        ends = ranges.groupBy(*PARTITION).agg(F.max("until_offset").alias("end"))
+        blocks = deliveries.groupBy(*PARTITION, offset_block())
+        blocks = blocks.agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+        behind = blocks.join(ends, list(PARTITION)).where(F.col("first") < F.col("end"))
+        overlap = (F.col("from_offset") <= F.col("last")) & (F.col("first") < F.col("until_offset"))
+        return ranges.join(behind, list(PARTITION)).where(overlap).select("batch_no").distinct()
 
 
 class MessageTable(BatchTable):
@@ -64,10 +74,14 @@ class MessageTable(BatchTable):
             self.append(batch_id, messages)
         elif not self.holds(batch_id):
             with cached(messages):
-                earlier = self.read(self.ledger.overlapping(messages))
                 # Looking for the repeats first lets a small batch be matched without shuffling the earlier ones.
-                repeats = earlier.join(messages, list(POSITION), "left_semi")
+                repeats = self._holding(messages).join(messages, list(POSITION), "left_semi")
                 self.append(batch_id, messages.join(repeats, list(POSITION), "left_anti"))
-        new = self.read([batch_id])
+        new = self.read_batches([batch_id])
         self.ledger.record(batch_id, new)
         return new
+
+    def _holding(self, messages: DataFrame) -> DataFrame:
+        """Stored rows among which all earlier copies of `messages` are."""
+        batches = [row.batch_no for row in self.ledger.overlapping(messages).limit(FEW_BATCHES + 1).collect()]
+        return self.read() if len(batches) > FEW_BATCHES else self.read_batches(batches)

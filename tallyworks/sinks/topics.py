@@ -1,16 +1,23 @@
 """Publishing messages to a topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sinks.batch_tables import BatchName, BatchTable
 
+_MESSAGE = ("topic", "key", "value")
+
 
 class FolderTopic:
-    """A folder that stands in for a broker: it takes each batch of `topic`, `key`, `value` exactly once."""
+    """A folder that stands in for a broker: it takes each batch of `topic`, `key`, `value` exactly once.
+
+    `headers` declares further columns that travel with each message.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.published = BatchTable(spark, path, "topic string, key string, value string")
+    def __init__(self, spark: SparkSession, path: str, headers: Sequence[str] = ()):
+        self.published = BatchTable(spark, path, ", ".join([*(f"{name} string" for name in _MESSAGE), *headers]))
 
     def publish(self, batch: BatchName, messages: DataFrame) -> None:
         """Publish a batch, unless that has been done."""
@@ -24,15 +31,19 @@ class KafkaTopic(FolderTopic):
     by which consumers can recognize such repeats.
     """
 
-    def __init__(self, spark: SparkSession, path: str, servers: str, acks: str = "1"):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, servers: str, headers: Sequence[str] = (), acks: str = "1"):
+        super().__init__(spark, path, headers)
         self._options = {"kafka.bootstrap.servers": servers, "kafka.acks": acks}
 
     def publish(self, batch: BatchName, messages: DataFrame) -> None:
         if self.published.holds(batch):
             return
-        header = F.struct(F.lit("batch").alias("key"), F.lit(str(batch)).cast("binary").alias("value"))
-        self._send(messages.withColumn("headers", F.array(header)))
+        further = {name: F.col(name).cast("string") for name in messages.columns if name not in _MESSAGE}
+        headers = [
+            F.struct(F.lit(name).alias("key"), value.cast("binary").alias("value"))
+            for name, value in {"batch": F.lit(str(batch)), **further}.items()
+        ]
+        self._send(messages.select(*_MESSAGE, F.array(*headers).alias("headers")))
         super().publish(batch, messages)
 
     def _send(self, records: DataFrame) -> None:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks import filesystem
-from tallyworks.sources.tables import MESSAGES_PER_BATCH, file_stream_options, read_table, stream_table, table_path
+from tallyworks.sources.tables import BYTES_PER_BATCH, MESSAGES_PER_BATCH, file_stream_options
+from tallyworks.sources.text_files import split_numbered
 from tallyworks.workspace import scratch_folder
 
 # What the Kafka connector takes as the offsets of a partition's beginning and of its end.
@@ -41,14 +42,16 @@ def record(feed: DataFrame, folder: str) -> tuple[StreamingQuery, DataFrame]:
     return recorder, spark.readStream.schema(feed.schema).options(**file_stream_options()).parquet(folder)
 
 
-def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files in a folder: those present at the start and those added later."""
-    files = spark.readStream.options(**file_stream_options()).text(folder)
-    return files.select(
+def folder_lines(spark: SparkSession, folder: str, *, numbered: bool = False) -> DataFrame:
+    """The lines of the text files, plain or `numbered`, in a folder: those present at the start and those added."""
+    files = spark.readStream.options(**file_stream_options()).text(folder, lineSep="\n" if numbered else None)
+    files = files.select(
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
+        "value",
     )
+    lines = split_numbered(files) if numbered else files.withColumnRenamed("value", "line_text")
+    return lines.select("received_at", "file_name", "line_text")
 
 
 def kafka_options(
@@ -98,16 +101,13 @@ def kafka_log(
     return from_kafka_records(reader.load())
 
 
-def stream_table_in_batches(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int
-) -> DataFrame:
-    """Some columns of a stored table as a stream of about `batches` batches.
+def replay_in_batches(rows: DataFrame, batches: int) -> DataFrame:
+    """A table as a stream of about `batches` batches, or of more if those would exceed `BYTES_PER_BATCH`.
 
-    A batch is made of whole files, so the columns of a table with too few files are first copied into more.
+    A batch is made of whole files, so the rows are first written to files that are small enough. Pass only the columns
+    that the job needs.
     """
-    table = read_table(spark, data_dir, name).select(*columns)
-    if len(table.inputFiles()) < batches:
-        data_dir = scratch_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(table_path(data_dir, name))
-        table = read_table(spark, data_dir, name)
-    return stream_table(spark, data_dir, name, math.ceil(len(table.inputFiles()) / batches)).select(*columns)
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "replay")
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    pace = {"maxBytesPerTrigger": min(BYTES_PER_BATCH, math.ceil(filesystem.size(spark, folder) / batches))}
+    return spark.readStream.schema(rows.schema).options(**file_stream_options() | pace).parquet(folder)

@@ -1,4 +1,11 @@
-"""Text files as tables of `source`, `line_no` and `line_text`."""
+"""Text files as tables of `source`, `line_no` and `line_text`.
+
+Lines come in three formats. In `text` files they end at LF, CR or CRLF. `numbered` files hold `source:number:text`, as
+`grep -Hn` writes it; their lines end at LF alone, so carriage returns and byte order marks in a text survive.
+`parquet` tables already have `line_no` and `line_text`.
+"""
+
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,42 +14,58 @@ from tallyworks.sources.tables import LINES
 from tallyworks.workspace import materialize, scratch_folder
 
 LINE_COLUMNS = ("source", "line_no", "line_text")
+FILE_FORMATS = TEXT, NUMBERED, PARQUET = ("text", "numbered", "parquet")
+# Compressed text cannot be split, so restored files are kept short enough for one task each.
+LINES_PER_FILE = 2**21
 
-# The low bits of a monotonically increasing id count the rows of one task.
-_ROW_BITS = 33
+Numbering = Literal["any", "per_file", "overall"]
 
 
-def read_lines(spark: SparkSession, path: str, file_format: str = "text", *, in_order: bool = False) -> DataFrame:
-    """The lines of text files, or of a Parquet table that already has `line_no` and `line_text`.
+def read_lines(spark: SparkSession, path: str, file_format: str = TEXT, numbering: Numbering = "any") -> DataFrame:
+    """The lines of a file or folder, each with the `source` that it came from and its `line_no`.
 
-    `source` is the file that a line came from and `line_no` is unique, with gaps. For text files it
-    follows the input (by file name, then place in the file) only with `in_order`, which costs a second scan.
+    `text` files have no numbers of their own. Their lines get `any` unique ones, or at the cost of a second scan
+    count from 1, `per_file` or `overall` in order of the file names.
     """
     source = F.col("_metadata.file_path").alias("source")
-    if file_format == "parquet":
+    if file_format == PARQUET:
         return spark.read.schema(LINES).parquet(path).select(source, "line_no", "line_text")
-    if file_format != "text":
-        raise ValueError(f"lines are read from 'text' or 'parquet', not {file_format!r}")
+    if file_format == NUMBERED:
+        return split_numbered(spark.read.text(path, lineSep="\n")).select(*LINE_COLUMNS)
+    if file_format != TEXT:
+        raise ValueError(f"the format of lines is one of {FILE_FORMATS}, not {file_format!r}")
     lines = spark.read.text(path).select(
         source,
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line_text"),
     )
-    return (_number_in_order(lines) if in_order else lines).select(*LINE_COLUMNS)
+    return (lines if numbering == "any" else _count_lines(lines, numbering == "per_file")).select(*LINE_COLUMNS)
 
 
-def _number_in_order(lines: DataFrame) -> DataFrame:
-    """Spark hands file splits to tasks by size, so the splits themselves (one row each) are put in order."""
-    split = ["source", "split_start"]
-    splits = lines.select(*split).distinct()
-    splits = materialize(splits.withColumn("split_no", F.row_number().over(Window.orderBy(*split))), "splits")
-    line_no = F.shiftleft(F.col("split_no").cast("bigint"), _ROW_BITS) + F.col("line_no") % 2**_ROW_BITS
-    return lines.join(splits, split).withColumn("line_no", line_no)
+def split_numbered(files: DataFrame) -> DataFrame:
+    """Add the `LINE_COLUMNS` that the `value`s of numbered files hold."""
+    prefix = F.substring_index("value", ":", 2)
+    text = F.substr(F.col("value").cast("binary"), F.octet_length(prefix) + 2).cast("string")
+    number = F.substring_index(prefix, ":", -1).cast("bigint")
+    return files.withColumns({"source": F.substring_index("value", ":", 1), "line_no": number, "line_text": text})
 
 
-def restore_text_files(lines: DataFrame) -> str:
-    """Turn an archived table of lines back into text files in the shared folder, and return their path."""
+def restore_text_files(lines: DataFrame, source: str) -> str:
+    """Turn an archived table of lines into numbered text files in the shared folder, and return their path."""
+    if ":" in source:
+        raise ValueError(f"a source is named without a colon, not {source!r}")
     path = scratch_folder(lines.sparkSession, "text-files")
-    lines.select("line_text").write.text(path, compression="lz4")
+    numbered = lines.select(F.concat(F.lit(f"{source}:"), "line_no", F.lit(":"), F.coalesce("line_text", F.lit(""))))
+    numbered.write.option("maxRecordsPerFile", LINES_PER_FILE).text(path, compression="lz4")
     return path
+
+
+def _count_lines(lines: DataFrame, per_file: bool) -> DataFrame:
+    """Spark hands file splits to tasks by size, so the splits themselves (one row each) are put in order."""
+    split = ["source", "split_start"]
+    files = Window.partitionBy("source") if per_file else Window.partitionBy()
+    before = F.sum("lines").over(files.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1))
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
+    splits = materialize(splits.select(*split, (F.zeroifnull(before) + 1 - F.col("first")).alias("shift")), "splits")
+    return lines.join(splits, split).withColumn("line_no", F.col("line_no") + F.col("shift"))

@@ -10,30 +10,64 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.filesystem import TemporaryFolder
 from tallyworks.functions.sketches import distinct_sketch
 from tallyworks.functions.times import floor_time
 from tallyworks.operators.ranking import latest_per_key
-from tallyworks.operators.skew import fits_broadcast
-from tallyworks.plans.actions.cities import deliveries_per_user, with_city
+from tallyworks.operators.skew import fits_broadcast, planned_bytes
+from tallyworks.plans.actions.cities import deliveries_per_user, look_up_city
 from tallyworks.plans.actions.time_city import COUNT_COLUMN, slot_city_key, stored_counts
+from tallyworks.plans.cells.users import current_cities
+from tallyworks.session import shuffle_tasks
 from tallyworks.sinks.batch_tables import BatchName
+from tallyworks.sinks.bucketed import read_bucketed, write_bucketed
 from tallyworks.sinks.cell_table import CellTable
 from tallyworks.sinks.quarantine import REJECTED_MESSAGES, Quarantine
 from tallyworks.sources.layouts import parse_actions
 from tallyworks.sources.messages import unwrap
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.summaries import ScreenedTallyJob
-from tallyworks.workspace import cached
+from tallyworks.workspace import cached, shared_folder
 
 UserCells = Callable[[], DataFrame]
 
 
-def _per_user_and_city(actions: DataFrame, user_cells: DataFrame, *keys: str) -> DataFrame:
-    """Count a batch per user and look up the cities. Of a large user table, only the batch's users are shuffled."""
-    if not fits_broadcast(user_cells):
-        users = actions.select(F.col("user_id").alias("row_key")).distinct()
-        user_cells = user_cells.join(users, "row_key", "left_semi")
-    return with_city(deliveries_per_user(actions, *keys), user_cells)
+class CityLookup:
+    """The newest city of every user, worked out again only when the files of the user table have changed.
+
+    It is stored bucketed by user, so a batch shuffles nothing but its own counts. A user table that is small enough to
+    broadcast, or that does not come from files, is used as it is.
+    """
+
+    def __init__(self, user_cells: UserCells):
+        self._user_cells = user_cells
+        self._version: tuple | None = None
+        self._folder: TemporaryFolder | None = None
+        self._stored: DataFrame | None = None
+
+    def per_user_and_city(self, actions: DataFrame, *keys: str) -> DataFrame:
+        """Count a batch per user and `keys`, and add the cities."""
+        return look_up_city(deliveries_per_user(actions, *keys), self.cities())
+
+    def cities(self) -> DataFrame:
+        """`user_id` and `city` as they are now."""
+        cells = self._user_cells()
+        version = (sorted(cells.inputFiles()), planned_bytes(cells))
+        if fits_broadcast(cells) or not version[0]:
+            return current_cities(cells)
+        if version != self._version:
+            self._store(current_cities(cells).select("user_id", "city"))
+            self._version = version
+        return self._stored
+
+    def _store(self, cities: DataFrame) -> None:
+        spark, outdated = cities.sparkSession, self._folder
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        path, buckets = f"{self._folder.path}/cities", shuffle_tasks(spark)
+        write_bucketed(cities, path, "user_id", buckets)
+        self._stored = read_bucketed(spark, path, "user_id string, city string", "user_id", buckets)
+        if outdated:
+            outdated.remove()
 
 
 class _TimeCityJob(StreamJob):
@@ -45,7 +79,7 @@ class _TimeCityJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, user_cells: UserCells, time_city: CellTable):
         super().__init__(spark, folder)
-        self.user_cells = user_cells
+        self.lookup = CityLookup(user_cells)
         self.time_city = time_city.create_if_absent([COUNT_COLUMN.family])
         self.quarantine = Quarantine(spark, f"{self.folder}/quarantine", REJECTED_MESSAGES)
 
@@ -79,7 +113,7 @@ class CitySlotTotals(_TimeCityJob):
 
     def count(self, actions: DataFrame) -> DataFrame:
         return (
-            _per_user_and_city(actions, self.user_cells(), "slot_start")
+            self.lookup.per_user_and_city(actions, "slot_start")
             .groupBy("slot_start", "city")
             .agg(F.sum("actions").alias("actions"))
             .select(slot_city_key().alias("row_key"), "actions", F.localtimestamp().alias("counted_at"))
@@ -101,7 +135,7 @@ class CitySlotLatest(_TimeCityJob):
     def count(self, actions: DataFrame) -> DataFrame:
         timed = actions.withColumn("counted_at", floor_time(F.col("appended_at"), self.interval_seconds))
         intervals = (
-            _per_user_and_city(timed, self.user_cells(), "slot_start", "counted_at")
+            self.lookup.per_user_and_city(timed, "slot_start", "counted_at")
             .groupBy("slot_start", "city", "counted_at")
             .agg(F.sum("actions").alias("actions"))
         )
@@ -127,14 +161,14 @@ class CitySlotUsers(ScreenedTallyJob):
 
     def __init__(self, spark: SparkSession, folder: str, user_cells: UserCells):
         super().__init__(spark, folder)
-        self.user_cells = user_cells
+        self.lookup = CityLookup(user_cells)
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return self.quarantine.mark(parse_actions(unwrap(source)), "user_id", "slot_start")
 
     def tally(self, rows: DataFrame) -> DataFrame:
         return (
-            _per_user_and_city(rows, self.user_cells(), "slot_start")
+            self.lookup.per_user_and_city(rows, "slot_start")
             .groupBy(*self.keys)
             .agg(F.sum("actions").alias("actions"), distinct_sketch("user_id").alias("users"))
         )

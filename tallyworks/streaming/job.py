@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyworks import filesystem
 from tallyworks.sinks.batch_tables import BatchName
 from tallyworks.sinks.console import print_batch
+from tallyworks.workspace import scratch_scope
 
 _NAME_MARKER = "_NAME."
 
@@ -92,7 +93,8 @@ class StreamJob(ABC):
         self, source: DataFrame, trigger: dict, console: bool, after_batch: Callable[[], None] = lambda: None
     ) -> StreamingQuery:
         def handle(rows: DataFrame, batch_id: int) -> None:
-            self.write_batch(rows, batch_id)
+            with scratch_scope():
+                self.write_batch(rows, batch_id)
             if console:
                 print_batch(f"{type(self).__name__}, batch {batch_id}", self.report(batch_id))
             after_batch()

@@ -13,7 +13,7 @@ from tallyworks.plans.words.frequent import FILE_DELIMITER, SOCKET_DELIMITER
 from tallyworks.sinks.cell_table import CellTable
 from tallyworks.sinks.console import first_results
 from tallyworks.sources.messages import ACCESS_TOPIC, ACTIONS_TOPIC, POSITION, WEBLOG_TOPIC, in_topic
-from tallyworks.sources.streams import folder_lines, stream_table_in_batches
+from tallyworks.sources.streams import folder_lines, replay_in_batches
 from tallyworks.sources.tables import read_table, stream_table
 from tallyworks.sources.text_files import restore_text_files
 from tallyworks.streaming import blog, cities, topics, users, visits, weblog, words
@@ -89,8 +89,9 @@ def stream_comma_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_folder_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The space-separated words of the files in a watched folder with their counts."""
-    watched = restore_text_files(read_table(spark, data_dir, "word_lines").where(F.col("file_name").isNotNull()))
-    return _run(words.WordCounts, folder_lines(spark, watched), FILE_DELIMITER)
+    archived = read_table(spark, data_dir, "word_lines").where(F.col("file_name").isNotNull())
+    watched = folder_lines(spark, restore_text_files(archived, "word_lines"), numbered=True)
+    return _run(words.WordCounts, watched, FILE_DELIMITER)
 
 
 def stream_top_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def stream_resume_from_commits(
 
 def stream_offset_ledger(spark: SparkSession, data_dir: str, group: str = "ledger") -> DataFrame:
     """The ledger of a new group that reads all topics, stops after its first batch and is started again."""
-    source = stream_table_in_batches(spark, data_dir, "broker_messages", POSITION, batches=3)
+    source = replay_in_batches(read_table(spark, data_dir, "broker_messages").select(*POSITION), batches=3)
     return _new_job(spark, topics.OffsetLedger, group).catch_up(source, max_batches=1).catch_up(source).result()
 
 

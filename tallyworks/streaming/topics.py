@@ -1,5 +1,6 @@
 """Consuming topics: recording progress, resuming from stored offsets, and routing records."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,16 @@ from pyspark.sql import functions as F
 from tallyworks.operators.deliveries import PARTITION, join_by_partition
 from tallyworks.plans.topics.offsets import latest_commits
 from tallyworks.sinks.batch_tables import BatchName, BatchTable
+from tallyworks.sinks.commit_log import CommitLog
 from tallyworks.sinks.ledger import Ledger, MessageTable
-from tallyworks.sources.messages import POSITION, POSITION_SCHEMA, TOPIC_LAYOUTS, in_topic, parse_topics
+from tallyworks.sources.messages import POSITION, POSITION_SCHEMA, TOPIC_LAYOUTS, parse_topics
 from tallyworks.streaming.job import StreamJob
 from tallyworks.workspace import cached
 
+ResumeAt = Literal["from_offset", "until_offset"]
+# One topic, several, or None for all that the source has.
+Topics = str | Sequence[str] | None
+
 
 class OffsetLedger(StreamJob):
     """Records in `ledger` which offset range of each partition every batch consumed. Empty batches add no rows."""
@@ -45,11 +51,12 @@ class OffsetLedger(StreamJob):
 
 
 class ResumedConsumer(OffsetLedger):
-    """Takes over a topic from a group's stored commits, stores each message once, and keeps the ledger.
+    """Takes over topics from a group's stored commits, stores each message once, and keeps the ledger.
 
     A partition starts at the `resume_at` column of the group's latest commit: `from_offset` reads the last
     batch again and `until_offset` goes on after it. Without a commit it starts at its earliest message.
     The starts are looked up once and stored, so later commits by others do not disturb a restart.
+    A source that must be told the start of every partition, as Kafka must, needs them listed in `partitions`.
     """
 
     def __init__(
@@ -57,29 +64,37 @@ class ResumedConsumer(OffsetLedger):
         spark: SparkSession,
         folder: str,
         group: str,
-        topic: str,
+        topics: Topics,
         commits: DataFrame,
-        partitions: DataFrame,
-        resume_at: Literal["from_offset", "until_offset"] = "from_offset",
+        partitions: DataFrame | None = None,
+        resume_at: ResumeAt = "from_offset",
     ):
         super().__init__(spark, folder, group)
-        self.topic = topic
+        self._subscribed = F.lit(True)
+        if topics is not None:
+            self._subscribed = F.col("topic").isin([topics] if isinstance(topics, str) else list(topics))
         self.messages = MessageTable(spark, f"{self.folder}/messages", "msg_value string", self.ledger)
         self.starts = BatchTable(
             spark, f"{self.folder}/starts", "topic string, partition_id bigint, start_offset bigint"
         )
 
-        latest = latest_commits(in_topic(commits, topic).where(F.col("group_name") == group))
-        known = in_topic(partitions, topic).select(*PARTITION).distinct()
-        starts = known.join(latest, list(PARTITION), "full").withColumn("start_offset", F.col(resume_at))
+        own = commits.where(self._subscribed & (F.col("group_name") == group))
+        ordered = own.withColumn("commit_id", F.coalesce("commit_id", F.raise_error("a commit has no commit_id")))
+        starts = latest_commits(ordered).withColumn("start_offset", F.col(resume_at))
+        if partitions is not None:
+            known = partitions.where(self._subscribed).select(*PARTITION).distinct()
+            starts = known.join(starts, list(PARTITION), "full")
         self.starts.append("initial", starts)
 
     def start_offsets(self) -> dict[str, dict[int, int | None]]:
         """The starts, one per partition, for a source that can seek to them."""
-        return {self.topic: dict(self.starts.read().drop("topic").collect())}
+        offsets: dict[str, dict[int, int | None]] = {}
+        for topic, partition, start in self.starts.read().collect():
+            offsets.setdefault(topic, {})[partition] = start
+        return offsets
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return in_topic(source, self.topic).select(*POSITION, "msg_value")
+        return source.where(self._subscribed).select(*POSITION, "msg_value")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         start = F.col("start_offset")
@@ -93,6 +108,43 @@ class ResumedConsumer(OffsetLedger):
         return self.messages.read()
 
 
+class GroupConsumer(ResumedConsumer):
+    """Consumes topics for a group whose whole memory is a shared ledger, so that any fresh run can carry on.
+
+    The run starts from the group's commits in `commit_log`, and commits there after it has stored each batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        group: str,
+        topics: Topics,
+        commit_log: CommitLog,
+        resume_at: ResumeAt = "until_offset",
+        partitions: DataFrame | None = None,
+    ):
+        super().__init__(spark, folder, group, topics, commit_log.partials(), partitions, resume_at)
+        self.commit_log = commit_log
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        super().write_batch(rows, batch_id)
+        self.commit_log.commit(self.name, batch_id, self.ledger.group, self.messages.read_batches([batch_id]))
+
+    def report(self, batch_id: BatchName = "*") -> DataFrame:
+        """What each batch delivered from each partition."""
+        return (
+            self.messages.history(batch_id)
+            .groupBy("batch", *PARTITION)
+            .agg(
+                F.min("msg_offset").alias("first_offset"),
+                F.max("msg_offset").alias("last_offset"),
+                F.count("*").alias("messages"),
+                F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("value_bytes"),
+            )
+        )
+
+
 class TopicRouter(StreamJob):
     """Writes each valid record to the typed table of its topic, and every other delivery to `dead_letters`."""
 

@@ -3,17 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import HOUR, MINUTE, epoch_seconds
+from tallyworks.functions.times import MINUTE
 from tallyworks.operators.followers import count_followers
+from tallyworks.operators.pruning import near_times_of
 from tallyworks.operators.sessions import SESSION_PAUSE, join_spans, to_spans
-from tallyworks.operators.skew import fits_broadcast
 from tallyworks.operators.validation import accepted
 from tallyworks.plans.actions.cities import WRITE
-from tallyworks.sinks.batch_tables import SummaryTable, batch_numbers
-from tallyworks.sinks.ledger import Ledger, MessageTable
+from tallyworks.sinks.batch_tables import BatchTable
 from tallyworks.sources.layouts import parse_actions
-from tallyworks.sources.messages import ACCESS_TOPIC, ACTIONS_TOPIC, POSITION, in_topic, parse_topics, unwrap
+from tallyworks.sources.messages import (
+    ACCESS_TOPIC,
+    ACTIONS_TOPIC,
+    POSITION,
+    POSITION_SCHEMA,
+    in_topic,
+    parse_topics,
+    unwrap,
+)
 from tallyworks.streaming.summaries import RunningJob, SummaryJob, TallyJob
+from tallyworks.workspace import materialize
 
 
 class UserTotals(RunningJob):
@@ -65,7 +73,9 @@ class VisitFollowUps(SummaryJob):
     """Matches each visit with the actions of the same user in the next minutes. Each message counts once.
 
     A batch matches its new visits with all actions so far, and the earlier visits with its new actions. Every
-    match is so found exactly once, in the batch that brings the later of its two messages.
+    match is so found exactly once, in the batch that brings the later of its two messages. The events are stored in
+    order of time, and a batch reads only the minutes around its own. A redelivery has the time of its original, so the
+    same rows reveal it.
 
     Spark's own join of two streams would pair all visits of a busy user with all their actions in one task,
     and could not keep unmatched visits without a watermark that discards late ones.
@@ -80,9 +90,8 @@ class VisitFollowUps(SummaryJob):
     def __init__(self, spark: SparkSession, folder: str, within_minutes: int = 5):
         super().__init__(spark, folder)
         self.within_minutes = within_minutes
-        ledger = Ledger(spark, f"{self.folder}/ledger", self.name)
-        self.events = MessageTable(spark, f"{self.folder}/events", "user_id string, time timestamp_ntz", ledger)
-        self.event_hours = SummaryTable(spark, f"{self.folder}/event_hours", "batch_no bigint, hour bigint")
+        schema = f"{POSITION_SCHEMA}, user_id string, time timestamp_ntz"
+        self.events = BatchTable(spark, f"{self.folder}/events", schema, searched_by="time")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         topics = (ACCESS_TOPIC, ACTIONS_TOPIC)
@@ -94,40 +103,32 @@ class VisitFollowUps(SummaryJob):
         return events.where(F.col("user_id") != "")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        new = self.events.take(batch_id, rows)
-        if nearby := self._earlier_batches_near(new, batch_id):
-            earlier = _of_same_users(self.events.read(nearby), new)
-            matches = self._match(new, new.union(earlier)).union(self._match(earlier, new).where(F.col("actions") > 0))
-        else:
+        delivered, earlier = rows.distinct(), None
+        if not self.events.is_empty():
+            delivered = materialize(delivered, "delivered")
+            earlier = self._earlier_near(delivered, batch_id)
+            delivered = delivered.join(earlier, list(POSITION), "left_anti")
+        self.events.append(batch_id, delivered)
+        new = self.events.read_batches([batch_id])
+        if earlier is None:
             matches = self._match(new, new)
+        else:
+            matches = self._match(new, new.union(earlier)).union(self._match(earlier, new).where(F.col("actions") > 0))
         self.summary.append(batch_id, matches)
-        self.event_hours.append(batch_id, _hours_within(new, 0).withColumn("batch_no", F.lit(batch_id)))
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(
             F.sum("actions").alias("actions"), F.min("first_action_at").alias("first_action_at")
         )
 
-    def _earlier_batches_near(self, events: DataFrame, batch_id: int) -> list[int]:
-        """The batches that may hold partners of `events`, so that the rest of the history stays unread."""
-        if self.event_hours.is_empty():
-            return []
-        earlier = self.event_hours.read().where(F.col("batch_no") < batch_id)
-        return batch_numbers(earlier.join(_hours_within(events, self.within_minutes), "hour", "left_semi"))
+    def _earlier_near(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The events of earlier batches that may be partners or originals of `events`."""
+        near = near_times_of(events, "time", self.within_minutes * MINUTE)
+        stored = self.events.history().where(near & (F.col("batch") != str(batch_id)))
+        of_same_users = stored.join(events.select("user_id").distinct(), "user_id", "left_semi")
+        return materialize(of_same_users.select(events.columns), "earlier")
 
     def _match(self, with_visits: DataFrame, with_actions: DataFrame) -> DataFrame:
         visits, actions = in_topic(with_visits, ACCESS_TOPIC), in_topic(with_actions, ACTIONS_TOPIC)
         matches = count_followers(visits, actions, "user_id", "time", self.within_minutes, spread="msg_offset")
         return matches.withColumnsRenamed({"time": "visited_at", "followers": "actions", "first_at": "first_action_at"})
-
-
-def _of_same_users(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """For a small batch, keep the events of all other users from being shuffled."""
-    users = new.select("user_id").distinct()
-    return earlier.join(F.broadcast(users), "user_id").select(new.columns) if fits_broadcast(users) else earlier
-
-
-def _hours_within(events: DataFrame, minutes: int) -> DataFrame:
-    """The numbers of the clock hours that come within `minutes` of an event."""
-    first, last = (F.floor((epoch_seconds(F.col("time")) + side * minutes * MINUTE) / HOUR) for side in (-1, 1))
-    return events.select("time").distinct().select(F.explode(F.sequence(first, last)).alias("hour")).distinct()

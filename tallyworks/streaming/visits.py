@@ -1,6 +1,6 @@
 """Visits per five-minute slot, from a stream of access lines or from the access topic."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions import times
@@ -112,7 +112,15 @@ class DeduplicatedSlotCounts(TallyJob):
         return rows.groupBy(*self.keys).agg(F.bit_or("offset_mask").alias("offset_mask"))
 
     def report(self, batch_id: BatchName = "*") -> DataFrame:
-        return super().report(batch_id).groupBy("batch", "slot_start").agg(messages_in_masks().alias("visits"))
+        """The visits that each batch was the first to deliver."""
+        own = self.summary.history(batch_id)
+        masks = self.summary.history_around(batch_id).join(own, list(self.keys), "left_semi")
+        in_order = Window.partitionBy(*self.keys).orderBy(F.col("batch").cast("bigint"))
+        seen = F.zeroifnull(F.bit_or("offset_mask").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        new = masks.withColumn("offset_mask", F.col("offset_mask").bitwiseAND(F.bitwise_not(seen)))
+        asked_for = F.lit(batch_id == "*") | (F.col("batch") == str(batch_id))
+        first_seen = new.where(asked_for & (F.col("offset_mask") != 0))
+        return first_seen.groupBy("batch", "slot_start").agg(messages_in_masks().alias("visits"))
 
     def result(self) -> DataFrame:
         return super().result().groupBy("slot_start").agg(messages_in_masks().alias("visits"))

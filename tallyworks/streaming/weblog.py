@@ -1,15 +1,21 @@
 """Response times from a topic of web log lines. A redelivered message counts again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import as_instant, floor_time, from_instant, seconds_between
+from tallyworks.functions.numbers import integer_mean
+from tallyworks.functions.times import SLOT, add_seconds, floor_time
+from tallyworks.operators.pruning import near_times_of
+from tallyworks.operators.ranking import latest_per_key
 from tallyworks.operators.validation import accepted
 from tallyworks.plans.weblog.latency import latency_totals, mean_ms
+from tallyworks.sinks.batch_tables import BatchTable
 from tallyworks.sinks.quarantine import REJECTED_MESSAGES
 from tallyworks.sources.layouts import parse_latencies, parse_requests
 from tallyworks.sources.messages import unwrap
-from tallyworks.streaming.summaries import RunningJob, ScreenedTallyJob, TallyJob
+from tallyworks.streaming.summaries import ScreenedTallyJob, SummaryJob, TallyJob
+
+SLOTS_PER_WINDOW = 3
 
 
 def _with_mean(totals: DataFrame) -> DataFrame:
@@ -50,50 +56,56 @@ class UrlLatencyPerInterval(_LatencyTally):
         return accepted(parse_latencies(unwrap(source))).select(interval.alias("interval_start"), "url", "latency_ms")
 
 
-class SlowUrlAlerts(RunningJob):
+class SlowUrlAlerts(SummaryJob):
     """Keeps an alert for each URL and sliding quarter hour whose mean response time reaches a threshold.
 
-    When late requests bring a mean back down, the batch stores that too, which withdraws the alert.
-
-    Every window stays open for ever unless `max_delay_seconds` is given. A watermark then bounds the state, at
-    the price of ignoring requests that are timed further than that behind the others or ahead of their arrival.
+    A batch stores its hits and totals per slot and URL, and adds up again only the windows that it touched. It reports
+    the alerts that it `raised`, `updated`, or has `withdrawn` because late requests brought their mean back down.
+    Spark holds no state, and no request is ever too late.
     """
 
-    schema = "window_start timestamp_ntz, url string, hits bigint, total_ms bigint"
+    schema = "change string, window_start timestamp_ntz, url string, hits bigint, total_ms bigint"
     keys = ("window_start", "url")
-    version = "hits"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        threshold_ms: int = 500,
-        min_hits: int = 3,
-        max_delay_seconds: int | None = None,
-    ):
+
+    def __init__(self, spark: SparkSession, folder: str, threshold_ms: int = 500, min_hits: int = 3):
         super().__init__(spark, folder)
-        self.threshold_ms, self.min_hits, self.max_delay_seconds = threshold_ms, min_hits, max_delay_seconds
+        self.threshold_ms, self.min_hits = threshold_ms, max(1, min_hits)
+        schema = f"slot_start timestamp_ntz, {UrlLatency.schema}"
+        self.tallies = BatchTable(spark, f"{self.folder}/tallies", schema, searched_by="slot_start")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        requests = accepted(parse_requests(unwrap(source))).withColumn("instant", as_instant(F.col("requested_at")))
-        if (delay := self.max_delay_seconds) is not None:
-            # One clock that runs far ahead would otherwise close every window.
-            credible = seconds_between(F.col("appended_at"), F.col("requested_at")) <= delay
-            requests = requests.where(credible).withWatermark("instant", f"{delay} seconds")
+        slot = floor_time(F.col("requested_at"), SLOT).alias("slot_start")
+        return accepted(parse_requests(unwrap(source))).select(slot, "url", "latency_ms")
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.tallies.append(batch_id, latency_totals(rows, "slot_start", "url"))
+        own = self.tallies.read_batches([batch_id])
+        near = self.tallies.history().where(near_times_of(own, "slot_start", (SLOTS_PER_WINDOW - 1) * SLOT))
+        starts = F.array(*(add_seconds(F.col("slot_start"), -back * SLOT) for back in range(SLOTS_PER_WINDOW)))
+        is_earlier, sums = F.col("batch") != str(batch_id), ("hits", "total_ms")
         windows = (
-            requests.groupBy(F.window("instant", "15 minutes", "5 minutes"), "url")
+            near.join(own.select("url").distinct(), "url", "left_semi")
+            .withColumn("window_start", F.explode(starts))
+            .groupBy(*self.keys)
             .agg(
-                F.count("*").alias("hits"),
-                F.sum("latency_ms").alias("total_ms"),
-                F.max("latency_ms").alias("max_ms"),
+                *(F.sum(name).alias(name) for name in sums),
+                *(F.sum(F.when(is_earlier, F.col(name)).otherwise(0)).alias(f"earlier_{name}") for name in sums),
             )
-            .withColumn("window_start", from_instant(F.col("window.start")))
         )
-        # The other windows have never raised an alert, so there is nothing to raise or withdraw.
-        return windows.where((F.col("hits") >= self.min_hits) & (F.col("max_ms") >= self.threshold_ms))
+        is_alert, was_alert = self._is_alert("hits", "total_ms"), self._is_alert("earlier_hits", "earlier_total_ms")
+        change = F.when(~was_alert, "raised").when(is_alert, "updated").otherwise("withdrawn")
+        changed = windows.where((F.col("hits") > F.col("earlier_hits")) & (is_alert | was_alert))
+        self.summary.append(batch_id, changed.withColumn("change", change))
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return super().merge(rows).where(mean_ms() >= self.threshold_ms)
+        return latest_per_key(rows, self.keys, ["hits"])
 
     def present(self, rows: DataFrame) -> DataFrame:
         return _with_mean(rows)
+
+    def result(self) -> DataFrame:
+        return super().result().where(F.col("change") != "withdrawn").drop("change")
+
+    def _is_alert(self, hits: str, total_ms: str) -> Column:
+        slow = integer_mean(F.col(total_ms), F.col(hits)) >= self.threshold_ms
+        return F.when(F.col(hits) >= self.min_hits, slow).otherwise(False)

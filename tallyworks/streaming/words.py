@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import fields
 from tallyworks.functions.times import HOUR, floor_time
+from tallyworks.operators.pruning import near_times_of
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.plans.words.frequent import feed_words
+from tallyworks.sinks.batch_tables import BatchName
 from tallyworks.streaming.summaries import TallyJob
 
 
@@ -46,6 +48,15 @@ class TopWordsPerHour(TallyJob):
     def tally(self, rows: DataFrame) -> DataFrame:
         return feed_words(rows).groupBy(*self.keys).agg(F.count("*").alias("occurrences"))
 
+    def report(self, batch_id: BatchName = "*") -> DataFrame:
+        """The current leaders of each hour that a batch has added words to."""
+        touched = self.summary.history(batch_id).select("batch", "hour_start").distinct()
+        counts = self.summary.partials().where(near_times_of(touched, "hour_start", 0))
+        return self._leaders(self.merge(counts)).join(touched, "hour_start")
+
     def result(self) -> DataFrame:
-        leaders = top_per_group(super().result(), ["hour_start"], [F.desc("occurrences"), "word"], self.top)
+        return self._leaders(super().result())
+
+    def _leaders(self, counts: DataFrame) -> DataFrame:
+        leaders = top_per_group(counts, ["hour_start"], [F.desc("occurrences"), "word"], self.top)
         return leaders.select("hour_start", "place", "word", "occurrences")

@@ -30,10 +30,11 @@ _ODD_TIMES = (
     "2025/10/1",
     "",
 )
-_ODD_NUMBERS = ("+7", "-7", "-0", "007", "2147483647", "-2147483648", "2147483648", "1.0", "1e3", "５", "+", "")
+_ODD_NUMBERS = ("+7", "-7", "-0", "007", "2147483647", "-2147483648", "2147483648", "1.0", "1e3", "５", "+", "", "3\r")
 _USERS = ("guest",) * 4 + ("u1", "u2", "u3", "007", "7", " u1", "", "𠀀", "ｚ")
 _CITIES = ("Oslo",) * 3 + ("oslo", "Oslo ", "", "null", "上海")
 _URLS = ("/index.html",) * 4 + ("/a", "/A", "/a?x=/1", "/a/b", "/", "/?q", "/é", "/(a,b)", "NAN", "a", "")
+_URLS += ("/search", "/cart/", "/a\rb")
 _ODD_ENVELOPES = (
     None,
     "",
@@ -44,6 +45,7 @@ _ODD_ENVELOPES = (
     '{"payload":null}',
     '{"payload":""}',
     '{"payload":40412}',
+    '{"payload":123456789012345678901234}',
     '{"payload":true}',
     '{"payload":{"a":[1,"b"]}}',
     '{"Payload":"u1,r,2025-10-1 9:07"}',
@@ -111,8 +113,8 @@ class _Author(Random):
 
 def _staff_tables(author: _Author) -> dict[str, list]:
     pick = author.choice
-    numbers = ("10",) * 4 + ("20", "30", "010", "10 ", "", "M9")
-    names = ("Ann", "Ann", "Max", "ann", "", '"Lee, Bo"', "𠀀", "ｚ")
+    numbers = ("10",) * 4 + ("20", "30", "010", "10 ", "", "M9", "10\r")
+    names = ("Ann", "Ann", "Max", "ann", "", '"Lee, Bo"', "𠀀", "ｚ", "Bo\rb", "\N{BYTE ORDER MARK}Al")
     sexes = ("M", "M", "F", "F", "m", " M", "Male", "")
     employees = [
         author.line(",", str(author.randrange(90)), pick(names), pick(sexes), pick(numbers)) for _ in range(120)
@@ -150,6 +152,8 @@ def _topic_tables(author: _Author, visits: list[str]) -> dict[str, list]:
         for offset in author.sample(range(200), 110)
     ]
     messages.append(("actions", 9, 3, None, envelope("u1,r,2025-10-1 9:07"), author.arrival()))
+    slow = envelope("2025-10-02 23:59 - u1 /slow 900ms")
+    messages += [("weblog", 9, offset, None, slow, author.arrival()) for offset in range(30)]
 
     def commit() -> tuple:
         group, topic = author.choice(("archiver", "archiver", "other")), author.choice(("actions", "actions", "silent"))
@@ -157,7 +161,8 @@ def _topic_tables(author: _Author, visits: list[str]) -> dict[str, list]:
         start = bases.get(partition, 0) + author.randrange(-20, 220, 20)
         return group, topic, partition, None, start, start + author.choice((0, 20, 20, 300, -20)), author.arrival()
 
-    commits = author.numbered([commit() for _ in range(150)])
+    skipping = [("skipper", "actions", 0, None, start, start + 20, author.arrival()) for start in (0, 100)]
+    commits = author.numbered([*(commit() for _ in range(150)), *skipping])
     return {"broker_messages": author.redelivered(messages), "offset_commits": commits}
 
 

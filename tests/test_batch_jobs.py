@@ -6,19 +6,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.catalog import QUERIES
 from tallyworks.operators.cells import CELL
-from tallyworks.operators.validation import accepted
+from tallyworks.operators.validation import BadLineError, accepted
 from tallyworks.plans.actions import time_city
 from tallyworks.plans.cells import blog, users
 from tallyworks.plans.loads.typed import TypedLoad, load_visits_strictly
 from tallyworks.plans.staff import jobs
 from tallyworks.plans.weblog import reports
 from tallyworks.plans.weblog.daily_stats import DailyUrlStats
+from tallyworks.plans.weblog.funnels import funnel
 from tallyworks.sinks.batch_tables import BatchTable
 from tallyworks.sinks.cell_table import CellTable
-from tallyworks.sources.layouts import parse_visits
+from tallyworks.sources.layouts import parse_requests, parse_visits
 from tallyworks.sources.tables import CELLS, MESSAGES, SCHEMAS, read_table
-from tests.support import NOON, frame, lines, message, read_text, rows_of, write_text
+from tests.support import NOON, add_file, frame, lines, message, read_text, rows_of, write_text
 
 EMPLOYEES = ["1,Tom,M,10", "2,May,F,10", "3,Bob,M,20", "4,Ann,F,30", "5,Max,M,99", "6,Cut"]
 DEPARTMENTS = ["10,Dev,A St", "20,Ops,B St", "30,Mkt,C St", "40"]
@@ -184,3 +186,51 @@ def test_merging_visits_touches_only_cities_and_only_once(spark, tmp_path):
         ("mover", *users.CITY, "Bergen"),
         ("new", *users.CITY, "Bergen"),
     ]
+
+
+@pytest.mark.parametrize("stored", ["Oslo", None])
+def test_a_visited_city_replaces_one_that_was_put_or_deleted_by_hand(spark, tmp_path, stored):
+    table = CellTable(spark, str(tmp_path)).create_if_absent(users.FAMILIES)
+    by_hand = frame(spark, [("u", *users.CITY, stored, datetime(2025, 9, 1))], CELLS)
+    table.put("by-hand", by_hand.withColumn("revision", F.lit(1)))
+    users.merge_visited_cities(table, accepted(parse_visits(lines(spark, ["d,u,2025/10/1 9:07,p,Bergen,ip,1"]))))
+    assert rows_of(table.scan().select("cell_value")) == [("Bergen",)]
+
+
+def test_different_files_and_appended_lines_are_all_loaded_once(spark, tmp_path):
+    load = TypedLoad.of_requests(spark, f"{tmp_path}/table")
+    for name in ("a.log", "b.log"):
+        load.load_files(write_text(tmp_path / "logs" / name, WEB_LOG[:1] * 3))
+    assert load.records().count() == 6
+    write_text(tmp_path / "logs" / "a.log", WEB_LOG[:1] * 3 + ["cut"])
+    write_text(tmp_path / "logs" / "b.log", WEB_LOG[1:2])
+    assert load.load_files(f"{tmp_path}/logs").records().count() == 7
+    assert rows_of(load.quarantine()) == [(f"file:{tmp_path}/logs/a.log", 4, "field_count", "cut")]
+
+
+def test_daily_stats_go_on_after_a_stop_although_the_archive_has_grown(spark, tmp_path):
+    add_file(tmp_path, "weblog_lines", enumerate(WEB_LOG[:1] * 12))
+    DailyUrlStats(spark, f"{tmp_path}/stats").merge_load("lines-0-2", lines(spark, WEB_LOG[:1] * 3))
+    for _ in range(2):
+        stats = QUERIES["url_daily_stats_merge"](spark, str(tmp_path), table=f"{tmp_path}/stats")
+        assert rows_of(stats.select("hits")) == [(12,)]
+
+
+def test_a_strict_job_names_the_first_bad_line_and_leaves_the_earlier_output(spark, staff_files, tmp_path, output):
+    jobs.export_staff(spark, *staff_files, str(output))
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(BadLineError, match=r"emp.txt, line 6: field_count: '6,Cut' \(2 unusable"):
+        jobs.export_staff(spark, *staff_files, str(output), strict=True, replace=True)
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_a_funnel_needs_its_steps_in_order_within_one_session(spark):
+    trails = {
+        "through": ["9:00 /a", "9:00 /b", "9:30 /other", "10:00 /a"],
+        "backwards": ["9:00 /b", "9:00 /a"],
+        "paused": ["9:00 /a", "9:31 /b"],
+    }
+    clicks = [(client, *click.split()) for client, trail in trails.items() for click in trail]
+    log = lines(spark, [f"2025-10-01 {time} - {client} {url} 1ms" for client, time, url in clicks])
+    steps = funnel(accepted(parse_requests(log)), ["/a", "/b", "/a", "/c", "/d"]).drop("session_date", "url")
+    assert rows_of(steps) == [(1, 3, 3 / 4), (2, 1, 1 / 3), (3, 1, 1), (4, 0, 0), (5, 0, None)]

@@ -11,7 +11,8 @@ from tallyworks import cli
 from tallyworks.catalog import QUERIES
 from tallyworks.plain_sql import statement
 from tallyworks.sources import streams
-from tests.support import assert_same_rows, read_text, run_sql, write_text
+from tallyworks.sources.tables import stream_table
+from tests.support import add_file, assert_same_rows, message, read_text, rows_of, run_sql, write_text
 
 
 @pytest.fixture
@@ -44,6 +45,22 @@ def test_file_jobs_take_their_paths_and_options(run, tmp_path):
     assert pq.read_table(tmp_path / "counts" / "headcount").to_pylist() == [{"name": "Dev", "count": 2}]
 
 
+def test_file_jobs_show_their_result_or_fail_strictly(run, tmp_path, capsys):
+    people = write_text(tmp_path / "people", [*(f"{number}|Lee|30" for number in range(40, 10, -1)), "cut"])
+    everyone = run("sort-people", people, tmp_path / "all", "--show", "all")
+    assert everyone.splitlines() == ["name\tage", *(f"Lee {number}\t30" for number in range(11, 41))]
+    assert run("sort-people", people, tmp_path / "some", "--show").count("Lee") == 20
+    with pytest.raises(SystemExit, match="1"):
+        run("sort-people", people, tmp_path / "none", "--strict")
+    assert "people, line 31: field_count" in capsys.readouterr().err and not (tmp_path / "none").exists()
+
+
+def test_lines_are_published_to_a_folder(run, tmp_path):
+    run("publish-lines", write_text(tmp_path / "web.log", ["d t - c /a"]), "weblog", tmp_path / "topic")
+    (part,) = (tmp_path / "topic").rglob("part-*")
+    assert rows_of(pq.ParquetFile(part).read()) == [("weblog", "c", '{"payload":"d t - c /a"}', 1)]
+
+
 def test_a_keyed_table_by_hand(run, tmp_path):
     cell = (tmp_path, "002", "post", "title")
     run("cells", "create", tmp_path, "post", "author")
@@ -52,6 +69,8 @@ def test_a_keyed_table_by_hand(run, tmp_path):
     assert "first" not in run("cells", "get", *cell)
     run("cells", "put", *cell, "another")
     assert "another" in run("cells", "scan", tmp_path, "--column", "post", "title")
+    assert "another" in run("cells", "scan", tmp_path, "--family", "post")
+    assert "another" not in run("cells", "scan", tmp_path, "--family", "author")
     run("cells", "drop", tmp_path)
     with pytest.raises(SystemExit, match="1"):
         run("cells", "scan", tmp_path)
@@ -62,6 +81,8 @@ def test_a_stream_job_on_a_watched_folder(run, tmp_path):
     command = ("stream", "word-counts", tmp_path / "job", "--watch", tmp_path / "inbox", "--delimiter", " ", "--once")
     assert "(to,2)" in run(*command).splitlines()
     assert run(*command) == ""
+    shown = run("stream", "word-counts", tmp_path / "job", "--result", "all")
+    assert shown.splitlines() == ["word\toccurrences", "be\t2", "not\t1", "or\t1", "to\t2"]
 
 
 def test_a_job_ends_when_its_socket_fails(spark, run, tmp_path, monkeypatch):
@@ -80,6 +101,21 @@ def test_stream_jobs_on_stored_topics(run, small_tables, tmp_path):
     assert "(weblog,0," in run("stream", "resume", tmp_path / "resumed", "new", commits, "--topic", "weblog", *source)
 
 
+def test_a_group_goes_on_from_its_ledger_and_tells_a_broker_of_every_partition(run, tmp_path, monkeypatch):
+    add_file(tmp_path, "broker_messages", [message("t", 4, "")])
+    membership = ("g", tmp_path / "ledger", "--topics", "t", "--once")
+    assert "(t,0,4,4,1," in run("stream", "consume", tmp_path / "first", *membership, "--tables", tmp_path)
+
+    # The stored table stands in for the broker.
+    def connect(spark, servers, topics, starts):
+        assert starts == {"t": {0: 5, 1: None}}
+        return stream_table(spark, str(tmp_path), "broker_messages")
+
+    monkeypatch.setattr(streams, "kafka_messages", connect)
+    printed = run("stream", "consume", tmp_path / "second", *membership, "--kafka", "broker:9092", "--partitions", 2)
+    assert printed == "--- GroupConsumer, batch 0 ---\n"
+
+
 def test_the_readme_lists_every_query():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"`{name}`" not in readme] == []

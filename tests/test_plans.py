@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.catalog import QUERIES
+from tallyworks.operators import pruning
 from tallyworks.plans.staff.departments import join_departments
 from tallyworks.sources import layouts
 from tallyworks.sources.records import read_actions
@@ -59,3 +61,16 @@ def test_departments_are_broadcast_only_within_the_limit(spark, strained, small_
 
     assert "Exchange" not in join_plan(spark)
     assert "SortMergeJoin" in join_plan(strained)
+
+
+@pytest.mark.parametrize(("max_times", "max_ranges", "hours_read"), [(99, 9, 9), (99, 2, 16), (2, 9, 93)])
+def test_a_batch_reads_only_the_history_near_its_own_times(
+    spark, tmp_path, plan, monkeypatch, max_times, max_ranges, hours_read
+):
+    monkeypatch.setattr(pruning, "MAX_TIMES", max_times)
+    monkeypatch.setattr(pruning, "MAX_RANGES", max_ranges)
+    hours = spark.range(200).select("id", F.expr("timestampadd(HOUR, id, timestamp_ntz '2025-03-09')").alias("time"))
+    hours.write.parquet(f"{tmp_path}/history")
+    near = pruning.near_times_of(hours.where("id IN (10, 20, 100)"), "time", 3600)
+    read = spark.read.parquet(f"{tmp_path}/history").where(near)
+    assert read.count() == hours_read and re.search(r"PushedFilters.*GreaterThanOrEqual\(time", plan(read))

@@ -3,11 +3,12 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyworks import workspace
+from tallyworks import filesystem, workspace
 from tallyworks.operators.cells import CELL, CellColumn
 from tallyworks.sinks import batch_tables, folders
 from tallyworks.sinks.batch_tables import BatchTable, SummaryTable
@@ -46,7 +47,7 @@ def test_batch_names_cannot_be_paths_or_patterns(spark, tmp_path, name):
 
 
 def test_compaction_keeps_the_totals_and_remembers_the_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "BATCHES_PER_CHECK", 3)
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_SEGMENT", 3)
     table = SummaryTable(spark, str(tmp_path), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
     for batch in [*range(7), 0, 4]:
         table.append(batch, frame(spark, [("a", 2**batch)], COUNTS))
@@ -56,12 +57,32 @@ def test_compaction_keeps_the_totals_and_remembers_the_batches(spark, tmp_path,
 
 
 def test_small_batches_do_not_have_a_large_table_rewritten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "BATCHES_PER_CHECK", 2)
-    table = SummaryTable(spark, str(tmp_path), "id bigint")
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_SEGMENT", 2)
+    table = BatchTable(spark, str(tmp_path), "id bigint")
     for batch, rows in enumerate([50_000, 1, 1, 1, 1, 1]):
         table.append(batch, spark.range(rows))
     assert table.read().count() == 50_005
-    assert len(list(tmp_path.glob("generation=*"))) == 2
+    assert sum(pq.read_metadata(part).num_rows for part in tmp_path.glob("segment=*/*/part-*")) < 50_010
+
+
+def test_a_long_history_is_read_from_few_files_and_still_knows_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_SEGMENT", 2)
+    table = BatchTable(spark, str(tmp_path), COUNTS, searched_by="n")
+    for batch in range(21):
+        table.append(batch, frame(spark, [("a", batch)], COUNTS))
+    assert not table.append(3, frame(spark, [("replayed", 3)], COUNTS))
+    assert rows_of(table.history()) == [("a", batch, str(batch)) for batch in range(21)]
+    assert len(table.read().inputFiles()) <= 4
+
+
+def test_a_batch_that_failed_before_a_segment_was_rolled_counts_once_when_it_is_repeated(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_SEGMENT", 2)
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    table.append(0, spark.range(1))
+    with pytest.raises(PySparkException, match="staged crash"):
+        table.append(1, spark.range(1).select(F.raise_error(F.lit("staged crash")).alias("id")))
+    table.append(1, spark.range(1, 2))
+    assert rows_of(table.read()) == [(0,), (1,)]
 
 
 class TestCellTable:
@@ -114,8 +135,9 @@ class TestMessageTable:
     def test_only_overlapping_batches_are_consulted_and_holes_can_be_filled(self, table):
         table.take(0, self.deliveries(table, 1, 1, 5))
         table.take(1, self.deliveries(table, 6, 9))
-        assert table.ledger.overlapping(self.deliveries(table, 3, 5)) == [0]
-        assert table.ledger.overlapping(self.deliveries(table, 10).union(self.deliveries(table, 3, partition=1))) == []
+        assert rows_of(table.ledger.overlapping(self.deliveries(table, 3, 5, 900))) == [(0,)]
+        elsewhere = self.deliveries(table, 10).union(self.deliveries(table, 3, partition=1))
+        assert rows_of(table.ledger.overlapping(elsewhere)) == []
         assert rows_of(table.take(2, self.deliveries(table, 1, 3, 9)).select("msg_offset")) == [(3,)]
 
     def test_a_batch_that_stopped_before_its_commit_is_committed_on_replay(self, table):
@@ -170,6 +192,14 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert workspace.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = workspace.materialize(spark.range(3), "numbers")
+    with workspace.scratch_scope():
+        (file,) = workspace.materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file) and outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})

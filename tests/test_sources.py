@@ -11,7 +11,7 @@ from tallyworks.operators.validation import strictly_accepted
 from tallyworks.sources import layouts
 from tallyworks.sources.streams import folder_lines, from_kafka_records, kafka_options, socket_lines
 from tallyworks.sources.tables import MESSAGES
-from tallyworks.sources.text_files import read_lines, restore_text_files
+from tallyworks.sources.text_files import NUMBERED, read_lines, restore_text_files
 from tests.support import frame, lines, rows_of, write_text
 
 # The lines, sound and broken, are made up for the test.
@@ -54,14 +54,17 @@ def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
-    numbered = read_lines(session, str(tmp_path), in_order=True).select("line_no", "line_text")
-    assert [text for _, text in rows_of(numbered)] == texts
+    numbered = read_lines(session, str(tmp_path), numbering="overall").select("line_no", "line_text")
+    assert rows_of(numbered) == list(enumerate(texts, start=1))
+    in_second = read_lines(session, str(tmp_path), numbering="per_file").where(F.col("source").endswith("b.log"))
+    assert rows_of(in_second.drop("source")) == list(enumerate(texts[20:300], start=1))
 
 
 def test_archived_lines_come_back_from_text_files_unchanged(spark):
-    texts = ["", " padded ", "tab\there", '"quoted",\\', "上海", "twice", "twice", "x" * 200_000]
-    restored = read_lines(spark, restore_text_files(lines(spark, texts)))
-    assert sorted(row.line_text for row in restored.collect()) == sorted(texts)
+    texts = ["\N{BYTE ORDER MARK}", "", " padded ", "tab\there", '"quoted",\\', "上海", "twice", "twice", "x" * 200_000]
+    texts += ["inner\rand last\r", ":1:"]
+    restored = read_lines(spark, restore_text_files(lines(spark, texts), "archive"), NUMBERED)
+    assert rows_of(restored) == [("archive", *line) for line in enumerate(texts)]
 
 
 def test_a_socket_and_a_folder_give_lines_of_the_same_shape(spark, tmp_path):

@@ -7,7 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyworks.catalog import QUERIES
@@ -16,7 +16,9 @@ from tallyworks.plans.cells.blog import open_blog
 from tallyworks.plans.cells.users import CITY
 from tallyworks.sinks import batch_tables
 from tallyworks.sinks.cell_table import CellTable
-from tallyworks.sources.streams import folder_lines, record
+from tallyworks.sinks.commit_log import CommitLog, read_commits
+from tallyworks.sources.messages import POSITION_SCHEMA
+from tallyworks.sources.streams import folder_lines, record, replay_in_batches
 from tallyworks.sources.tables import SCHEMAS, read_table, stream_table
 from tallyworks.streaming import blog, cities, topics, users, visits, weblog, words
 from tallyworks.streaming.live import run_until_stopped
@@ -93,12 +95,12 @@ def run_with_restarts(spark, data_dir: str, folder: Path, name: str):
     return job.result().toArrow(), job.report().select("batch").distinct().count()
 
 
-@pytest.fixture(scope="module")
-def restarted(request, spark, awkward, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("restarts")
+@pytest.fixture(scope="module", params=["spark", "strained"])
+def restarted(request, awkward, tmp_path_factory):
+    session, folder = request.getfixturevalue(request.param), tmp_path_factory.mktemp("restarts")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(batch_tables, "BATCHES_PER_CHECK", 2)
-        with side_by_side(request, lambda name: run_with_restarts(spark, awkward, folder / name, name)) as running:
+        patch.setattr(batch_tables, "BATCHES_PER_SEGMENT", 2)
+        with side_by_side(request, lambda name: run_with_restarts(session, awkward, folder / name, name)) as running:
             yield running
 
 
@@ -206,14 +208,75 @@ def test_fast_requests_that_come_late_withdraw_an_alert(spark, deliver, folder):
     assert rows_of(deliver(job, requests(499, [3])).result()) == []
 
 
-def test_alerts_with_a_delay_limit_ignore_stragglers_and_survive_a_clock_far_ahead(spark, deliver, folder):
-    def request(url, time):
-        return message("weblog", 0, f"{time} - c {url} 900ms")
+def test_alerts_report_what_changed_and_take_requests_of_any_time(spark, deliver, folder):
+    def request(url, time, latency=900):
+        return message("weblog", 0, f"{time} - c {url} {latency}ms")
+
+    def changes(batch):
+        return set(rows_of(job.report(batch).select("url", "change")))
+
+    now, job = "2025-10-01 12:00", weblog.SlowUrlAlerts(spark, folder, min_hits=1)
+    ahead = request("/ahead", "2037-01-01 12:00")
+    deliver(job, [request("/a", now), request("/b", now), request("/fast", now, 200), ahead])
+    deliver(job, [request("/a", now), request("/b", now, 1), request("/straggler", "2025-09-01 11:00")])
+    assert changes(0) == {("/a", "raised"), ("/b", "raised"), ("/ahead", "raised")}
+    assert changes(1) == {("/a", "updated"), ("/b", "withdrawn"), ("/straggler", "raised")}
+    assert not (Path(folder) / "checkpoint" / "state").exists()
+
+
+def test_the_console_shows_the_most_frequent_words_so_far(spark, deliver, folder, capsys):
+    job = deliver(words.TopWordsPerHour(spark, folder, top=2), [(1, NOON, None, "z,z,z,a,b,c")], "word_lines")
+    deliver(job, [(2, NOON, None, "c")], "word_lines", console=True)
+    assert capsys.readouterr().out.splitlines()[1:] == [f"({NOON},1,z,3)", f"({NOON},2,c,2)"]
+
+
+def test_a_redelivered_visit_is_not_reported_again(spark, deliver, folder, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_SEGMENT", 2)
+    job = visits.DeduplicatedSlotCounts(spark, folder)
+    for offsets in ([0, 1], [1], [0, 2]):
+        deliver(job, [message("access", offset, "d,u,2025/10/1 12:04,p,c,ip,1") for offset in offsets])
+    assert [rows_of(job.report(batch)) for batch in range(3)] == [[("0", NOON, 2)], [], [("2", NOON, 1)]]
+
+
+def test_what_a_job_cannot_use_is_quarantined_with_its_reason(spark, deliver, tmp_path):
+    # The broken records are made up for the test.
+    slots = deliver(visits.SlotCounts(spark, f"{tmp_path}/slots"), [(1, NOON, "d,u,never")], "access_lines")
+    assert rows_of(slots.quarantine.read()) == [(NOON, "d,u,never", "bad_time")]
+
+    broken = [message("t", 0, "d t - c /a slow,r,never"), ("t", 0, 1, None, None, NOON)]
+    latency = deliver(weblog.UrlLatency(spark, f"{tmp_path}/latency"), broken)
+    no_users = partial(frame, spark, [], SCHEMAS["user_city_cells"])
+    totals = cities.CitySlotTotals(spark, f"{tmp_path}/totals", no_users, CellTable(spark, f"{tmp_path}/a"))
+    deliver(totals, [])
+    for job, reason in [(latency, "bad_number"), (totals, "bad_time")]:
+        assert rows_of(job.quarantine.read()) == [("t", 0, 0, broken[0][4], reason), ("t", 0, 1, None, "no_value")]
+
+    stray = (1, "put", "row", "other", "q", "value", NOON)
+    posts = CellTable(spark, f"{tmp_path}/b").create_if_absent(["post"])
+    upserts = deliver(blog.CellUpserts(spark, f"{tmp_path}/upserts", posts), [stray], "blog_mutations")
+    assert rows_of(upserts.quarantine.read()) == [(*stray, "unknown_family")]
+
+
+def test_the_router_stores_typed_records_and_dead_letters(spark, deliver, folder):
+    action, request, visit = "u,r,2025-10-1 12:00", "2025-10-01 12:00 - c /a 5ms - 9", "d,u,2025/10/1 12:00,p,c,ip,1"
+    sound = [message("actions", 0, action), message("weblog", 1, request), message("access", 2, visit)]
+    dead = [message("access", 3, action), message("other", 4, action)]
+    job = deliver(topics.TopicRouter(spark, folder), sound + dead)
+    assert {topic: rows_of(table.read()) for topic, table in job.records.items()} == {
+        "actions": [("actions", 0, 0, "u", "r", NOON, NOON)],
+        "weblog": [("weblog", 0, 1, NOON.date(), NOON, "c", "/a", 5, 9)],
+        "access": [("access", 0, 2, "d", "u", NOON, NOON, "p", "c", "ip", 1)],
+    }
+    letters = [("access", 0, 3, dead[0][4], "malformed"), ("other", 0, 4, dead[1][4], "unknown_topic")]
+    assert rows_of(job.dead_letters.read()) == letters
+
 
-    job = weblog.SlowUrlAlerts(spark, folder, min_hits=1, max_delay_seconds=600)
-    deliver(job, [request("/first", "2025-10-01 12:00"), request("/ahead", "2037-01-01 12:00")])
-    deliver(job, [request("/second", "2025-10-01 11:55"), request("/straggler", "2025-10-01 11:00")])
-    assert {row.url for row in job.result().collect()} == {"/first", "/second"}
+def test_the_city_lookup_is_rebuilt_only_when_the_user_table_changes(strained, tmp_path):
+    lookup = cities.CityLookup(partial(read_table, strained, str(tmp_path), "user_city_cells"))
+    add_file(tmp_path, "user_city_cells", [("u", *CITY, "Oslo", NOON)])
+    assert lookup.cities() is lookup.cities()
+    add_file(tmp_path, "user_city_cells", [("u", *CITY, "Bergen", NOON + timedelta(1))])
+    assert rows_of(lookup.cities()) == [("u", "Bergen")]
 
 
 def test_a_late_action_joins_two_sessions(spark, deliver, folder):
@@ -280,3 +343,48 @@ def test_a_consumer_replays_its_last_batch_or_goes_on_after_it(spark, deliver, f
     assert rows_of(job.result().select("partition_id", "msg_offset")) == [*((0, at) for at in range(start, 6)), (1, 0)]
     committed = job.ledger.commits().where(F.col("partition_id") == 0)
     assert rows_of(committed.select("group_name", "commit_id", "from_offset", "until_offset")) == [("g", 0, start, 6)]
+
+
+@pytest.mark.parametrize(("resume_at", "first"), [("from_offset", 4), ("until_offset", 6)])
+def test_a_consumer_resumes_from_the_ledger_of_another_job(spark, deliver, tmp_path, monkeypatch, resume_at, first):
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_SEGMENT", 2)
+    earlier = topics.OffsetLedger(spark, f"{tmp_path}/earlier", "g")
+    for start in (0, 2, 4):
+        deliver(earlier, [message("t", start, ""), message("t", start + 1, "")])
+    commits = read_commits(spark, earlier.folder)
+    later = topics.ResumedConsumer(spark, f"{tmp_path}/later", "g", "t", commits, resume_at=resume_at)
+    assert rows_of(deliver(later, [message("t", 6, "")]).result().select("msg_offset")) == [*zip(range(first, 7))]
+
+
+def test_commits_in_no_order_are_refused(spark, folder):
+    commits = frame(spark, [(None, "g", "t", 0, 0, 1, 2, NOON)], SCHEMAS["offset_commits"])
+    with pytest.raises(PySparkException, match="no commit_id"):
+        topics.ResumedConsumer(spark, folder, "g", "t", commits)
+
+
+def test_a_fresh_run_replays_only_each_topics_last_batch_and_commits_on(spark, deliver, tmp_path):
+    ledger = CommitLog(spark, f"{tmp_path}/commits")
+    ledger.commit("elsewhere", 0, "other", frame(spark, [("a", 0, 77)], POSITION_SCHEMA))
+    first = topics.GroupConsumer(spark, f"{tmp_path}/first", "g", ["a", "b"], ledger)
+    deliver(first, [message("a", 0, ""), message("a", 0, "", partition=1), message("b", 0, ""), message("c", 0, "")])
+    deliver(first, [message("a", 1, "")])
+    ledger.compact()
+    second = topics.GroupConsumer(spark, f"{tmp_path}/second", "g", ["a", "b"], ledger, "from_offset")
+    deliver(second, [message("a", 5, "", partition=2)])
+    assert rows_of(second.result().drop("msg_value")) == [("a", 0, 1), ("a", 2, 5), ("b", 0, 0)]
+    assert rows_of(ledger.read().select("group_name", "topic", "partition_id", "from_offset", "until_offset")) == [
+        ("g", "a", 0, 1, 2),
+        ("g", "a", 1, 1, 1),
+        ("g", "a", 2, 5, 6),
+        ("g", "b", 0, 0, 1),
+        ("other", "a", 0, 77, 78),
+    ]
+
+
+@pytest.mark.parametrize("files", [1, 30])
+def test_a_table_of_any_number_of_files_is_replayed_in_several_batches(spark, tmp_path, folder, files):
+    for number in range(files):
+        add_file(tmp_path, "broker_messages", [message("t", offset, "") for offset in range(number, 60, files)])
+    source = replay_in_batches(read_table(spark, str(tmp_path), "broker_messages"), batches=3)
+    job = topics.OffsetLedger(spark, folder, "g").catch_up(source)
+    assert rows_of(job.result()) == [("t", 0, 0, 60, 60)] and 3 <= job.report().count() <= 5
