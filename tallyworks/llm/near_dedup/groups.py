@@ -20,18 +20,21 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.near_dedup.comparison import Seat, TileEntry, confirm_links, plan_visits
 from tallyworks.llm.near_dedup.sketches import Similarity, bands_and_sketches, shingle_sets
-from tallyworks.llm.support import arrays, files
+from tallyworks.llm.support import arrays
 from tallyworks.llm.support.rows import document_key, unpack, whole_row
 from tallyworks.llm.support.tasks import map_batches, map_rows
 from tallyworks.operators.components import connected_groups
 from tallyworks.operators.skew import join_lookup, with_group_totals
 from tallyworks.session import shuffle_tasks
+from tallyworks.sinks.bucketed import read_bucketed, write_bucketed
 from tallyworks.workspace import materialize, scratch_folder
 
 BLOCK_BYTES = 2**19
-# A cell's residents, and each side of a tile, number about this many. Long documents make cells smaller.
-GROUP_NODES = 512
+# A task compares about this many residents of a cell with as many visitors. Long documents make cells smaller.
+GROUP_NODES = 96
 CELL_SHINGLES = 2**19
+# Sketches are cheap to compare, so the side of a tile is this many times as long.
+TILE_FACTOR = 4
 
 
 def near_duplicate_groups(
@@ -108,7 +111,8 @@ def _node_groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity, gro
     labelled = candidates.join(within_cells.withColumnRenamed("label", "node"), "node", "left")
     label = F.coalesce("root", "node").alias("label")
     labelled = materialize(labelled.select("node", "cell", "sketch", label), "labels")
-    across_cells = _confirm(_remaining_visits(members, labelled, similarity, group_nodes), node_texts, similarity)
+    visits = materialize(_remaining_visits(members, labelled, similarity, TILE_FACTOR * group_nodes), "visits")
+    across_cells = _confirm(_in_sittings(visits, group_nodes), node_texts, similarity)
 
     # An anchor lends its name to its followers, but may have joined another group in its own cell.
     renamed = within_cells.join(within_cells.select(F.col("root").alias("label")).distinct(), "label", "left_semi")
@@ -149,8 +153,8 @@ def _fetch_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     path, buckets = scratch_folder(spark, "candidate-texts"), shuffle_tasks(spark)
     wanted = texts.join(candidates.select("key", "node"), "key").select("node", "text")
-    files.write_bucketed(wanted.dropDuplicates(["node"]), path, "node", buckets)
-    return files.read_bucketed(spark, path, "node bigint, text string", "node", buckets)
+    write_bucketed(wanted.dropDuplicates(["node"]), path, "node", buckets)
+    return read_bucketed(spark, path, "node bigint, text string", "node", buckets)
 
 
 def _confirm(seats: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -162,22 +166,22 @@ def _confirm(seats: DataFrame, node_texts: DataFrame, similarity: Similarity) ->
     return materialize(links, "links")
 
 
-def _remaining_visits(members: DataFrame, labelled: DataFrame, similarity: Similarity, group_nodes: int) -> DataFrame:
+def _remaining_visits(members: DataFrame, labelled: DataFrame, similarity: Similarity, tile_nodes: int) -> DataFrame:
     """The seats that settle all candidate pairs with different labels and cells."""
     parties = members.join(labelled, "node").groupBy("bucket", "label")
     parties = parties.agg(F.count("*").alias("nodes"), F.min("cell").alias("low"), F.max("cell").alias("high"))
     largest = F.max(F.struct("nodes", "label"))
     buckets = parties.groupBy("bucket").agg(
         largest["label"].alias("largest"),
-        F.ceil((F.sum("nodes") - largest["nodes"]) / group_nodes).alias("left_parts"),
-        F.ceil(F.sum("nodes") / group_nodes).alias("right_parts"),
+        F.ceil((F.sum("nodes") - largest["nodes"]) / tile_nodes).alias("left_parts"),
+        F.ceil(F.sum("nodes") / tile_nodes).alias("right_parts"),
         (F.min("low") != F.max("high")).alias("spans_cells"),
     )
     unsettled = materialize(buckets.where("left_parts > 0 AND spans_cells"), "unsettled")
     entrants = join_lookup(members, unsettled, ["bucket"], spread="node").join(labelled, "node")
 
     def side(rows: DataFrame, is_left: bool, own_parts: str, other_parts: str) -> DataFrame:
-        repeated = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other_parts) - 1)))
+        repeated = rows.withColumn("other", F.explode(_all_parts(F.col(other_parts))))
         corner = [_part(F.col(own_parts)), F.col("other")]
         tile = F.xxhash64("bucket", *(corner if is_left else reversed(corner)))
         return repeated.withColumns({"tile": tile, "is_left": F.lit(is_left)}).select(*TileEntry._fields)
@@ -186,8 +190,23 @@ def _remaining_visits(members: DataFrame, labelled: DataFrame, similarity: Simil
     right = side(entrants, False, "right_parts", "left_parts")
     tiles = left.union(right).repartition(shuffle_tasks(members.sparkSession), "tile").sortWithinPartitions("tile")
     schema = "node bigint, label bigint, is_visitor boolean, cells array<bigint>"
-    visits = map_rows(tiles, lambda rows: plan_visits(rows, similarity), schema).distinct()
-    return visits.withColumns({"cell": F.explode("cells"), "anchor": F.lit(None).cast("bigint")})
+    visits = map_rows(tiles, lambda rows: plan_visits(rows, similarity), schema)
+    cells = F.array_distinct(F.flatten(F.collect_set("cells"))).alias("cells")
+    return visits.groupBy("node", "label", "is_visitor").agg(cells).withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _in_sittings(seats: DataFrame, group_nodes: int) -> DataFrame:
+    """Split a cell with many visitors into several, each with all of its residents and some of the visitors."""
+    counted = seats.withColumn("visit", F.col("is_visitor").cast("int"))
+    counted = with_group_totals(counted, ["cell"], "node", visitors=(F.sum, "visit"))
+    sittings = F.ceil(F.col("visitors") / group_nodes)
+    attended = F.when(F.col("is_visitor"), F.array(_part(sittings))).otherwise(_all_parts(sittings))
+    split = counted.withColumn("sitting", F.explode(attended))
+    return split.withColumns({"cell": F.xxhash64("cell", "sitting"), "anchor": F.lit(None).cast("bigint")})
+
+
+def _all_parts(parts: Column) -> Column:
+    return F.sequence(F.lit(0).cast("bigint"), parts - 1)
 
 
 def _part(parts: Column) -> Column:
