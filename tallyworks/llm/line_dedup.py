@@ -22,6 +22,7 @@ from tallyworks.llm.support.rows import DOCUMENT_KEY, document_key, text_or_empt
 from tallyworks.operators.skew import join_lookup
 from tallyworks.operators.validation import compute_once
 from tallyworks.session import shuffle_tasks
+from tallyworks.sinks.bucketed import read_bucketed, write_bucketed
 from tallyworks.workspace import materialize, scratch_folder
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -132,11 +133,11 @@ class LineIndex:
         return reduce(_merge_two, tables) if tables else self._spark.read.schema(_RUN_SCHEMA).parquet()
 
     def _read(self, run: Run) -> DataFrame:
-        return files.read_bucketed(self._spark, run.path, _RUN_SCHEMA, "line_hash", self._buckets)
+        return read_bucketed(self._spark, run.path, _RUN_SCHEMA, "line_hash", self._buckets)
 
     def _write(self, tallies: DataFrame, level: int, first: int, last: int) -> None:
         path = f"{self._path}/level-{level}-batches-{first}-{last}-{uuid.uuid4().hex}"
-        files.write_bucketed(tallies, path, "line_hash", self._buckets)
+        write_bucketed(tallies, path, "line_hash", self._buckets)
 
 
 def remove_repeated_lines(

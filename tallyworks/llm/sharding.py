@@ -7,7 +7,8 @@ appended, only the rows that belong in the new ones move.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.support.rows import number_rows, text_or_empty
+from tallyworks.llm.support.rows import text_or_empty
+from tallyworks.operators.ranking import number_rows
 
 # The multiplier of the 64-bit linear congruential generator in the published algorithm.
 MULTIPLIER = 2862933555777941757

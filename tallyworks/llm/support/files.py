@@ -1,4 +1,4 @@
-"""Files and bucketed tables on storage that all executors share."""
+"""Files on storage that all executors share."""
 
 import json
 import uuid
@@ -7,34 +7,23 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyworks import filesystem
 
 
-def _hadoop(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme, so that a task finds the same place as Spark does."""
-    store, location = _hadoop(spark, path)
-    return store.makeQualified(location).toString()
-
-
 def create_folder(spark: SparkSession, path: str) -> str:
     """Create an output folder, which must not exist yet, and return its qualified path."""
     if filesystem.exists(spark, path):
         raise FileExistsError(path)
-    store, location = _hadoop(spark, path)
+    store, location = filesystem.resolve(spark, path)
     store.mkdirs(location)
-    return qualified(spark, path)
+    return filesystem.qualified(spark, path)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
-    store, location = _hadoop(spark, path)
+    store, location = filesystem.resolve(spark, path)
     stream = store.create(location, False)
     try:
         stream.write(content)
@@ -49,7 +38,7 @@ def write_settings(spark: SparkSession, folder: str, settings: dict) -> None:
 
 def read_settings(spark: SparkSession, folder: str) -> dict | None:
     """What `write_settings` recorded, if anything."""
-    store, location = _hadoop(spark, f"{folder}/_settings.json")
+    store, location = filesystem.resolve(spark, f"{folder}/_settings.json")
     if not store.exists(location):
         return None
     stream = store.open(location)
@@ -79,31 +68,3 @@ def publish_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     with store.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
         yield stream
     store.move(draft, f"{location}/{name}")
-
-
-@contextmanager
-def _external_table(spark: SparkSession) -> Iterator[str]:
-    """A passing catalog name. Spark knows buckets only by the catalog; dropping an external table keeps its files."""
-    name = f"bucketed_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write a new Parquet folder that is hashed into buckets and sorted by `key`."""
-    with _external_table(rows.sparkSession) as name:
-        writer = rows.write.bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(name, format="parquet", path=qualified(rows.sparkSession, path), compression="zstd")
-
-
-def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
-    """Read a folder of `write_bucketed` so that joins and groupings on `key` need not shuffle it."""
-    location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
-    with _external_table(spark) as name:
-        spark.sql(
-            f"CREATE TABLE {name} ({schema}) USING parquet "
-            f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
-        )
-        return spark.table(name)

@@ -1,12 +1,8 @@
-"""Bringing narrow results back to the documents they are about, and numbering rows without gathering a group."""
+"""Bringing narrow results back to the documents they are about."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.workspace import materialize
-
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
 
@@ -38,22 +34,3 @@ def unpack(rows: DataFrame, **results: Column) -> DataFrame:
     pending = dict(results)
     fields = [pending.pop(name.lower(), F.col("row")[name]).alias(name) for name in rows.schema["row"].dataType.names]
     return rows.select(*fields, *(result.alias(name) for name, result in pending.items()))
-
-
-def number_rows(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
-    """Add `name`, which counts the rows of each `group` from 0 in `order`. The group must not be null.
-
-    The rows are sorted over all tasks, with ties cut by a serial number, so neither a large group nor a repeated row
-    fills one task. Only one summary per task and group passes through a window.
-    """
-    serial = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "unsorted")
-    ranged = serial.repartitionByRange(group, *order, "_serial").sortWithinPartitions(group, *order, "_serial")
-    placed = ranged.withColumns({"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    placed = materialize(placed, "sorted")
-    earlier_tasks = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        placed.groupBy(group, "_task")
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(group, "_task", (F.zeroifnull(F.sum("_rows").over(earlier_tasks)) - F.col("_first")).alias("_shift"))
-    )
-    return placed.join(shifts, [group, "_task"]).select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.support.rows import number_rows
 from tallyworks.llm.support.tasks import local_table, map_batches, to_columns
 from tallyworks.llm.tokens.configurations import Configuration, plan_sequences
 from tallyworks.llm.tokens.encoding import SharedTokenizer
+from tallyworks.operators.ranking import number_rows
 from tallyworks.workspace import materialize
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"

@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks import filesystem
 from tallyworks.llm.support import files
 from tallyworks.llm.support.rows import DOCUMENT_KEY, document_key
 from tallyworks.llm.support.tasks import map_batches, map_rows
@@ -101,7 +102,7 @@ def _stored_files(spark: SparkSession, path: str) -> DataFrame:
     """Each file with the number of ids in the files before it. The window sees one short row per file."""
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     listed = spark.read.parquet(f"{path}/manifest").select(
-        F.concat(F.lit(f"{files.qualified(spark, path)}/"), "file").alias("path"),
+        F.concat(F.lit(f"{filesystem.qualified(spark, path)}/"), "file").alias("path"),
         F.zeroifnull(F.sum("tokens").over(earlier)).alias("file_start"),
     )
     return listed.repartition(shuffle_tasks(spark))

@@ -18,6 +18,7 @@ from tallyworks.llm.support.tasks import map_rows
 from tallyworks.llm.warc.records import BLANK_LINE, PAGE_ID, REFERS_TO_PAGE_ID, split_record
 from tallyworks.operators.skew import join_lookup, with_group_totals
 from tallyworks.session import shuffle_tasks
+from tallyworks.sinks.bucketed import read_bucketed, write_bucketed
 from tallyworks.workspace import materialize
 
 # The WARC 1.1 profile of a revisit whose payload equals that of an earlier record.
@@ -81,7 +82,7 @@ def restore_records(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"no complete archive at {path}")
     headers = spark.read.parquet(f"{path}/headers")
     schema = "address binary, payload binary"
-    payloads = files.read_bucketed(spark, f"{path}/payloads", schema, "address", settings["buckets"])
+    payloads = read_bucketed(spark, f"{path}/payloads", schema, "address", settings["buckets"])
     joined = join_lookup(headers.dropna(subset="address"), payloads, ["address"], spread="header", how="left")
     damaged = F.raise_error(F.concat(F.lit("missing or damaged payload "), F.hex("address")))
     verified = joined.withColumn("payload", F.when(_address() == F.col("address"), F.col("payload")).otherwise(damaged))
@@ -95,7 +96,7 @@ def _store(headers: DataFrame, content: DataFrame, path: str) -> None:
     folder, buckets = files.create_folder(spark, path), shuffle_tasks(spark)
     # Each task drops its own copies before the one shuffle, which also deals the payloads into their buckets.
     payloads = content.select(_address().alias("address"), "payload").dropDuplicates(["address"])
-    files.write_bucketed(payloads, f"{folder}/payloads", "address", buckets)
+    write_bucketed(payloads, f"{folder}/payloads", "address", buckets)
     headers.write.parquet(f"{folder}/headers", compression="zstd")
     files.write_settings(spark, folder, {"buckets": buckets})
 
