@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -56,9 +56,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the planner the true size
     of the rows, so that it broadcasts them only if they are small.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize_result(rows.sparkSession, lambda: rows, purpose)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`materialize` what `build` returns, and then remove the scratch folders that it made on the way."""
+    path = scratch_folder(spark, purpose)
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
