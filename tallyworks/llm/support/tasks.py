@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyworks.filesystem import TemporaryFolder
 from tallyworks.llm.support.files import write_bytes
-from tallyworks.workspace import scratch_folder
+from tallyworks.workspace import shared_folder
 
 # `map_rows` turns this many rows into Python objects at a time, and passes on its output at about this size.
 ROWS_AT_ONCE = 512
@@ -25,7 +26,7 @@ _supplying = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let executors import this package without having it installed."""
+    """Let executors import this package without having it installed, also those that start later."""
     context = spark.sparkContext
     with _supplying:
         if context in _supplied:
@@ -34,7 +35,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.write(module, module.relative_to(_PACKAGE.parent))
-        path = scratch_folder(spark, f"{_PACKAGE.name}-modules.zip")
+        path = f"{TemporaryFolder(spark, shared_folder(spark)).path}/{_PACKAGE.name}-modules.zip"
         write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _supplied.add(context)

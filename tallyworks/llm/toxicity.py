@@ -7,6 +7,7 @@ of the text, so that a toxic paragraph still shows in a long document. Only the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 from tallyworks.llm.support import arrays
 from tallyworks.llm.support.folding import fold
 from tallyworks.llm.support.tasks import local_table, map_batches, ship_package
-from tallyworks.workspace import materialize
+from tallyworks.workspace import materialize, scratch_scope
 
 GRAM_SIZES = range(3, 8)
 THRESHOLD = 0.5
 # Each n-gram is taken to occur in this many more documents, shared between the classes as all n-grams are.
 SMOOTHING = 2.0
-# An n-gram can be a feature if this many examples hold it, and its log-count ratio is this far from 0.
+# An n-gram can be a feature if this many examples hold it and its log-count ratio reaches this. None counts against
+# toxicity, so no amount of harmless text excuses an insult.
 MIN_DOCUMENTS = 2
 MIN_RATIO = 1.0
 L1_PENALTY = L2_PENALTY = 1.0
@@ -31,6 +33,8 @@ DESCENT_STEPS = 300
 BLOCK_BYTES = 2**18
 # A task passes on its n-gram counts whenever it has gathered this many occurrences.
 GRAMS_PER_FLUSH = 2**21
+# The regression works through this many examples at a time, which keeps its scratch arrays small.
+EXAMPLES_PER_SLICE = 1024
 
 # The low bits of an n-gram's hash are cleared, so that they can hold the number of a row of a block.
 _ROW_BITS = np.uint64(BLOCK_BYTES // arrays.ROW_BYTES - 1)
@@ -58,6 +62,23 @@ class ToxicityModel:
         return cls(grams, np.array([weights[gram] for gram in grams.view(np.int64).tolist()]), bias)
 
 
+class _Slice(NamedTuple):
+    """Some examples' labels, and their scaled features as a sparse matrix."""
+
+    toxic: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product with `weights`, of which the last is the bias."""
+        return np.bincount(self.rows, self.values * weights[self.columns], len(self.toxic)) + weights[-1]
+
+    def transposed_times(self, per_row: np.ndarray, width: int) -> np.ndarray:
+        """The product of the transposed matrix, with its column for the bias, and a value per example."""
+        return np.append(np.bincount(self.columns, self.values * per_row[self.rows], width), per_row.sum())
+
+
 def train_toxicity(
     documents: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_features: int = 4096
 ) -> ToxicityModel:
@@ -71,24 +92,10 @@ def train_toxicity(
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "examples")
-
-    grams, ratios = _telling_grams(examples, max_features)
-    table = arrays.KeyTable(grams)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for block in arrays.text_blocks(batches, BLOCK_BYTES):
-            rows, features, values = _features(block["text"], table)
-            bounds = pa.array(np.searchsorted(rows, np.arange(len(block) + 1)), pa.int32())
-            lists = (features.astype(np.int32), values.astype(np.float32))
-            yield [block["doc_id"], block["toxic"], *(pa.ListArray.from_arrays(bounds, items) for items in lists)]
-
-    schema = "doc_id bigint, toxic boolean, features array<int>, values array<float>"
-    matrix = map_batches(examples, describe, schema).toArrow().sort_by("doc_id")
-    features, values = (matrix[name].combine_chunks() for name in ("features", "values"))
-    rows, columns = features.value_parent_indices().to_numpy(), features.flatten().to_numpy().astype(np.int64)
-    scaled = values.flatten().to_numpy() * ratios[columns]
-    trust, bias = _fit_logistic(rows, columns, scaled, matrix["toxic"].to_numpy(), len(grams))
+    with scratch_scope():
+        examples = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "examples")
+        grams, ratios = _telling_grams(examples, max_features)
+        trust, bias = _fit_logistic(_feature_matrix(examples, grams, ratios), len(grams))
     return ToxicityModel(grams[trust > 0], (trust * ratios)[trust > 0], bias)
 
 
@@ -183,32 +190,43 @@ def _telling_grams(examples: DataFrame, max_features: int) -> tuple[np.ndarray,
     ratio = F.log((toxic + SMOOTHING * prior) / all_toxic) - F.log((clean + SMOOTHING * (1 - prior)) / all_clean)
     classes = [(toxic, prior), (clean, 1 - prior)]
     surprise = sum(F.zeroifnull(count * F.log(count / ((toxic + clean) * share))) for count, share in classes)
-    ranked = counts.where(F.abs(ratio) >= MIN_RATIO).orderBy(surprise.desc(), "gram")
+    ranked = counts.where(ratio >= MIN_RATIO).orderBy(surprise.desc(), "gram")
     chosen = ranked.limit(max_features).select("gram", ratio.alias("ratio")).collect()
     grams = np.array([row.gram for row in chosen], np.int64).view(np.uint64)
     order = np.argsort(grams)
     return grams[order], np.array([row.ratio for row in chosen])[order]
 
 
-def _fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, toxic: np.ndarray, width: int
-) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression by accelerated proximal descent.
+def _feature_matrix(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> list[_Slice]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        table = arrays.KeyTable(grams)
+        for block in arrays.text_blocks(batches, BLOCK_BYTES):
+            rows, columns, values = _features(block["text"], table)
+            bounds = pa.array(np.searchsorted(rows, np.arange(len(block) + 1)), pa.int32())
+            lists = (columns.astype(np.int32), (values * ratios[columns]).astype(np.float32))
+            yield [block["doc_id"], block["toxic"], *(pa.ListArray.from_arrays(bounds, items) for items in lists)]
 
-    No weight is negative, so a feature can only count towards the class that its ratio points to.
-    """
-    examples, positives = len(toxic), int(toxic.sum())
+    schema = "doc_id bigint, toxic boolean, columns array<int>, values array<float>"
+    described = materialize(map_batches(examples, describe, schema), "features").orderBy("doc_id")
+    slices = []
+    for batch in described.toArrow().to_batches(EXAMPLES_PER_SLICE):
+        rows = batch["columns"].value_parent_indices().to_numpy().astype(np.int16)
+        entries = (batch[name].flatten().to_numpy() for name in ("columns", "values"))
+        slices.append(_Slice(batch["toxic"].to_numpy(zero_copy_only=False), rows, *entries))
+    return slices
+
+
+def _fit_logistic(slices: list[_Slice], width: int) -> tuple[np.ndarray, float]:
+    """Elastic-net logistic regression by accelerated proximal descent: weights, none of them negative, and a bias."""
+    examples, positives = sum(len(part.toxic) for part in slices), sum(part.toxic.sum() for part in slices)
     current = np.append(np.zeros(width), np.log((positives + 0.5) / (examples - positives + 1)))
-    if not len(values):
-        return current[:-1], float(current[-1])
     # A diagonal bound on the curvature gives every weight a safe step of its own.
-    row_mass = np.bincount(rows, np.abs(values), examples) + 1
-    curvature = np.append(np.bincount(columns, np.abs(values) * row_mass[rows], width), row_mass.sum()) / 4 + L2_PENALTY
+    curvature = sum(part.transposed_times(part.times(np.ones(width + 1)), width) for part in slices) / 4 + L2_PENALTY
     ahead = current
-    for step in range(DESCENT_STEPS):
-        errors = _sigmoid(np.bincount(rows, values * ahead[columns], examples) + ahead[-1]) - toxic
-        slopes = np.bincount(columns, values * errors[rows], width) + L2_PENALTY * ahead[:-1] + L1_PENALTY
-        following = ahead - np.append(slopes, errors.sum()) / curvature
+    for step in range(DESCENT_STEPS if width else 0):
+        slopes = sum(part.transposed_times(_sigmoid(part.times(ahead)) - part.toxic, width) for part in slices)
+        slopes[:-1] += L1_PENALTY + L2_PENALTY * ahead[:-1]
+        following = ahead - slopes / curvature
         following[:-1] = np.maximum(following[:-1], 0)
         current, ahead = following, following + step / (step + 3) * (following - current)
     return current[:-1], float(current[-1])
