@@ -5,6 +5,8 @@ the last return the columns they were given. Null, empty and repeated rows are t
 null or empty text passes every filter and is packed as one token, and of identical rows one stays.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tallyworks.llm.support.rows import unpack
 from tallyworks.llm.tables import read_table, tokenizer_file
 from tallyworks.llm.tokens.packing import pack_documents
 from tallyworks.llm.toxicity import drop_toxic, train_toxicity
-from tallyworks.workspace import materialize
+from tallyworks.workspace import materialize_result
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. Each result is written to the shared folder and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs

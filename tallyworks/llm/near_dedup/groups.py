@@ -12,6 +12,7 @@ So every candidate pair is confirmed, ruled out or already connected. No bucket
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -27,7 +28,7 @@ from tallyworks.operators.components import connected_groups
 from tallyworks.operators.skew import join_lookup, with_group_totals
 from tallyworks.session import shuffle_tasks
 from tallyworks.sinks.bucketed import read_bucketed, write_bucketed
-from tallyworks.workspace import materialize, scratch_folder
+from tallyworks.workspace import materialize, materialize_result, scratch_folder
 
 BLOCK_BYTES = 2**19
 # A task compares about this many residents of a cell with as many visitors. Long documents make cells smaller.
@@ -73,10 +74,11 @@ def _grouped_rows(documents: DataFrame, similarity: Similarity, group_nodes: int
     precedence = F.struct(F.col("key.doc_id").isNull().alias("no_id"), "key")
     sets = worded.groupBy("digest").agg(F.min("node").alias("node"), F.min(precedence).alias("own"))
     sets = materialize(sets, "sets")
-    nodes = materialize(prints.drop("digest").join(sets, "node", "left_semi"), "nodes")
+    nodes = prints.drop("digest").join(sets, "node", "left_semi")
+    find_groups = partial(_node_groups, nodes, texts, similarity, group_nodes)
+    groups = materialize_result(documents.sparkSession, find_groups, "groups")
 
-    linked = sets.join(_node_groups(nodes, texts, similarity, group_nodes), "node", "left")
-    linked = linked.withColumn("group", F.coalesce("group", "node"))
+    linked = sets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     firsts = with_group_totals(linked, ["group"], "node", best=(F.min, "own"))
     firsts = firsts.select("digest", F.col("best.key").alias("first"))
     alone = prints.where("n_shingles = 0").select("key", "n_shingles", F.col("key").alias("first"))
@@ -99,6 +101,7 @@ def _fingerprints(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _node_groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity, group_nodes: int) -> DataFrame:
     """The `group` of every `node` that shares a bucket."""
+    nodes = materialize(nodes, "nodes")
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(join_lookup(banded, shared, ["bucket"], spread="node"), "members")
@@ -119,7 +122,7 @@ def _node_groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity, gro
     links = across_cells.union(renamed).select(F.explode(F.array("label", "root")), "root").toDF("member", "link")
     merged = connected_groups(links).select(F.col("member").alias("label"), "group_id")
     grouped = join_lookup(labelled, merged, ["label"], spread="node", how="left")
-    return materialize(grouped.select("node", F.coalesce("group_id", "label").alias("group")), "groups")
+    return grouped.select("node", F.coalesce("group_id", "label").alias("group"))
 
 
 def _assign_cells(members: DataFrame, nodes: DataFrame, similarity: Similarity, group_nodes: int) -> DataFrame:
