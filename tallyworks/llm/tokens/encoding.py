@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from tallyworks.llm.support.arrays import bounds_of, text_blocks, utf8_bytes
 
-BLOCK_BYTES = 2**23
+BLOCK_BYTES = 2**22
 FRAGMENTS_PER_CALL = 256
 # A worker remembers this many fragments, at about 40 bytes each. Frequent ones come early and so are among them.
 REMEMBERED_FRAGMENTS = 2**20
@@ -39,9 +39,11 @@ class SharedTokenizer:
     """A tokenizer file that is read where the job starts and broadcast. Its size is that of a vocabulary."""
 
     def __init__(self, spark: SparkSession, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
-        self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
-        self._definition = spark.sparkContext.broadcast(definition)
+        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+
+    def largest_id(self) -> int:
+        """The largest id in the vocabulary."""
+        return max(Tokenizer.from_str(self._definition.value).get_vocab().values())
 
     def encode(
         self, batches: Iterator[pa.RecordBatch], end_id: int
@@ -50,6 +52,8 @@ class SharedTokenizer:
         for block in text_blocks(batches, BLOCK_BYTES):
             ids, bounds = _encoder(self._definition.value).encode(block["text"])
             yield block, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        # The worker lives on, and other tasks need the memory that Arrow would keep in its pool.
+        pa.default_memory_pool().release_unused()
 
 
 class Encoder:

@@ -37,7 +37,7 @@ def write_tokens(
     """
     spark = documents.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_file)
-    id_bytes = 2 if max(tokenizer.largest_id, end_id) < 2**16 else 4
+    id_bytes = 2 if max(tokenizer.largest_id(), end_id) < 2**16 else 4
     folder = files.create_folder(spark, path)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
