@@ -73,7 +73,7 @@ def language_references(documents: DataFrame, common_words: int = 16, min_docume
         "lang",
         "char_shares",
         F.col("top.word").alias("common_words"),
-        F.transform(word_counts, lambda count: count / F.col("all_words")).alias("word_shares"),
+        _shares(word_counts).alias("word_shares"),
     )
 
 
@@ -111,11 +111,10 @@ def judge_quality(documents: DataFrame, references: DataFrame, rules: QualityRul
 def jensen_shannon(first: Column, second: Column) -> Column:
     """The Jensen-Shannon distance, to base 2, between two histograms of any scale; null if either is empty."""
 
-    def bits(count: Column, other: Column) -> Column:
-        p, q = F.try_divide(count, _total(first)), F.try_divide(other, _total(second))
+    def bits(p: Column, q: Column) -> Column:
         return sum(F.when(share == 0, 0.0).otherwise(share * F.log2(2 * share / (p + q))) for share in (p, q))
 
-    return F.sqrt(F.abs(_total(F.zip_with(first, second, bits)) / 2))
+    return F.sqrt(F.abs(_total(F.zip_with(_shares(first), _shares(second), bits)) / 2))
 
 
 def _within(distance: str, counts: str, limit: float) -> Column:
@@ -128,6 +127,11 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def _shares(counts: Column) -> Column:
+    """Counts divided by their total, which stays outside the lambda so that it is not summed again for each."""
+    return F.zip_with(counts, F.array_repeat(_total(counts), F.array_size(counts)), F.try_divide)
+
+
 def _with_rest(counts: Column, whole: Column) -> Column:
     """`counts` and one more bin, which brings their sum to `whole`."""
     return F.concat(counts.cast("array<double>"), F.array(whole - _total(counts)))
