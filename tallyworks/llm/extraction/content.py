@@ -1,13 +1,14 @@
 """Which of a wrapper's varying slots are the article.
 
 Adverts, related links and reader comments vary from page to page too. They are told from the article by their markup,
-by their share of link text, and by lying outside the region where the site's pages put most of what varies.
+by their share of link text, and by lying outside the first region in which the site's pages put much that varies.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import dropwhile
 
-from tallyworks.llm.extraction.dom import TEXT, Node, Page
+from tallyworks.llm.extraction.dom import HEADINGS, TEXT, Node, Page
 from tallyworks.llm.extraction.wrapper import PROSE_TAGS, Slot, Wrapper
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
@@ -22,11 +23,13 @@ COMMENT_NAMES = frozenset("comment commentlist comments discussion disqus replie
 # Words that make the next one describe a layout ("has-sidebar") or a subject ("tag-social") instead.
 QUALIFIERS = frozenset("category has no tag with without".split())
 CONTENT_TAGS = frozenset("article main".split())
+# What running text is made of, and the boxes that a site may append to it.
+FLOW_TAGS = PROSE_TAGS | {TEXT, "dl", "figure", "ol", "ul"}
+BOX_TAGS = frozenset("div section".split())
 
-# The region around the headline is the article once it holds this share of the site's varying text.
-HEADLINE_REGION_SHARE = 0.15
-# Without a headline, the search narrows to a child that holds this share of its parent's varying text.
-DOMINANT_SHARE = 0.6
+# The article is in the first child with this share of the varying text of the fullest one. From a headline on, less is
+# enough, since what follows, such as a discussion, may well be longer.
+SUBSTANTIAL_SHARE, SHARE_AFTER_HEADLINE = 0.5, 0.2
 MAX_LINK_SHARE = 0.5
 
 
@@ -43,35 +46,71 @@ class _Site:
         self._wrapper = Wrapper(pages)
         self._plain: Counter[Slot] = Counter()
         self._linked: Counter[Slot] = Counter()
+        # The elements that begin with template text, such as the heading "What readers say".
+        self._captioned: set[Node] = set()
         for page in pages:
             self._prune(page.body, _plain_chars(page.body), in_content=False)
 
-    def article(self, body: Node) -> Node:
-        """The element that holds the article."""
-        enough = HEADLINE_REGION_SHARE * self._weight(body)
-        for path in _paths_to(body, "h1"):
-            articles = [node for node in path if node.tag == "article"]
-            regions = [node for node in path[:-1] if self._weight(node) - self._weight(path[-1]) >= enough]
-            return (articles or regions or [body])[-1]
-        region = body
+    def article(self, body: Node) -> list[Node]:
+        """The elements that make up the article: those of its region, after a headline that stands above it."""
+        region, lead = body, []
         while region.tag != "article" and region.children:
-            heaviest = max(region.children, key=self._weight)
-            has_prose = any(child.tag in PROSE_TAGS for child in region.children) or heaviest.tag == TEXT
-            is_listed = [self._slot(child) for child in region.children].count(self._slot(heaviest)) > 1
-            dominates = self._weight(heaviest) >= DOMINANT_SHARE * self._weight(region)
-            if not dominates or is_listed or has_prose and heaviest.tag not in CONTENT_TAGS:
-                break
-            region = heaviest
-        return region
-
-    def blocks(self, region: Node) -> Iterator[str]:
-        """The texts in a region, without the parts that the site fills mostly with links."""
-        for child in region.children:
-            links = self._linked[self._slot(child)]
-            if child.tag == TEXT:
-                yield child.text
-            elif child.tag in PROSE_TAGS or links <= MAX_LINK_SHARE * (links + self._weight(child)):
-                yield from self.blocks(child)
+            headed = [] if lead else self._from_headline(region)
+            children = headed or region.children
+            enough = (SHARE_AFTER_HEADLINE if headed or lead else SUBSTANTIAL_SHARE) * max(map(self._weight, children))
+            place = next(place for place, child in enumerate(children) if self._weight(child) >= enough)
+            if self._runs_on(children[place], region.children):
+                above = [child for child in region.children[: -len(children)] if child.tag in PROSE_TAGS]
+                return lead + above + self._without_boxes(children, children[place])
+            lead += [child for child in children[:place] if headed or child.tag in HEADINGS]
+            region = children[place]
+        return lead + region.children
+
+    def blocks(self, nodes: list[Node]) -> Iterator[str]:
+        """The texts in some elements, without the parts that the site fills mostly with links."""
+        for node in nodes:
+            links = self._linked[self._slot(node)]
+            if node.tag == TEXT:
+                yield node.text
+            elif node.tag in PROSE_TAGS or links <= MAX_LINK_SHARE * (links + self._weight(node)):
+                yield from self.blocks(node.children)
+
+    def _from_headline(self, region: Node) -> list[Node]:
+        """The children from the first with a headline on, or none if there is no headline or little after it."""
+        headed = list(dropwhile(lambda child: not _holds(child, "h1"), region.children))
+        return headed if sum(map(self._weight, headed)) >= SHARE_AFTER_HEADLINE * self._weight(region) else []
+
+    def _runs_on(self, node: Node, siblings: list[Node]) -> bool:
+        """Whether the article's text is spread over `siblings` rather than confined to `node`, which is one of them."""
+        if node.tag in FLOW_TAGS:
+            return True
+        if node.tag in CONTENT_TAGS or node.tag != "section" and not node.names and _holds(node, "h1"):
+            return False
+        spine = self._spine(node)
+        others = (other for other in siblings if other is not node and other not in self._captioned)
+        return any(other.tag == "p" or self._spine(other) == spine for other in others)
+
+    def _without_boxes(self, children: list[Node], body_part: Node) -> list[Node]:
+        """The children of the article's region, except boxes that are captioned or nested more than its text is."""
+        deepest = self._box_depth(body_part) + 1
+
+        def is_box(child: Node) -> bool:
+            stands_apart = child in self._captioned or self._box_depth(child) > deepest
+            return child.tag in BOX_TAGS and stands_apart and child is not body_part and not _holds(child, "h1")
+
+        return [child for child in children if not is_box(child)]
+
+    def _spine(self, node: Node) -> list[tuple]:
+        """The tags and names on the way down to where most of the text below `node` is."""
+        below = self._spine(max(node.children, key=self._weight)) if node.children else []
+        return [(node.tag, node.names), *below]
+
+    def _box_depth(self, node: Node) -> int:
+        return sum(tag in BOX_TAGS for tag, _ in self._spine(node))
+
+    def _has_headline(self, node: Node) -> bool:
+        """Whether a header may be the article's own. Given several pages, a site's name in it goes as template."""
+        return len(self._wrapper.counted) > 1 and any(child.tag == "h1" for child in node.children[:2])
 
     def _slot(self, node: Node) -> Slot:
         return self._wrapper.slots[node]
@@ -81,15 +120,20 @@ class _Site:
 
     def _prune(self, node: Node, page_chars: int, in_content: bool) -> tuple[int, int]:
         """Remove template and furniture below `node`, and count the plain and linked characters that stay."""
+        if node.tag == TEXT and self._wrapper.is_template(node):
+            self._captioned.add(node)
+            return 0, 0
         in_content = in_content or node.tag in CONTENT_TAGS
         plain, linked, staying = len(node.text) - node.link_chars, node.link_chars, []
         for child in node.children:
-            if self._wrapper.is_template(child) if child.tag == TEXT else _is_furniture(child, page_chars, in_content):
+            if child.tag != TEXT and _is_furniture(child, page_chars, in_content or self._has_headline(child)):
                 continue
             child_plain, child_linked = self._prune(child, page_chars, in_content)
             if child_plain or child_linked:
                 plain, linked = plain + child_plain, linked + child_linked
                 staying.append(child)
+        if node.children and node.children[0] in self._captioned:
+            self._captioned.add(node)
         node.children = staying
         self._plain[self._slot(node)] += plain
         self._linked[self._slot(node)] += linked

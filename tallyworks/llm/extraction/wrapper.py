@@ -28,11 +28,14 @@ MATCH_WINDOW = 64
 
 @dataclass(eq=False)
 class Slot:
-    """A place in the pages' common tree. A list of like siblings, such as paragraphs, fills one slot."""
+    """A place in the pages' common tree. A list of like siblings, such as paragraphs, fills one slot.
+
+    `holder` is the tag of the element around the slot, if that is an element of prose without names.
+    """
 
     tag: str
     names: tuple[str, ...]
-    is_prose: bool = False
+    holder: str | None = None
     children: list["Slot"] = field(default_factory=list)
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
@@ -40,7 +43,7 @@ class Slot:
     @cached_property
     def rotates(self) -> bool:
         """Whether the slot draws its text from a small stock."""
-        return not self.is_prose and 0 < len(self.texts) * PAGES_PER_ROTATING_TEXT <= self.pages
+        return not self.holder and 0 < len(self.texts) * PAGES_PER_ROTATING_TEXT <= self.pages
 
 
 class Wrapper:
@@ -59,7 +62,8 @@ class Wrapper:
     def is_template(self, leaf: Node) -> bool:
         """Whether a text block of one of the pages belongs to the site rather than to the page."""
         slot = self.slots[leaf]
-        least = max(MIN_PAGES_FOR_PROSE if slot.is_prose else MIN_PAGES, len(self.counted) / 2)
+        is_prose = slot.holder and slot.holder not in HEADINGS
+        least = max(MIN_PAGES_FOR_PROSE if is_prose else MIN_PAGES, len(self.counted) / 2)
         return slot.texts[leaf.text] >= max(least, CONSTANT_SHARE * slot.pages) or slot.rotates and slot.pages >= least
 
     def _count(self, page: Page) -> None:
@@ -87,8 +91,8 @@ class _Matcher:
             if number in matched:
                 place = slot.children.index(matched[number], place)
             else:
-                is_prose = node.tag in PROSE_TAGS and not node.names
-                slot.children.insert(place, Slot(run[0].tag, run[0].names, is_prose))
+                holder = node.tag if node.tag in PROSE_TAGS and not node.names else None
+                slot.children.insert(place, Slot(run[0].tag, run[0].names, holder))
             for member in run:
                 self.merge(slot.children[place], member)
             place += 1

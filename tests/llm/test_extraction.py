@@ -16,7 +16,7 @@ from tallyworks.llm.tables import SCHEMAS, read_table
 from tests.llm.corpus import Writer, in_order, with_clashing_columns
 from tests.support import frame, rows_of
 
-# `{article}` stands for the paragraphs, `{other}` for text that varies but is no part of the article.
+# `{other}` and `{long}` stand for text that varies but is no part of the article.
 DESIGNS = {
     "semantic": (
         "<header><h1>Daily News</h1><nav>{links}</nav></header><div class='cookieNotice'>{other}</div><main><article>"
@@ -44,6 +44,17 @@ DESIGNS = {
         "<div><div><h1>{headline}</h1>{article}</div><div><h3>What readers say</h3>"
         "<div><b>{other}</b><p>{long}</p></div><div><b>{other}</b><p>{long}</p></div></div></div>"
     ),
+    "headline apart": (
+        "<div><h1>Daily News</h1></div><div><div><p>{other}</p></div><div><div><h1>{headline}</h1></div>"
+        "<div class='k'>{article}</div><div class='m'><p>{long}</p></div></div></div>"
+    ),
+    "boxes within": (
+        "<div><h1>{headline}</h1>{article}<div><h3>Further reading</h3><p>{other}</p></div>"
+        "<div><div><p>{long}</p></div></div></div>"
+    ),
+    "no paragraphs": "<div>{links}</div><div class='k'><div>{headline}</div>{divs}</div><div class='m'>{other}</div>",
+    "line breaks": "<table><tr><td>{links}<td><b>{headline}</b><br>{lines}</table><div>{other}</div>",
+    "sections": "<div><header><h1>{headline}</h1></header>{sections}</div><div><p>{other}</p></div>",
 }
 
 
@@ -55,6 +66,9 @@ def site(design: str, pages: int) -> list[tuple[str, str]]:
         body = DESIGNS[design].format(
             headline=headline,
             article="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+            divs="".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
+            sections="".join(f"<section><p>{paragraph}</p></section>" for paragraph in paragraphs),
+            lines="<br>".join(paragraphs),
             links="".join(f"<a href='/'>{writer.word()}</a> " for _ in range(6)),
             other=writer.prose(8),
             long=writer.prose(300),

@@ -7,7 +7,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import queries, sharding
+from tallyworks.llm import __main__ as command
+from tallyworks.llm import sharding
 from tests.llm.corpus import documents, in_order, odd_rows, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -59,6 +60,8 @@ def test_an_empty_table_has_an_empty_manifest(spark):
     assert sharding.shard_manifest(documents(spark, []), 3).count() == 0
 
 
-def test_the_query_fills_all_shards(spark, medium_tables):
-    placed = queries.shard_placements(spark, medium_tables)
+def test_the_query_fills_all_shards_from_the_command_line(spark, medium_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda name: spark)
+    command.main(["shard_placements", medium_tables, f"{tmp_path}/placed"])
+    placed = spark.read.parquet(f"{tmp_path}/placed")
     assert rows_of(placed.where("slot = 0").select("law", "shard")) == [("key", shard) for shard in range(40)]
