@@ -20,17 +20,11 @@ from tallyworks.operators.skew import join_lookup
 from tallyworks.operators.validation import compute_once
 from tallyworks.workspace import materialize
 
-# The classes of characters besides plain letters and spaces: other white space, capitals, digits, the punctuation of
-# prose, and all further signs.
-PROSE_PUNCTUATION = r".,;:?'\"()\p{Pd}\p{Pi}\p{Pf}¿、。，"
-MARKED_CLASSES = (
-    r"[\s]",
-    r"[\p{Lu}\p{Lt}]",
-    r"[\p{N}]",
-    f"[{PROSE_PUNCTUATION}]",
-    rf"[^\s\p{{L}}\p{{M}}\p{{N}}{PROSE_PUNCTUATION}]",
-)
-CHARACTER_CLASSES = len(MARKED_CLASSES) + 2
+# Characters are spaces, full stops and commas, plain letters, one of these classes (capitals, other white space, digits,
+# other punctuation of prose), or further signs.
+MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\s", r"\p{N}", r";:?'\"()\p{Pd}\p{Pi}\p{Pf}¿、。，")
+PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
+CHARACTER_CLASSES = len(MARKED_CLASSES) + 4
 SYMBOLS = r"#*$%&|<>"
 REPEAT_WINDOW = 3
 
@@ -63,8 +57,9 @@ def language_references(documents: DataFrame, common_words: int = 16, min_docume
         .agg(F.array(*map(F.median, shares)).alias("char_shares"), F.count("*").alias("documents"))
         .where(F.col("documents") >= min_documents)
     )
-    words = texts.select("lang", F.explode(_words()).alias("word"))
-    counts = materialize(words.groupBy("lang", F.lower("word").alias("word")).count(), "word-counts")
+    spellings = texts.select("lang", F.explode(_words()).alias("word")).groupBy("lang", "word").count()
+    counts = spellings.groupBy("lang", F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
+    counts = materialize(counts, "word-counts")
     totals = counts.groupBy("lang").agg(F.sum("count").alias("all_words"))
     frequent = top_per_group(counts, ["lang"], [F.desc("count"), "word"], common_words)
     top = frequent.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
@@ -142,11 +137,16 @@ def _words() -> Column:
 
 
 def _with_char_counts(rows: DataFrame) -> DataFrame:
-    """Add `char_counts`. Few `marks` are left of prose without a-z and spaces, so the rarer classes cost little."""
+    """Add `char_counts`. The classes are peeled off one by one, commonest first, so the costly patterns see little."""
     rows = compute_once(rows, chars=F.length("text"), marks=F.regexp_replace("text", f"[{ascii_lowercase} ]+", ""))
+    rows = rows.withColumn("left", F.replace(F.replace("marks", F.lit(".")), F.lit(",")))
     spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
-    counts = F.array(spaces, *(F.regexp_count("marks", F.lit(kind)) for kind in MARKED_CLASSES))
-    rows = compute_once(rows, char_counts=counts)
+    rows = rows.withColumn("char_counts", F.array(spaces, F.octet_length("marks") - F.octet_length("left")))
+    rows = rows.withColumn("left", F.regexp_replace("left", f"[{PLAIN_LETTERS}]+", ""))
+    for kind in MARKED_CLASSES:
+        rows = rows.withColumns({"marks": F.col("left"), "left": F.regexp_replace("left", f"[{kind}]+", "")})
+        rows = rows.withColumn("char_counts", F.array_append("char_counts", F.length("marks") - F.length("left")))
+    rows = compute_once(rows, char_counts=F.array_append("char_counts", F.length("left")))
     return rows.withColumn("char_counts", _with_rest(F.col("char_counts"), F.col("chars")))
 
 
