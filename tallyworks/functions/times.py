@@ -67,11 +67,6 @@ def epoch_seconds(time: Column) -> Column:
     return seconds_between(_epoch(), time)
 
 
-def from_epoch_seconds(seconds: int) -> Column:
-    """The time that `epoch_seconds` gives this number for, as a constant that Spark can push into a scan."""
-    return F.expr(f"timestampadd(SECOND, {seconds:d}L, timestamp_ntz '1970-01-01 00:00:00')")
-
-
 def floor_time(time: Column, seconds: int) -> Column:
     """The start of the interval of `seconds`, counted from midnight, that holds `time`.
 

@@ -5,28 +5,32 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import epoch_seconds, from_epoch_seconds
-
-# A filter is made from at most this many different times, and has at most this many ranges.
-MAX_TIMES = 10_000
+# A filter is made from at most this many different values, and has at most this many ranges.
+MAX_VALUES = 10_000
 MAX_RANGES = 64
 
 
-def near_times_of(rows: DataFrame, time: str, seconds: int) -> Column:
-    """A filter that Parquet can apply, true at least where `time` comes within `seconds` of that of one of `rows`.
+def near_values_of(rows: DataFrame, number: Column, distance: int) -> Column:
+    """A filter that is true at least where the whole `number` comes within `distance` of that of one of `rows`.
 
     A late row adds a short range of its own instead of everything since. If there would be too many ranges, the
-    narrowest gaps between them are closed.
+    narrowest gaps between them are closed. Parquet skips pages by such a filter on a stored number, but not on a
+    time without a zone, so histories store their times as numbers too.
     """
-    moments = rows.select(epoch_seconds(F.col(time)).alias("moment"))
-    wanted = sorted(row.moment for row in moments.distinct().limit(MAX_TIMES + 1).collect())
-    if len(wanted) > MAX_TIMES:
-        bounds = list(moments.agg(F.min("moment"), F.max("moment")).first())
+    values = rows.select(number.alias("value"))
+    wanted = sorted(row.value for row in values.distinct().limit(MAX_VALUES + 1).collect())
+    if len(wanted) > MAX_VALUES:
+        bounds = list(values.agg(F.min("value"), F.max("value")).first())
     else:
-        gaps = [gap for gap in pairwise(wanted) if gap[1] - gap[0] > 2 * seconds]
+        gaps = [gap for gap in pairwise(wanted) if gap[1] - gap[0] > 2 * distance]
         widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
         bounds = sorted([*wanted[:1], *(edge for gap in widest for edge in gap), *wanted[-1:]])
-    near = F.lit(False)
-    for first, last in zip(bounds[::2], bounds[1::2]):
-        near |= F.col(time).between(from_epoch_seconds(first - seconds), from_epoch_seconds(last + seconds))
-    return near
+    return _in_ranges(number, list(zip(bounds[::2], bounds[1::2])), distance)
+
+
+def _in_ranges(number: Column, ranges: list[tuple[int, int]], distance: int) -> Column:
+    """A balanced tree of alternatives, which keeps the filter shallow."""
+    if len(ranges) > 1:
+        middle = len(ranges) // 2
+        return _in_ranges(number, ranges[:middle], distance) | _in_ranges(number, ranges[middle:], distance)
+    return number.between(ranges[0][0] - distance, ranges[0][1] + distance) if ranges else F.lit(False)

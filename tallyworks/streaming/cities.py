@@ -27,7 +27,7 @@ from tallyworks.sources.layouts import parse_actions
 from tallyworks.sources.messages import unwrap
 from tallyworks.streaming.job import StreamJob
 from tallyworks.streaming.summaries import ScreenedTallyJob
-from tallyworks.workspace import cached, shared_folder
+from tallyworks.workspace import materialize, shared_folder
 
 UserCells = Callable[[], DataFrame]
 
@@ -95,7 +95,9 @@ class _TimeCityJob(StreamJob):
         return self.quarantine.mark(parse_actions(unwrap(source)), "user_id", "slot_start", "appended_at")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with self.quarantine.screen(batch_id, rows) as actions, cached(self.count(actions)) as counts:
+        with self.quarantine.screen(batch_id, rows) as actions:
+            # With the size of the counts known, the stored cells are matched against them without being shuffled.
+            counts = materialize(self.count(actions), "counts")
             stored = self.time_city.latest(counts, COUNT_COLUMN)
             cells = self.combine(counts.join(stored, "row_key", "left")).select(
                 *COUNT_COLUMN.cell(F.col("row_key"), F.col("actions")),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.times import MINUTE
+from tallyworks.functions.times import MINUTE, epoch_seconds
 from tallyworks.operators.followers import count_followers
-from tallyworks.operators.pruning import near_times_of
+from tallyworks.operators.pruning import near_values_of
 from tallyworks.operators.sessions import SESSION_PAUSE, join_spans, to_spans
 from tallyworks.operators.validation import accepted
 from tallyworks.plans.actions.cities import WRITE
@@ -90,8 +90,8 @@ class VisitFollowUps(SummaryJob):
     def __init__(self, spark: SparkSession, folder: str, within_minutes: int = 5):
         super().__init__(spark, folder)
         self.within_minutes = within_minutes
-        schema = f"{POSITION_SCHEMA}, user_id string, time timestamp_ntz"
-        self.events = BatchTable(spark, f"{self.folder}/events", schema, searched_by="time")
+        schema = f"{POSITION_SCHEMA}, user_id string, time timestamp_ntz, second bigint"
+        self.events = BatchTable(spark, f"{self.folder}/events", schema, searched_by="second")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         topics = (ACCESS_TOPIC, ACTIONS_TOPIC)
@@ -100,7 +100,7 @@ class VisitFollowUps(SummaryJob):
             F.coalesce(f"{ACCESS_TOPIC}.user_id", f"{ACTIONS_TOPIC}.user_id").alias("user_id"),
             F.coalesce(f"{ACCESS_TOPIC}.visited_at", f"{ACTIONS_TOPIC}.acted_at").alias("time"),
         )
-        return events.where(F.col("user_id") != "")
+        return events.where(F.col("user_id") != "").withColumn("second", epoch_seconds(F.col("time")))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         delivered, earlier = rows.distinct(), None
@@ -123,7 +123,7 @@ class VisitFollowUps(SummaryJob):
 
     def _earlier_near(self, events: DataFrame, batch_id: int) -> DataFrame:
         """The events of earlier batches that may be partners or originals of `events`."""
-        near = near_times_of(events, "time", self.within_minutes * MINUTE)
+        near = near_values_of(events, F.col("second"), self.within_minutes * MINUTE)
         stored = self.events.history().where(near & (F.col("batch") != str(batch_id)))
         of_same_users = stored.join(events.select("user_id").distinct(), "user_id", "left_semi")
         return materialize(of_same_users.select(events.columns), "earlier")

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import integer_mean
-from tallyworks.functions.times import SLOT, add_seconds, floor_time
-from tallyworks.operators.pruning import near_times_of
+from tallyworks.functions.times import SLOT, add_seconds, epoch_seconds, floor_time
+from tallyworks.operators.pruning import near_values_of
 from tallyworks.operators.ranking import latest_per_key
 from tallyworks.operators.validation import accepted
 from tallyworks.plans.weblog.latency import latency_totals, mean_ms
@@ -70,17 +70,18 @@ class SlowUrlAlerts(SummaryJob):
     def __init__(self, spark: SparkSession, folder: str, threshold_ms: int = 500, min_hits: int = 3):
         super().__init__(spark, folder)
         self.threshold_ms, self.min_hits = threshold_ms, max(1, min_hits)
-        schema = f"slot_start timestamp_ntz, {UrlLatency.schema}"
-        self.tallies = BatchTable(spark, f"{self.folder}/tallies", schema, searched_by="slot_start")
+        schema = f"slot_start timestamp_ntz, second bigint, {UrlLatency.schema}"
+        self.tallies = BatchTable(spark, f"{self.folder}/tallies", schema, searched_by="second")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         slot = floor_time(F.col("requested_at"), SLOT).alias("slot_start")
         return accepted(parse_requests(unwrap(source))).select(slot, "url", "latency_ms")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.tallies.append(batch_id, latency_totals(rows, "slot_start", "url"))
+        tallies = latency_totals(rows, "slot_start", "url")
+        self.tallies.append(batch_id, tallies.withColumn("second", epoch_seconds(F.col("slot_start"))))
         own = self.tallies.read_batches([batch_id])
-        near = self.tallies.history().where(near_times_of(own, "slot_start", (SLOTS_PER_WINDOW - 1) * SLOT))
+        near = self.tallies.history().where(near_values_of(own, F.col("second"), (SLOTS_PER_WINDOW - 1) * SLOT))
         starts = F.array(*(add_seconds(F.col("slot_start"), -back * SLOT) for back in range(SLOTS_PER_WINDOW)))
         is_earlier, sums = F.col("batch") != str(batch_id), ("hits", "total_ms")
         windows = (

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import fields
-from tallyworks.functions.times import HOUR, floor_time
-from tallyworks.operators.pruning import near_times_of
+from tallyworks.functions.times import HOUR, epoch_seconds, floor_time
+from tallyworks.operators.pruning import near_values_of
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.plans.words.frequent import feed_words
 from tallyworks.sinks.batch_tables import BatchName
@@ -51,7 +51,7 @@ class TopWordsPerHour(TallyJob):
     def report(self, batch_id: BatchName = "*") -> DataFrame:
         """The current leaders of each hour that a batch has added words to."""
         touched = self.summary.history(batch_id).select("batch", "hour_start").distinct()
-        counts = self.summary.partials().where(near_times_of(touched, "hour_start", 0))
+        counts = self.summary.partials().where(near_values_of(touched, epoch_seconds(F.col("hour_start")), 0))
         return self._leaders(self.merge(counts)).join(touched, "hour_start")
 
     def result(self) -> DataFrame:

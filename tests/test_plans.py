@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.catalog import QUERIES
 from tallyworks.operators import pruning
 from tallyworks.plans.staff.departments import join_departments
+from tallyworks.sinks.batch_tables import BatchTable
 from tallyworks.sources import layouts
 from tallyworks.sources.records import read_actions
 from tallyworks.sources.tables import read_table
@@ -63,14 +64,14 @@ def test_departments_are_broadcast_only_within_the_limit(spark, strained, small_
     assert "SortMergeJoin" in join_plan(strained)
 
 
-@pytest.mark.parametrize(("max_times", "max_ranges", "hours_read"), [(99, 9, 9), (99, 2, 16), (2, 9, 93)])
-def test_a_batch_reads_only_the_history_near_its_own_times(
-    spark, tmp_path, plan, monkeypatch, max_times, max_ranges, hours_read
-):
-    monkeypatch.setattr(pruning, "MAX_TIMES", max_times)
+@pytest.mark.parametrize(("max_values", "max_ranges", "wanted"), [(99, 9, 9), (99, 2, 1006), (2, 9, 49_003)])
+def test_a_batch_reads_only_the_pages_near_its_own_values(spark, tmp_path, monkeypatch, max_values, max_ranges, wanted):
+    monkeypatch.setattr(pruning, "MAX_VALUES", max_values)
     monkeypatch.setattr(pruning, "MAX_RANGES", max_ranges)
-    hours = spark.range(200).select("id", F.expr("timestampadd(HOUR, id, timestamp_ntz '2025-03-09')").alias("time"))
-    hours.write.parquet(f"{tmp_path}/history")
-    near = pruning.near_times_of(hours.where("id IN (10, 20, 100)"), "time", 3600)
-    read = spark.read.parquet(f"{tmp_path}/history").where(near)
-    assert read.count() == hours_read and re.search(r"PushedFilters.*GreaterThanOrEqual\(time", plan(read))
+    history = BatchTable(spark, str(tmp_path), "id bigint", searched_by="id")
+    history.append(0, spark.range(100_000, 0, -1))
+    batch = history.read().where("id IN (1000, 2000, 50000)")
+    near = history.history().where(pruning.near_values_of(batch, F.col("id"), 1))
+    assert near.toArrow().num_rows == wanted
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert wanted <= scan.metrics().apply("numOutputRows").value() <= wanted + 2000
