@@ -21,6 +21,8 @@ from tallyworks.workspace import materialize
 # A cohort has about this many pages, and fewer if they would exceed about this many bytes.
 COHORT_PAGES = 48
 COHORT_BYTES = 2**24
+# Parsing takes far longer per byte than the work that shuffle partitions are sized for.
+TASKS_PER_PARTITION = 4
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
@@ -40,7 +42,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     crowded = materialize(sizes.where("cohorts > 1"), "crowded-hosts")
     dealt = join_lookup(hosted, crowded, ["host"], spread="lot", how="left")
     dealt = dealt.withColumn("cohort", F.zeroifnull(F.pmod("lot", "cohorts")))
-    ordered = dealt.repartition(shuffle_tasks(pages.sparkSession), "host", "cohort")
+    ordered = dealt.repartition(TASKS_PER_PARTITION * shuffle_tasks(pages.sparkSession), "host", "cohort")
     ordered = ordered.sortWithinPartitions("host", "cohort", "lot").select("host", "cohort", "page_id", "url", "html")
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
