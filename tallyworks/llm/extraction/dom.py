@@ -71,6 +71,11 @@ def parse_page(html: str | None) -> Page:
     return Page("".join(builder.title), builder.body)
 
 
+def _ends(starting: str, open_tag: str) -> bool:
+    """Whether a start tag ends an open element whose end tag may be left out."""
+    return open_tag == "p" and starting in BLOCK_TAGS or open_tag in ENDED_BY.get(starting, ())
+
+
 class _Open(NamedTuple):
     """An element that has not ended, with the block that its text goes to."""
 
@@ -95,9 +100,11 @@ class _TreeBuilder(HTMLParser):
             self._end_text()
         if tag in EMPTY_TAGS or tag in IMPLIED_TAGS:
             return
+        if self._stack[-1].unread and _ends(tag, self._stack[-1].tag):
+            self.handle_endtag(self._stack[-1].tag)
         if tag in BLOCK_TAGS and not self._stack[-1].unread:
             self._end_text()
-            while (inner := self._stack[-1].block.tag) == "p" or inner in ENDED_BY.get(tag, ()):
+            while _ends(tag, inner := self._stack[-1].block.tag):
                 self.handle_endtag(inner)
 
         attributes, outer = dict(attrs), self._stack[-1]

@@ -20,8 +20,8 @@ from tallyworks.operators.skew import join_lookup
 from tallyworks.operators.validation import compute_once
 from tallyworks.workspace import materialize
 
-# Characters are spaces, full stops and commas, plain letters, one of these classes (capitals, other white space, digits,
-# other punctuation of prose), or further signs.
+# Characters are spaces, full stops and commas, plain letters, one of these classes (capitals, other white space,
+# digits, other punctuation of prose), or further signs.
 MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\s", r"\p{N}", r";:?'\"()\p{Pd}\p{Pi}\p{Pf}¿、。，")
 PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 CHARACTER_CLASSES = len(MARKED_CLASSES) + 4

@@ -108,9 +108,10 @@ def test_copies_do_not_turn_an_article_into_template():
         ("<script>'</p>x'</script><style>p{}</style><!-- c --><p>a<span hidden>b</span><![if x]>c", "ac"),
         ("<h1>t</h1><ul><li>one<li>two</ul><p>see <a href='/'>this long link</a>", "t\none\ntwo\nsee this long link"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<p hidden>a<p>b<ul><li hidden>c<li>d", "b\nd"),
         ("plain text", "plain text"),
     ],
-    ids=["references", "unclosed", "unread", "lists", "deep", "plain"],
+    ids=["references", "unclosed", "unread", "lists", "deep", "hidden", "plain"],
 )
 def test_markup(source, text):
     assert extracted(source) == [text]

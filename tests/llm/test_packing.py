@@ -7,7 +7,6 @@ from itertools import accumulate, combinations
 from random import Random
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
