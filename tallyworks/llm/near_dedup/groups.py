@@ -200,8 +200,8 @@ def _remaining_visits(members: DataFrame, labelled: DataFrame, similarity: Simil
 
 def _in_sittings(seats: DataFrame, group_nodes: int) -> DataFrame:
     """Split a cell with many visitors into several, each with all of its residents and some of the visitors."""
-    counted = seats.withColumn("visit", F.col("is_visitor").cast("int"))
-    counted = with_group_totals(counted, ["cell"], "node", visitors=(F.sum, "visit"))
+    visitors = materialize(seats.groupBy("cell").agg(F.count_if("is_visitor").alias("visitors")), "visitors")
+    counted = join_lookup(seats, visitors, ["cell"], spread="node")
     sittings = F.ceil(F.col("visitors") / group_nodes)
     attended = F.when(F.col("is_visitor"), F.array(_part(sittings))).otherwise(_all_parts(sittings))
     split = counted.withColumn("sitting", F.explode(attended))
