@@ -9,6 +9,7 @@
    pairs inside the bucket's largest group. Such a node visits the other's cell, again to compare full sets.
 
 So every candidate pair is confirmed, ruled out or already connected. No bucket is capped and no pairs are listed.
+Sets are compared as 64-bit hashes of their shingles.
 """
 
 from collections.abc import Iterator

@@ -45,8 +45,8 @@ def language_references(documents: DataFrame, common_words: int = 16, min_docume
     """For each `lang`: `char_shares`, its `common_words` in lower case, and `word_shares` for those and the rest.
 
     All rows count, so they may be the corpus itself or a trusted one. The share of a character class is the median
-    over the documents, which junk does not shift. Rows without a language or without a word are left out, as are
-    languages with fewer than `min_documents` others.
+    over the documents, and a text's words weigh by how many of them differ, so that even much spam shifts neither.
+    Rows without a language or without a word are left out, as are languages with fewer than `min_documents` others.
     """
     texts = documents.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
     # Rounding leaves about a thousand distinct shares, which bounds the state of the exact median.
@@ -57,7 +57,10 @@ def language_references(documents: DataFrame, common_words: int = 16, min_docume
         .agg(F.array(*map(F.median, shares)).alias("char_shares"), F.count("*").alias("documents"))
         .where(F.col("documents") >= min_documents)
     )
-    spellings = texts.select("lang", F.explode(_words()).alias("word")).groupBy("lang", "word").count()
+    variety = F.ceil(100 * (F.size(F.array_distinct("words")) / F.size("words")))
+    weighted = compute_once(compute_once(texts, words=_words()), weight=variety)
+    spellings = weighted.select("lang", "weight", F.explode("words").alias("word"))
+    spellings = spellings.groupBy("lang", "word").agg(F.sum("weight").alias("count"))
     counts = spellings.groupBy("lang", F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
     counts = materialize(counts, "word-counts")
     totals = counts.groupBy("lang").agg(F.sum("count").alias("all_words"))

@@ -65,6 +65,13 @@ def test_junk_goes_and_prose_of_any_length_stays(spark):
     assert result.where("base_failed OR doc_id < 0 AND char_distance IS NOT NULL").count() == 0
 
 
+def test_prose_stays_when_a_third_of_the_corpus_is_one_piece_of_spam(spark):
+    writer = Writer(5)
+    texts = [writer.prose(200) for _ in range(40)] + ["BUY cheap pills now!!! " * 100] * 20
+    result = judged(spark, [(number, text, "en") for number, text in enumerate(texts)])
+    assert rows_of(result.where("kept").select("doc_id")) == [(number,) for number in range(40)]
+
+
 def test_references_hold_the_common_words(spark):
     writer = Writer(4)
     table = frame(spark, [(number, writer.prose(200), "en") for number in range(20)], SCHEMA)
