@@ -1,7 +1,7 @@
 """Importance and distance in a directed graph of `node` rows and `source`, `target` edges.
 
-A step of either is one join to the edges and one aggregation. Every few steps end in the shared folder, which
-keeps plans short and limits what a lost executor costs.
+A step of either is one join to the edges and one aggregation. Each step, or every few, ends in the shared folder,
+which keeps plans short and limits what a lost executor costs.
 """
 
 from collections.abc import Callable, Iterator

@@ -1,6 +1,6 @@
 """Stream jobs.
 
-No job uses a watermark unless asked to, so a record counts however late it comes, and no result depends on how
+No job uses a watermark, so a record counts however late it comes, and no result depends on how
 the input is cut into batches. `queries.py` runs the jobs over a folder of stored tables, and the `.sql` files
 state their final results in plain DuckDB SQL.
 """
