@@ -1,6 +1,8 @@
 """Reading only the stretches of a long history that a batch can touch."""
 
+from collections.abc import Callable
 from itertools import pairwise
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +19,33 @@ def near_values_of(rows: DataFrame, number: Column, distance: int) -> Column:
     narrowest gaps between them are closed. Parquet skips pages by such a filter on a stored number, but not on a
     time without a zone, so histories store their times as numbers too.
     """
-    values = rows.select(number.alias("value"))
+    ranges = _covering_ranges(rows, number, lambda low, high: high - low - 2 * distance)
+    return _in_ranges(number, [(low - distance, high + distance) for low, high in ranges])
+
+
+def among_keys_of(rows: DataFrame, key: Column) -> Column:
+    """A filter that is true at least where the text `key` equals that of one of `rows`.
+
+    It has as few ranges as `near_values_of`. The longer the beginning that two keys share, the narrower their gap.
+    """
+    return _in_ranges(key, _covering_ranges(rows, key, lambda low, high: 1 / (1 + len(commonprefix([low, high])))))
+
+
+def _covering_ranges(rows: DataFrame, value: Column, gap_width: Callable[..., float]) -> list[tuple]:
+    """Closed ranges that hold every `value` of `rows` but null. They leave out the widest gaps of positive width."""
+    values = rows.select(value.alias("value")).dropna()
     wanted = sorted(row.value for row in values.distinct().limit(MAX_VALUES + 1).collect())
     if len(wanted) > MAX_VALUES:
-        bounds = list(values.agg(F.min("value"), F.max("value")).first())
-    else:
-        gaps = [gap for gap in pairwise(wanted) if gap[1] - gap[0] > 2 * distance]
-        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
-        bounds = sorted([*wanted[:1], *(edge for gap in widest for edge in gap), *wanted[-1:]])
-    return _in_ranges(number, list(zip(bounds[::2], bounds[1::2])), distance)
+        return [tuple(values.agg(F.min("value"), F.max("value")).first())]
+    gaps = [gap for gap in pairwise(wanted) if gap_width(*gap) > 0]
+    widest = sorted(gaps, key=lambda gap: -gap_width(*gap))[: MAX_RANGES - 1]
+    bounds = sorted([*wanted[:1], *(edge for gap in widest for edge in gap), *wanted[-1:]])
+    return list(zip(bounds[::2], bounds[1::2]))
 
 
-def _in_ranges(number: Column, ranges: list[tuple[int, int]], distance: int) -> Column:
+def _in_ranges(value: Column, ranges: list[tuple]) -> Column:
     """A balanced tree of alternatives, which keeps the filter shallow."""
     if len(ranges) > 1:
         middle = len(ranges) // 2
-        return _in_ranges(number, ranges[:middle], distance) | _in_ranges(number, ranges[middle:], distance)
-    return number.between(ranges[0][0] - distance, ranges[0][1] + distance) if ranges else F.lit(False)
+        return _in_ranges(value, ranges[:middle]) | _in_ranges(value, ranges[middle:])
+    return value.between(*ranges[0]) if ranges else F.lit(False)

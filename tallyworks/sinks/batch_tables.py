@@ -167,8 +167,8 @@ class SummaryTable(BatchTable):
 
     _absorbs_below = float("inf")
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, searched_by: str | None = None):
+        super().__init__(spark, path, schema, searched_by)
         self.merge = merge
 
     def compact(self) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks import filesystem
 from tallyworks.operators.cells import CELL, CellColumn, CellFamily
+from tallyworks.operators.pruning import among_keys_of
 from tallyworks.operators.ranking import latest_per_key, number_rows
 from tallyworks.operators.skew import join_lookup
 from tallyworks.sinks.batch_tables import BatchName, SummaryTable
@@ -52,7 +53,7 @@ class CellTable:
         return folder, families.split(".")
 
     def _stored(self) -> SummaryTable:
-        return SummaryTable(self.spark, self._open_edition()[0], f"{CELLS}, revision bigint", _newest)
+        return SummaryTable(self.spark, self._open_edition()[0], f"{CELLS}, revision bigint", _newest, "row_key")
 
     def exists(self) -> bool:
         """Whether the table has been created and not dropped since."""
@@ -104,8 +105,14 @@ class CellTable:
         return self.put(batch, cells.withColumn("cell_value", F.lit(None)))
 
     def latest(self, row_keys: DataFrame, column: CellColumn) -> DataFrame:
-        """The deciding version, be it a delete, of one column of the rows named in `row_key`."""
-        versions = self._stored().partials().where(column.matches())
+        """The deciding version, be it a delete, of one column of the rows named in `row_key`.
+
+        The files are sorted by row key, so only their pages around these keys are read.
+        """
+        stored = self._stored()
+        versions = stored.partials().where(column.matches())
+        if not stored.is_empty():
+            versions = versions.where(among_keys_of(row_keys, F.col("row_key")))
         return _newest(versions.join(row_keys.select("row_key").distinct(), "row_key", "left_semi"))
 
     def get(self, row_keys: DataFrame, column: CellColumn) -> DataFrame:
