@@ -160,11 +160,3 @@ def _holds(node: Node, tag: str) -> bool:
 
 def _plain_chars(node: Node) -> int:
     return sum(len(inner.text) - inner.link_chars for inner in node.walk())
-
-
-def _paths_to(node: Node, tag: str) -> Iterator[list[Node]]:
-    """The way down from `node` to each element with this tag, in page order."""
-    if node.tag == tag:
-        yield [node]
-    for child in node.children:
-        yield from ([node, *path] for path in _paths_to(child, tag))
