@@ -9,6 +9,7 @@ Words are runs of anything but ASCII white space, which is what `\\S` means in S
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,12 @@ from tallyworks.workspace import materialize
 MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\s", r"\p{N}", r";:?'\"()\p{Pd}\p{Pi}\p{Pf}¿、。，")
 PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 CHARACTER_CLASSES = len(MARKED_CLASSES) + 4
+OTHER_WHITE_SPACE = "\t\n\v\f\r"
 SYMBOLS = r"#*$%&|<>"
 REPEAT_WINDOW = 3
+# Longer words are first weighed in bins: few enough to be summed in cache, too many for rare words to make one heavy.
+SHORT_WORD_CHARS = 5
+WORD_BINS = 4096
 
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -41,11 +46,14 @@ class QualityRules:
     max_word_distance: float = 0.3
 
 
-def language_references(documents: DataFrame, common_words: int = 16, min_documents: int = 10) -> DataFrame:
+def language_references(
+    documents: DataFrame, common_words: int = 16, min_documents: int = 10, min_word_share: float = 0.001
+) -> DataFrame:
     """For each `lang`: `char_shares`, its `common_words` in lower case, and `word_shares` for those and the rest.
 
     All rows count, so they may be the corpus itself or a trusted one. The share of a character class is the median
     over the documents, and a text's words weigh by how many of them differ, so that even much spam shifts neither.
+    A word is common only from `min_word_share` on, so a language that is written without spaces may have none.
     Rows without a language or without a word are left out, as are languages with fewer than `min_documents` others.
     """
     texts = documents.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
@@ -57,21 +65,13 @@ def language_references(documents: DataFrame, common_words: int = 16, min_docume
         .agg(F.array(*map(F.median, shares)).alias("char_shares"), F.count("*").alias("documents"))
         .where(F.col("documents") >= min_documents)
     )
-    variety = F.ceil(100 * (F.size(F.array_distinct("words")) / F.size("words")))
-    weighted = compute_once(compute_once(texts, words=_words()), weight=variety)
-    spellings = weighted.select("lang", "weight", F.explode("words").alias("word"))
-    spellings = spellings.groupBy("lang", "word").agg(F.sum("weight").alias("count"))
-    counts = spellings.groupBy("lang", F.lower("word").alias("word")).agg(F.sum("count").alias("count"))
-    counts = materialize(counts, "word-counts")
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("all_words"))
-    frequent = top_per_group(counts, ["lang"], [F.desc("count"), "word"], common_words)
-    top = frequent.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"))
-    word_counts = _with_rest(F.col("top.count"), F.col("all_words"))
-    return characters.join(top, "lang").join(totals, "lang").select(
+    frequent = _frequent_words(texts, common_words, min_word_share)
+    top = frequent.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "word", "share"))).alias("top"))
+    return characters.join(top, "lang", "left").select(
         "lang",
         "char_shares",
-        F.col("top.word").alias("common_words"),
-        _shares(word_counts).alias("word_shares"),
+        F.coalesce("top.word", F.array()).alias("common_words"),
+        _with_rest(F.coalesce("top.share", F.array()), F.lit(1.0)).alias("word_shares"),
     )
 
 
@@ -115,6 +115,39 @@ def jensen_shannon(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(_total(F.zip_with(_shares(first), _shares(second), bits)) / 2))
 
 
+def _frequent_words(texts: DataFrame, count: int, min_share: float) -> DataFrame:
+    """For each `lang`, the `place` and exact `share` of its first `count` words among those that reach `min_share`.
+
+    The vocabulary is never shuffled. Short words are few and are weighed one by one, the others in bins by hash. No
+    word outweighs its bin, so a second pass is needed only for bins that are as heavy as one of the leading words.
+    """
+    variety = F.ceil(100 * (F.size(F.array_distinct("words")) / F.size("words")))
+    weighted = compute_once(compute_once(texts, words=_words(F.lower("text"))), weight=variety)
+    words = weighted.select("lang", "weight", F.posexplode("words").alias("position", "word"))
+    is_short, is_binned = F.length("word") <= SHORT_WORD_CHARS, F.col("bin") >= 0
+    words = words.withColumn("bin", F.when(is_short, -1).otherwise(F.pmod(F.hash("word"), F.lit(WORD_BINS))))
+    weight = F.sum("weight").alias("weight")
+    tallies = words.groupBy("lang", "bin", F.when(is_binned, "").otherwise(F.col("word")).alias("word")).agg(weight)
+    tallies = materialize(tallies, "word-tallies")
+    totals = materialize(tallies.groupBy("lang").agg(F.sum("weight").alias("total")), "word-totals")
+
+    def heavy(weights: DataFrame) -> DataFrame:
+        beside_totals = join_lookup(weights, totals, ["lang"], spread="word")
+        return beside_totals.withColumn("share", F.col("weight") / F.col("total")).where(F.col("share") >= min_share)
+
+    def leading(weights: DataFrame) -> DataFrame:
+        return top_per_group(heavy(weights), ["lang"], [F.desc("weight"), "word"], count)
+
+    short = tallies.where(~is_binned).drop("bin")
+    floors = leading(short).where(F.col("place") == count).select("lang", F.col("weight").alias("floor"))
+    bins = heavy(tallies.where(is_binned)).join(floors, "lang", "left").where(F.col("weight") >= F.zeroifnull("floor"))
+    bins = materialize(bins.select("lang", "bin"), "heavy-bins")
+    if bins.isEmpty():
+        return leading(short)
+    long = join_lookup(words, bins, ["lang", "bin"], spread="position").groupBy("lang", "word").agg(weight)
+    return leading(short.unionByName(materialize(long, "long-words")))
+
+
 def _within(distance: str, counts: str, limit: float) -> Column:
     """Chance alone gives n draws into k bins a squared distance of about (k - 1) / (8 n ln 2), which is allowed for."""
     by_chance = F.try_divide(F.array_size(counts) - 1, 8 * math.log(2) * _total(F.col(counts)))
@@ -132,11 +165,13 @@ def _shares(counts: Column) -> Column:
 
 def _with_rest(counts: Column, whole: Column) -> Column:
     """`counts` and one more bin, which brings their sum to `whole`."""
-    return F.concat(counts.cast("array<double>"), F.array(whole - _total(counts)))
+    return F.concat(counts.cast("array<double>"), F.array(F.greatest(whole - _total(counts), F.lit(0.0))))
 
 
-def _words() -> Column:
-    return F.array_remove(F.split("text", r"\s+"), "")
+def _words(text: Column) -> Column:
+    """Splitting at one plain character needs no pattern matching, so the other white space is replaced first."""
+    spaced = reduce(lambda so_far, gap: F.replace(so_far, F.lit(gap), F.lit(" ")), OTHER_WHITE_SPACE, text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _with_char_counts(rows: DataFrame) -> DataFrame:
@@ -165,7 +200,7 @@ def _with_word_counts(rows: DataFrame) -> DataFrame:
 def _with_base_counts(rows: DataFrame) -> DataFrame:
     """Add `_BASE_COUNTS`. Sorting a text's windows brings equal ones together in n log n steps, with no shuffle."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    rows = compute_once(rows, words=_words(), lines=lines)
+    rows = compute_once(rows, words=_words(F.col("text")), lines=lines)
 
     n_windows = F.size("words") - (REPEAT_WINDOW - 1)
     names = [f"word_{place}" for place in range(REPEAT_WINDOW)]

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import queries
+from tallyworks.llm import quality, queries
 from tallyworks.llm.quality import jensen_shannon, judge_quality, language_references
 from tallyworks.llm.tables import read_table
 from tests.llm.corpus import COMMON_WORDS, Writer, in_order, odd_rows, with_clashing_columns
@@ -80,6 +80,30 @@ def test_references_hold_the_common_words(spark):
     assert sum(reference.word_shares) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("count", [3, 50])
+def test_binning_loses_no_common_word(spark, monkeypatch, count):
+    monkeypatch.setattr(quality, "WORD_BINS", 64)
+    monkeypatch.setattr(quality, "SHORT_WORD_CHARS", 2)
+    writer, weights = Writer(6), Counter()
+    texts = [writer.prose(128) for _ in range(20)]
+    for words in (text.lower().split() for text in texts):
+        for word in words:
+            weights[word] += math.ceil(100 * (len(set(words)) / len(words)))
+    leading = sorted(weights, key=lambda word: (-weights[word], word))[:count]
+    shares = {word: weights[word] / weights.total() for word in leading}
+    table = frame(spark, [(0, text, "en") for text in texts], SCHEMA)
+    (reference,) = language_references(table, common_words=count, min_word_share=0.02).collect()
+    expected = {word: share for word, share in shares.items() if share >= 0.02}
+    assert expected and dict(zip(reference.common_words, reference.word_shares)) == pytest.approx(expected)
+
+
+def test_a_language_without_common_words_is_judged_by_its_characters(spark):
+    writer = Writer(7)
+    texts = [" ".join(writer.word() + writer.word() for _ in range(200)) for _ in range(30)]
+    result = judged(spark, [(number, text, "xx") for number, text in enumerate([*texts, texts[0].upper()])])
+    assert rows_of(result.where("NOT kept").select("doc_id", "word_distance")) == [(30, 0.0)]
+
+
 def test_an_empty_table(spark):
     assert judged(spark, []).count() == 0
 
