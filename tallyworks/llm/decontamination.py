@@ -1,21 +1,21 @@
 """Finding benchmark text in documents, also where it was edited, by the q-gram lemma (Rasmussen et al., 2006).
 
-Texts are folded to lower-case words, and each benchmark item is cut into passages that overlap by half. A document
-is contaminated if some part of it lies within a passage's edit budget.
+Texts are folded to lower-case words. A passage is any part of a benchmark item that is long enough, wherever it
+begins. A document is contaminated if some part of it lies within a passage's edit budget.
 
 A passage of m characters keeps at least m - q + 1 - kq of its q-grams under k edits, and these lie on at most k + 1
-adjacent diagonals. So shared q-grams are counted in overlapping bands of diagonals, and only the bands that reach the
-bound are aligned. The filter loses nothing: the result is that of aligning every passage with every whole text.
+adjacent diagonals. So shared q-grams are counted in overlapping bands of diagonals, over a window that slides along
+the item, and alignments are grown only where a window holds enough. The filter loses nothing: the result is that of
+aligning every passage with every whole text.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,24 +35,26 @@ BLOCK_BYTES = 2**19
 HITS_AT_ONCE = 2**21
 ALIGNMENTS_AT_ONCE = 2**12
 
+# What stands between texts and between items. No folded text holds either, so they match nothing.
+_TEXT_GAP, _ITEM_GAP = 0, 1
+
 
 @dataclass(frozen=True)
 class MatchRule:
-    """What counts as benchmark text. Items with under `min_chars` folded characters are too common to be searched."""
+    """What counts as benchmark text: every part of an item with `quote_chars` to `passage_chars` folded characters.
+
+    A shorter item counts as a whole. Items with under `min_chars` are too common to be searched.
+    """
 
     passage_chars: int = 100
     min_chars: int = 32
     edit_rate: float = 0.1
+    quote_chars: int = 50
 
     def __post_init__(self):
-        if not GRAM_CHARS + MIN_SHARED_GRAMS <= self.min_chars <= self.passage_chars or self.edit_rate < 0:
-            raise ValueError(f"passages need at least {GRAM_CHARS + MIN_SHARED_GRAMS} characters and a rate from 0")
-
-    def passages(self, item: Sequence) -> list:
-        """The passages of a folded item. The last one ends where the item does."""
-        last = max(0, len(item) - self.passage_chars)
-        starts = [*range(0, last, self.passage_chars // 2), last] if len(item) >= self.min_chars else []
-        return [item[start : start + self.passage_chars] for start in starts]
+        least = GRAM_CHARS + MIN_SHARED_GRAMS
+        if not least <= self.min_chars <= self.passage_chars or self.quote_chars < least or self.edit_rate < 0:
+            raise ValueError(f"passages need at least {least} characters and a rate from 0")
 
     def budget(self, length: int) -> int:
         """The insertions, deletions and substitutions allowed in a passage of this length."""
@@ -60,86 +62,114 @@ class MatchRule:
 
 
 class PassageIndex:
-    """The q-grams of some benchmark items' passages."""
+    """The q-grams of some benchmark items."""
 
     def __init__(self, items: list[str], rule: MatchRule):
+        self._longest, self._slack = rule.passage_chars, rule.budget(rule.passage_chars)
         characters, bounds = fold(items)
-        cut = [rule.passages(characters[start + 1 : end - 1]) for start, end in zip(bounds, bounds[1:])]
-        passages = [passage for of_item in cut for passage in of_item]
-        self._items = np.repeat(np.arange(len(items)), np.array([len(of_item) for of_item in cut], np.int64))
-        self._lengths = np.array([len(passage) for passage in passages], np.int64)
-        self._budgets = np.array([rule.budget(len(passage)) for passage in passages], np.int64)
-        self._least_shared = self._lengths - GRAM_CHARS + 1 - self._budgets * GRAM_CHARS
-        self._passages = np.zeros((len(passages), rule.passage_chars), np.uint32)
-        for row, passage in zip(self._passages, passages):
-            row[: len(passage)] = passage
-
-        # A band is two adjacent bins of diagonals. An alignment may stray from it by the budget on either side.
-        self._slack = rule.budget(rule.passage_chars)
-        self._bin_bits = self._slack.bit_length()
-        self._width = (2 << self._bin_bits) + 2 * self._slack
-        self._reach = rule.passage_chars + self._width
-
-        places = arrays.ranges(np.arange(len(passages)) * rule.passage_chars, self._lengths - GRAM_CHARS + 1)
-        grams = _gram_keys(self._passages.ravel())[places]
+        folded = [characters[start + 1 : end - 1] for start, end in zip(bounds, bounds[1:])]
+        self._characters, self._starts = _spaced(folded, _ITEM_GAP, 1)
+        self._lengths = np.array([len(item) for item in folded], np.int64)
+        self._shortest = np.minimum(self._lengths, min(rule.quote_chars, rule.passage_chars))
+        # For each number of edits, the length from which a passage may have that many.
+        budgets = [rule.budget(length) for length in range(rule.passage_chars + 1)]
+        self._length_for_edits = np.searchsorted(budgets, np.arange(self._slack + 1))
+
+        # Bands overlap by half, and a half has more diagonals than an alignment can stray.
+        self._band_bits = self._slack.bit_length() + 1
+        self._place_bits = (len(self._characters) + self._longest).bit_length()
+
+        searched = self._lengths >= rule.min_chars
+        places = arrays.ranges(self._starts[searched], self._lengths[searched] - GRAM_CHARS + 1)
+        grams = _gram_keys(self._characters)[places]
         order = np.argsort(grams)
         self._table = arrays.KeyTable(grams)
         self._first_posting = arrays.run_starts(grams[order])
         self._n_postings = np.diff(self._first_posting, append=len(grams))
-        # Adding a place in a text to a posting gives the passage in the high half and the diagonal in the low half.
-        passage, offset = np.divmod(places[order], rule.passage_chars)
-        self._postings = (passage << 32) - offset
+        self._postings = places[order]
 
     def search(self, texts: list[str | None]) -> dict[tuple[int, int], int]:
-        """For each number of a text and of an item found in it, the fewest edits of any of the item's passages."""
+        """For each number of a text and of an item found in it, the fewest edits of any passage that was found."""
         characters, bounds = fold(texts)
-        # No folded text holds a zero, so gaps of zeros keep every band and alignment within one text.
-        gap = np.zeros(self._reach, np.uint32)
-        parts = [part for text in np.split(characters, bounds[1:-1]) for part in (text, gap)]
-        spaced = np.concatenate([gap, gap, *parts])
-        ends = bounds[1:] + self._reach * np.arange(2, len(texts) + 2)
-
-        bands = arrays.sorted_distinct(np.concatenate([np.empty(0, np.int64), *self._promising_bands(spaced)]))
+        # Crossing a gap takes more edits than any budget allows, which keeps every alignment within one text.
+        spaced, starts = _spaced(np.split(characters, bounds[1:-1]), _TEXT_GAP, 2 * self._slack + 1)
         found: dict[tuple[int, int], int] = {}
-        for first in range(0, len(bands), ALIGNMENTS_AT_ONCE):
-            passages, diagonals = np.divmod(bands[first : first + ALIGNMENTS_AT_ONCE] << self._bin_bits, 2**32)
-            starts = diagonals - self._slack
-            edits = self._banded_edits(passages, sliding_window_view(spaced, self._reach)[starts])
-            matches = np.column_stack((np.searchsorted(ends, starts, side="right"), self._items[passages], edits))
-            for text, item, distance in matches[edits <= self._budgets[passages]].tolist():
-                found[text, item] = min(distance, found.get((text, item), distance))
+        for seeds in self._seeds(spaced):
+            for first in range(0, len(seeds), ALIGNMENTS_AT_ONCE):
+                in_items, in_texts = seeds[first : first + ALIGNMENTS_AT_ONCE].T
+                items = np.searchsorted(self._starts, in_items, side="right") - 1
+                edits = self._fewest_edits(spaced, items, in_items, in_texts)
+                matches = np.column_stack((np.searchsorted(starts, in_texts, side="right") - 1, items, edits))
+                for text, item, distance in matches[edits <= self._slack].tolist():
+                    found[text, item] = min(distance, found.get((text, item), distance))
         return found
 
-    def _promising_bands(self, characters: np.ndarray) -> Iterator[np.ndarray]:
-        """The bands that hold as many shared q-grams as the lemma demands, each named by its passage and first bin."""
-        places, grams = self._table.find(_gram_keys(characters))
+    def _seeds(self, texts: np.ndarray) -> Iterator[np.ndarray]:
+        """Where, in the items and in the texts, an equal stretch begins that opens a window rich in shared q-grams."""
+        places, grams = self._table.find(_gram_keys(texts))
         counts = self._n_postings[grams]
         firsts = arrays.run_starts(np.cumsum(counts) // HITS_AT_ONCE).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(places)]):
-            # Portions overlap by more than a band is long, so each band lies whole in one of them.
-            portion = slice(first, end + self._reach)
-            bins = self._postings[arrays.ranges(self._first_posting[grams[portion]], counts[portion])]
-            bins += np.repeat(places[portion], counts[portion])
-            bins >>= self._bin_bits
-            bins.sort()
-            ahead = bins[MIN_SHARED_GRAMS - 1 :]
-            bands = arrays.sorted_distinct(bins[np.flatnonzero(ahead - bins[: len(ahead)] <= 1)])
-            shared = np.searchsorted(bins, bands + 2) - np.searchsorted(bins, bands)
-            yield bands[shared >= self._least_shared[bands >> (32 - self._bin_bits)]]
-
-    def _banded_edits(self, passages: np.ndarray, regions: np.ndarray) -> np.ndarray:
-        """The edit distance from each passage to the best part of its region, along the band's diagonals only."""
-        patterns, lengths = self._passages[passages], self._lengths[passages]
-        diagonal = np.arange(self._width, dtype=np.int32)
-        costs = np.zeros((len(passages), self._width), np.int32)
-        edits = np.zeros(len(passages), np.int64)
-        for place in range(lengths.max()):
-            step = costs + (regions[:, place : place + self._width] != patterns[:, place, None])
-            np.minimum(step[:, :-1], costs[:, 1:] + 1, out=step[:, :-1])
-            costs = np.minimum.accumulate(step - diagonal, axis=1) + diagonal
-            if (complete := lengths == place + 1).any():
-                edits[complete] = costs[complete].min(axis=1)
-        return edits
+            # Portions overlap by as much as an alignment is long, so each alignment lies whole in one of them.
+            portion = slice(first, end + self._longest + self._slack)
+            in_items = self._postings[arrays.ranges(self._first_posting[grams[portion]], counts[portion])]
+            diagonals = np.repeat(places[portion], counts[portion]) - in_items
+            opening = [self._window_starts(in_items, diagonals, shift) for shift in (0, 1 << (self._band_bits - 1))]
+            diagonals, in_items = np.divmod(arrays.sorted_distinct(np.concatenate(opening)), 1 << self._place_bits)
+            in_texts = in_items + diagonals
+            yield np.column_stack((in_items, in_texts))[self._characters[in_items - 1] != texts[in_texts - 1]]
+
+    def _window_starts(self, places: np.ndarray, diagonals: np.ndarray, shift: int) -> np.ndarray:
+        """The hits from which a band holds enough of them within a passage's length, as diagonal and place in one."""
+        width, shifted = 1 << self._band_bits, diagonals + shift
+        # A hit is packed so that it sorts by band, then by place in the items, then by diagonal within the band.
+        hits = (shifted >> self._band_bits << self._place_bits) | places
+        hits <<= self._band_bits
+        hits |= shifted & (width - 1)
+        hits.sort()
+        ahead = hits[MIN_SHARED_GRAMS - 1 :]
+        hits = hits[np.flatnonzero(ahead - hits[: len(ahead)] < (self._longest - GRAM_CHARS + 1) * width)]
+        bands, places = np.divmod(hits >> self._band_bits, 1 << self._place_bits)
+        return ((bands * width + hits % width - shift) << self._place_bits) | places
+
+    def _fewest_edits(
+        self, texts: np.ndarray, items: np.ndarray, in_items: np.ndarray, in_texts: np.ndarray
+    ) -> np.ndarray:
+        """The fewest edits of a passage that is aligned through each seed within its budget, else more than any has."""
+        before = in_items - self._starts[items]
+        left = self._reaches(texts, in_items - 1, in_texts - 1, before, -1)
+        right = self._reaches(texts, in_items, in_texts, self._lengths[items] - before, 1)
+        fewest = np.full(len(items), self._slack + 1)
+        for edits in range(self._slack, -1, -1):
+            length = (left[: edits + 1] + right[edits::-1]).max(axis=0)
+            fewest[length >= np.maximum(self._shortest[items], self._length_for_edits[edits])] = edits
+        return fewest
+
+    def _reaches(
+        self, texts: np.ndarray, in_items: np.ndarray, in_texts: np.ndarray, room: np.ndarray, step: int
+    ) -> np.ndarray:
+        """For each number of edits and each seed, how many characters of the item can be aligned in one direction.
+
+        Each edit widens the band by a diagonal on either side. Only the furthest point of each is kept (Ukkonen, 1985).
+        """
+        room = np.minimum(room, self._longest)
+        furthest, reaches = np.zeros((1, len(room)), np.int64), []
+        for edits in range(self._slack + 1):
+            if edits:
+                last, furthest = furthest, np.zeros((2 * edits + 1, len(room)), np.int64)
+                furthest[:-2] = onward = np.minimum(last + 1, room)
+                np.maximum(furthest[1:-1], onward, out=furthest[1:-1])
+                np.maximum(furthest[2:], last, out=furthest[2:])
+            moved = step * furthest
+            ours = (moved + in_items).ravel()
+            theirs = (moved + in_texts + step * np.arange(-edits, edits + 1)[:, None]).ravel()
+            equal, run = np.flatnonzero(self._characters[ours] == texts[theirs]), 0
+            while len(equal) and run < self._longest:
+                furthest.ravel()[equal] += 1
+                run += 1
+                equal = equal[self._characters[ours[equal] + step * run] == texts[theirs[equal] + step * run]]
+            reaches.append(furthest.max(axis=0))
+        return np.array(reaches)
 
 
 def find_benchmark_matches(
@@ -190,6 +220,13 @@ def _search(texts: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
     return matches
 
 
+def _spaced(texts: list[np.ndarray], filler: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in a row with a gap before, between and after them, and where each of them begins."""
+    gap = np.full(width, filler, np.uint32)
+    starts = arrays.bounds_of([len(text) + width for text in texts])[:-1] + width
+    return np.concatenate([gap, *(part for text in texts for part in (text, gap))]), starts
+
+
 def _gram_keys(characters: np.ndarray) -> np.ndarray:
     """A key for the q-gram at every place: the low bytes of its eight characters, mixed.
 

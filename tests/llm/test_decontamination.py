@@ -23,23 +23,30 @@ def folded(text: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    characters, places = np.array(list(text)), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for character in passage:
-        costs = np.minimum(costs + 1, np.append(costs[0] + 1, costs[:-1] + (characters != character)))
-        costs = np.minimum.accumulate(costs - places) + places
-    return costs.min()
+def fewest_edits(item: str, text: str, rule: MatchRule) -> int | None:
+    """Align the item from every offset with the whole text, and stop at the first length that is within its budget."""
+    wanted, characters, places = np.array(list(item)), np.array(list(text)), np.arange(len(text) + 1)
+    costs = np.zeros((len(item), len(text) + 1), int)
+    for length in range(1, min(len(item), rule.passage_chars) + 1):
+        above = costs[: len(item) - length + 1]
+        costs = above + 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], above[:, :-1] + (characters != wanted[length - 1 :, None]))
+        costs = np.minimum.accumulate(costs - places, axis=1) + places
+        if length >= min(len(item), rule.quote_chars) and costs.min() <= rule.budget(length):
+            return costs.min()
+        if costs.min() > rule.budget(rule.passage_chars):
+            break
+    return None
 
 
 def brute_force(items: list[str], texts: list[str], rule: MatchRule) -> dict:
-    found = {}
-    for row, text in enumerate(texts):
-        for item, content in enumerate(items):
-            distances = {part: fewest_edits(part, f" {folded(text)} ") for part in rule.passages(folded(content))}
-            if within := [edits for part, edits in distances.items() if edits <= rule.budget(len(part))]:
-                found[row, item] = min(within)
-    return found
+    distances = {
+        (row, item): fewest_edits(folded(content), f" {folded(text)} ", rule)
+        for row, text in enumerate(texts)
+        for item, content in enumerate(items)
+        if len(folded(content)) >= rule.min_chars
+    }
+    return {pair: edits for pair, edits in distances.items() if edits is not None}
 
 
 def misspelled(writer: Writer, text: str, edits: int) -> str:
@@ -66,6 +73,32 @@ def test_the_filter_loses_nothing(monkeypatch, rule, hits_at_once):
     assert PassageIndex(items, rule).search(texts) == expected and 0 < len(expected) < len(texts)
 
 
+@pytest.mark.parametrize("length", [50, 75, 100])
+def test_a_quote_is_found_at_every_offset(length):
+    writer = Writer(9)
+    item = folded(writer.prose(60))
+    quotes = [item[start : start + length] for start in range(len(item) - length + 1)]
+    texts = [f"{writer.prose(9)} {quote} {writer.prose(9)}" for quote in quotes]
+    assert PassageIndex([item], MatchRule()).search(texts) == {(row, 0): 0 for row in range(len(texts))}
+
+
+def test_edited_quotes_at_every_offset_are_judged_as_by_brute_force():
+    writer = Writer(10)
+    item = folded(writer.prose(35))
+    # The quotes and their misspellings are made up for the test.
+    quotes = [item[start : start + writer.randint(40, 110)] for start in range(len(item) - 40)]
+    texts = [writer.prose(3) + misspelled(writer, quote, writer.randrange(14)) + writer.prose(3) for quote in quotes]
+    expected = brute_force([item], texts, MatchRule())
+    assert PassageIndex([item], MatchRule()).search(texts) == expected and 0 < len(expected) < len(texts)
+
+
+def test_a_long_quote_may_have_an_edit_in_every_ten_characters():
+    item = folded(Writer(11).prose(40)).replace(" ", "")[:100]
+    # The corruption is made up for the test.
+    text = "".join("7" if place % 10 == 5 else character for place, character in enumerate(item))
+    assert (0, 0) in PassageIndex([item], MatchRule()).search([text])
+
+
 @pytest.mark.parametrize("chars_per_pass", [10**6, 300])
 def test_leaks_are_dropped_and_odd_rows_stay(either_session, chars_per_pass):
     writer = Writer(8)
