@@ -3,11 +3,14 @@
 Text that stays the same in its slot from page to page is the site's template. The other slots hold what varies.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import groupby
 
+import numpy as np
+
 from tallyworks.llm.extraction.dom import HEADINGS, TEXT, Node, Page
 
 # A text is constant if this share of the pages that fill its slot have it, and at least half of all pages.
@@ -22,8 +25,8 @@ VERSION_SHARE, SAME_TITLE_VERSION_SHARE = 0.95, 0.5
 LAYOUT_TAGS = frozenset("div section table td tr".split())
 MIN_LAYOUT_RUN = 6
 PROSE_TAGS = HEADINGS | frozenset("blockquote dd dt li p pre th".split())
-# Longer lists of children are matched stretch by stretch, which keeps the work linear in their length.
-MATCH_WINDOW = 64
+# Up to this many pairs of children, plain lists align them faster than arrays do. The result is the same.
+FEW_PAIRS = 1024
 
 
 @dataclass(eq=False)
@@ -45,6 +48,12 @@ class Slot:
         """Whether the slot draws its text from a small stock."""
         return not self.holder and 0 < len(self.texts) * PAGES_PER_ROTATING_TEXT <= self.pages
 
+    def all_texts(self) -> Iterator[str]:
+        """The texts counted in this slot and in all below it."""
+        yield from self.texts
+        for child in self.children:
+            yield from child.all_texts()
+
 
 class Wrapper:
     """The slots of some pages of one site. Of several versions of an article, only the first is counted."""
@@ -53,9 +62,10 @@ class Wrapper:
         self.root = Slot("body", ())
         self.slots: dict[Node, Slot] = {}
         self.counted = _distinct_articles(pages)
+        self._seen: Counter[str] = Counter()
         counted = {page.body for page in self.counted}
         for page in pages:
-            _Matcher(self.slots).merge(self.root, page.body)
+            _Matcher(self.slots, self._seen).merge(self.root, page.body)
             if page.body in counted:
                 self._count(page)
 
@@ -70,6 +80,7 @@ class Wrapper:
         filled = {(self.slots[node], node.text) for node in page.body.walk() if node.tag == TEXT}
         for slot, text in filled:
             slot.texts[text] += 1
+            self._seen[text] += 1
         for slot in {slot for slot, _ in filled}:
             slot.pages += 1
 
@@ -77,8 +88,9 @@ class Wrapper:
 class _Matcher:
     """Simple tree matching of one page against the slots: top-down, keeping the order of siblings."""
 
-    def __init__(self, slots: dict[Node, Slot]):
-        self._slots = slots
+    def __init__(self, slots: dict[Node, Slot], seen: Counter[str]):
+        self._slots, self._seen = slots, seen
+        self._heads: dict[Node, list[Node]] = {}
         self._runs: dict[Node, list[list[Node]]] = {}
         self._shapes: dict[Node, tuple] = {}
         self._matchings: dict[tuple[Slot, Node], tuple[int, dict[int, Slot]]] = {}
@@ -107,6 +119,16 @@ class _Matcher:
                 runs.extend([run] if is_list else ([member] for member in run))
         return self._runs[node]
 
+    def _heads_of(self, node: Node) -> list[Node]:
+        """The member that stands for each run: the one whose text was seen most, as template may end a list."""
+
+        def seen(member: Node) -> int:
+            return max(self._seen.get(inner.text, 0) for inner in member.walk())
+
+        if node not in self._heads:
+            self._heads[node] = [max(run, key=seen) if len(run) > 1 else run[0] for run in self._runs_of(node)]
+        return self._heads[node]
+
     def _shape_of(self, node: Node) -> tuple:
         if node not in self._shapes:
             self._shapes[node] = (node.tag, node.names, *(self._shape_of(run[0]) for run in self._runs_of(node)))
@@ -123,16 +145,32 @@ class _Matcher:
         if not slot.children or not node.children:
             return 0, {}
         if (slot, node) not in self._matchings:
-            heads = [run[0] for run in self._runs_of(node)]
-            total, matched = 0, {}
-            for start in range(0, min(len(slot.children), len(heads)), MATCH_WINDOW):
-                slots, nodes = slot.children[start : start + MATCH_WINDOW], heads[start : start + MATCH_WINDOW]
-                weight, pairs = heaviest_alignment([[self._weight(child, head) for head in nodes] for child in slots])
-                total += weight
-                matched |= {start + column: slots[row] for row, column in pairs}
-            self._matchings[slot, node] = total, matched
+            slots, heads = slot.children, self._heads_of(node)
+            if len(slots) * len(heads) <= FEW_PAIRS:
+                total, pairs = heaviest_alignment([[self._weight(child, head) for head in heads] for child in slots])
+            else:
+                total, pairs = _heaviest_long_alignment(self._weight_rows(slots, heads), len(heads))
+            self._matchings[slot, node] = total, {column: slots[row] for row, column in pairs}
         return self._matchings[slot, node]
 
+    def _weight_rows(self, slots: list[Slot], nodes: list[Node]) -> Iterator[np.ndarray]:
+        """Each slot's weights against all nodes. Those that share no text with it are weighed once for each shape."""
+        numbers: dict[tuple, int] = {}
+        shapes = np.array([numbers.setdefault(self._shape_of(node), len(numbers)) for node in nodes])
+        blanks = [_without_text(nodes[first]) for first in np.unique(shapes, return_index=True)[1]]
+        columns_with: defaultdict[str, set[int]] = defaultdict(set)
+        for column, node in enumerate(nodes):
+            for inner in node.walk():
+                columns_with[inner.text].add(column)
+        for slot in slots:
+            # A row's matchings are dropped with it, or they would take memory for every pair.
+            kept, self._matchings = self._matchings, {}
+            row = np.array([self._weight(slot, blank) for blank in blanks])[shapes]
+            for column in {column for text in slot.all_texts() for column in columns_with.get(text, ())}:
+                row[column] = self._weight(slot, nodes[column])
+            self._matchings = kept
+            yield row
+
 
 def heaviest_alignment(weights: list[list[int]]) -> tuple[int, list[tuple[int, int]]]:
     """The greatest sum of cells of which each lies below and to the right of the last, and those cells."""
@@ -154,6 +192,31 @@ def heaviest_alignment(weights: list[list[int]]) -> tuple[int, list[tuple[int, i
     return best[-1][-1], pairs[::-1]
 
 
+def _heaviest_long_alignment(weights: Iterable[np.ndarray], columns: int) -> tuple[int, list[tuple[int, int]]]:
+    """`heaviest_alignment` for rows that come one at a time. Only two bits of a cell are kept for the way back."""
+    above, as_above, as_left = np.zeros(columns + 1, np.int64), [], []
+    for cells in weights:
+        sums = np.append(0, np.maximum.accumulate(np.maximum(above[1:], above[:-1] + cells)))
+        as_above.append(np.packbits(sums[1:] == above[1:], bitorder="little").tobytes())
+        as_left.append(np.packbits(sums[1:] == sums[:-1], bitorder="little").tobytes())
+        above = sums
+    pairs, row, column = [], len(as_above) - 1, columns - 1
+    while row >= 0 and column >= 0:
+        byte, bit = divmod(column, 8)
+        if as_above[row][byte] >> bit & 1:
+            row -= 1
+        elif as_left[row][byte] >> bit & 1:
+            column -= 1
+        else:
+            pairs.append((row, column))
+            row, column = row - 1, column - 1
+    return int(above[-1]), pairs[::-1]
+
+
+def _without_text(node: Node) -> Node:
+    return Node(node.tag, node.names, [_without_text(child) for child in node.children])
+
+
 def _distinct_articles(pages: list[Page]) -> list[Page]:
     """The pages that are not copies or light edits of an earlier one, which would make an article look constant."""
     blocks = {page: {node.text for node in page.body.walk() if not node.link_chars} for page in pages}

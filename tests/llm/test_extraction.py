@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyworks.llm import queries
+from tallyworks.llm.extraction import wrapper
 from tallyworks.llm.extraction.content import main_texts
 from tallyworks.llm.extraction.dom import parse_page
 from tallyworks.llm.extraction.pages import extract_main_text
@@ -78,6 +79,16 @@ def site(design: str, pages: int) -> list[tuple[str, str]]:
     return made
 
 
+def long_page(design: str, blocks: int) -> tuple[str, str]:
+    """A page whose article alternates headings and paragraphs, with the text that is expected of it."""
+    writer = Writer(blocks)
+    headline, texts = writer.prose(5), [writer.prose(12) for _ in range(blocks)]
+    article = "".join(f"<h2>{heading}</h2><p>{text}</p>" for heading, text in zip(texts[::2], texts[1::2]))
+    links, other, long = "<a href='/'>Home</a>", writer.prose(8), writer.prose(300)
+    body = DESIGNS[design].format(headline=headline, article=article, links=links, other=other, long=long, optional="")
+    return f"<html><head><title>{headline}</title><body>{body}", "\n".join([headline, *texts])
+
+
 def extracted(*sources: str) -> list[str]:
     return main_texts([parse_page(source) for source in sources])
 
@@ -100,6 +111,28 @@ def test_copies_do_not_turn_an_article_into_template():
     assert extracted(*sources) == list(articles)
 
 
+@pytest.mark.parametrize("place", [0, 4, 12])
+@pytest.mark.parametrize("lengths", [[64], [100], [70, 1000, 300, 1000]], ids=str)
+@pytest.mark.parametrize("design", ["unnamed", "opaque"])
+def test_template_after_long_articles_among_short_ones(design, lengths, place):
+    pages = site(design, 12)
+    pages[place:place] = [long_page(design, blocks) for blocks in lengths]
+    sources, articles = zip(*pages)
+    assert extracted(*sources) == list(articles)
+
+
+@pytest.mark.parametrize("design", ["unnamed", "discussed", "boxes within"])
+def test_weighing_by_shape_gives_the_slots_of_weighing_every_pair(monkeypatch, design):
+    made = [long_page(design, 80), *site(design, 5), long_page(design, 120), long_page(design, 80)]
+
+    def slot_numbers(few_pairs: int) -> list[int]:
+        monkeypatch.setattr(wrapper, "FEW_PAIRS", few_pairs)
+        slots, numbers = wrapper.Wrapper([parse_page(source) for source, _ in made]).slots, {}
+        return [numbers.setdefault(slot, len(numbers)) for slot in slots.values()]
+
+    assert slot_numbers(0) == slot_numbers(10**9)
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [
