Work out a consumed batch's offset ranges once

Symptom: stream_commit_resume_loop read 26,038,846 rows for 1,828,472 messages.
Evidence: Each stored batch was scanned three times for the same ranges, by the ledger, the commit and the report (4,182,192 rows each). The overlap search repeated its ranges too, and batches that overlapped nothing were still joined against an empty history.
Fix: The ledger also keeps a group's value bytes, and commits and reports read its rows. The overlap search stores its candidate ranges once and stops if there are none. Batches recorded by an earlier version report null value_bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 759 -> 628 s, shuffle 1.97 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 13.07 -> 7.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2721 -> 2262 s, shuffle 12.11 -> 10.70 GB, spill 0.13 -> 0.13 GB, read 77.18 -> 42.73 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 765 -> 617 s, shuffle 1.97 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 12.82 -> 7.09 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -22,7 +22,7 @@ class CommitLog(SummaryTable):
         """Commit a batch's range in every known partition of the topics that it has messages of, unless that is done.
 
         A partition without messages gets an empty range where its last one ended. So replaying a topic's last commits
-        delivers its last batch and nothing older.
+        delivers its last batch and nothing older. Of the `deliveries`, each partition's first and last are enough.
         """
         earlier = self.read().where(F.col("group_name") == group)
         positions = earlier.select(*PARTITION, "commit_id", F.col("until_offset").alias("position"))

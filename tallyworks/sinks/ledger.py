@@ -1,12 +1,12 @@
 """Recording which offsets a consumer has taken, and using that record to take each message once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.deliveries import PARTITION, offset_block
 from tallyworks.sinks.batch_tables import BatchTable
 from tallyworks.sources.messages import POSITION, POSITION_SCHEMA
-from tallyworks.workspace import cached
+from tallyworks.workspace import cached, materialize
 
 LEDGER_SCHEMA = (
     "group_name string, batch_no bigint, topic string, partition_id bigint, from_offset bigint, "
@@ -16,26 +16,35 @@ LEDGER_SCHEMA = (
 FEW_BATCHES = 32
 
 
-def offset_ranges(deliveries: DataFrame) -> DataFrame:
-    """Per partition, the lowest offset, the one after the highest, and the number of `deliveries`."""
+def offset_ranges(deliveries: DataFrame, **totals: Column) -> DataFrame:
+    """Per partition, the lowest offset, the one after the highest, the number of `deliveries`, and any `totals`."""
     return deliveries.groupBy(*PARTITION).agg(
         F.min("msg_offset").alias("from_offset"),
         (F.max("msg_offset") + 1).alias("until_offset"),
         F.count("*").alias("deliveries"),
+        *(total.alias(name) for name, total in totals.items()),
     )
 
 
 class Ledger(BatchTable):
-    """One row for each partition from which a batch of a consumer group took messages."""
+    """One row for each partition from which a batch of a consumer group took messages.
 
-    def __init__(self, spark: SparkSession, path: str, group: str):
-        super().__init__(spark, path, LEDGER_SCHEMA)
-        self.group = group
+    `totals` are further whole-number aggregates of those messages, which are taken in the same pass as the ranges.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, group: str, **totals: Column):
+        super().__init__(spark, path, ", ".join([LEDGER_SCHEMA, *(f"{name} bigint" for name in totals)]))
+        self.group, self.totals = group, totals
 
     def record(self, batch_id: int, deliveries: DataFrame) -> None:
         """Commit the ranges of a batch, unless that has been done."""
         origin = {"group_name": F.lit(self.group), "batch_no": F.lit(batch_id)}
-        self.append(batch_id, offset_ranges(deliveries).withColumns(origin))
+        self.append(batch_id, offset_ranges(deliveries, **self.totals).withColumns(origin))
+
+    def bounds(self, batch_id: int) -> DataFrame:
+        """The positions of the first and the last message that a batch took from each partition."""
+        offsets = F.array("from_offset", F.col("until_offset") - 1)
+        return self.read_batches([batch_id]).select(*PARTITION, F.explode(offsets).alias("msg_offset"))
 
     def commits(self) -> DataFrame:
         """The ledger in the shape that the offset reports and resuming consumers take."""
@@ -48,6 +57,9 @@ class Ledger(BatchTable):
         """
         new = offset_ranges(deliveries).select(*PARTITION, F.col("from_offset").alias("lowest"))
         ranges = self.read().join(new, list(PARTITION)).where(F.col("lowest") < F.col("until_offset"))
+        ranges = materialize(ranges.select(*PARTITION, "batch_no", "from_offset", "until_offset"), "ranges")
+        if ranges.isEmpty():
+            return ranges.select("batch_no").limit(0)
         ends = ranges.groupBy(*PARTITION).agg(F.max("until_offset").alias("end"))
         blocks = deliveries.groupBy(*PARTITION, offset_block())
         blocks = blocks.agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
@@ -74,14 +86,19 @@ class MessageTable(BatchTable):
             self.append(batch_id, messages)
         elif not self.holds(batch_id):
             with cached(messages):
-                # Looking for the repeats first lets a small batch be matched without shuffling the earlier ones.
-                repeats = self._holding(messages).join(messages, list(POSITION), "left_semi")
-                self.append(batch_id, messages.join(repeats, list(POSITION), "left_anti"))
+                unseen = messages
+                if (earlier := self._holding(messages)) is not None:
+                    # Looking for the repeats first lets a small batch be matched without shuffling the earlier ones.
+                    repeats = earlier.join(messages, list(POSITION), "left_semi")
+                    unseen = messages.join(repeats, list(POSITION), "left_anti")
+                self.append(batch_id, unseen)
         new = self.read_batches([batch_id])
         self.ledger.record(batch_id, new)
         return new
 
-    def _holding(self, messages: DataFrame) -> DataFrame:
-        """Stored rows among which all earlier copies of `messages` are."""
+    def _holding(self, messages: DataFrame) -> DataFrame | None:
+        """Stored rows among which all earlier copies of `messages` are, or None if there can be no such copy."""
         batches = [row.batch_no for row in self.ledger.overlapping(messages).limit(FEW_BATCHES + 1).collect()]
+        if not batches:
+            return None
         return self.read() if len(batches) > FEW_BATCHES else self.read_batches(batches)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.deliveries import PARTITION, join_by_partition
@@ -27,7 +27,7 @@ class OffsetLedger(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, group: str):
         super().__init__(spark, folder)
-        self.ledger = Ledger(spark, f"{self.folder}/ledger", group)
+        self.ledger = Ledger(spark, f"{self.folder}/ledger", group, **self._ledger_totals())
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return source.select(*POSITION)
@@ -49,6 +49,10 @@ class OffsetLedger(StreamJob):
             )
         )
 
+    def _ledger_totals(self) -> dict[str, Column]:
+        """What the ledger keeps of each batch and partition besides its range."""
+        return {}
+
 
 class ResumedConsumer(OffsetLedger):
     """Takes over topics from a group's stored commits, stores each message once, and keeps the ledger.
@@ -129,21 +133,22 @@ class GroupConsumer(ResumedConsumer):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         super().write_batch(rows, batch_id)
-        self.commit_log.commit(self.name, batch_id, self.ledger.group, self.messages.read_batches([batch_id]))
+        self.commit_log.commit(self.name, batch_id, self.ledger.group, self.ledger.bounds(batch_id))
 
     def report(self, batch_id: BatchName = "*") -> DataFrame:
         """What each batch delivered from each partition."""
-        return (
-            self.messages.history(batch_id)
-            .groupBy("batch", *PARTITION)
-            .agg(
-                F.min("msg_offset").alias("first_offset"),
-                F.max("msg_offset").alias("last_offset"),
-                F.count("*").alias("messages"),
-                F.zeroifnull(F.sum(F.octet_length("msg_value"))).alias("value_bytes"),
-            )
+        return self.ledger.history(batch_id).select(
+            "batch",
+            *PARTITION,
+            F.col("from_offset").alias("first_offset"),
+            (F.col("until_offset") - 1).alias("last_offset"),
+            F.col("deliveries").alias("messages"),
+            "value_bytes",
         )
 
+    def _ledger_totals(self) -> dict[str, Column]:
+        return {"value_bytes": F.zeroifnull(F.sum(F.octet_length("msg_value")))}
+
 
 class TopicRouter(StreamJob):
     """Writes each valid record to the typed table of its topic, and every other delivery to `dead_letters`."""

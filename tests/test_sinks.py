@@ -140,6 +140,18 @@ class TestMessageTable:
         assert rows_of(table.ledger.overlapping(elsewhere)) == []
         assert rows_of(table.take(2, self.deliveries(table, 1, 3, 9)).select("msg_offset")) == [(3,)]
 
+    def test_a_batch_that_follows_the_earlier_ones_is_stored_without_a_join(self, table, monkeypatch, capsys):
+        table.take(0, self.deliveries(table, 1, 5))
+        append = table.append
+
+        def explain_and_append(batch, rows):
+            rows.explain()
+            append(batch, rows)
+
+        monkeypatch.setattr(table, "append", explain_and_append)
+        assert rows_of(table.take(1, self.deliveries(table, 6, 6, 9)).select("msg_offset")) == [(6,), (9,)]
+        assert "Join" not in capsys.readouterr().out
+
     def test_a_batch_that_stopped_before_its_commit_is_committed_on_replay(self, table):
         table.append(0, self.deliveries(table, 1, 3))
         table.take(0, self.deliveries(table, 1, 3))

@@ -5,6 +5,7 @@ import signal
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
@@ -381,6 +382,31 @@ def test_a_fresh_run_replays_only_each_topics_last_batch_and_commits_on(spark, d
     ]
 
 
+def test_a_group_commits_and_reports_without_reading_its_messages_again(spark, deliver, tmp_path, folder):
+    ledger = Mock(wraps=CommitLog(spark, f"{tmp_path}/commits"))
+    job = deliver(topics.GroupConsumer(spark, folder, "g", None, ledger), [message("t", at, "") for at in (3, 4, 8)])
+    assert rows_of(ledger.read().select("from_offset", "until_offset")) == [(3, 9)]
+    for rows in (ledger.commit.call_args.args[-1], job.report(0), job.report()):
+        assert rows.inputFiles() == job.ledger.read().inputFiles()
+
+
+def test_a_group_counts_null_keys_and_values_and_each_copy_once(spark, deliver, tmp_path, folder):
+    # The incomplete messages are made up for the test.
+    odd = [("t", 0, 1, "é"), ("t", 0, 1, "abc"), ("t", 0, 4, None), ("t", 1, None, None), (None, None, 7, "")]
+    ledger = CommitLog(spark, f"{tmp_path}/commits")
+    job = topics.GroupConsumer(spark, folder, "g", None, ledger)
+    for batch in (odd * 2, [], [("t", 0, 4, None), ("t", 0, 6, "x")]):
+        deliver(job, [(*position, None, value, NOON) for *position, value in batch])
+    assert rows_of(job.report()) == [
+        ("0", None, None, 7, 7, 1, 0),
+        ("0", "t", 0, 1, 4, 3, 5),
+        ("0", "t", 1, None, None, 1, 0),
+        ("2", "t", 0, 6, 6, 1, 1),
+    ]
+    committed = ledger.read().select("topic", "partition_id", "from_offset", "until_offset")
+    assert rows_of(committed) == [(None, None, 7, 8), ("t", 0, 6, 7), ("t", 1, None, None)]
+
+
 @pytest.mark.parametrize("files", [1, 30])
 def test_a_table_of_any_number_of_files_is_replayed_in_several_batches(spark, tmp_path, folder, files):
     for number in range(files):
