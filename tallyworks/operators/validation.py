@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The lowest and the highest number of some lines.
+Span = tuple[int, int]
+
 
 class BadLineError(ValueError):
     """The first unusable line that a strict job met, and how many there are."""
@@ -56,15 +59,26 @@ def strictly_accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.assert_true(F.col("reason").isNull(), complaint).isNull()).drop("reason")
 
 
-def require_usable(*inputs: DataFrame) -> None:
-    """Raise `BadLineError` for the first unusable line of the first of some parsed inputs that has one."""
-    faults = [
-        rejected(rows).select(F.struct(F.lit(place).alias("input"), "source", "line_no", "reason", "line_text"))
-        for place, rows in enumerate(inputs)
-    ]
-    first, count = reduce(DataFrame.union, faults).toDF("fault").agg(F.min("fault"), F.count("*")).first()
+def line_span() -> list[Column]:
+    """The aggregates that give the `Span` of lines, which is (0, 0) if there are none."""
+    return [F.zeroifnull(F.min("line_no")), F.zeroifnull(F.max("line_no"))]
+
+
+def require_usable(*inputs: DataFrame, with_span: bool = False) -> Span | None:
+    """Raise `BadLineError` for the first unusable line of the first of some parsed inputs that has one.
+
+    `with_span`, the same scan also finds the span of all lines, which is returned.
+    """
+    marked = []
+    for place, rows in enumerate(inputs):
+        lines = (rows if with_span else rejected(rows)).withColumn("input", F.lit(place))
+        fault = F.when(F.col("reason").isNotNull(), F.struct("input", "source", "line_no", "reason", "line_text"))
+        marked.append(lines.select("line_no", fault.alias("fault")))
+    totals = [F.min("fault"), F.count("fault"), *(line_span() if with_span else [])]
+    first, count, *span = reduce(DataFrame.union, marked).agg(*totals).first()
     if count:
         raise BadLineError(first.source, first.line_no, first.reason, first.line_text, count)
+    return tuple(span) if with_span else None
 
 
 def with_evidence(rows: DataFrame, *columns: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators.validation import require_usable
+from tallyworks.operators.validation import BadLineError, Span, require_usable
 from tallyworks.sinks.console import RowLimit
 from tallyworks.sinks.folders import output_folder
 from tallyworks.sources.text_files import TEXT, read_lines
@@ -21,6 +21,9 @@ class FileJob:
     `file_format` is that of the input (see `sources.text_files`). If `strict`, an unusable line raises `BadLineError`
     before anything is written, instead of going to the quarantine. `replace` sets an existing output aside instead of
     refusing it. `show` prints that many rows of the result, or "all".
+
+    Strict runs that are given the same dictionary as `verdicts` check inputs that they have in common only once. It
+    must not be kept beyond a change to their files.
     """
 
     spark: SparkSession
@@ -28,16 +31,29 @@ class FileJob:
     strict: bool = False
     replace: bool = False
     show: RowLimit = 0
+    verdicts: dict[tuple, BadLineError | Span | None] = field(default_factory=dict, compare=False)
 
     def output(self, path: str) -> AbstractContextManager[str]:
         """The folder to write to, so that the output ends up at `path`."""
         return output_folder(self.spark, path, self.replace)
 
-    def check(self, *inputs: tuple[str, Parser]) -> None:
-        """In a strict run, fail on the first unusable line of the first input that has one."""
-        if self.strict:
+    def check(self, *inputs: tuple[str, Parser], with_span: bool = False) -> Span | None:
+        """In a strict run, fail on the first unusable line of the first input that has one.
+
+        `with_span`, a strict run that passes is given the span of the line numbers, as counted per file.
+        """
+        if not self.strict:
+            return None
+        key = (self.file_format, inputs, with_span)
+        if key not in self.verdicts:
             counted = (parse(read_lines(self.spark, path, self.file_format, "per_file")) for path, parse in inputs)
-            require_usable(*counted)
+            try:
+                self.verdicts[key] = require_usable(*counted, with_span=with_span)
+            except BadLineError as error:
+                self.verdicts[key] = error
+        if isinstance(verdict := self.verdicts[key], BadLineError):
+            raise verdict
+        return verdict
 
     def read(self, *inputs: tuple[str, Parser]) -> list[DataFrame]:
         """The parsed lines of each input, which is a path and its parser."""

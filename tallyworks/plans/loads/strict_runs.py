@@ -41,12 +41,13 @@ def rehearse_strict_runs(spark: SparkSession, tables: Mapping[str, DataFrame], f
     def files(source: str, cleaner: Parser | None) -> str:
         return restore_text_files(accepted(cleaner(tables[source])) if cleaner else tables[source], source)
 
+    options = {"file_format": NUMBERED, "strict": True, "show": 0, "verdicts": {}}
     outcomes = []
     for name, (run, inputs) in FILE_JOBS.items():
         for attempt in ("raw", "cleaned"):
             paths = [files(source, parse if attempt == "cleaned" else None) for source, parse in inputs.items()]
             try:
-                written = run(spark, *paths, f"{folder}/{name}/{attempt}", file_format=NUMBERED, strict=True, show=0)
+                written = run(spark, *paths, f"{folder}/{name}/{attempt}", **options)
                 outcome = (True, 0, None, None, None, written.count())
             except BadLineError as error:
                 outcome = (False, error.bad_lines, error.source, error.line_no, error.line_text, 0)

@@ -74,5 +74,7 @@ def sort_people(spark: SparkSession, people_path: str, output: str, **options) -
 
 def _load_staff(job: FileJob, employee_path: str, department_path: str, folder: str) -> tuple[DataFrame, DataFrame]:
     employees, departments = job.read((employee_path, parse_employees), (department_path, parse_departments))
-    write_quarantine(f"{folder}/quarantine", employees, departments)
+    # A strict run that gets here has no unusable line, so its empty quarantine takes no scan.
+    unchecked = [rows.limit(0) if job.strict else rows for rows in (employees, departments)]
+    write_quarantine(f"{folder}/quarantine", *unchecked)
     return accepted(employees), accepted(departments)

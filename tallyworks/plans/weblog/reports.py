@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.text import pair_text
 from tallyworks.operators.halving import halving_average
-from tallyworks.operators.validation import split_evidence, with_evidence
+from tallyworks.operators.validation import line_span, split_evidence, with_evidence
 from tallyworks.plans.file_jobs import FileJob
 from tallyworks.plans.weblog.latency import means
 from tallyworks.sinks.console import show_rows
 from tallyworks.sinks.quarantine import write_quarantine
 from tallyworks.sources.layouts import parse_guarded_latencies, parse_latencies
-from tallyworks.sources.text_files import LINE_COLUMNS, read_lines
+from tallyworks.sources.text_files import LINE_COLUMNS, TEXT, read_lines
 from tallyworks.workspace import materialize
 
 
@@ -34,9 +34,10 @@ def report_halved_latency(spark: SparkSession, log_path: str, output: str, **opt
     """Report a response time in which each line weighs as much as all earlier lines of its URL together."""
     job = FileJob(spark, **options)
     with job.output(output) as folder:
-        job.check((log_path, parse_guarded_latencies))
+        # Plain text is checked by its numbers per file, whose span is not that of the overall ones.
+        checked_span = job.check((log_path, parse_guarded_latencies), with_span=job.file_format != TEXT)
         lines = read_lines(spark, log_path, job.file_format, "overall")
-        span = lines.agg(F.zeroifnull(F.min("line_no")), F.zeroifnull(F.max("line_no"))).first()
+        span = checked_span or lines.agg(*line_span()).first()
         parsed = with_evidence(parse_guarded_latencies(lines), *LINE_COLUMNS)
         halved = halving_average(parsed, ["url", "evidence"], "line_no", "latency_ms", "halved_ms", span=span)
         report = _write_report(halved, "halved_ms", folder)
