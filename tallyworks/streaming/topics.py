@@ -151,7 +151,10 @@ class GroupConsumer(ResumedConsumer):
 
 
 class TopicRouter(StreamJob):
-    """Writes each valid record to the typed table of its topic, and every other delivery to `dead_letters`."""
+    """Writes each valid record to the typed table of its topic, and every other delivery to `dead_letters`.
+
+    Once a batch is in those tables, `counts` gets its deliveries per topic and outcome, so reports need not scan them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -162,6 +165,7 @@ class TopicRouter(StreamJob):
         self.dead_letters = BatchTable(
             spark, f"{self.folder}/dead_letters", f"{POSITION_SCHEMA}, msg_value string, outcome string"
         )
+        self.counts = BatchTable(spark, f"{self.folder}/counts", "topic string, outcome string, deliveries bigint")
 
     def prepare(self, source: DataFrame) -> DataFrame:
         fault = F.col("envelope_fault")
@@ -182,15 +186,19 @@ class TopicRouter(StreamJob):
             for topic, table in self.records.items():
                 table.append(batch_id, rows.where(F.col(topic).isNotNull()).select(*POSITION, f"{topic}.*"))
             self.dead_letters.append(batch_id, rows.where(F.col("outcome") != "ok"))
+            self.counts.append(batch_id, rows.groupBy("topic", "outcome").agg(F.count("*").alias("deliveries")))
 
     def report(self, batch_id: BatchName = "*") -> DataFrame:
-        return self._written(batch_id).groupBy("batch", "topic", "outcome").agg(F.count("*").alias("deliveries"))
+        return self._written(batch_id).groupBy("batch", "topic", "outcome").agg(F.sum("deliveries").alias("deliveries"))
 
     def result(self) -> DataFrame:
-        return self._written().groupBy("topic", "outcome").agg(F.count("*").alias("deliveries"))
+        return self._written().groupBy("topic", "outcome").agg(F.sum("deliveries").alias("deliveries"))
 
     def _written(self, batch_id: BatchName = "*") -> DataFrame:
+        if self.counts.holds(0):
+            return self.counts.history(batch_id)
+        # In a folder that has not kept counts from its first batch on, only the tables themselves are complete.
         written = self.dead_letters.history(batch_id).select("batch", "topic", "outcome")
         for table in self.records.values():
             written = written.union(table.history(batch_id).select("batch", "topic", F.lit("ok")))
-        return written
+        return written.withColumn("deliveries", F.lit(1))

@@ -272,6 +272,29 @@ def test_the_router_stores_typed_records_and_dead_letters(spark, deliver, folder
     assert rows_of(job.dead_letters.read()) == letters
 
 
+def test_the_router_counts_odd_and_repeated_deliveries_without_scanning_its_tables(spark, deliver, folder):
+    # The broken messages are made up for the test.
+    action = message("actions", 0, "u,r,2025-10-1 12:00")
+    odd = [("access", None, None, None, None, NOON), ("weblog", 0, 1, None, "", NOON), (None, *action[1:])]
+    job = topics.TopicRouter(spark, folder)
+    for batch in ([], [action, action, *odd], [action]):
+        deliver(job, batch)
+    dead = [(None, "malformed", 1), ("access", "no_payload", 1), ("weblog", "short", 1)]
+    assert rows_of(job.dead_letters.read().groupBy("topic", "outcome").count()) == dead
+    assert rows_of(job.result()) == [*dead[:2], ("actions", "ok", 3), dead[2]]
+    assert job.records["actions"].read().count() == 3
+    assert [rows_of(job.report(batch)) for batch in (0, 2)] == [[], [("2", "actions", "ok", 1)]]
+    routed = {file for table in (job.dead_letters, *job.records.values()) for file in table.read().inputFiles()}
+    assert routed.isdisjoint([*job.result().inputFiles(), *job.report(1).inputFiles()])
+
+
+def test_a_router_whose_folder_began_without_counts_reports_all_its_batches(spark, deliver, folder):
+    action, uncounted = message("actions", 0, "u,r,2025-10-1 12:00"), topics.TopicRouter(spark, folder)
+    uncounted.counts = Mock()
+    deliver(uncounted, [action])
+    assert rows_of(deliver(topics.TopicRouter(spark, folder), [action]).result()) == [("actions", "ok", 2)]
+
+
 def test_the_city_lookup_is_rebuilt_only_when_the_user_table_changes(strained, tmp_path):
     lookup = cities.CityLookup(partial(read_table, strained, str(tmp_path), "user_city_cells"))
     add_file(tmp_path, "user_city_cells", [("u", *CITY, "Oslo", NOON)])
